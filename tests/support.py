@@ -7,6 +7,11 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tierline.files import Location
+from tierline.tables.table import Table
+from tierline.tables.warehouse import Warehouse
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -74,3 +79,37 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution has had its say."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def files_of(table: Table) -> set[str]:
+    """The data files that make up a table now."""
+    return set(table.spark.table(table.name).inputFiles())
+
+
+def files_read(frame: DataFrame) -> int:
+    """The number of files that are left to read once Spark has pruned partitions."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans if "parquet" in scan.nodeName())
+
+
+class Feed:
+    """A folder that a test delivers rows to, and the stream that reads it one delivery per batch."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
+        self.spark, self.folder, self.schema = warehouse.spark, (warehouse.root / "feeds" / name).uri, schema
+        Location(self.spark, f"{self.folder}/_created").write_text("")
+
+    def deliver(self, rows: Iterable) -> None:
+        self.spark.createDataFrame(list(rows), self.schema).repartition(1).write.mode("append").parquet(self.folder)
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1).parquet(self.folder)
+
+
+def forget_last_commits(warehouse: Warehouse) -> None:
+    """Leave each checkpoint as a crash would just before it recorded its last batch, which is then replayed."""
+    for commits in Path(warehouse.checkpoints.uri.removeprefix("file:")).glob("*/commits"):
+        last = max((int(file.name) for file in commits.glob("[0-9]*")), default=0)
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)

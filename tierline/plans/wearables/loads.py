@@ -90,6 +90,15 @@ def start_typed_records(sinks: Sinks, records: DataFrame) -> Run:
     return sinks.each_batch(decoded, "typed_records", apply)
 
 
+def typed_records(warehouse: Warehouse) -> DataFrame:
+    """All that `start_typed_records` has stored: each record's id, its status and the fields of its topic."""
+    records = warehouse.table(REJECTED_RECORDS).read().select(*RECORD_ID, "status")
+    for topic, fields in TOPICS.items():
+        typed = warehouse.table(f"{topic}_records").read().select(*RECORD_ID, F.lit(OK).alias("status"), *fields)
+        records = records.unionByName(typed, allowMissingColumns=True)
+    return records.withColumnRenamed("timestamp", "event_time")
+
+
 def start_profiles(sinks: Sinks, changes: DataFrame) -> Run:
     """Keep `user_profiles` at each user's current profile."""
     return sinks.current(silver.valid_profile_changes(changes), "user_profiles", silver.PROFILE_CHANGES)

@@ -1,12 +1,8 @@
 """The wearable job's tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierline.plans.wearables import gold, job, loads, silver
-from tierline.plans.wearables.feeds import TOPICS
 from tierline.queries.common import (
     ADDRESS_OWNERS_CTE,
     DEVICE_OWNERS_CTE,
@@ -16,7 +12,6 @@ from tierline.queries.common import (
     VISITS_CTE,
 )
 from tierline.sources.datasets import read_dataset, stream_dataset
-from tierline.sources.topics import OK, RECORD_ID
 from tierline.streaming.sinks import Sinks
 from tierline.tables.warehouse import Warehouse
 
@@ -26,13 +21,7 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     loads.start_raw_records(Sinks(warehouse), stream_dataset(spark, data_dir, "topic_records")).finish()
     loads.start_typed_records(Sinks(warehouse), loads.raw_records(warehouse).stream()).finish()
-    rejected = warehouse.table(loads.REJECTED_RECORDS).read().select(*RECORD_ID, "status")
-    typed = (
-        warehouse.table(f"{topic}_records").read().select(*RECORD_ID, F.lit(OK).alias("status"), *fields)
-        for topic, fields in TOPICS.items()
-    )
-    records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), typed, rejected)
-    return records.withColumnRenamed("timestamp", "event_time")
+    return loads.typed_records(warehouse)
 
 
 DECODED_RECORDS_SQL = """

@@ -11,6 +11,7 @@ a job that died while updating the catalog, registers the table again. A table h
 from __future__ import annotations
 
 import dataclasses
+import threading
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -48,6 +49,7 @@ class Table:
         self.name = name
         self.folder = folder.absolute()
         self._known: Definition | None = None
+        self._catalog_lock = threading.Lock()
 
     def exists(self) -> bool:
         return self._refresh() is not None
@@ -190,19 +192,28 @@ class Table:
         return self.folder / f"{_WRITE}={write_no:09d}"
 
     def _refresh(self) -> Definition | None:
-        newest = self.folder.last(f"{_WRITE}=*")
-        if newest is not None and (self._known is None or newest != self._write_folder(self._known.write_no)):
-            definition = Definition.from_json((newest / _DEFINITION_FILE).read_text())
-            if registered_write(self.spark, self.name, self.folder.uri) != newest.uri:
-                register(self.spark, self.name, newest.uri, None, definition)
-            else:
-                self.spark.catalog.refreshTable(self.name)
-            self._known = definition
-        return self._known
+        """The newest published definition, after bringing the catalog up to date with it."""
+        with self._catalog_lock:
+            newest, known = self.folder.last(f"{_WRITE}=*"), self._known
+            known_write = self._write_folder(known.write_no).uri if known else None
+            if newest is not None and newest.uri != known_write:
+                definition = Definition.from_json((newest / _DEFINITION_FILE).read_text())
+                registered = registered_write(self.spark, self.name, self.folder.uri)
+                if registered == newest.uri:
+                    self.spark.catalog.refreshTable(self.name)
+                    self._known = definition
+                else:
+                    self._register(known if registered == known_write else None, definition)
+            return self._known
+
+    def _register(self, before: Definition | None, after: Definition) -> None:
+        # If this fails half way, the next attempt must not build on what was known before.
+        self._known = None
+        register(self.spark, self.name, self._write_folder(after.write_no).uri, before, after)
+        self._known = after
 
     def _publish(self, definition: Definition, rows: DataFrame | None = None) -> None:
-        before = self._known
-        if before is None:
+        if self._known is None:
             registered_write(self.spark, self.name, self.folder.uri)
         definition = dataclasses.replace(definition, write_no=definition.write_no + 1)
         target = self._write_folder(definition.write_no)
@@ -212,8 +223,8 @@ class Table:
                 folders = {part: target.uri + path for part, path in written.items()}
                 definition = dataclasses.replace(definition, folders={**definition.folders, **folders})
             (draft / _DEFINITION_FILE).write_text(definition.to_json())
-        register(self.spark, self.name, target.uri, before, definition)
-        self._known = definition
+        with self._catalog_lock:
+            self._register(self._known, definition)
 
 
 def _completed(rows: DataFrame, definition: Definition) -> DataFrame:

@@ -47,7 +47,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.qualified(name), self.root / "tables" / name)
+            self._tables.setdefault(name, Table(self.qualified(name), self.root / "tables" / name))
         return self._tables[name]
 
     def sink_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> SinkTable:
