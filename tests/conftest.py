@@ -60,7 +60,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Iterator[Warehouse]:
-    yield Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "ware house"))
+    yield Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "hourly tables"))
     assert not spark.streams.active
 
 

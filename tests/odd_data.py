@@ -28,6 +28,7 @@ RATES = [60.0, 61.5, 80.25, 120.0, 255.0] * 3 + [None, 0.0, -0.0, -1.0, math.nan
 _MORNING = datetime(2024, 3, 10)
 _FAR_TIMES = [datetime(1969, 12, 31, 23, 58, 30), datetime(2020, 1, 1), datetime(2200, 1, 1)]
 
+_UK = "United Kingdom"
 _INVOICE_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 _LINE = "1,007,mug,2,01-03-2022 9.05,1.25,7,United Kingdom"
 _CSV_FILES = [
@@ -35,8 +36,8 @@ _CSV_FILES = [
     ("invoices", 0, f'{_INVOICE_HEADER}\n1,007,"mug, 7"" wide",3,01-03-2022 9.05,1.5,,United Kingdom,surplus'),
     ("invoices", 1, f'\n\r\n{_INVOICE_HEADER}\n"2","",""""," 4x",2-3-2022 1.1,free,+8,""\n,,,,,,,\n \n3'),
     ("invoices", 1, f"{_INVOICE_HEADER}\n{_INVOICE_HEADER}\n9223372036854775808,a,b,2147483648,c,1.,-0,d\n"),
-    ("invoices", 2, "Country,Quantity,InvoiceNo,UnitPrice,InvoiceDate,Channel\nUnited Kingdom,5,4,0.1,5-3-2022 1.1,web\n"),
-    ("invoices", 3, f"{_INVOICE_HEADER}\n4,,moved,5,5-3-2022 1.1,0.1,7,France\n5,b,a\rb,1,6-3-2022 1.1,,7,United Kingdom"),
+    ("invoices", 2, f"Country,Quantity,InvoiceNo,UnitPrice,InvoiceDate,Channel\n{_UK},5,4,0.1,5-3-2022 1.1,web\n"),
+    ("invoices", 3, f"{_INVOICE_HEADER}\n4,,moved,5,5-3-2022 1.1,0.1,7,France\n5,b,a\rb,1,6-3-2022 1.1,,7,{_UK}"),
     ("invoices", 3, f"{_INVOICE_HEADER.lower()}\n{_LINE}\n"),
     ("invoices", 4, _INVOICE_HEADER),
     ("invoices", 4, ""),
@@ -45,7 +46,8 @@ _CSV_FILES = [
     ("customers", 1, "CustomerName,CustomerID\r\nZoë,7\r\n"),
     ("customers", 2, "\ufeff"),
     ("members", 0, "id,name,age,joined_on,balance,active,blank\n1,007,30,2020-02-29,1,TRUE,\n"),
-    ("members", 0, "id,balance,visits\n4000000000,-2.50,3\n"),
+    ("members", 0, "id,balance,visits,Top Score\n4000000000,-2.50,3,9\n"),
+    ("members", 1, "Top Score\nhigh\n"),
     ("members", 1, "age,id,joined_on,active,visits,blank\nold,x,2021-02-29,yes,1.5,5\nold,2,2021-2-3,false,,\n"),
     ("members", 2, "id,age,city,ID,file_id,a.b`c,source_file\n3,3000000000,0042,A,9,1,s\n"),
     ("members", 3, "id,only_in_header"),

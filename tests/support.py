@@ -38,7 +38,8 @@ def ordered(rows: Iterable) -> list[tuple]:
 
     def key(row: tuple) -> tuple:
         exact = repr([0.0 if isinstance(value, float) else value for value in row])
-        return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+        floats = [value for value in row if isinstance(value, float)]
+        return exact, [(1, 0) if math.isnan(value) else (0, value) for value in floats]
 
     return sorted(map(tuple, rows), key=key)
 

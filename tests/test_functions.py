@@ -17,7 +17,8 @@ def assert_maps(spark, function, input_type: str, cases: dict) -> None:
 
 
 def test_day_first_dates_are_parsed_and_near_misses_are_null(spark):
-    good = {"07-03-2022 9.05": date(2022, 3, 7), "7-3-2022 23.5": date(2022, 3, 7), "29-02-2020 00.00": date(2020, 2, 29)}
+    good = {"07-03-2022 9.05": date(2022, 3, 7), "7-3-2022 23.5": date(2022, 3, 7)}
+    good["29-02-2020 00.00"] = date(2020, 2, 29)
     bad = [None, "", "29-02-2021 1.00", "29-02-1500 1.00", "1-13-2022 1.00", "1-1-2022 24.00", "1-1-2022 1.60"]
     bad += ["1-1-2022", "2022-01-01", "1-1-2022 1.00 pm", " 1-1-2022 1.00", "1-1-2022 1.00\n", "1/1/2022 1:00"]
     assert_maps(spark, times.parse_day_first, "string", good | dict.fromkeys(bad))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import Feed, assert_matches_sql, duck, forget_last_commits
 from tierline.plans.retail import job, layers
-from tierline.plans.wearables import loads, silver
+from tierline.plans.wearables import loads, monitoring, silver
 from tierline.queries import retail, wearables
 from tierline.sources.datasets import SCHEMAS, read_dataset
 from tierline.streaming.sinks import Sinks
@@ -33,24 +33,24 @@ def assert_holds(table, sql: str, data_dir: str) -> None:
     assert_matches_sql(table.read().select(*duck(data_dir).sql(sql).columns), sql, data_dir)
 
 
-def after(clean, start):
-    return lambda sinks, raw: start(sinks, clean(raw))
+def of_customers(start):
+    return lambda sinks, raw: start(sinks, layers.clean_customers(raw))
+
+
+def of_invoices(start):
+    return lambda sinks, raw: start(sinks, layers.clean_invoices(raw))
 
 
 LOADS = {
-    "customers": ("customer_feed", after(layers.clean_customers, job.start_customer_history), retail.CUSTOMER_HISTORY_SQL),
-    "invoices": ("invoice_feed", after(layers.clean_invoices, job.start_invoice_fact), retail.INVOICE_FACT_SQL),
-    "daily_sales": (
-        "invoice_feed",
-        after(layers.clean_invoices, job.start_daily_sales_refresh),
-        retail.DAILY_SALES_BY_COUNTRY_SQL,
-    ),
-    "country_totals": ("invoice_feed", after(layers.clean_invoices, job.start_country_totals), retail.COUNTRY_TOTALS_SQL),
+    "customers": ("customer_feed", of_customers(job.start_customer_history), retail.CUSTOMER_HISTORY_SQL),
+    "invoices": ("invoice_feed", of_invoices(job.start_invoice_fact), retail.INVOICE_FACT_SQL),
+    "daily_sales": ("invoice_feed", of_invoices(job.start_daily_sales_refresh), retail.DAILY_SALES_BY_COUNTRY_SQL),
+    "country_totals": ("invoice_feed", of_invoices(job.start_country_totals), retail.COUNTRY_TOTALS_SQL),
     "user_profiles": ("profile_changes", loads.start_profiles, wearables.CURRENT_PROFILES_SQL),
     "user_profile_history": ("profile_changes", loads.start_profile_history, wearables.PROFILE_HISTORY_SQL),
     "heart_rates": ("bpm_readings", loads.start_readings, wearables.CLEAN_READINGS_SQL),
-    "heart_rate_windows": ("bpm_readings", loads.start_rate_monitor, wearables.RATE_WINDOWS_SQL),
-    "device_totals": ("bpm_readings", loads.start_device_totals, wearables.DEVICE_TOTALS_SQL),
+    "heart_rate_windows": ("bpm_readings", monitoring.start_rate_monitor, wearables.RATE_WINDOWS_SQL),
+    "device_totals": ("bpm_readings", monitoring.start_device_totals, wearables.DEVICE_TOTALS_SQL),
     "visits": ("gym_visits", loads.start_visits, wearables.CLEAN_VISITS_SQL),
     "sessions": ("workout_events", loads.start_sessions, wearables.WORKOUT_SESSIONS_SQL),
 }
@@ -99,7 +99,7 @@ def test_joined_streams_whichever_runs_ahead(spark, warehouse, odd_dir, turns):
     owners = silver.owners(read_dataset(spark, odd_dir, "device_registrations"), "device_id")
     for number, turn in enumerate(turns):
         feeds[turn].deliver(waiting[turn].pop())
-        loads.start_session_readings(Sinks(warehouse), feeds["r"].stream(), feeds["e"].stream(), owners).finish()
+        monitoring.start_session_readings(Sinks(warehouse), feeds["r"].stream(), feeds["e"].stream(), owners).finish()
         if number == 4:
             forget_last_commits(warehouse)
     assert_holds(warehouse.table("session_readings"), wearables.SESSION_READINGS_SQL, odd_dir)
@@ -110,7 +110,8 @@ def test_gold_catches_up_after_a_crash_between_fact_and_gold(spark, warehouse, o
     for delivery in shuffled_deliveries(spark, odd_dir, "invoice_feed"):
         feed.deliver(delivery)
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(job, "refresh", lambda *_: 1 / 0)
+            for write in ("append", "rewrite_partitions"):
+                patch.setattr(warehouse.table("daily_sales"), write, lambda *_: 1 / 0)
             job.start_daily_sales_refresh(Sinks(warehouse), layers.clean_invoices(feed.stream())).finish()
         job.start_daily_sales_refresh(Sinks(warehouse), layers.clean_invoices(feed.stream())).finish()
     assert_holds(warehouse.table("daily_sales"), retail.DAILY_SALES_BY_COUNTRY_SQL, odd_dir)

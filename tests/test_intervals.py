@@ -103,9 +103,8 @@ def test_a_pile_of_intervals_is_summarized_without_its_billions_of_pairs(spark):
 
 
 def test_intervals_in_progress(left):
-    rows = covering(LEFT)
-    expected = {
-        (key, start, sum(r[0] == key and r[2] == start for r in rows), sum(r[0] == key and r[2] <= start < r[3] for r in rows))
-        for key, _, start, _ in rows
-    }
+    expected = set()
+    for key, _, moment, _ in covering(LEFT):
+        starts = [start for other, _, start, stop in covering(LEFT) if other == key and start <= moment < stop]
+        expected.add((key, moment, starts.count(moment), len(starts)))
     assert_rows(intervals.count_in_progress(left), expected)

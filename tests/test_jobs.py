@@ -78,8 +78,8 @@ def test_retail_job_over_two_nights_with_a_crash_and_a_lost_catalog(spark, tmp_p
     assert_rows(warehouse.table("customers").read(), versions)
     sizes = {"customer_raw": 5, "customer_cleaned": 4, "invoice_raw": 9, "invoice_cleaned": 7, "invoices": 5}
     assert {name: spark.table(f"{schema}.{name}").count() for name in sizes} == sizes
-    drops = read_audit(warehouse).selectExpr("sum(dropped_rows.valid_customer)", "sum(dropped_rows.valid_invoice_and_qty)")
-    assert drops.first() == (1, 2)
+    drops = read_audit(warehouse).selectExpr("explode(dropped_rows)").groupBy("key").sum()
+    assert_rows(drops, [("valid_customer", 1), ("valid_invoice_and_qty", 2)])
     fact = warehouse.table("invoices").read()
     assert files_read(layers.daily_sales(fact, "France", 2022)) == 1 < files_read(fact)
 

@@ -21,9 +21,10 @@ def dimension(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
-@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 100])
-def test_dimension_join_equals_plain_join_and_broadcasts_only_below_the_limit(facts, dimension, how, limit):
-    joined = joins.join_dimension(facts, dimension, ["key"], how, max_broadcast_bytes=limit)
+@pytest.mark.parametrize("limit", [100_000, 100])
+def test_dimension_join_equals_plain_join_and_broadcasts_only_below_the_limit(spark, facts, dimension, how, limit):
+    with settings(spark, {joins.MAX_BROADCAST_BYTES: str(limit)}):
+        joined = joins.join_dimension(facts, dimension, ["key"], how)
     assert_rows(joined, facts.join(dimension, "key", how).collect())
     assert ("Broadcast" in executed_plan(joined)) == (limit > 100)
 
@@ -83,7 +84,8 @@ def test_null_keys_hide_nothing_from_unmatched(facts, dimension):
 @pytest.mark.parametrize("block_size", [1, 1000])
 def test_grid_has_every_combination_of_non_null_values(spark, block_size):
     rows = [("red", "S"), ("red", "S"), ("blue", "M"), (None, "L"), ("grey", None)]
-    grid = reshape.count_grid(spark.createDataFrame(rows, "color string, size string"), "color", "size", "n", block_size)
+    sold = spark.createDataFrame(rows, "color string, size string")
+    grid = reshape.count_grid(sold, "color", "size", "n", block_size)
     assert_rows(grid, [(color, size, rows.count((color, size))) for color in ("red", "blue", "grey") for size in "SML"])
 
 
@@ -91,4 +93,5 @@ def test_pivot_undoes_unpivot(spark):
     wide = spark.createDataFrame([(1, 30.0, 5.5), (2, None, 7.0)], "id int, age double, pay double")
     long = reshape.unpivot(wide, ["id"], ["age", "pay"], "measure", "amount")
     assert long.count() == 3
-    assert_rows(reshape.pivot_sum(long, ["id"], "measure", {"age": "age", "pay": "pay"}, F.col("amount")), wide.collect())
+    pivoted = reshape.pivot_sum(long, ["id"], "measure", {"age": "age", "pay": "pay"}, F.col("amount"))
+    assert_rows(pivoted, wide.collect())

@@ -17,6 +17,8 @@ from tierline.queries import insights, layout, wearables, writes
 from tierline.queries.common import DATED_LINES_CTE, READINGS_CTE, SESSIONS_CTE
 from tierline.sources.datasets import read_dataset
 
+LOAD_NO = "1 + (year(load_time) > 2021)::INT"
+
 
 def fetch(data_dir: str, sql: str) -> list[tuple]:
     return duck(data_dir).sql(sql).fetchall()
@@ -76,7 +78,7 @@ def test_zorder_shards(spark, data_dir):
 
 def test_clustered_loads(spark, data_dir):
     rows = layout.clustered_loads(spark, data_dir).collect()
-    sql = f"WITH {DATED_LINES_CTE} SELECT line_id, country, invoice_date, 1 + (year(load_time) > 2021)::INT FROM dated_lines"
+    sql = f"WITH {DATED_LINES_CTE} SELECT line_id, country, invoice_date, {LOAD_NO} FROM dated_lines"
     assert ordered(row[:4] for row in rows) == ordered(fetch(data_dir, sql))
     assert {row.shard_no for row in rows} <= set(range(16))
     for load_no in (1, 2):
@@ -93,7 +95,7 @@ def test_salting_evens_out_the_tasks(spark, medium_dir):
 
 def test_customer_keys(spark, data_dir):
     keyed = writes.customer_keys(spark, data_dir)
-    sql = "SELECT customerid, 1 + (year(min(load_time)) > 2021)::INT FROM customer_feed WHERE customerid NOTNULL GROUP BY 1"
+    sql = f"SELECT customerid, min({LOAD_NO}) FROM customer_feed WHERE customerid NOTNULL GROUP BY 1"
     assert_rows(keyed.drop("customer_key"), fetch(data_dir, sql))
     rows = keyed.orderBy("customer_key").collect()
     assert all(0 < a.customer_key < b.customer_key and a.load_no <= b.load_no for a, b in zip(rows, rows[1:]))
@@ -119,7 +121,7 @@ def test_frequent_values_among_far_more_keys_than_the_sketch_holds(spark):
 
 
 def test_rate_percentiles(spark, data_dir):
-    sql = f"WITH {READINGS_CTE} SELECT reading_time::DATE, list(heart_rate ORDER BY heart_rate) FROM readings GROUP BY 1"
+    sql = f"WITH {READINGS_CTE} SELECT reading_time::DATE, list_sort(list(heart_rate)) FROM readings GROUP BY 1"
     days, rows = dict(fetch(data_dir, sql)), insights.daily_rate_percentiles(spark, data_dir).collect()
     assert ordered(row[:2] for row in rows) == ordered((day, len(rates)) for day, rates in days.items())
     for day, count, *estimates in rows:
@@ -164,7 +166,8 @@ def test_expected_rates_beat_workout_means_on_held_out_days(spark, large_dir):
     means, rows = dict(fetch(large_dir, sql)), insights.expected_rates(spark, large_dir).collect()
     actual = [row.avg_bpm for row in rows]
     assert min(row.date for row in rows) == date(2024, 4, 15)
-    assert math.dist(actual, [row.expected_bpm for row in rows]) < math.dist(actual, [means[row.workout_id] for row in rows])
+    baseline_error = math.dist(actual, [means[row.workout_id] for row in rows])
+    assert math.dist(actual, [row.expected_bpm for row in rows]) < baseline_error
 
 
 def test_expected_rate_learns_effects_and_copes_with_odd_input(spark):

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql, executed_plan
+from tierline.operators.joins import MAX_BROADCAST_BYTES
 from tierline.queries import (
     history,
     ingestion,
@@ -15,6 +16,7 @@ from tierline.queries import (
     windows,
     writes,
 )
+from tierline.session import settings
 
 STATED_IN_SQL = {
     retail.medallion_run: retail.DAILY_SALES_FROM_FILES_SQL,
@@ -107,3 +109,31 @@ def test_query_matches_its_sql(spark, data_dir, query):
     plan = executed_plan(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        retail.bronze_invoices,
+        ingestion.file_verdicts,
+        wearables.workout_summary,
+        wearables.gym_summary,
+        wearables.session_readings,
+        insights.visit_heart_rates,
+        insights.sharing_groups,
+        writes.checked_writes,
+        joins.all_employees_and_departments,
+        joins.product_country_grid,
+        joins.sales_by_brand_and_nation,
+        joins.orders_by_region,
+    ],
+)
+def test_result_is_the_same_when_no_dimension_fits_a_broadcast(spark, odd_dir, no_broadcast, query):
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
+
+
+def test_result_is_the_same_when_users_have_too_many_devices_to_copy_sessions_to(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tierline.plans.wearables.gold._MAX_INTERVAL_COPIES", 0)
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        assert_matches_sql(wearables.workout_summary(spark, odd_dir), wearables.WORKOUT_SUMMARY_SQL, odd_dir)

@@ -34,9 +34,9 @@ def test_a_single_machine_gets_one_temporary_folder():
 
 def test_lineage_is_cut_into_the_configured_folder(spark):
     folder = Location(spark, spark.conf.get("spark.checkpoint.dir"))
-    before = len(folder.glob("*/rdd-*"))
+    before = len(folder.glob("intermediate-*"))
     assert cut_lineage(spark.range(10)).count() == 10
-    assert len(folder.glob("*/rdd-*")) == before + 1
+    assert len(folder.glob("intermediate-*")) == before + 1
 
 
 def test_settings_and_caches_are_released_after_a_failure(spark):

@@ -81,7 +81,8 @@ def test_each_file_loads_once_even_if_it_is_dated_long_ago(warehouse, landing):
 def test_load_time_can_be_the_clock(warehouse, landing):
     land(landing, "a.csv", "n\n1\n2\n")
     before = datetime.now(UTC).replace(tzinfo=None)
-    (stamp,) = CsvLoader(str(landing), "t", stamps=stamp_clock).load(warehouse).read().select("load_time").distinct().collect()
+    bronze = CsvLoader(str(landing), "numbers", stamps=stamp_clock).load(warehouse).read()
+    (stamp,) = bronze.select("load_time").distinct().collect()
     assert before <= stamp.load_time <= datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -115,7 +116,8 @@ def test_headers_that_would_clash_get_columns_of_their_own(warehouse, landing):
 
 
 def test_a_loader_starts_from_a_schema_inferred_beforehand(spark, warehouse, landing):
-    archive = spark.createDataFrame([("members", "id,code\n1,7\n"), ("members", "code\nx\n")], "folder string, text string")
+    files = [("members", "id,code\n1,7\n"), ("members", "code\nx\n")]
+    archive = spark.createDataFrame(files, "folder string, text string")
     store_folder_schemas(warehouse, lines_of(archive, "text"), {"members": {"id": "int"}})
     land(landing, "a.csv", "id,code\n1,007\n")
     bronze = CsvLoader(str(landing), "members").load(warehouse).read().select("id", "code")
@@ -149,16 +151,19 @@ def test_a_csv_batch_with_swapped_columns_is_an_error(spark, landing):
 
 def test_decoding_keeps_good_fields_beside_bad_ones(spark):
     cases = {
-        '{"rate": 1.5e2, "at": 1000, "id": 7, "extra": {"id": 8}}': ("ok", 7, 150.0, datetime(1970, 1, 1, 0, 0, 1), None),
+        '{"rate": 1.5e2, "at": 86400000, "id": 7, "extra": {"id": 8}}': ("ok", 7, 150.0, datetime(1970, 1, 2), None),
         '{"id": "n/a", "rate": "NaN", "at": 99999999999999999, "name": "of another topic"}': ("ok", *[None] * 4),
         '{"id": 3000000000, "rate": 2}': ("ok", None, 2.0, None, None),
         '{"id": 7} trailing': ("malformed", *[None] * 4),
         '{"id": 7, "rate": NaN}': ("malformed", *[None] * 4),
         '{"id": 7, "name": "cut': ("malformed", *[None] * 4),
     }
-    rows = [(None, text.encode(), "pulse", 0, n, datetime(2024, 3, 10, 2, 30, tzinfo=UTC)) for n, text in enumerate(cases)]
-    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    sent = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
+    rows = [(None, text.encode(), "pulse", 0, offset, sent) for offset, text in enumerate(cases)]
+    shape = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    kafka = spark.createDataFrame(rows, shape)
     schemas = {"pulse": {"id": "int", "rate": "double", "at": "timestamp_ntz"}, "person": {"name": "string"}}
     decoded = decode(from_kafka_rows(kafka), schemas)
-    assert_rows(decoded.select("offset_no", "status", "id", "rate", "at", "name"), [(n, *row) for n, row in enumerate(cases.values())])
+    expected = [(offset, *row) for offset, row in enumerate(cases.values())]
+    assert_rows(decoded.select("offset_no", "status", "id", "rate", "at", "name"), expected)
     assert decoded.first().record_time == datetime(2024, 3, 10, 2, 30)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import Feed, assert_rows, at, files_of, forget_last_commits
 from tierline.operators.quality import expect_or_drop
-from tierline.plans.wearables import loads
+from tierline.plans.wearables import loads, monitoring
 from tierline.sources.datasets import SCHEMAS
 from tierline.streaming import triggers
 from tierline.streaming.runs import read_audit
@@ -41,7 +41,8 @@ def test_all_triggers_store_and_audit_the_same_rows(warehouse, numbers, trigger,
 
 def test_a_running_stream_can_be_stopped_on_a_condition(warehouse, numbers):
     table = warehouse.table("numbers")
-    Sinks(warehouse, triggers.on_arrival).append_batches(numbers.stream(), table).finish(lambda run: run.input_rows == 6)
+    endless = Sinks(warehouse, triggers.on_arrival).append_batches(numbers.stream(), table)
+    endless.finish(until=lambda run: run.input_rows == 6)
     assert table.read().count() == 6
 
 
@@ -54,7 +55,7 @@ def test_a_replayed_batch_is_not_appended_again(warehouse, numbers):
     assert table.read().count() == 6
 
 
-@pytest.mark.parametrize("start", [loads.start_readings, loads.start_rate_monitor])
+@pytest.mark.parametrize("start", [loads.start_readings, monitoring.start_rate_monitor])
 def test_rows_are_counted_once_although_a_batch_is_used_several_times(warehouse, start):
     feed = Feed(warehouse, "readings", SCHEMAS["bpm_readings"])
     for received in (9, 8, 7):
@@ -94,8 +95,8 @@ class Workouts:
     def send(self, *events: tuple) -> list[tuple]:
         self.feed.deliver((1, 1, at(when), action, session, at(arrival)) for session, action, when, arrival in events)
         limits = {"lateness": timedelta(minutes=10), "max_length": timedelta(minutes=100), "buckets": 3}
-        self.run = loads.start_live_sessions(Sinks(self.warehouse), self.feed.stream(), **limits).finish()
-        table = loads.live_session_table(self.warehouse).read()
+        self.run = monitoring.start_live_sessions(Sinks(self.warehouse), self.feed.stream(), **limits).finish()
+        table = monitoring.live_session_table(self.warehouse).read()
         emitted = list(map(tuple, table.select("session_id", "status", "start_time", "stop_time").collect()))
         for row in self.seen:
             emitted.remove(row)

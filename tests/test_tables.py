@@ -222,6 +222,15 @@ def test_small_loads_are_merged_within_their_partitions(sales, rows):
         sales.stream()
 
 
+def test_frequent_upserts_do_not_pile_up_small_files(sales, rows, monkeypatch):
+    monkeypatch.setattr("tierline.tables.compaction.WRITES_BETWEEN_COMPACTIONS", 4)
+    values = [(n, 2022, "France", 1) for n in range(7)]
+    for value in values:
+        put(sales, rows(value))
+    assert len(files_of(sales)) == 2
+    assert_rows(sales.read(), values)
+
+
 def test_folder_compaction_sizes_its_files_from_the_data(spark, warehouse):
     small = warehouse.root / "small"
     spark.range(0, 40_000, 1, 40).write.parquet(small.uri)

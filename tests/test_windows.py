@@ -56,7 +56,8 @@ def test_totals_equal_window_aggregates(series, window):
 
 def test_ranks_equal_plain_ranks_when_a_tie_spans_many_slices(series, window):
     by_mark = plain(window, ["mark"])
-    expected = series.select("*", F.row_number().over(plain(window)), F.rank().over(by_mark), F.dense_rank().over(by_mark))
+    ranks = [F.row_number().over(plain(window)), F.rank().over(by_mark), F.dense_rank().over(by_mark)]
+    expected = series.select("*", *ranks)
     assert_rows(window.ranks(series, ["mark"]), expected.collect())
 
 
@@ -76,7 +77,7 @@ def test_no_task_gets_all_of_a_hot_key(spark):
 
 def test_ranges_are_ordered_and_even(spark):
     rows = spark.range(50_000).selectExpr("string(id * id % 977) AS a", "id AS b")
-    numbered = rows.withColumn("range", Ranges.sampled(rows, ["a", "b"], 10).number())
+    numbered = Ranges.sampled(rows, ["a", "b"], 10).numbered(rows, "range")
     edge = F.struct("a", "b")
     ranges = numbered.groupBy("range").agg(F.min(edge), F.max(edge), F.count("*")).orderBy("range").collect()
     assert [found[0] for found in ranges] == list(range(10))
@@ -86,8 +87,8 @@ def test_ranges_are_ordered_and_even(spark):
 
 @pytest.mark.parametrize(("size", "count"), [(0, 4), (1, 4), (5, 1)])
 def test_ranges_of_tiny_input(spark, size, count):
-    number = Ranges.sampled(spark.range(size), ["id"], count).number()
-    assert all(0 <= row[0] < count for row in spark.range(-2, 9).select(number).collect())
+    numbered = Ranges.sampled(spark.range(size), ["id"], count).numbered(spark.range(-2, 9), "number")
+    assert all(0 <= row.number < count for row in numbered.collect())
 
 
 def test_positions_cover_the_whole_series(spark):
@@ -98,7 +99,8 @@ def test_positions_cover_the_whole_series(spark):
 
 def test_as_of_join_equals_brute_force(spark, series):
     versions = [(key, mark, f"{key}@{mark}") for key in ("hot", "cold 3", None) for mark in (None, 3, 7, 8, 30)]
-    joined = join_as_of(series, spark.createDataFrame(versions, "key string, mark int, label string"), ["key"], "mark", "v")
+    labels = spark.createDataFrame(versions, "key string, mark int, label string")
+    joined = join_as_of(series, labels, ["key"], "mark", "v")
 
     def label(key, mark):
         earlier = [m for k, m, _ in versions if None not in (k, m, mark) and k == key and m <= mark]

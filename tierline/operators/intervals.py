@@ -134,8 +134,12 @@ def summarize_points(
     intervals: Intervals,
     by: Sequence[str] = (),
     max_pile: int = MAX_PILE,
+    per: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per interval and `by` columns of the points in it: the `count`, `sum`, `min` and `max` of `value`."""
+    """Per interval and `by` columns of the points in it: the `count`, `sum`, `min` and `max` of `value`.
+
+    With `per`, intervals that agree in those columns are summarized together.
+    """
     singles = points.select(
         *intervals.keys,
         time,
@@ -145,7 +149,7 @@ def summarize_points(
     )
     grid = _Grid.of(intervals)
     parts = grid.join(singles, time) if grid.pile <= max_pile else _join_blocks(singles, time, intervals, by)
-    return _merge_summaries(parts, [*intervals.rows.columns, *by])
+    return _merge_summaries(parts, [*(per or intervals.rows.columns), *by])
 
 
 def _merge_summaries(summaries: DataFrame, keys: Sequence[str | Column]) -> DataFrame:

@@ -12,9 +12,11 @@ from tierline.functions.names import column
 from tierline.operators.skew import frequent_values
 from tierline.session import task_count
 
-BROADCAST_BYTES = 64 * 2**20
+# The session setting for the most bytes, measured in memory, that may be sent to every executor.
+MAX_BROADCAST_BYTES = "spark.tierline.maxBroadcastBytes"
 SHUFFLE_STRATEGIES = ("merge", "shuffle_hash")
 
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _SALTS_PER_TASK = 4
 _LEAST_HOT_SHARE = 0.0005
 
@@ -40,6 +42,12 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(sum(map(width, frame.schema), F.lit(16)))).first()[0] or 0
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether `frame` is measured to be within the session's `MAX_BROADCAST_BYTES`."""
+    limit = frame.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+    return measured_bytes(frame) <= int(limit)
+
+
 def join_salted(
     facts: DataFrame,
     dimension: DataFrame,
@@ -65,19 +73,14 @@ def join_salted(
     hashes = [row.value for row in hot]
     widths = F.map_from_arrays(F.lit(hashes), F.lit([math.ceil(row.share * salts) for row in hot]))
     width = F.when(key_hash.isin(hashes), widths[key_hash]).otherwise(1)
-    salt = F.pmod(F.xxhash64(*(spread_by or facts.columns)), width).cast("int")
+    hashable = [column(name) for name, kind in facts.dtypes if "map<" not in kind]
+    salt = F.pmod(F.xxhash64(*(spread_by or hashable)), width).cast("int")
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    max_broadcast_bytes: int = BROADCAST_BYTES,
-    like: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, like: DataFrame | None = None
 ) -> DataFrame:
     """Join facts to a dimension: by broadcast if it is measured to be small, else by `join_salted`.
 
@@ -85,11 +88,10 @@ def join_dimension(
     rows are kept, so right and full joins find those rows apart, against the facts' distinct keys.
     """
     if how in ("right", "full"):
-        kept = "inner" if how == "right" else "left"
-        matched = join_dimension(facts, dimension, keys, kept, max_broadcast_bytes=max_broadcast_bytes, like=like)
+        matched = join_dimension(facts, dimension, keys, "inner" if how == "right" else "left", like=like)
         return matched.unionByName(unmatched(dimension, facts, keys), allowMissingColumns=True)
     _require_fact_side(how)
-    if measured_bytes(dimension) <= max_broadcast_bytes:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return join_salted(facts, dimension, keys, how, like=like)
 

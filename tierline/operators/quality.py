@@ -89,7 +89,7 @@ def enforce_schema(frame: DataFrame, schema: StructType) -> DataFrame:
     return frame.select(*map(column, schema.names))
 
 
-def standardize(frame: DataFrame, schema: StructType, raw_names: Mapping[str, str]) -> DataFrame:
+def standardize(frame: DataFrame, schema: StructType, raw_names: Mapping[str, str] | None = None) -> DataFrame:
     """Conform raw rows to `schema`; `raw_names` gives the source of each column that is renamed.
 
     A value that cannot be converted becomes null, and so does a column that the source lacks.
@@ -97,7 +97,7 @@ def standardize(frame: DataFrame, schema: StructType, raw_names: Mapping[str, st
     present = set(frame.columns)
 
     def source(name: str) -> Column:
-        raw_name = raw_names.get(name, name)
+        raw_name = (raw_names or {}).get(name, name)
         return column(raw_name) if raw_name in present else F.lit(None)
 
     return frame.select(*(source(field.name).try_cast(field.dataType).alias(field.name) for field in schema))

@@ -52,12 +52,14 @@ class Ranges:
         text = ordered.select(F.to_json(F.slice(F.expr(starts), 2, count), _EXACT_TIMES)).first()[0]
         return cls(tuple(columns), count, F.from_json(F.lit(text), ArrayType(values.schema), _EXACT_TIMES))
 
-    def number(self) -> Column:
-        """A row's range, from 0 to `count` - 1, by binary search. Equal values share a range."""
-        value = F.struct(*self.columns)
-        strides = [1 << bit for bit in reversed(range(max(self.count - 1, 1).bit_length()))]
+    def numbered(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add each row's range, from 0 to `count` - 1, as the column `name`. Equal values share a range.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        This is a binary search with one projection per step, which Spark compiles. A loop written as
+        a higher-order function would be interpreted, and many times slower.
+        """
+        frame = frame.withColumns({"_cuts": self.cuts, "_sought": F.struct(*self.columns), "_passed": F.lit(0)})
+        for bit in reversed(range((self.count - 1).bit_length())):
+            step = f"_passed + if(get(_cuts, _passed + {2**bit - 1}) <= _sought, {2**bit}, 0)"
+            frame = frame.withColumn("_passed", F.expr(step))
+        return frame.withColumn(name, F.col("_passed")).drop("_cuts", "_sought", "_passed")

@@ -29,7 +29,7 @@ def shard_by_key(frame: DataFrame, keys: Sequence[str], shards: int) -> DataFram
 
 def shard_by_range(frame: DataFrame, columns: Sequence[str], shards: int) -> DataFrame:
     """Consecutive shards of similar size in the order of `columns`. Equal values stay together."""
-    return frame.withColumn(SHARD, Ranges.sampled(frame, columns, shards).number())
+    return Ranges.sampled(frame, columns, shards).numbered(frame, SHARD)
 
 
 def shard_by_zorder(frame: DataFrame, columns: Sequence[str], shards: int) -> DataFrame:
@@ -40,10 +40,11 @@ def shard_by_zorder(frame: DataFrame, columns: Sequence[str], shards: int) -> Da
     """
     rows = frame.count()
     bits = min(_CURVE_BITS, 63 // len(columns))
-    quantiles = {f"_quantile_{name}": Ranges.sampled(frame, [name], 1 << bits, rows).number() for name in columns}
-    placed = frame.withColumns(quantiles).withColumn("_curve", _interleave(list(quantiles), bits))
-    ranges = Ranges.sampled(placed, ["_curve", *columns], shards, rows)
-    return placed.withColumn(SHARD, ranges.number()).drop("_curve", *quantiles)
+    placed, quantiles = frame, [f"_quantile_{place}" for place in range(len(columns))]
+    for name, quantile in zip(columns, quantiles):
+        placed = Ranges.sampled(frame, [name], 2**bits, rows).numbered(placed, quantile)
+    placed = placed.withColumn("_curve", _interleave(quantiles, bits)).drop(*quantiles)
+    return Ranges.sampled(placed, ["_curve", *columns], shards, rows).numbered(placed, SHARD).drop("_curve")
 
 
 def _interleave(numbers: Sequence[str], bits: int) -> Column:

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from tierline.functions.numbers import add_skipping_nulls
+from tierline.functions.times import epoch_micros
 from tierline.operators.joins import join_null_safe
 from tierline.operators.ranges import MAX_RANGES, Ranges
 from tierline.session import task_count
@@ -75,19 +77,16 @@ class SlicedWindow:
 
     def neighbours(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the structs `previous` and `next`: `columns` of the adjacent rows, null at a key's ends."""
-        values, position = F.struct(*columns), F.struct(*self.order)
-        within = self._within(self.order)
-        rows = self._sliced(frame).withColumns(
-            {"previous": F.lag(values).over(within), "next": F.lead(values).over(within)}
-        )
+        values, within = F.struct(*columns), self._within(self.order)
+        sliced = self._sliced(frame)
+        rows = sliced.withColumns({"previous": F.lag(values).over(within), "next": F.lead(values).over(within)})
         if not self.hot_hashes:
             return rows.drop(_SLICE)
-        ends = self._per_slice(
-            self._sliced(frame), _first=F.min_by(values, position), _last=F.max_by(values, position)
-        )
+        position = _position(frame, self.order)
+        first, last = (F.struct(*(end(name, position).alias(name) for name in columns)) for end in (F.min_by, F.max_by))
         carried = {"_before": F.lag("_last").over(self._across), "_after": F.lead("_first").over(self._across)}
         results = {"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")}
-        return self._corrected(rows, ends, carried, results)
+        return self._corrected(rows, self._per_slice(sliced, _first=first, _last=last), carried, results)
 
     def totals(
         self, frame: DataFrame, running: Mapping[str, Total], overall: Mapping[str, Total] | None = None
@@ -96,8 +95,8 @@ class SlicedWindow:
         overall = overall or {}
         totals = {**running, **overall}
         partial = {name: total.aggregate(total.value) for name, total in totals.items()}
-        within = self._within(self.order)
-        rows = self._sliced(frame).withColumns(
+        sliced, within = self._sliced(frame), self._within(self.order)
+        rows = sliced.withColumns(
             {name: partial[name].over(within.rowsBetween(*_SO_FAR)) for name in running}
             | {name: partial[name].over(within.rowsBetween(*_ALL)) for name in overall}
         )
@@ -108,7 +107,7 @@ class SlicedWindow:
             extent, combine = (_BEFORE, total.combine) if name in running else (_ALL, F.coalesce)
             carried[f"_carried_{name}"] = total.aggregate(F.col(name)).over(self._across.rowsBetween(*extent))
             results[name] = combine(F.col(f"_carried_{name}"), F.col(name))
-        return self._corrected(rows, self._per_slice(self._sliced(frame), **partial), carried, results)
+        return self._corrected(rows, self._per_slice(sliced, **partial), carried, results)
 
     def ranks(self, frame: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add `row_number`, `rank` and `dense_rank` as 64-bit numbers.
@@ -162,14 +161,16 @@ class SlicedWindow:
 
     @property
     def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+        # The extra term is always true. Without keys, Spark would warn that this small summary is not partitioned.
+        return Window.partitionBy(*self.keys, F.col(_SLICE) >= 0).orderBy(_SLICE)
 
     def _within(self, order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*order)
 
     def _sliced(self, frame: DataFrame) -> DataFrame:
-        number = F.when(self._is_hot, self.ranges.number()).otherwise(-1) if self.hot_hashes else F.lit(-1)
-        return frame.withColumn(_SLICE, number)
+        if not self.hot_hashes:
+            return frame.withColumn(_SLICE, F.lit(-1))
+        return self.ranges.numbered(frame, _SLICE).withColumn(_SLICE, F.when(self._is_hot, F.col(_SLICE)).otherwise(-1))
 
     def _per_slice(self, sliced: DataFrame, **aggregates: Column) -> DataFrame:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -188,6 +189,15 @@ def _key_hash(keys: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def _position(frame: DataFrame, order: Sequence[str]) -> Column:
+    """A non-null value that sorts like `order`. As a plain number, it lets Spark aggregate without sorting."""
+    kind = frame.schema[order[0]].dataType
+    if len(order) > 1 or not isinstance(kind, IntegralType | TimestampNTZType):
+        return F.struct(*order)
+    number = F.col(order[0]) if isinstance(kind, IntegralType) else epoch_micros(F.col(order[0]))
+    return F.coalesce(number, F.lit(-(2**63)))
+
+
 def with_positions(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, positions: Mapping[str, int]
 ) -> DataFrame:
@@ -204,24 +214,19 @@ def with_positions(
     )
 
 
-def join_as_of(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, name: str, like: DataFrame | None = None
-) -> DataFrame:
+def join_as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add to each fact, as the struct `name`, its key's latest version at or before the fact's `time`.
 
     Facts and versions are merged into one timeline, so no fact is ever paired with more than one
-    version. Null keys and null times match nothing. `like` is a cheaper stand-in for `facts`.
+    version. Null keys and null times match nothing. `facts` is read several times, so store it first
+    if it is costly to compute.
     """
     values = [column for column in versions.columns if column not in (*keys, time)]
     marks = versions.dropna(subset=[*keys, time]).select(
         *keys, time, F.lit(False).alias("_is_fact"), F.struct(time, *values).alias("_version")
     )
-
-    def timeline(rows: DataFrame) -> DataFrame:
-        # The hash lets the facts of a single key and time be sliced too.
-        tagged = rows.withColumns({"_is_fact": F.lit(True), "_spread": F.xxhash64(*rows.columns)})
-        return tagged.unionByName(marks, allowMissingColumns=True)
-
-    window = SlicedWindow.sampled(timeline(like or facts), keys, [time, "_is_fact", "_spread"])
-    filled = window.totals(timeline(facts), {name: Total.max(F.col("_version"))})
-    return filled.where("_is_fact").select(*facts.columns, name)
+    # The hash lets the facts of a single key and time be sliced too.
+    tagged = facts.withColumns({"_is_fact": F.lit(True), "_spread": F.xxhash64(*facts.columns)})
+    timeline = tagged.unionByName(marks, allowMissingColumns=True)
+    window = SlicedWindow.sampled(timeline, keys, [time, "_is_fact", "_spread"])
+    return window.totals(timeline, {name: Total.max(F.col("_version"))}).where("_is_fact").select(*facts.columns, name)

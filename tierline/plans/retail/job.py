@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from tierline.files import Location
 from tierline.plans.retail import layers
-from tierline.session import cached, side_by_side
+from tierline.session import batched_listing, side_by_side
 from tierline.sources.csv_loader import CsvLoader, Stamps, stamp_modified_time
 from tierline.streaming.runs import Run
 from tierline.streaming.sinks import Sinks
 from tierline.tables.sink_table import SinkTable
-from tierline.tables.table import BatchId, Table
+from tierline.tables.table import Table
 from tierline.tables.upsert import lookup, refresh, upsert
 from tierline.tables.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def load_clean_customers(warehouse: Warehouse, raw: DataFrame) -> SinkTable:
 def load_clean_invoices(warehouse: Warehouse, raw: DataFrame) -> SinkTable:
     """Append the valid rows of a stream of bronze invoice lines to `invoice_cleaned`."""
     lines = layers.clean_invoices(raw)
-    table = warehouse.sink_table("invoice_cleaned", lines.schema, layers.INVOICE_PARTITIONS)
+    table = warehouse.sink_table("invoice_cleaned", lines.schema, layers.INVOICE_PARTITIONS, gather=True)
     Sinks(warehouse).append(lines, table).finish()
     return table
 
@@ -78,13 +78,17 @@ def start_daily_sales_refresh(sinks: Sinks, lines: DataFrame) -> Run:
     keys = ["country", "invoice_date"]
     gold = sinks.warehouse.table("daily_sales").declare(layers.sales_by(lines, keys).schema)
 
-    def apply(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch):
-            upsert(fact, batch, _STORED_FACT_KEY, layers.winning_lines)
-            touched = fact.read() if gold.is_empty() else lookup(fact, batch, ["invoice_year", "invoice_date"])
-            refresh(gold, layers.sales_by(touched, keys), keys, batch, ["invoice_date"])
+    def sum_days_again(batch: DataFrame) -> None:
+        touched = lookup(fact, batch, ["invoice_year", "invoice_date"])
+        refresh(gold, layers.sales_by(touched, keys), keys, batch, ["invoice_date"])
 
-    return sinks.each_batch(lines, "daily_sales", apply)
+    return sinks.derived(
+        lines,
+        gold,
+        store=lambda batch, _: upsert(fact, batch, _STORED_FACT_KEY, layers.winning_lines),
+        build=lambda: layers.sales_by(fact.read(), keys),
+        update=sum_days_again,
+    )
 
 
 def start_country_totals(sinks: Sinks, lines: DataFrame) -> Run:
@@ -116,5 +120,6 @@ def run_retail(warehouse: Warehouse, landing_folder: str, stamps: Stamps = stamp
         silver = load_clean_invoices(warehouse, bronze.stream())
         start_invoice_fact(sinks, silver.stream()).finish()
 
-    side_by_side(warehouse.spark, [customers, invoices])
+    with batched_listing(warehouse.spark):
+        side_by_side(warehouse.spark, [customers, invoices])
     return write_daily_sales(warehouse)

@@ -30,6 +30,28 @@ INVOICE_RULES = {"valid_invoice_and_qty": "invoice_no IS NOT NULL AND quantity >
 FACT_KEY = ("invoice_no", "stock_code", "invoice_date")
 INVOICE_PARTITIONS = ("invoice_year", "country")
 
+# Bronze columns that silver names differently, and the columns of a silver invoice line.
+_SILVER_NAMES = {
+    "customerid": "customer_id",
+    "customername": "customer_name",
+    "invoiceno": "invoice_no",
+    "stockcode": "stock_code",
+    "unitprice": "unit_price",
+}
+_SILVER_INVOICE_COLUMNS = (
+    "invoice_no",
+    "stock_code",
+    "description",
+    "quantity",
+    "invoice_date",
+    "unit_price",
+    "customer_id",
+    "country",
+    "invoice_year",
+    "invoice_month",
+    "load_time",
+)
+
 
 def _line_number(rows: DataFrame) -> list[str]:
     """Typed feeds number their lines, which breaks ties within a load. CSV files do not."""
@@ -37,8 +59,8 @@ def _line_number(rows: DataFrame) -> list[str]:
 
 
 def standard_customers(raw: DataFrame) -> DataFrame:
-    renamed = raw.withColumnsRenamed({"customerid": "customer_id", "customername": "customer_name"})
-    return renamed.select("customer_id", "customer_name", "load_time", *_line_number(raw))
+    customers = raw.withColumnsRenamed(_SILVER_NAMES)
+    return customers.select("customer_id", "customer_name", "load_time", *_line_number(raw))
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -57,25 +79,8 @@ def with_invoice_date(raw: DataFrame) -> DataFrame:
 
 
 def standard_invoices(raw: DataFrame) -> DataFrame:
-    names = {"invoiceno": "invoice_no", "stockcode": "stock_code", "unitprice": "unit_price", "customerid": "customer_id"}
-    return (
-        with_invoice_date(raw)
-        .withColumnsRenamed(names)
-        .select(
-            "invoice_no",
-            "stock_code",
-            "description",
-            "quantity",
-            "invoice_date",
-            "unit_price",
-            "customer_id",
-            "country",
-            "invoice_year",
-            "invoice_month",
-            "load_time",
-            *_line_number(raw),
-        )
-    )
+    lines = with_invoice_date(raw).withColumnsRenamed(_SILVER_NAMES)
+    return lines.select(*_SILVER_INVOICE_COLUMNS, *_line_number(raw))
 
 
 def clean_invoices(raw: DataFrame) -> DataFrame:

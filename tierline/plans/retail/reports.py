@@ -47,9 +47,9 @@ def top_products(fact: DataFrame, count: int) -> DataFrame:
 def sales_by_customer_version(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales per customer and the name that the customer had when each line was loaded."""
     moment = ["customer_id", "load_time"]
-    names = latest_per_key(customers, moment, layers.customer_changes(customers).order)
+    names = latest_per_key(customers, moment, layers.customer_changes(customers).order).select(*moment, "customer_name")
     sales = fact.groupBy(*moment).agg(F.count("*").alias("lines"), F.sum(layers.line_amount()).alias("amount"))
-    credited = join_as_of(cut_lineage(sales), names.select(*moment, "customer_name"), ["customer_id"], "load_time", "version")
+    credited = join_as_of(cut_lineage(sales), names, ["customer_id"], "load_time", "version")
     known = F.col("version").isNotNull().alias("known")
     return credited.groupBy("customer_id", known, "version.customer_name").agg(
         F.sum("lines").alias("line_count"), F.sum("amount").alias("amount")

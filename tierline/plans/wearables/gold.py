@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tierline.functions.times import MICROS_PER_MINUTE, day_of, minutes_between, seconds_between
 from tierline.operators.intervals import Intervals, join_points, sum_overlaps, summarize_points
-from tierline.operators.joins import join_dimension
+from tierline.operators.joins import fits_broadcast, join_dimension, join_salted
 from tierline.plans.wearables.silver import READING_KEY, SESSION_KEY, VISIT_KEY
 
 DEMOGRAPHICS = ("age", "sex", "city", "state")
 
+_MAX_INTERVAL_COPIES = 32
+
 
 def rate_statistics() -> list[Column]:
     """Aggregates that describe the `heart_rate` of a group of readings."""
@@ -28,12 +30,9 @@ def with_window_start(readings: DataFrame, minutes: int) -> DataFrame:
     return readings.withColumn("window_start", F.window("reading_time", f"{minutes} minutes")["start"])
 
 
-def _owned(readings: DataFrame, device_owners: DataFrame) -> DataFrame:
-    return join_dimension(readings, device_owners.select("device_id", "user_id"), ["device_id"], "inner")
-
-
 def _session_intervals(sessions: DataFrame) -> Intervals:
-    return Intervals(sessions.select(*SESSION_KEY, "start_time", "stop_time"), ["user_id"], "start_time", "stop_time")
+    ends = ("start_time", "stop_time")
+    return Intervals(sessions.select(*SESSION_KEY, *ends), ["user_id"], *ends)
 
 
 def _visit_intervals(visits: DataFrame, address_owners: DataFrame) -> Intervals:
@@ -41,17 +40,35 @@ def _visit_intervals(visits: DataFrame, address_owners: DataFrame) -> Intervals:
     return Intervals(join_dimension(closed, address_owners, ["mac_address"]), ["user_id"], "login_time", "logout_time")
 
 
+def _on_one_key(readings: DataFrame, intervals: Intervals, device_owners: DataFrame) -> tuple[DataFrame, Intervals]:
+    """Give readings, which name a device, and intervals, which name a user, a key in common.
+
+    If the owners are too many to broadcast, copying each interval to its user's devices spares the
+    readings, by far the largest table, a shuffle. That is ruled out if a user has very many devices.
+    """
+    owners = device_owners.select("device_id", "user_id")
+    if fits_broadcast(owners):
+        return readings.join(F.broadcast(owners), "device_id"), intervals
+    if owners.groupBy("user_id").count().where(F.col("count") > _MAX_INTERVAL_COPIES).isEmpty():
+        per_device = join_salted(intervals.covering, owners, ["user_id"], "inner")
+        return readings, Intervals(per_device, ["device_id"], intervals.start, intervals.stop)
+    return join_salted(readings, owners, ["device_id"], "inner"), intervals
+
+
 def session_readings(readings: DataFrame, sessions: DataFrame, device_owners: DataFrame) -> DataFrame:
     """One row per reading and session of its device's owner that contains it."""
-    matches = join_points(_owned(readings, device_owners), "reading_time", _session_intervals(sessions))
+    points, workouts = _on_one_key(readings, _session_intervals(sessions), device_owners)
     elapsed = seconds_between(F.col("start_time"), F.col("reading_time")).alias("seconds_into_session")
-    return matches.select(*SESSION_KEY, *READING_KEY, "heart_rate", elapsed)
+    return join_points(points, "reading_time", workouts).select(*SESSION_KEY, *READING_KEY, "heart_rate", elapsed)
 
 
-def workout_summary(readings: DataFrame, sessions: DataFrame, device_owners: DataFrame, profiles: DataFrame) -> DataFrame:
+def workout_summary(
+    readings: DataFrame, sessions: DataFrame, device_owners: DataFrame, profiles: DataFrame
+) -> DataFrame:
     """Heart-rate statistics per session and day, with the user's current demographics if there are any."""
-    dated = _owned(readings, device_owners).withColumn("date", day_of("reading_time"))
-    rates = summarize_points(dated, "reading_time", "heart_rate", _session_intervals(sessions), by=["date"])
+    points, workouts = _on_one_key(readings, _session_intervals(sessions), device_owners)
+    dated = points.withColumn("date", day_of("reading_time"))
+    rates = summarize_points(dated, "reading_time", "heart_rate", workouts, by=["date"], per=SESSION_KEY)
     return join_dimension(rates, profiles.select("user_id", *DEMOGRAPHICS), ["user_id"], like=sessions).selectExpr(
         "user_id",
         "date",
@@ -88,7 +105,8 @@ def visit_heart_rates(
 ) -> DataFrame:
     """For every closed visit, statistics of the readings that its user's devices took during it."""
     stays = _visit_intervals(visits, address_owners)
-    rates = summarize_points(_owned(readings, device_owners), "reading_time", "heart_rate", stays)
-    return stays.rows.join(rates.drop("logout_time", "user_id"), list(VISIT_KEY), "left").selectExpr(
+    points, intervals = _on_one_key(readings, stays, device_owners)
+    rates = summarize_points(points, "reading_time", "heart_rate", intervals, per=VISIT_KEY)
+    return stays.rows.join(rates, list(VISIT_KEY), "left").selectExpr(
         *VISIT_KEY, "user_id", "coalesce(count, 0) AS record_count", "sum / count AS avg_bpm", "max AS max_bpm"
     )

@@ -54,7 +54,8 @@ def _write_workout_summary(warehouse: Warehouse) -> None:
     readings, sessions, owners, history = (
         warehouse.table(name).read() for name in ("heart_rates", "sessions", "device_owners", "user_profile_history")
     )
-    warehouse.table(WORKOUT_SUMMARY).replace(gold.workout_summary(readings, sessions, owners, history.where("is_current")))
+    summary = gold.workout_summary(readings, sessions, owners, history.where("is_current"))
+    warehouse.table(WORKOUT_SUMMARY).replace(summary)
 
 
 def _write_gym_summary(warehouse: Warehouse) -> None:

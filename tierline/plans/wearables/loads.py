@@ -1,31 +1,29 @@
 """The loads that keep each wearable table current. All resume from their checkpoints."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.times import day_of, minutes_between, month_of
+from tierline.functions.times import day_of, month_of
 from tierline.operators.joins import join_null_safe
-from tierline.plans.wearables import gold, silver
+from tierline.plans.wearables import silver
 from tierline.plans.wearables.feeds import TOPICS
 from tierline.session import cached, side_by_side
 from tierline.sources.datasets import SCHEMAS
 from tierline.sources.topics import OK, RECORD_ID, decode
 from tierline.streaming.runs import Run
-from tierline.streaming.sessions import live_sessions
 from tierline.streaming.sinks import Sinks
 from tierline.tables.sink_table import SinkTable
 from tierline.tables.table import BatchId, Table
-from tierline.tables.upsert import candidates, lookup, reconcile, refresh, upsert
+from tierline.tables.upsert import upsert
 from tierline.tables.warehouse import Warehouse
 
 REJECTED_RECORDS = "rejected_records"
 
 # Each key determines its partition column. Naming that too lets an upsert skip the other folders.
-_STORED_READING_KEY = (*silver.READING_KEY, "reading_date")
+STORED_READING_KEY = (*silver.READING_KEY, "reading_date")
 _STORED_VISIT_KEY = (*silver.VISIT_KEY, "login_month")
 _STORED_RECORD_KEY = (*RECORD_ID, "record_time", "record_month")
 
@@ -84,7 +82,7 @@ def start_typed_records(sinks: Sinks, records: DataFrame) -> Run:
         upsert(tables[name], rows, _STORED_RECORD_KEY, DataFrame.distinct)
 
     def apply(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch):
+        with cached(batch, eager=True):
             side_by_side(batch.sparkSession, [partial(store, name, rows) for name, rows in split(batch).items()])
 
     return sinks.each_batch(decoded, "typed_records", apply)
@@ -109,19 +107,25 @@ def start_profile_history(sinks: Sinks, changes: DataFrame) -> Run:
     return sinks.history(silver.valid_profile_changes(changes), "user_profile_history", silver.PROFILE_CHANGES)
 
 
-def _dated(readings: DataFrame) -> DataFrame:
+def dated(readings: DataFrame) -> DataFrame:
+    """Add `reading_date`, by which tables of readings are partitioned."""
     return readings.withColumn("reading_date", day_of("reading_time"))
 
 
-def _declare_by_day(warehouse: Warehouse, name: str, schema: StructType) -> Table:
-    return warehouse.table(name).declare(schema, partition_by=["reading_date"])
+def reading_table(warehouse: Warehouse) -> Table:
+    schema = f"{SCHEMAS['bpm_readings']}, reading_date date"
+    return warehouse.table("heart_rates").declare(schema, partition_by=["reading_date"])
+
+
+def store_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Fold valid, dated readings into `heart_rates`."""
+    upsert(reading_table(warehouse), readings, STORED_READING_KEY, silver.first_readings)
 
 
 def start_readings(sinks: Sinks, readings: DataFrame) -> Run:
     """Keep one valid reading per device and instant in `heart_rates`."""
-    valid = _dated(silver.valid_readings(readings))
-    table = _declare_by_day(sinks.warehouse, "heart_rates", valid.schema)
-    return sinks.upsert(valid, table, _STORED_READING_KEY, silver.first_readings)
+    valid = dated(silver.valid_readings(readings))
+    return sinks.upsert(valid, reading_table(sinks.warehouse), STORED_READING_KEY, silver.first_readings)
 
 
 def start_visits(sinks: Sinks, visits: DataFrame) -> Run:
@@ -140,111 +144,3 @@ def start_sessions(sinks: Sinks, events: DataFrame) -> Run:
     ends = silver.session_ends(events)
     table = sinks.warehouse.table("sessions").declare(silver.pair_ends(ends).schema)
     return sinks.upsert(ends, table, silver.SESSION_KEY, silver.pair_ends)
-
-
-def start_device_totals(sinks: Sinks, readings: DataFrame) -> Run:
-    """Keep running statistics of the delivered readings per device in `device_totals`."""
-    plausible = readings.where(f"device_id IS NOT NULL AND {silver.PLAUSIBLE_RATE}")
-    totals = plausible.groupBy("device_id").agg(*gold.rate_statistics(), F.max("reading_time").alias("last_reading"))
-    return sinks.changed_rows(totals, "device_totals", ["device_id"])
-
-
-def start_rate_monitor(sinks: Sinks, readings: DataFrame, minutes: int = 5) -> Run:
-    """Like `start_readings`, but also keep statistics per device and window in `heart_rate_windows`.
-
-    A watermark would drop late readings, and without one Spark's state would grow for ever. So the
-    windows that a batch touches are computed again from the stored clean readings.
-    """
-    keys = ["device_id", "window_start", "reading_date"]
-    windowed = partial(gold.with_window_start, minutes=minutes)
-
-    def statistics(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*gold.rate_statistics())
-
-    valid = _dated(silver.valid_readings(readings))
-    clean = _declare_by_day(sinks.warehouse, "heart_rates", valid.schema)
-    windows = _declare_by_day(sinks.warehouse, "heart_rate_windows", statistics(windowed(valid)).schema)
-
-    def apply(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch):
-            upsert(clean, batch, _STORED_READING_KEY, silver.first_readings)
-            touched = windowed(batch).select(*keys).distinct()
-            if windows.is_empty():
-                inputs = windowed(clean.read())
-            else:
-                inputs = windowed(candidates(clean, batch, ["reading_date"])).join(touched, keys, "left_semi")
-            refresh(windows, statistics(inputs), keys, touched, keys)
-
-    return sinks.each_batch(valid, "heart_rate_windows", apply)
-
-
-def start_session_readings(sinks: Sinks, readings: DataFrame, events: DataFrame, device_owners: DataFrame) -> Run:
-    """Join two streams into `session_readings`, keeping `heart_rates` and `sessions` on the way.
-
-    Spark's stream-stream join cannot take back a match when an earlier start or stop arrives late.
-    Here each batch matches its readings with all stored sessions and its sessions with all stored
-    readings, and replaces the earlier matches of both.
-    """
-    valid, ends = _dated(silver.valid_readings(readings)), silver.session_ends(events)
-    clean = _declare_by_day(sinks.warehouse, "heart_rates", valid.schema)
-    sessions = sinks.warehouse.table("sessions").declare(silver.pair_ends(ends).schema)
-
-    def match(some_readings: DataFrame, some_sessions: DataFrame) -> DataFrame:
-        return _dated(gold.session_readings(some_readings, some_sessions, device_owners))
-
-    matches = _declare_by_day(sinks.warehouse, "session_readings", StructType.fromDDL(_MATCH_SCHEMA))
-
-    def rematch(new_readings: DataFrame, new_ends: DataFrame) -> None:
-        changed_readings = lookup(clean, new_readings, _STORED_READING_KEY)
-        changed_sessions = lookup(sessions, new_ends, silver.SESSION_KEY)
-        # A start only ever moves earlier, so no old or new match of these sessions precedes this day.
-        first_day = changed_sessions.agg(F.min(day_of("start_time")).cast("string")).first()[0]
-        since = F.col("reading_date") >= F.lit(first_day).cast("date")
-        of_sessions = lookup(matches, new_ends, silver.SESSION_KEY).where(since)
-        stored = lookup(matches, new_readings, _STORED_READING_KEY).union(of_sessions)
-        wanted = match(changed_readings, sessions.read()).union(match(clean.read().where(since), changed_sessions))
-        reconcile(matches, stored.distinct(), wanted.distinct(), [*silver.SESSION_KEY, *silver.READING_KEY])
-
-    def apply(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch):
-            new_readings = batch.where("device_id IS NOT NULL").select(*valid.columns)
-            new_ends = batch.where("device_id IS NULL").select(*ends.columns)
-            updates = [
-                partial(upsert, clean, new_readings, _STORED_READING_KEY, silver.first_readings),
-                partial(upsert, sessions, new_ends, silver.SESSION_KEY, silver.pair_ends),
-            ]
-            side_by_side(batch.sparkSession, updates)
-            if matches.is_empty():
-                matches.append(match(clean.read(), sessions.read()))
-            else:
-                rematch(new_readings, new_ends)
-
-    return sinks.each_batch(valid.unionByName(ends, allowMissingColumns=True), "session_readings", apply)
-
-
-_MATCH_SCHEMA = """
-    user_id bigint, workout_id bigint, session_id bigint, device_id bigint, reading_time timestamp_ntz,
-    heart_rate double, seconds_into_session double, reading_date date"""
-
-_LIVE_SESSION_SCHEMA = """
-    user_id bigint, workout_id bigint, session_id bigint, start_time timestamp_ntz, stop_time timestamp_ntz,
-    status string, minutes double"""
-
-
-def live_session_table(warehouse: Warehouse) -> SinkTable:
-    """Sessions as they end, and in a folder of their own the events that were set aside."""
-    return warehouse.sink_table("live_sessions", StructType.fromDDL(_LIVE_SESSION_SCHEMA), ["status"])
-
-
-def start_live_sessions(
-    sinks: Sinks,
-    events: DataFrame,
-    lateness: timedelta = timedelta(hours=1),
-    max_length: timedelta = timedelta(hours=12),
-    buckets: int = 64,
-) -> Run:
-    """Append each workout to `live_sessions` soon after it ends. `start_sessions` has the complete record."""
-    flagged = silver.valid_events(events).withColumn("is_start", F.col("action") == "start")
-    ended = live_sessions(flagged, silver.SESSION_KEY, lateness=lateness, max_length=max_length, buckets=buckets)
-    minutes = F.when(F.col("status") == "closed", minutes_between(F.col("start_time"), F.col("stop_time")))
-    return sinks.append(ended.withColumn("minutes", minutes), live_session_table(sinks.warehouse))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tierline.operators.quality import standardize
 from tierline.plans.retail.layers import INVOICE_COLUMNS
 from tierline.queries.common import CSV_CTE, archived_files, field_sql, misfit_sql, typed_sql
 from tierline.sources import csv_reports
@@ -12,7 +14,6 @@ from tierline.sources.csv_types import INFERRED_TYPES, append_matching_files, re
 from tierline.sources.datasets import read_dataset
 from tierline.sources.landing import deliveries, land_files, stamp_archived
 from tierline.streaming import triggers
-from tierline.streaming.sinks import Sinks
 from tierline.tables.warehouse import Warehouse
 
 MEMBER_HINTS = {"id": "bigint", "name": "string", "age": "int"}
@@ -25,12 +26,13 @@ def incremental_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     folder = warehouse.root / "landing"
-    loader = CsvLoader(folder.uri, "member_raw", {**MEMBER_HINTS, "city": "string"}, stamps=stamp_archived)
+    loader = CsvLoader(folder.uri, "member_raw", hints=MEMBER_HINTS | {"city": "string"}, stamps=stamp_archived)
     for delivery in deliveries(archived_files(spark, data_dir, "members")):
         land_files(delivery, folder)
         loader.load(warehouse)
-    rescued = [rescued_text(name).alias(f"rescued_{name}") for name in ("id", "age")]
-    return warehouse.table(loader.table).read().select("file_id", "id", "name", "age", "city", *rescued)
+    rescued = {f"rescued_{name}": rescued_text(name) for name in ("id", "age")}
+    shown = "file_id bigint, id bigint, name string, age int, city string, rescued_id string, rescued_age string"
+    return standardize(warehouse.table(loader.table).read().withColumns(rescued), StructType.fromDDL(shown))
 
 
 MEMBERS_SQL = f"""
@@ -72,11 +74,10 @@ def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     folder = warehouse.root / "landing"
     loader = CsvLoader(folder.uri, "member_raw", hints=MEMBER_HINTS, type_new_columns=False, stamps=stamp_archived)
-    first, rest = deliveries(archived_files(spark, data_dir, "members"))
-    land_files(first, folder)
-    loader.start(Sinks(warehouse, triggers.once)).finish()
-    land_files(rest, folder)
-    return csv_reports.rescue_report(loader.load(warehouse).read(), "file_id")
+    for delivery in deliveries(archived_files(spark, data_dir, "members")):
+        land_files(delivery, folder)
+        loader.load(warehouse, triggers.once)
+    return csv_reports.rescue_report(warehouse.table(loader.table).read(), "file_id")
 
 
 RESCUED_VALUES_SQL = f"""

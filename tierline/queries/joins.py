@@ -1,6 +1,6 @@
 """Joins of every kind, strategy and schema shape."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.joins import enrich, join_dimension, join_large, join_salted, unmatched
@@ -134,27 +134,41 @@ FROM orders JOIN lineitem ON l_orderkey = o_orderkey GROUP BY ALL
 
 
 def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort-merge join, for sides of any size: the days from order to shipment, per order priority."""
-    lines = read_dataset(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
-    joined = join_large(lines, read_dataset(spark, data_dir, "orders"), ["o_orderkey"], strategy="merge")
-    days = F.datediff("l_shipdate", "o_orderdate")
+    """Sort-merge join, for sides of any size: the days until an order's last line ships, per priority."""
+    shipped = (
+        read_dataset(spark, data_dir, "lineitem")
+        .groupBy(F.col("l_orderkey").alias("o_orderkey"))
+        .agg(F.max("l_shipdate").alias("shipped"))
+    )
+    joined = join_large(read_dataset(spark, data_dir, "orders"), shipped, ["o_orderkey"], strategy="merge")
+    days = F.datediff("shipped", "o_orderdate")
     return joined.groupBy("o_orderpriority").agg(
-        F.count("*").alias("line_count"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")
+        F.count("*").alias("order_count"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")
     )
 
 
 SHIPPING_DELAYS_SQL = """
-SELECT o_orderpriority, count(*) AS line_count, avg(l_shipdate::DATE - o_orderdate::DATE) AS avg_days,
-       max(l_shipdate::DATE - o_orderdate::DATE)::INT AS max_days
-FROM lineitem JOIN orders ON l_orderkey = o_orderkey GROUP BY ALL
+WITH delays AS (
+    SELECT o_orderkey, o_orderpriority, max(l_shipdate::DATE - o_orderdate::DATE)::INT AS days
+    FROM lineitem JOIN orders ON l_orderkey = o_orderkey GROUP BY ALL)
+SELECT o_orderpriority, count(*) AS order_count, avg(days) AS avg_days, max(days) AS max_days FROM delays GROUP BY ALL
 """
 
 
+def _orders_per(spark: SparkSession, data_dir: str, *keys: str | Column) -> DataFrame:
+    orders = read_dataset(spark, data_dir, "orders")
+    return orders.groupBy(*keys).agg(F.count("*").alias("order_count"), F.sum("o_totalprice").alias("amount"))
+
+
+def _rolled_up(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys).agg(F.sum("order_count").alias("order_count"), F.sum("amount").alias("amount"))
+
+
 def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffled hash join, for a side too large to broadcast but not worth sorting: orders per market segment."""
     customers = read_dataset(spark, data_dir, "customer").withColumnRenamed("c_custkey", "o_custkey")
-    joined = join_large(read_dataset(spark, data_dir, "orders"), customers, ["o_custkey"], "left", "shuffle_hash")
-    return joined.groupBy("c_mktsegment").agg(F.count("*").alias("order_count"), F.sum("o_totalprice").alias("amount"))
+    totals = _orders_per(spark, data_dir, "o_custkey")
+    return _rolled_up(join_large(totals, customers, ["o_custkey"], "left", "shuffle_hash"), "c_mktsegment")
 
 
 SEGMENT_TOTALS_SQL = """
@@ -242,14 +256,9 @@ def orders_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     nations = read_dataset(spark, data_dir, "nation").join(regions, "n_regionkey", "left")
     places = nations.selectExpr("n_nationkey AS c_nationkey", "r_name", "n_name")
     customers = read_dataset(spark, data_dir, "customer").selectExpr("c_custkey AS o_custkey", "c_nationkey")
-    return (
-        read_dataset(spark, data_dir, "orders")
-        .groupBy("o_custkey", F.year("o_orderdate").alias("order_year"))
-        .agg(F.count("*").alias("order_count"), F.sum("o_totalprice").alias("amount"))
-        .join(join_dimension(customers, places, ["c_nationkey"]), "o_custkey", "left")
-        .groupBy("r_name", "n_name", "order_year")
-        .agg(F.sum("order_count").alias("order_count"), F.sum("amount").alias("amount"))
-    )
+    totals = _orders_per(spark, data_dir, "o_custkey", F.year("o_orderdate").alias("order_year"))
+    located = join_large(totals, join_dimension(customers, places, ["c_nationkey"]), ["o_custkey"], "left")
+    return _rolled_up(located, "r_name", "n_name", "order_year")
 
 
 ORDERS_BY_REGION_SQL = """

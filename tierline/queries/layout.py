@@ -10,7 +10,6 @@ from tierline.operators import sharding, skew
 from tierline.operators.sharding import SHARD
 from tierline.plans.retail.layers import with_invoice_date
 from tierline.queries.common import DATED_LINES_CTE, FIRST_LOAD
-from tierline.session import task_count
 from tierline.sources.datasets import read_dataset
 from tierline.streaming.sinks import Sinks
 from tierline.tables.warehouse import Warehouse
@@ -40,15 +39,16 @@ def hot_devices(spark: SparkSession, data_dir: str, min_share: float = 0.01) ->
     return hot.selectExpr("value AS device_id", "estimated_rows")
 
 
-def salting_effect(spark: SparkSession, data_dir: str, salts: int = 64) -> DataFrame:
-    """How uneven the tasks are when invoice lines are shuffled by country, and by country with a salt."""
+def salting_effect(spark: SparkSession, data_dir: str, partitions: int = 16, salts: int = 64) -> DataFrame:
+    """Predict how uneven a shuffle of the invoice lines by country would be, without and with a salt."""
     lines, country = read_dataset(spark, data_dir, "invoice_feed"), F.col("country")
-    keys = {"country": country, "salted_country": suffixed_key(country, hash_bucket(["line_id"], salts))}
-    plain, salted = (
-        skew.partition_profile(lines.repartition(task_count(spark), key)).select(F.lit(name).alias("shuffle_key"), "*")
-        for name, key in keys.items()
-    )
-    return plain.union(salted)
+    lines = lines.withColumn("salted_country", suffixed_key(country, hash_bucket(["line_id"], salts)))
+
+    def profile(key: str) -> DataFrame:
+        spread = skew.partition_profile(sharding.shard_by_key(lines, [key], partitions), SHARD)
+        return spread.select(F.lit(key).alias("shuffle_key"), "*")
+
+    return profile("country").union(profile("salted_country"))
 
 
 def monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:

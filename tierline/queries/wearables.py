@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans.wearables import gold, job, loads, silver
+from tierline.plans.wearables import gold, job, loads, monitoring, silver
 from tierline.queries.common import (
     ADDRESS_OWNERS_CTE,
     DEVICE_OWNERS_CTE,
@@ -143,14 +143,14 @@ FROM all_sessions
 def live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit workouts soon after they end, expire those that never stop, and set untimely events aside."""
     warehouse = Warehouse.scratch(spark)
-    loads.start_live_sessions(Sinks(warehouse), stream_dataset(spark, data_dir, "workout_events")).finish()
-    return loads.live_session_table(warehouse).read()
+    monitoring.start_live_sessions(Sinks(warehouse), stream_dataset(spark, data_dir, "workout_events")).finish()
+    return monitoring.live_session_table(warehouse).read()
 
 
 def device_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running heart-rate statistics per device, storing only the devices that a batch changes."""
     warehouse = Warehouse.scratch(spark)
-    loads.start_device_totals(Sinks(warehouse), stream_dataset(spark, data_dir, "bpm_readings")).finish()
+    monitoring.start_device_totals(Sinks(warehouse), stream_dataset(spark, data_dir, "bpm_readings")).finish()
     return warehouse.table("device_totals").read()
 
 
@@ -167,7 +167,7 @@ FROM bpm_readings WHERE device_id IS NOT NULL AND isfinite(heart_rate) AND heart
 def rate_windows(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Monitor heart rates per device in fixed windows, which late readings correct."""
     warehouse = Warehouse.scratch(spark)
-    loads.start_rate_monitor(Sinks(warehouse), stream_dataset(spark, data_dir, "bpm_readings"), minutes).finish()
+    monitoring.start_rate_monitor(Sinks(warehouse), stream_dataset(spark, data_dir, "bpm_readings"), minutes).finish()
     return warehouse.table("heart_rate_windows").read().drop("reading_date")
 
 
@@ -183,7 +183,7 @@ def session_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     readings, events = (stream_dataset(spark, data_dir, name) for name in ("bpm_readings", "workout_events"))
     owners = silver.owners(read_dataset(spark, data_dir, "device_registrations"), "device_id")
-    loads.start_session_readings(Sinks(warehouse), readings, events, owners).finish()
+    monitoring.start_session_readings(Sinks(warehouse), readings, events, owners).finish()
     return warehouse.table("session_readings").read().drop("reading_date")
 
 

@@ -80,7 +80,8 @@ def running_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     overall = {"country_count": Total.count(quantity), "country_sum": Total.sum(quantity)}
     totals = SlicedWindow.sampled(lines, ["country"], ["load_time", "line_id"]).totals(lines, running, overall)
-    return totals.select("line_id", "country", *running, F.try_divide("country_sum", "country_count").alias("country_avg"))
+    mean = F.try_divide("country_sum", "country_count").alias("country_avg")
+    return totals.select("line_id", "country", *running, mean)
 
 
 RUNNING_QUANTITIES_SQL = """

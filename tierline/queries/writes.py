@@ -121,7 +121,9 @@ def replaced_by_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.replace(staff.read().groupBy("dept_id").agg(*totals)).read()
 
 
-DEPARTMENT_SUMMARY_SQL = "SELECT dept_id, count(*) AS headcount, sum(salary) AS total_salary FROM employees GROUP BY ALL"
+DEPARTMENT_SUMMARY_SQL = """
+SELECT dept_id, count(*) AS headcount, sum(salary) AS total_salary FROM employees GROUP BY ALL
+"""
 
 
 def overwritten_staff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 import atexit
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` into the shared folder, where it outlives the loss of any executor."""
+    """Compute `frame` into the shared folder, where it outlives the loss of any executor.
+
+    Parquet is much smaller than a checkpoint, and later steps read only the columns that they need.
+    """
     spark = frame.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+    folder = f"{shared_folder(spark).rstrip('/')}/intermediate-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -72,11 +75,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark lists many files in a few tasks and not in one task each, unless told otherwise."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return settings(spark, {} if spark.conf.get(key, None) else {key: str(task_count(spark))})
+
+
 @contextmanager
-def cached(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
-    """Keep `frame` for the length of a block. Parts lost with an executor are computed again."""
+def cached(
+    frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER, eager: bool = False
+) -> Iterator[DataFrame]:
+    """Keep `frame` for the length of a block. Parts lost with an executor are computed again.
+
+    Make it `eager` if several jobs read it at once, or their tasks hold cores while they wait for each other.
+    """
+    if frame.is_cached:
+        yield frame
+        return
     frame.persist(level)
     try:
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

@@ -1,8 +1,10 @@
 """Loading a growing folder of CSV files into a bronze table, each file exactly once."""
 
+import hashlib
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import quote
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tierline.functions.times import utc_wall_clock
 from tierline.operators.joins import join_dimension
-from tierline.session import cached, cut_lineage, settings, task_count
+from tierline.session import batched_listing, cached, cut_lineage
 from tierline.sources.csv_schema import CsvSchema, SchemaStore
-from tierline.sources.csv_text import split_fields, split_header, without_line_end
+from tierline.sources.csv_text import split_fields, with_fields, without_line_end
 from tierline.sources.csv_types import RESCUED_DATA, infer_types, typed_records
 from tierline.sources.datasets import KEEP_OLD_FILES
 from tierline.streaming.runs import Run
 from tierline.streaming.sinks import Sinks
+from tierline.streaming.triggers import Trigger, available_now
 from tierline.tables.table import BatchId, Table
 from tierline.tables.warehouse import Warehouse
 
@@ -38,7 +41,8 @@ def stamp_clock() -> dict[str, Column]:
 
 def schema_store(warehouse: Warehouse, name: str) -> SchemaStore:
     """Where the loader of the table `name` remembers its schema."""
-    return SchemaStore(warehouse.root / "schemas" / f"name={quote(name, safe='')}")
+    is_plain = re.fullmatch(r"[a-z][a-z0-9_]{0,127}", name)
+    return SchemaStore(warehouse.root / "schemas" / (name if is_plain else hashlib.sha256(name.encode()).hexdigest()))
 
 
 def store_folder_schemas(warehouse: Warehouse, lines: DataFrame, hints: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -88,22 +92,20 @@ class CsvLoader:
     stamps: Stamps = stamp_modified_time
     files_per_batch: int = 20_000
 
-    def load(self, warehouse: Warehouse) -> Table:
+    def load(self, warehouse: Warehouse, trigger: Trigger = available_now) -> Table:
         """Load the files that are waiting, stop, and return the table."""
-        self.start(Sinks(warehouse)).finish()
+        with batched_listing(warehouse.spark):
+            self.start(Sinks(warehouse, trigger)).finish()
         return warehouse.table(self.table)
 
     def start(self, sinks: Sinks) -> Run:
+        """Start the stream. Its `input_rows` count lines, headers included."""
         warehouse = sinks.warehouse
-        # Spark would otherwise start one task per file just to list the folder.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(warehouse.spark))}
-        with settings(warehouse.spark, listing):
-            text = self._text_stream(warehouse)
-            warehouse.table(self.table).declare(self._initial_schema(text))
-            if self.log_files:
-                header = split_header(F.col("line")).alias("header")
-                warehouse.table(f"{self.table}_files").declare(text.select(*self._file_columns(), header).schema)
-            return sinks.each_batch(text, self.table, lambda batch, batch_id: self._load(warehouse, batch, batch_id))
+        text = self._text_stream(warehouse)
+        warehouse.table(self.table).declare(self._initial_schema(text))
+        if self.log_files:
+            warehouse.table(f"{self.table}_files").declare(text.select(*self._file_columns(), _header()).schema)
+        return sinks.each_batch(text, self.table, partial(self._load, warehouse))
 
     def _text_stream(self, warehouse: Warehouse) -> DataFrame:
         reader = warehouse.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **KEEP_OLD_FILES)
@@ -124,34 +126,28 @@ class CsvLoader:
         return [F.col(SOURCE_FILE), *(value.alias(name) for name, value in self.stamps().items())]
 
     def _load(self, warehouse: Warehouse, batch: DataFrame, batch_id: BatchId) -> None:
-        # Within a task, lines come in file order, so (block, id) orders the lines of a file.
-        place = F.struct("block", F.monotonically_increasing_id().alias("id"))
-        with cached(batch.where("line <> ''").withColumn("place", place)) as text:
-            with cached(self._headers(text)) as files:
-                lines = self._lines(text, files)
-                schema = self._schema(schema_store(warehouse, self.table), files, lines)
-                if self.log_files:
-                    warehouse.table(f"{self.table}_files").append(files.drop("header_place"), batch=batch_id)
-                records = typed_records(lines, schema, SOURCE_FILE)
-                warehouse.table(self.table).append(records, batch=batch_id, merge_schema=True)
-
-    def _headers(self, text: DataFrame) -> DataFrame:
-        firsts = text.groupBy("modified_at", SOURCE_FILE).agg(F.min(F.struct("place", "line")).alias("first"))
-        return firsts.select(
-            *self._file_columns(),
-            split_header(F.col("first.line")).alias("header"),
-            F.col("first.place").alias("header_place"),
-        )
+        # The ids rise in file order within a block, and a retried task reads the same blocks again.
+        numbered = batch.where("line <> ''").withColumn("line_id", F.monotonically_increasing_id())
+        with cached(numbered) as text, cached(self._files(text)) as files:
+            joined = join_dimension(text.select(SOURCE_FILE, "line_id", "line"), files, [SOURCE_FILE], "inner")
+            lines = with_fields(joined, F.col("line"), F.col("line_id") != F.col("header_id"))
+            lines = lines.drop("line_id", "header_id", "line")
+            schema = self._schema(schema_store(warehouse, self.table), files, lines)
+            if self.log_files:
+                warehouse.table(f"{self.table}_files").append(files.drop("header_id"), batch=batch_id)
+            records = typed_records(lines, schema, SOURCE_FILE)
+            warehouse.table(self.table).append(records, batch=batch_id, merge_schema=True)
 
-    def _lines(self, text: DataFrame, files: DataFrame) -> DataFrame:
-        joined = join_dimension(text.select(SOURCE_FILE, "place", "line"), files, [SOURCE_FILE], "inner")
-        fields = F.when(F.col("place") != F.col("header_place"), split_fields(F.col("line")))
-        return joined.withColumn("fields", fields).drop("place", "header_place", "line")
+    def _files(self, text: DataFrame) -> DataFrame:
+        """One row per file with its stamps, its `header` and the `header_id` of that line."""
+        first = F.min(F.struct("block", "line_id", "line")).alias("first")
+        firsts = text.groupBy("modified_at", SOURCE_FILE).agg(first).select("*", "first.*")
+        return firsts.select(*self._file_columns(), _header(), F.col("line_id").alias("header_id"))
 
     def _schema(self, store: SchemaStore, files: DataFrame, lines: DataFrame) -> CsvSchema:
         stored = store.latest()
         known = self.columns if stored is None else stored.types
-        headers = files.select(F.posexplode("header")).dropna().groupBy("col").agg(F.min("pos")).collect()
+        headers = files.select(F.posexplode("header")).where("col <> ''").groupBy("col").agg(F.min("pos")).collect()
         new = [name for name, _ in sorted(headers, key=lambda found: found[::-1]) if name not in known]
         if stored is None:
             return store.widen({**self.columns, **self._types_of(new, lines)}, "first load")
@@ -168,3 +164,7 @@ class CsvLoader:
         found = infer_types(lines, only=unhinted).select("column_name", "inferred_type").collect() if unhinted else []
         types = {**dict(found), **self.hints}
         return {header: types[header] for header in headers}
+
+
+def _header() -> Column:
+    return split_fields(F.col("line")).alias("header")

@@ -1,6 +1,8 @@
 """Reports on what a CSV loader has stored."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.names import column
@@ -31,11 +33,18 @@ def column_report(warehouse: Warehouse, table: str, file: str) -> DataFrame:
 
     schema = schema_store(warehouse, table).latest()
     names = schema.column_names(taken=files.drop("header").columns) if schema else {}
-    rows = warehouse.table(table).read().withColumn("_rescued_columns", rescued_values()["column"])
-    counts = [
-        F.struct(F.lit(header), F.count_if(column(name).isNotNull() | F.array_contains("_rescued_columns", name)))
-        for header, name in names.items()
-    ]
-    typed_counts = F.array(*counts).cast("array<struct<column_name string, filled_rows bigint>>")
-    filled = rows.agg(F.count("*").alias("total"), typed_counts.alias("counts")).select("total", F.inline("counts"))
-    return appearances.join(filled, "column_name").withColumn("null_rows", F.expr("total - filled_rows")).drop("total")
+    return appearances.join(_fill_counts(warehouse.table(table).read(), names), "column_name")
+
+
+def _fill_counts(bronze: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    def filled(header: str) -> Column:
+        return F.count_if(column(names[header]).isNotNull() | F.array_contains("_rescued_headers", header))
+
+    counts = F.array(*(F.struct(F.lit(header), filled(header)) for header in names))
+    totals = bronze.withColumn("_rescued_headers", rescued_values()["column"]).agg(
+        F.count("*").alias("total"),
+        counts.cast("array<struct<column_name string, filled_rows bigint>>").alias("counts"),
+    )
+    return totals.selectExpr("inline(counts)", "total").selectExpr(
+        "column_name", "filled_rows", "total - filled_rows AS null_rows"
+    )

@@ -5,13 +5,15 @@ values into the wrong columns. Here files are read as plain lines, which keeps l
 and every line carries its own file's header. The dialect is comma-separated with double-quote
 quoting and one record per line; byte-order marks, empty lines and surplus fields are ignored.
 
-A frame of *lines* has the columns `header` and `fields`, both arrays of text. Each file also gives
-one row with null `fields`, so that a file without records is still seen.
+A frame of *lines* has the columns `header` and `fields`, both arrays of text, and `is_record`. Each
+file also gives one row that is no record and has no fields, so a file without records is still seen.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LINE_COLUMNS = ("header", "is_record", "fields")
+
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*+)"
 
@@ -22,46 +24,41 @@ def without_line_end(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted. Most lines have no quotes and need no pattern matching."""
+    """The texts of a line's fields. Most lines have no quotes and need no pattern matching."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def split_header(line: Column) -> Column:
-    """The column names in a header line; null where one is empty."""
-    return F.transform(split_fields(line), _unquote)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def field_at(index: Column) -> Column:
     """The text of a line's field, counted from 0; null if it is empty or missing."""
-    return _unquote(F.get("fields", index))
+    return F.nullif(F.get("fields", index), F.lit(""))
 
 
 def field(header_name: str) -> Column:
     """The text of the field that a line's header names so; null if it is empty or missing."""
-    return field_at((F.array_position("header", header_name) - 1).cast("int"))
+    return field_at(F.array_position("header", header_name).cast("int") - 1)
 
 
-def is_record() -> Column:
-    return F.col("fields").isNotNull()
+def with_fields(rows: DataFrame, line: Column, is_record: Column) -> DataFrame:
+    """Complete rows that have a `header` to lines."""
+    return rows.withColumns({"is_record": is_record, "fields": F.when(is_record, split_fields(line))})
 
 
 def lines_of(files: DataFrame, text: str) -> DataFrame:
     """The lines of files that are held whole in the column `text`. The other columns are kept."""
     others = [name for name in files.columns if name != text]
-    first_line = F.nullif(without_line_end(F.regexp_extract(text, _FIRST_LINE, 1)), F.lit(""))
-    # What follows the header begins with a line end, so its first piece stands for the file itself.
-    pieces = files.select(
+    parts = files.select(
         *others,
-        split_header(first_line).alias("header"),
-        F.split(F.regexp_replace(text, _FIRST_LINE, ""), "\n").alias("_pieces"),
-    ).select(*others, "header", F.posexplode("_pieces").alias("_line_no", "_line"))
-    lines = pieces.where((F.col("_line_no") == 0) | ~F.col("_line").isin("", "\r"))
-    fields = F.when(F.col("_line_no") > 0, split_fields(F.col("_line")))
-    return lines.withColumn("_line", without_line_end(F.col("_line"))).select(*others, "header", fields.alias("fields"))
+        F.regexp_extract(text, _FIRST_LINE, 1).alias("_first"),
+        F.split(F.regexp_replace(text, _FIRST_LINE, ""), "\n").alias("_rest"),
+    ).withColumn("header", split_fields(without_line_end(F.col("_first"))))
+    # The rest begins with the header's line end, so its first piece is empty and stands for the file.
+    pieces = parts.select(*others, "header", F.posexplode("_rest").alias("_number", "_line"))
+    pieces = pieces.where((F.col("_number") == 0) | ~F.col("_line").isin("", "\r"))
+    pieces = pieces.withColumn("_line", without_line_end(F.col("_line")))
+    return with_fields(pieces, F.col("_line"), F.col("_number") > 0).drop("_number", "_line")
 
 
 def _unquote(text: Column) -> Column:
     inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = text.startswith('"') & text.endswith('"') & (text != '"')
-    return F.when(text.isin("", '""'), None).when(is_quoted, inner).otherwise(text)
+    return F.when(text.like('"%"'), inner).otherwise(text)

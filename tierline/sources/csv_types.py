@@ -11,7 +11,7 @@ from tierline.functions.names import column
 from tierline.functions.text_types import misfits, parse_as
 from tierline.operators.joins import join_dimension
 from tierline.sources.csv_schema import CsvSchema
-from tierline.sources.csv_text import field, field_at, is_record
+from tierline.sources.csv_text import LINE_COLUMNS, field, field_at
 from tierline.tables.table import Table
 
 # Inference takes the first of these that all of a column's values fit, and otherwise string.
@@ -27,7 +27,7 @@ def infer_types(lines: DataFrame, by: Sequence[str] = (), only: Sequence[str] |
     All values are looked at, not a sample. `only` limits the work to some columns.
     """
     cells = lines.select(*by, "fields", F.posexplode("header").alias("position", "column_name"))
-    named = F.col("column_name").isNotNull() if only is None else F.col("column_name").isin(list(only))
+    named = F.col("column_name") != "" if only is None else F.col("column_name").isin(list(only))
     values = cells.where(named).withColumn("value", field_at(F.col("position")))
     inferred = F.when(F.count("value") == 0, "string")
     for type_name in INFERRED_TYPES:
@@ -45,28 +45,27 @@ def typed_records(lines: DataFrame, schema: CsvSchema, file: str) -> DataFrame:
     A value that does not fit its column becomes null, and the row stays. The value, the reason and
     the `file` column are kept as JSON in `_rescued_data`, which is null for a clean row.
     """
-    others = [name for name in lines.columns if name not in ("header", "fields")]
-    names = schema.column_names(taken=[*others, RESCUED_DATA])
-    types = {names[header]: type_name for header, type_name in schema.types.items()}
-    raw = {name: f"_raw_{place}" for place, name in enumerate(types)}
-    texts = lines.where(is_record()).select(*others, *(field(h).alias(raw[name]) for h, name in names.items()))
-    typed = texts.select("*", *(parse_as(F.col(raw[name]), types[name]).alias(name) for name in types))
-
-    def rescue(name: str) -> Column:
+    others = [name for name in lines.columns if name not in LINE_COLUMNS]
+    names, types = schema.column_names(taken=others), schema.types
+    raw = {header: f"_raw_{place}" for place, header in enumerate(types)}
+    texts = lines.where("is_record").select(*others, *(field(header).alias(raw[header]) for header in types))
+    typed = texts.select("*", *(parse_as(F.col(raw[header]), types[header]).alias(names[header]) for header in types))
+
+    def rescue(header: str) -> Column:
         details = F.struct(
-            F.lit(name).alias("column"),
-            F.col(raw[name]).alias("value"),
-            F.lit(types[name]).alias("type"),
-            F.lit(f"not a valid {types[name]}").alias("reason"),
+            F.lit(header).alias("column"),
+            F.col(raw[header]).alias("value"),
+            F.lit(types[header]).alias("type"),
+            F.lit(f"not a valid {types[header]}").alias("reason"),
         )
-        return F.when(F.col(raw[name]).isNotNull() & column(name).isNull(), details)
+        return F.when(F.isnotnull(raw[header]) & column(names[header]).isNull(), details)
 
-    rescues = [rescue(name) for name in types if types[name] != "string"]
     rescued = F.lit(None).cast("string")
-    if rescues:
-        report = F.struct(F.col(file).cast("string").alias("file"), F.array_compact(F.array(*rescues)).alias("values"))
-        rescued = F.when(F.coalesce(*rescues).isNotNull(), F.to_json(report))
-    return typed.select(*map(column, types), *others, rescued.alias(RESCUED_DATA))
+    if rescues := [rescue(header) for header in types if types[header] != "string"]:
+        values = F.array_compact(F.array(*rescues)).alias("values")
+        report = F.to_json(F.struct(F.col(file).cast("string").alias("file"), values))
+        rescued = F.when(F.coalesce(*rescues).isNotNull(), report)
+    return typed.select(*map(column, names.values()), *others, rescued.alias(RESCUED_DATA))
 
 
 def rescued_values() -> Column:
@@ -74,9 +73,9 @@ def rescued_values() -> Column:
     return F.from_json(RESCUED_DATA, _RESCUED_SCHEMA)["values"]
 
 
-def rescued_text(column_name: str) -> Column:
-    """The raw text that was rescued from one column of a row; null if there is none."""
-    return F.get(F.filter(rescued_values(), lambda item: item["column"] == column_name), 0)["value"]
+def rescued_text(header_name: str) -> Column:
+    """The raw text that was rescued from one field of a row; null if there is none."""
+    return F.get(F.filter(rescued_values(), lambda item: item["column"] == header_name), 0)["value"]
 
 
 def judge_files(lines: DataFrame, file: str, types: Mapping[str, str]) -> DataFrame:
@@ -88,8 +87,8 @@ def judge_files(lines: DataFrame, file: str, types: Mapping[str, str]) -> DataFr
     checked = {header: type_name for header, type_name in types.items() if type_name != "string"}
     texts = lines.select(
         file,
-        is_record().alias("_is_record"),
-        (~is_record() & right_columns).alias("_right_columns"),
+        "is_record",
+        (~F.col("is_record") & right_columns).alias("_right_columns"),
         *(field(header).alias(f"_raw_{place}") for place, header in enumerate(checked)),
     )
     tests = (misfits(F.col(f"_raw_{place}"), type_name) for place, type_name in enumerate(checked.values()))
@@ -98,7 +97,7 @@ def judge_files(lines: DataFrame, file: str, types: Mapping[str, str]) -> DataFr
         .when(F.bool_or(reduce(or_, tests, F.lit(False))), "wrong_types")
         .otherwise("accepted")
     )
-    return texts.groupBy(file).agg(verdict.alias("verdict"), F.count_if("_is_record").alias("record_count"))
+    return texts.groupBy(file).agg(verdict.alias("verdict"), F.count_if("is_record").alias("record_count"))
 
 
 def append_matching_files(

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.names import identifier
 from tierline.functions.text_types import parse_as
 from tierline.functions.times import from_epoch_millis, utc_wall_clock
 from tierline.operators.windows import SlicedWindow
@@ -49,24 +50,29 @@ def decode(records: DataFrame, schemas: TopicSchemas) -> DataFrame:
     as text and converted one by one, so a bad field becomes null and leaves the others intact.
     """
     types = {name: type_name for fields in schemas.values() for name, type_name in fields.items()}
-    # The JSON reader stops after the first value and ignores what follows. Parsing a list with an end
-    # marker after the value shows whether the value was one complete object and nothing more.
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8("record_value"), F.lit(f',{{"{_END}":"1"}}]'))
-    as_text = ", ".join(f"`{name}` string" for name in (*types, _END))
-    parsed = records.withColumn("_parsed", F.from_json(wrapped, f"array<struct<{as_text}>>", _STRICT_JSON))
-
-    payload, marker = F.get("_parsed", 0), F.get("_parsed", 1)[_END]
-    status = (
-        F.when(~F.col("topic").isin(list(schemas)), UNKNOWN_TOPIC)
-        .when(payload.isNotNull() & marker.isNotNull() & (F.size("_parsed") == 2), OK)
-        .otherwise(MALFORMED)
-    )
+    topic, payload = F.col("topic"), F.col("_payload")
+    status = F.when(~topic.isin(*schemas), UNKNOWN_TOPIC).when(payload.isNull(), MALFORMED).otherwise(OK)
+
+    def text(name: str) -> Column:
+        return F.when(topic.isin([owner for owner in schemas if name in schemas[owner]]), payload[name])
 
-    def typed(name: str) -> Column:
-        topics = [topic for topic, fields in schemas.items() if name in fields]
-        return F.when((F.col("status") == OK) & F.col("topic").isin(topics), _convert(payload[name], types[name]))
+    texts = _with_payload(records, list(types)).withColumns({"status": status} | {name: text(name) for name in types})
+    return texts.drop("_payload").withColumns({name: _convert(F.col(name), types[name]) for name in types})
 
-    return parsed.withColumn("status", status).withColumns({name: typed(name) for name in types}).drop("_parsed")
+
+def _with_payload(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add `_payload`: the named fields as text, or null unless the value is one complete UTF-8 JSON object.
+
+    The JSON reader ignores whatever follows the first value. So the value is read as the first element
+    of a list, whose second and last element must then be an end marker.
+    """
+    wrapped = F.concat(F.lit("["), F.try_validate_utf8("record_value"), F.lit(f',{{"{_END}":"1"}}]'))
+    as_text = ", ".join(f"{identifier(name)} string" for name in (*names, _END))
+    items = F.from_json(wrapped, f"array<struct<{as_text}>>", _STRICT_JSON)
+    # No filter is pushed through a generator, where each of its terms would parse the value again.
+    parsed = records.withColumn("_items", F.explode(F.array(items)))
+    is_whole = (F.size("_items") == 2) & F.get("_items", 1)[_END].isNotNull()
+    return parsed.withColumn("_payload", F.when(is_whole, F.get("_items", 0))).drop("_items")
 
 
 def _convert(text: Column, type_name: str) -> Column:
@@ -78,17 +84,39 @@ def _convert(text: Column, type_name: str) -> Column:
 
 
 def audit_offsets(records: DataFrame) -> DataFrame:
-    """Per topic and partition: the offsets seen, the redeliveries, and the gaps that point to lost records."""
+    """Per topic and partition: the offsets seen, the redeliveries, and the gaps that point to lost records.
+
+    Offsets are packed into bitmaps of 64 before the shuffle, so only those are moved and sorted.
+    """
     log = ["topic", "partition_no"]
-    offsets = records.groupBy(*RECORD_ID).agg(F.count("*").alias("deliveries"))
-    in_order = SlicedWindow.sampled(records, log, ["offset_no"]).neighbours(offsets, ["offset_no"])
-    gap = F.expr("coalesce(offset_no - 1 - previous.offset_no, 0)")
-    return in_order.groupBy(*log).agg(
-        F.min("offset_no").alias("first_offset"),
-        F.max("offset_no").alias("last_offset"),
-        F.count("*").alias("record_count"),
-        F.sum(F.col("deliveries") - 1).alias("redelivered"),
-        F.sum(gap).alias("missing_offsets"),
-        F.count_if(gap > 0).alias("gap_count"),
-        F.max(gap).alias("longest_gap"),
+    placed = records.withColumn("word", F.shiftright("offset_no", 6))
+    bitmaps = placed.groupBy(*log, "word").agg(
+        F.count("*").alias("deliveries"), F.expr("reverse(bin(bit_or(shiftleft(1L, int(offset_no & 63))))) AS seen")
+    )
+    words = bitmaps.withColumns(
+        {
+            "first": F.expr("word * 64 + (instr(seen, '1') - 1)"),
+            "last": F.expr("word * 64 + (length(seen) - 1)"),
+            "inner_gaps": F.expr("transform(regexp_extract_all(seen, '1(0+)'), run -> bigint(length(run)))"),
+        }
+    )
+    in_order = SlicedWindow.sampled(placed, log, ["word"]).neighbours(words, ["last"])
+    gaps = F.expr("array_remove(array_append(inner_gaps, coalesce(first - 1 - previous.last, 0)), 0L)")
+    totals = in_order.withColumn("gaps", gaps).groupBy(*log).agg(
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        F.expr("sum(length(replace(seen, '0'))) AS record_count"),
+        F.sum("deliveries").alias("deliveries"),
+        F.expr("sum(size(gaps)) AS gap_count"),
+        F.expr("coalesce(max(array_max(gaps)), 0) AS longest_gap"),
+    )
+    return totals.selectExpr(
+        *log,
+        "first_offset",
+        "last_offset",
+        "record_count",
+        "deliveries - record_count AS redelivered",
+        "last_offset - first_offset - (record_count - 1) AS missing_offsets",
+        "gap_count",
+        "longest_gap",
     )

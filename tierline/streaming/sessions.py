@@ -62,8 +62,8 @@ def live_sessions(
             GroupStateTimeout.EventTimeTimeout,
         )
     )
-    ends = [F.when(F.col(end) < _NEVER, from_epoch_micros(F.col(end))).alias(f"{end}_time") for end in ("start", "stop")]
-    return paired.select(*keys, *ends, "status")
+    ends = {f"{end}_time": from_epoch_micros(F.nullif(end, F.lit(_NEVER))) for end in ("start", "stop")}
+    return paired.withColumns(ends).select(*keys, *ends, "status")
 
 
 def _without_redundant(events: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from tierline.operators.sharding import SHARD, shard_by_range
 from tierline.session import cached
 from tierline.streaming.runs import Run
 from tierline.streaming.triggers import Trigger, available_now
+from tierline.tables.compaction import compact_when_due
 from tierline.tables.sink_table import SinkTable
 from tierline.tables.table import BatchId, Table
 from tierline.tables.upsert import Reducer, lookup, refresh, upsert
@@ -58,6 +59,32 @@ class Sinks:
         """Keep one row per key, as chosen by `reducer`. The table is the state, so no row is ever too late."""
         return self.each_batch(stream, table.folder.name, lambda batch, _: upsert(table, batch, keys, reducer))
 
+    def derived(
+        self,
+        stream: DataFrame,
+        table: Table,
+        *,
+        store: BatchHandler,
+        build: Callable[[], DataFrame],
+        update: Callable[[DataFrame], None],
+    ) -> Run:
+        """Keep `table` in step with other tables, to which `store` applies each batch first.
+
+        While `table` is empty, `build` computes all of it. Later, `update` recomputes the part that a
+        batch touches. Both read what was stored, so a replay repairs a failure between the two steps.
+        """
+
+        def apply(batch: DataFrame, batch_id: BatchId) -> None:
+            if table.is_empty():
+                store(batch, batch_id)
+                table.append(build())
+            else:
+                with cached(batch):
+                    store(batch, batch_id)
+                    update(batch)
+
+        return self.each_batch(stream, table.folder.name, apply)
+
     def current(self, stream: DataFrame, name: str, feed: ChangeFeed) -> Run:
         """Apply inserts, updates and deletes to the table `name` of current rows.
 
@@ -66,13 +93,16 @@ class Sinks:
         table = self.warehouse.table(name).declare(feed.survivors(stream).schema)
         last_changes = self.warehouse.table(f"{name}_last_changes").declare(stream.schema)
 
-        def apply(batch: DataFrame, _: BatchId) -> None:
-            with cached(batch):
-                upsert(last_changes, batch, feed.keys, feed.last_changes)
-                deciding = last_changes.read() if table.is_empty() else lookup(last_changes, batch, feed.keys)
-                refresh(table, feed.survivors(deciding), feed.keys, batch, feed.keys)
+        def update(batch: DataFrame) -> None:
+            refresh(table, feed.survivors(lookup(last_changes, batch, feed.keys)), feed.keys, batch, feed.keys)
 
-        return self.each_batch(stream, name, apply)
+        return self.derived(
+            stream,
+            table,
+            store=lambda batch, _: upsert(last_changes, batch, feed.keys, feed.last_changes),
+            build=lambda: feed.survivors(last_changes.read()),
+            update=update,
+        )
 
     def history(self, stream: DataFrame, name: str, feed: ChangeFeed) -> Run:
         """Keep all versions of each key in the table `name`.
@@ -83,13 +113,18 @@ class Sinks:
         versions = self.warehouse.table(name).declare(feed.empty_history(stream).schema)
         log = self.warehouse.table(f"{name}_changes").declare(stream.schema)
 
-        def apply(batch: DataFrame, batch_id: BatchId) -> None:
-            with cached(batch):
-                log.append(batch, batch=batch_id)
-                with cached(log.read() if versions.is_empty() else lookup(log, batch, feed.keys)) as changes:
-                    refresh(versions, feed.history(changes), [*feed.keys, "valid_from"], batch, feed.keys)
-
-        return self.each_batch(stream, name, apply)
+        def update(batch: DataFrame) -> None:
+            with cached(lookup(log, batch, feed.keys)) as changes:
+                refresh(versions, feed.history(changes), [*feed.keys, "valid_from"], batch, feed.keys)
+            compact_when_due(log)
+
+        return self.derived(
+            stream,
+            versions,
+            store=lambda batch, batch_id: log.append(batch, batch=batch_id),
+            build=lambda: feed.history(log.read()),
+            update=update,
+        )
 
     def changed_rows(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> Run:
         """Run a streaming aggregate in update mode: each batch emits and stores only the keys it changed."""

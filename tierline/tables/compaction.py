@@ -10,6 +10,7 @@ from tierline.files import Location
 from tierline.tables.table import LOAD_ID, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
+WRITES_BETWEEN_COMPACTIONS = 20
 
 
 class FileCounts(NamedTuple):
@@ -35,17 +36,26 @@ def compact_folder(
 def compact_loads(table: Table, small_bytes: int = TARGET_FILE_BYTES) -> int:
     """Merge, within each partition, the loads smaller than `small_bytes`. Returns how many there were.
 
-    Run it now and then on tables that streams upsert into. It is not for tables that are read as a
-    stream, since that would take the merged files for new rows.
+    This is not for tables that are read as a stream, which would take the merged files for new rows.
     """
-    small = defaultdict(set)
     definition = table.definition
-    if LOAD_ID in definition.partition_by:
-        for partition, folder in definition.folders.items():
-            if Location(table.spark, folder).size() < small_bytes:
-                small[partition[:-1]].add(partition)
-    merged = {partition for loads in small.values() if len(loads) > 1 for partition in loads}
+    if LOAD_ID not in definition.partition_by:
+        return 0
+    siblings = defaultdict(list)
+    for load in definition.folders:
+        siblings[load[:-1]].append(load)
+    merged = set()
+    for loads in (loads for loads in siblings.values() if len(loads) > 1):
+        small = {load for load in loads if Location(table.spark, definition.folders[load]).size() < small_bytes}
+        if len(small) > 1:
+            merged |= small
     if merged:
         rows = table.writable(table.read_partitions(merged)).drop(LOAD_ID)
         table.rewrite_partitions(merged, rows.hint("rebalance"))
     return len(merged)
+
+
+def compact_when_due(table: Table) -> None:
+    """Call after each write of a frequent load: every so often, this merges the small loads."""
+    if table.definition.write_no % WRITES_BETWEEN_COMPACTIONS == 0:
+        compact_loads(table)

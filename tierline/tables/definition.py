@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -50,57 +51,60 @@ class Definition:
         return self.partition_by == older.partition_by and kept == older.schema.fields
 
 
-def registered_write(spark: SparkSession, name: str, table_folder: str) -> str | None:
-    """The write that the catalog knows of, or None if it has no table `name`.
+def _marker(table_folder: str, write_no: int) -> str:
+    # A digest stands for the folder, because Spark redacts property values that contain words like "url".
+    return f"{hashlib.sha256(table_folder.encode()).hexdigest()[:16]}:{write_no}"
+
+
+def registered_write_no(spark: SparkSession, name: str, table_folder: str) -> int | None:
+    """The number of the write that the catalog knows of, or None if it has no table `name`.
 
     Raises if the name belongs to a table stored elsewhere, which must not be replaced by accident.
     """
     if not spark.catalog.tableExists(name):
         return None
-    write = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LAST_WRITE, "")
-    if not write.startswith(f"{table_folder}/"):
+    marker = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LAST_WRITE, ":0")
+    write_no = int(marker.partition(":")[2])
+    if marker != _marker(table_folder, write_no):
         raise ValueError(f"The catalog already has a table {name} that is not stored in {table_folder}.")
-    return write
+    return write_no
 
 
-def register(spark: SparkSession, name: str, write: str, before: Definition | None, after: Definition) -> None:
+def register(spark: SparkSession, name: str, table_folder: str, before: Definition | None, after: Definition) -> None:
     """Point the catalog table at the folders of `after`; `before` is what it points at now, if known.
 
     The table is external, so dropping it or its partitions removes no files.
     """
-    if before is not None and after.extends(before):
-        known = before.folders
-        added = StructType([column for column in after.schema if column.name not in before.schema.names])
-        if added:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-    else:
-        known = {}
-        _create(spark, name, write, after)
+    if before is None or not after.extends(before):
+        before = _create(spark, name, table_folder, after)
+    added = StructType([column for column in after.schema if column.name not in before.schema.names])
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
 
     def clause(partition: Partition) -> str:
         pairs = (f"{identifier(key)} = {text_literal(value)}" for key, value in zip(after.partition_by, partition))
         return f"PARTITION ({', '.join(pairs)})" if partition else ""
 
-    moved = {part: folder for part, folder in after.folders.items() if known.get(part) != folder}
-    new = [f"{clause(part)} LOCATION {text_literal(moved[part])}" for part in moved if part and part not in known]
-    gone = [clause(part) for part in known if part not in after.folders]
-    if new:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
-    for part, folder in moved.items():
-        if not part or part in known:
-            spark.sql(f"ALTER TABLE {name} {clause(part)} SET LOCATION {text_literal(folder)}")
-    if gone:
+    old, new = before.folders, after.folders
+    if appeared := [f"{clause(part)} LOCATION {text_literal(new[part])}" for part in new if part not in old]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(appeared)}")
+    for part in old.keys() & new.keys():
+        if old[part] != new[part]:
+            spark.sql(f"ALTER TABLE {name} {clause(part)} SET LOCATION {text_literal(new[part])}")
+    if gone := [clause(part) for part in old if part not in new]:
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(gone)}")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LAST_WRITE}' = {text_literal(write)})")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LAST_WRITE}' = '{_marker(table_folder, after.write_no)}')")
 
 
-def _create(spark: SparkSession, name: str, write: str, definition: Definition) -> None:
+def _create(spark: SparkSession, name: str, table_folder: str, definition: Definition) -> Definition:
+    """Enter the table anew, without partitions. Returns what the catalog then holds."""
     columns = stored_schema(definition.schema, definition.partition_by).toDDL()
     partition_by = ", ".join(map(identifier, definition.partition_by))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet"
         + (f" PARTITIONED BY ({partition_by})" if partition_by else "")
-        + f" LOCATION {text_literal(write)}"
-        + f" TBLPROPERTIES ('{_LAST_WRITE}' = {text_literal(f'{write} (incomplete)')})"
+        + f" LOCATION {text_literal(definition.folders.get((), table_folder))}"
+        + f" TBLPROPERTIES ('{_LAST_WRITE}' = '{_marker(table_folder, 0)}')"
     )
+    return replace(definition, folders={}) if partition_by else definition

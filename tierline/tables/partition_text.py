@@ -40,8 +40,6 @@ def from_stored(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     if not companions:
         return rows
     exact = {name: F.coalesce(name, companion) for name, companion in companions.items()}
-    if rows.isStreaming:
-        return rows.withColumns(exact).drop(*companions.values())
     # Only the null folders are repaired, so a filter on the column still skips all the others.
     unfiled = reduce(or_, map(F.isnull, companions))
     return rows.where(~unfiled).union(rows.where(unfiled).withColumns(exact)).drop(*companions.values())

@@ -18,16 +18,20 @@ class SinkTable:
 
     The sink lists each finished batch beside the data and readers follow that list, which gives
     exactly-once appends with no further work. For any other kind of change, use `Table`.
+
+    Each task writes a file to every partition that it has rows for. Where partitions are many, `gather`
+    spends a shuffle to avoid those small files; a hot partition is still split over many tasks.
     """
 
     name: str
     folder: Location
     schema: StructType
     partition_by: Sequence[str] = ()
+    gather: bool = False
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         stored = to_stored(enforce_schema(stream, self.schema), self.partition_by)
-        if self.partition_by:
+        if self.gather:
             stored = stored.hint("rebalance", *self.partition_by)
         writer = stored.writeStream.format("parquet").outputMode("append").option("path", self.folder.uri)
         return writer.partitionBy(*self.partition_by)

@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tierline.files import Location
 from tierline.functions.names import column
 from tierline.operators.quality import Rules, SchemaMismatch, check_constraints, enforce_schema
-from tierline.tables.definition import Definition, Partition, register, registered_write
+from tierline.tables.definition import Definition, Partition, register, registered_write_no
 from tierline.tables.partition_text import NULL_FOLDER, from_stored, stored_schema, to_stored
 
 # The last partition column of a table that takes appends: the number of the write that added the row.
@@ -186,7 +186,8 @@ class Table:
         """Data folders that the table no longer uses. Clones or running queries may still need them."""
         definition = self.definition
         stored = self.folder.glob("/".join([f"{_WRITE}=*", *("*=*" for _ in definition.partition_by)]))
-        return sorted({folder.uri for folder in stored} - set(definition.folders.values()))
+        in_use = {*definition.folders.values(), self._write_folder(definition.write_no).uri}
+        return [folder.uri for folder in stored if folder.uri not in in_use]
 
     def _write_folder(self, write_no: int) -> Location:
         return self.folder / f"{_WRITE}={write_no:09d}"
@@ -194,27 +195,25 @@ class Table:
     def _refresh(self) -> Definition | None:
         """The newest published definition, after bringing the catalog up to date with it."""
         with self._catalog_lock:
-            newest, known = self.folder.last(f"{_WRITE}=*"), self._known
-            known_write = self._write_folder(known.write_no).uri if known else None
-            if newest is not None and newest.uri != known_write:
+            newest = self.folder.last(f"{_WRITE}=*")
+            if newest is not None and (self._known is None or newest != self._write_folder(self._known.write_no)):
                 definition = Definition.from_json((newest / _DEFINITION_FILE).read_text())
-                registered = registered_write(self.spark, self.name, self.folder.uri)
-                if registered == newest.uri:
+                if registered_write_no(self.spark, self.name, self.folder.uri) == definition.write_no:
                     self.spark.catalog.refreshTable(self.name)
                     self._known = definition
                 else:
-                    self._register(known if registered == known_write else None, definition)
+                    self._register(None, definition)
             return self._known
 
     def _register(self, before: Definition | None, after: Definition) -> None:
         # If this fails half way, the next attempt must not build on what was known before.
         self._known = None
-        register(self.spark, self.name, self._write_folder(after.write_no).uri, before, after)
+        register(self.spark, self.name, self.folder.uri, before, after)
         self._known = after
 
     def _publish(self, definition: Definition, rows: DataFrame | None = None) -> None:
         if self._known is None:
-            registered_write(self.spark, self.name, self.folder.uri)
+            registered_write_no(self.spark, self.name, self.folder.uri)
         definition = dataclasses.replace(definition, write_no=definition.write_no + 1)
         target = self._write_folder(definition.write_no)
         with target.staged() as draft:

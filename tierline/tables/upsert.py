@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 from tierline.operators.joins import join_null_safe
 from tierline.operators.merge import Merge
 from tierline.session import cached
+from tierline.tables.compaction import compact_when_due
 from tierline.tables.table import LOAD_ID, Table
 
 Reducer = Callable[[DataFrame], DataFrame]
@@ -67,6 +68,7 @@ def reconcile(table: Table, stored: DataFrame, wanted: DataFrame, keys: Sequence
             table.rewrite_partitions(touched, table.writable(survivors).unionByName(added, allowMissingColumns=True))
         elif not added.isEmpty():
             table.append(added)
+    compact_when_due(table)
 
 
 def refresh(

@@ -50,8 +50,10 @@ class Warehouse:
             self._tables.setdefault(name, Table(self.qualified(name), self.root / "tables" / name))
         return self._tables[name]
 
-    def sink_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> SinkTable:
-        return SinkTable(self.qualified(name), self.root / "tables" / name, schema, partition_by)
+    def sink_table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = (), gather: bool = False
+    ) -> SinkTable:
+        return SinkTable(self.qualified(name), self.root / "tables" / name, schema, partition_by, gather)
 
 
 def _checked(name: str) -> str:
