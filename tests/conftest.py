@@ -9,6 +9,13 @@ from tests import odd_data
 from tierline.session import build_session, settings
 from tierline.tables.warehouse import Warehouse
 
+_FOR_MANY_TINY_JOBS = {
+    "spark.default.parallelism": "3",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving shows up any result that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", options)
+    session = build_session("local[*]", options | _FOR_MANY_TINY_JOBS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

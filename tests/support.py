@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -76,6 +77,27 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, expected.fetchall())
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    return duck(data_dir).sql(sql).fetchall()
+
+
+def most(values: Iterable) -> int:
+    """How often the most frequent value occurs."""
+    return max(Counter(values).values(), default=0)
+
+
+def mean_shards_enclosing(rows: list, columns: list[str]) -> float:
+    """How many shards a filter on a row's own values cannot skip, on average."""
+    values = defaultdict(lambda: defaultdict(list))
+    for row in rows:
+        for column in columns:
+            values[row.shard_no][column] += [] if row[column] is None else [row[column]]
+    boxes = [[(min(v), max(v)) for v in shard.values()] for shard in values.values() if all(shard.values())]
+    points = Counter(point for row in rows if None not in (point := tuple(row[column] for column in columns)))
+    hits = sum(n for point, n in points.items() for box in boxes if all(a <= v <= b for v, (a, b) in zip(point, box)))
+    return hits / max(points.total(), 1)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution has had its say."""
     frame.collect()

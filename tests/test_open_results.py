@@ -2,44 +2,24 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duck, ordered
+from tests.support import assert_rows, fetch, mean_shards_enclosing, most, ordered
 from tierline.operators import sketches, skew
 from tierline.plans.retail import layers, reports
 from tierline.plans.wearables.expected_rate import ExpectedRate
 from tierline.queries import insights, layout, wearables, writes
-from tierline.queries.common import DATED_LINES_CTE, READINGS_CTE, SESSIONS_CTE
+from tierline.queries.common import READINGS_CTE, SESSIONS_CTE
 from tierline.sources.datasets import read_dataset
 
 LOAD_NO = "1 + (year(load_time) > 2021)::INT"
 
 
-def fetch(data_dir: str, sql: str) -> list[tuple]:
-    return duck(data_dir).sql(sql).fetchall()
-
-
-def most(values) -> int:
-    return max(Counter(values).values(), default=0)
-
-
-def mean_shards_enclosing(rows: list, columns: list[str]) -> float:
-    """How many shards a filter on a row's own values cannot skip, on average."""
-    values = defaultdict(lambda: defaultdict(list))
-    for row in rows:
-        for column in columns:
-            values[row.shard_no][column] += [] if row[column] is None else [row[column]]
-    boxes = [[(min(v), max(v)) for v in shard.values()] for shard in values.values() if all(shard.values())]
-    points = Counter(point for row in rows if None not in (point := tuple(row[column] for column in columns)))
-    hits = sum(n for point, n in points.items() for box in boxes if all(a <= v <= b for v, (a, b) in zip(point, box)))
-    return hits / max(points.total(), 1)
-
-
 def test_even_shards(spark, data_dir):
     rows = layout.even_shards(spark, data_dir).collect()
     assert ordered(row[:2] for row in rows) == ordered(fetch(data_dir, "SELECT line_id, country FROM invoice_feed"))
@@ -76,17 +56,6 @@ def test_zorder_shards(spark, data_dir):
         assert most(values) > len(values) / 5 or mean_shards_enclosing(rows, [column]) <= 24
 
 
-def test_clustered_loads(spark, data_dir):
-    rows = layout.clustered_loads(spark, data_dir).collect()
-    sql = f"WITH {DATED_LINES_CTE} SELECT line_id, country, invoice_date, {LOAD_NO} FROM dated_lines"
-    assert ordered(row[:4] for row in rows) == ordered(fetch(data_dir, sql))
-    assert {row.shard_no for row in rows} <= set(range(16))
-    for load_no in (1, 2):
-        load = [row for row in rows if row.load_no == load_no]
-        assert mean_shards_enclosing(load, ["country", "invoice_date"]) <= 4
-        assert most(row.shard_no for row in load) <= len(load) / 5 + most(row[1:3] for row in load)
-
-
 def test_salting_evens_out_the_tasks(spark, medium_dir):
     plain, salted = layout.salting_effect(spark, medium_dir).orderBy("shuffle_key").collect()
     assert plain.row_count == salted.row_count == fetch(medium_dir, "SELECT count(*) FROM invoice_feed")[0][0]

@@ -58,6 +58,8 @@ STATED_IN_SQL = {
     insights.visit_heart_rates: insights.VISIT_HEART_RATES_SQL,
     insights.peak_occupancy: insights.PEAK_OCCUPANCY_SQL,
     insights.sharing_groups: insights.SHARING_GROUPS_SQL,
+    insights.miscredited_readings: insights.MISCREDITED_READINGS_SQL,
+    insights.high_rate_episodes: insights.HIGH_RATE_EPISODES_SQL,
     writes.merged_staff: writes.MERGED_STAFF_SQL,
     writes.taxed_salaries: writes.TAXED_SALARIES_SQL,
     writes.checked_writes: writes.CHECKED_WRITES_SQL,

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
+from tierline.files import Location
 from tierline.session import settings
 from tierline.sources.csv_loader import CsvLoader, NewColumns, schema_store, stamp_clock, store_folder_schemas
 from tierline.sources.csv_text import lines_of
 from tierline.sources.datasets import read_files
 from tierline.sources.file_copy import start_copy
+from tierline.sources.landing import land_files, stamp_archived
 from tierline.sources.topics import decode, from_kafka_rows
 from tierline.streaming.sinks import Sinks
 
@@ -124,6 +126,18 @@ def test_a_loader_starts_from_a_schema_inferred_beforehand(spark, warehouse, lan
     assert (bronze.dtypes, bronze.first()) == ([("id", "int"), ("code", "string")], (1, "007"))
 
 
+@pytest.mark.parametrize("scheme", ["file://", "viewfs://mounted/all"])
+def test_archived_files_land_on_any_file_system(spark, warehouse, landing, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./all", "file:///")
+    rows = [(-7, datetime(1969, 12, 31, 1, 2, 3, 4), "n\r\n1\r\n2"), (8, datetime(2024, 3, 10, 2, 30), "n\n3\n")]
+    rows.append((9, datetime(2024, 3, 10), ""))
+    archive = spark.createDataFrame(rows, "file_id long, arrived_at timestamp_ntz, csv_text string")
+    folder = Location(spark, f"{scheme}{landing}")
+    land_files(archive, folder)
+    bronze = CsvLoader(folder.uri, "landed", stamps=stamp_archived).load(warehouse).read()
+    assert_rows(bronze.select("file_id", "load_time", "n"), [(*rows[0][:2], 1), (*rows[0][:2], 2), (*rows[1][:2], 3)])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_copy_merges_schemas_and_takes_each_file_once(spark, warehouse, landing, file_format):
     table = warehouse.table("copied").declare("id bigint")

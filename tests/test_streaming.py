@@ -55,6 +55,15 @@ def test_a_replayed_batch_is_not_appended_again(warehouse, numbers):
     assert table.read().count() == 6
 
 
+def test_state_stays_whole_when_a_replayed_batch_is_skipped(warehouse, numbers):
+    table = warehouse.table("numbers")
+    Sinks(warehouse).append_batches(numbers.stream().distinct(), table).finish()
+    forget_last_commits(warehouse)
+    numbers.deliver([(4,), (5,)])
+    Sinks(warehouse).append_batches(numbers.stream().distinct(), table).finish()
+    assert_rows(table.read(), [(1,), (2,), (None,), (-3,), (4,), (5,)])
+
+
 @pytest.mark.parametrize("start", [loads.start_readings, monitoring.start_rate_monitor])
 def test_rows_are_counted_once_although_a_batch_is_used_several_times(warehouse, start):
     feed = Feed(warehouse, "readings", SCHEMAS["bpm_readings"])

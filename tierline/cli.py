@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tierline.plans.retail.job import run_retail
+from tierline.plans.retail.layers import INVOICE_PARTITIONS
 from tierline.plans.wearables import job as wearables
 from tierline.plans.wearables.feeds import TOPICS
 from tierline.session import build_session
@@ -16,7 +17,8 @@ from tierline.tables.warehouse import ENVIRONMENTS, Warehouse
 
 
 def _retail(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_retail(Warehouse(spark, args.schema, args.root, args.checkpoints), args.landing)
+    partitions = [*INVOICE_PARTITIONS, args.split_fact_by] if args.split_fact_by else INVOICE_PARTITIONS
+    run_retail(Warehouse(spark, args.schema, args.root, args.checkpoints), args.landing, fact_partitions=partitions)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -47,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     retail.add_argument("--landing", required=True, help="folder that holds customers/ and invoices/")
     retail.add_argument("--schema", default="retail", help="catalog schema for the tables")
     retail.add_argument("--checkpoints", help="folder for stream checkpoints (default: below the root)")
+    retail.add_argument(
+        "--split-fact-by",
+        choices=["invoice_month", "invoice_date"],
+        help="on the first run, partition the fact more finely, so that corrections to a large backfill rewrite less",
+    )
 
     ingest.add_argument("--registrations", required=True, help="file or folder of device registrations")
     ingest.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])

@@ -193,17 +193,13 @@ def _join_blocks(singles: DataFrame, time: str, intervals: Intervals, by: Sequen
     return join_dimension(wanted, cut_lineage(blocks), [*keys, "_height", "_block"], "inner")
 
 
-def count_in_progress(intervals: Intervals, like: Intervals | None = None) -> DataFrame:
-    """Per key and start time: the intervals `started` then, and all that are `in_progress` by then.
-
-    `like` is a cheaper stand-in for `intervals`, used to find the hot keys.
-    """
-    like = like or intervals
-    moments = (
+def count_in_progress(intervals: Intervals) -> DataFrame:
+    """Per key and start time: the intervals `started` then, and all that are `in_progress` by then."""
+    moments = cut_lineage(
         _ends(intervals, intervals.covering)
         .groupBy(*intervals.keys, "_time")
         .agg(F.sum("_step").alias("_change"), F.count_if(F.col("_step") == 1).alias("started"))
     )
-    window = SlicedWindow.sampled(_ends(like, like.covering), intervals.keys, ["_time"])
+    window = SlicedWindow.sampled(moments, intervals.keys, ["_time"])
     counted = window.totals(moments, {"in_progress": Total.sum(F.col("_change"))}).where("started > 0")
     return counted.select(*intervals.keys, F.col("_time").alias(intervals.start), "started", "in_progress")

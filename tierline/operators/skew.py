@@ -49,7 +49,7 @@ def key_profile(frame: DataFrame, key: str, top: int = 20) -> DataFrame:
 def partition_profile(frame: DataFrame, partition: str | None = None) -> DataFrame:
     """One row on how `frame` is spread: its non-empty partitions, and the largest against the median.
 
-    By default these are the partitions that it has now. To judge a shuffle without running it, name a
+    By default these are the partitions that it has now. To assess a shuffle without running it, name a
     column that holds each row's `partition`.
     """
     sizes = frame.groupBy(partition or F.spark_partition_id()).agg(F.count("*").alias("size"))

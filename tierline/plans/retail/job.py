@@ -103,7 +103,12 @@ def write_daily_sales(
     return warehouse.table(name).replace(layers.daily_sales(warehouse.table("invoices").read(), country, year))
 
 
-def run_retail(warehouse: Warehouse, landing_folder: str, stamps: Stamps = stamp_modified_time) -> Table:
+def run_retail(
+    warehouse: Warehouse,
+    landing_folder: str,
+    stamps: Stamps = stamp_modified_time,
+    fact_partitions: Sequence[str] = layers.INVOICE_PARTITIONS,
+) -> Table:
     """Take the new files in `landing_folder`'s `customers` and `invoices` through all layers.
 
     The warehouse names the target schema and the checkpoint location. Returns the gold table.
@@ -118,7 +123,7 @@ def run_retail(warehouse: Warehouse, landing_folder: str, stamps: Stamps = stamp
     def invoices() -> None:
         bronze = invoice_loader(landing, stamps).load(warehouse)
         silver = load_clean_invoices(warehouse, bronze.stream())
-        start_invoice_fact(sinks, silver.stream()).finish()
+        start_invoice_fact(sinks, silver.stream(), fact_partitions).finish()
 
     with batched_listing(warehouse.spark):
         side_by_side(warehouse.spark, [customers, invoices])

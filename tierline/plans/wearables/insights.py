@@ -9,6 +9,9 @@ from tierline.functions.times import day_of
 from tierline.operators.components import connected_components
 from tierline.operators.intervals import Intervals, count_in_progress
 from tierline.operators.joins import drill_across, join_dimension
+from tierline.operators.windows import SlicedWindow, Total, join_as_of
+from tierline.plans.wearables.gold import rate_statistics
+from tierline.plans.wearables.silver import READING_KEY, owners
 from tierline.session import cut_lineage
 
 
@@ -56,8 +59,7 @@ def activity_counts(
 
 def peak_occupancy(visits: DataFrame) -> DataFrame:
     """Per gym and day with entries: their number, the most visits in progress at one, and when that first was."""
-    stays = cut_lineage(visits.select("gym", "login_time", "logout_time"))
-    entries = count_in_progress(Intervals(stays, ["gym"], "login_time", "logout_time"))
+    entries = count_in_progress(Intervals(visits, ["gym"], "login_time", "logout_time"))
     return entries.groupBy("gym", day_of("login_time").alias("date")).agg(
         F.sum("started").alias("visit_count"),
         F.max("in_progress").alias("peak_visits"),
@@ -65,6 +67,47 @@ def peak_occupancy(visits: DataFrame) -> DataFrame:
     )
 
 
+def high_rate_episodes(
+    readings: DataFrame, min_rate: float, max_pause: timedelta, min_length: timedelta, like: DataFrame | None = None
+) -> DataFrame:
+    """The spells of at least `min_length` in which all of a device's clean readings reach `min_rate`.
+
+    A lower reading ends a spell, and so does a silence longer than `max_pause`. `like` is a cheaper
+    stand-in for `readings`, used to find the busiest devices.
+    """
+    window = SlicedWindow.sampled(like or readings, ["device_id"], ["reading_time"])
+    time, previous = F.col("reading_time"), F.col("previous")
+    continues = (previous["heart_rate"] >= min_rate) & (time - previous["reading_time"] <= max_pause)
+    high = window.neighbours(readings, ["reading_time", "heart_rate"]).where(F.col("heart_rate") >= min_rate)
+    onset = F.when(continues, None).otherwise(time).alias("onset")
+    marked = cut_lineage(high.select("device_id", "reading_time", "heart_rate", onset))
+    episodes = (
+        window.totals(marked, {"started_at": Total.max(F.col("onset"))})
+        .groupBy("device_id", "started_at")
+        .agg(F.max(time).alias("ended_at"), *rate_statistics())
+    )
+    return episodes.where(F.col("ended_at") - F.col("started_at") >= min_length)
+
+
+def miscredited_readings(readings: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Count the distinct valid readings that a watch took for an earlier owner, per watch and such `wearer_id`.
+
+    The summaries credit all of a watch's readings to its present owner, `credited_user_id`.
+    """
+    claims = registrations.dropna(subset=["device_id", "user_id"])
+    shared = claims.groupBy("device_id").agg(F.count_distinct("user_id").alias("users")).where("users > 1")
+    credited = owners(claims, "device_id").join(shared, "device_id", "left_semi").toDF("device_id", "credited_user_id")
+    at_risk = cut_lineage(join_dimension(readings.select(*READING_KEY), credited, ["device_id"], "inner").distinct())
+    moment = F.col("registration_timestamp").alias("reading_time")
+    handovers = claims.groupBy("device_id", moment).agg(F.max("user_id").alias("wearer_id"))
+    worn = join_as_of(at_risk, handovers, ["device_id"], "reading_time", "handover")
+    return (
+        worn.where("handover.wearer_id <> credited_user_id")
+        .groupBy("device_id", "handover.wearer_id", "credited_user_id")
+        .agg(F.count("*").alias("reading_count"), F.max("reading_time").alias("last_reading"))
+    )
+
+
 def sharing_groups(registrations: DataFrame) -> DataFrame:
     """Per user, the group of all users linked to them by chains of shared devices, and its size.
 

@@ -142,6 +142,48 @@ SELECT * FROM members JOIN sizes USING (group_id)
 """
 
 
+def miscredited_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the summaries credit to a watch's present owner although an earlier one wore it."""
+    readings = silver.valid_readings(read_dataset(spark, data_dir, "bpm_readings"))
+    return insights.miscredited_readings(readings, read_dataset(spark, data_dir, "device_registrations"))
+
+
+MISCREDITED_READINGS_SQL = f"""
+WITH {READINGS_CTE}, {DEVICE_OWNERS_CTE},
+worn AS (
+    SELECT device_id, reading_time, first(user_id ORDER BY registration_timestamp DESC, user_id DESC) AS wearer_id
+    FROM readings JOIN device_registrations USING (device_id)
+    WHERE user_id IS NOT NULL AND registration_timestamp <= reading_time GROUP BY ALL)
+SELECT device_id, wearer_id, user_id AS credited_user_id, count(*) AS reading_count, max(reading_time) AS last_reading
+FROM worn JOIN device_owners USING (device_id) WHERE wearer_id <> user_id GROUP BY ALL
+"""
+
+
+def high_rate_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    min_rate: float = 150,
+    max_pause: timedelta = timedelta(minutes=5),
+    min_length: timedelta = timedelta(minutes=10),
+) -> DataFrame:
+    """Health alerts: the spells in which a watch kept reporting a high heart rate."""
+    raw = read_dataset(spark, data_dir, "bpm_readings")
+    return insights.high_rate_episodes(silver.clean_readings(raw), min_rate, max_pause, min_length, like=raw)
+
+
+HIGH_RATE_EPISODES_SQL = f"""
+WITH {READINGS_CTE},
+breaks AS (
+    SELECT *, heart_rate < 150 OR reading_time > lag(reading_time) OVER w + INTERVAL 5 MINUTE AS is_break
+    FROM readings WINDOW w AS (PARTITION BY device_id ORDER BY reading_time)),
+spells AS (
+    SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY device_id ORDER BY reading_time) AS spell FROM breaks)
+SELECT device_id, min(reading_time) AS started_at, max(reading_time) AS ended_at, count(*) AS record_count,
+       min(heart_rate) AS min_bpm, avg(heart_rate) AS avg_bpm, max(heart_rate) AS max_bpm
+FROM spells WHERE heart_rate >= 150 GROUP BY device_id, spell HAVING ended_at >= started_at + INTERVAL 10 MINUTE
+"""
+
+
 def daily_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's median, 90th and 99th percentile of the clean heart rates."""
     readings = silver.clean_readings(read_dataset(spark, data_dir, "bpm_readings"))

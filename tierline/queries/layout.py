@@ -9,9 +9,8 @@ from tierline.functions.keys import hash_bucket, suffixed_key
 from tierline.operators import sharding, skew
 from tierline.operators.sharding import SHARD
 from tierline.plans.retail.layers import with_invoice_date
-from tierline.queries.common import DATED_LINES_CTE, FIRST_LOAD
+from tierline.queries.common import DATED_LINES_CTE
 from tierline.sources.datasets import read_dataset
-from tierline.streaming.sinks import Sinks
 from tierline.tables.warehouse import Warehouse
 
 
@@ -100,13 +99,3 @@ def zorder_shards(spark: SparkSession, data_dir: str, shards: int = 64) -> DataF
     columns = ["customerid", "load_time"]
     sharded = sharding.shard_by_zorder(read_dataset(spark, data_dir, "invoice_feed"), columns, shards)
     return _stored(sharded, sort_by=columns).select("line_id", *columns, SHARD)
-
-
-def clustered_loads(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Keep a table clustered by country and date as two loads arrive, writing only each load's own rows."""
-    warehouse = Warehouse.scratch(spark)
-    lines, arrivals = with_invoice_date(read_dataset(spark, data_dir, "invoice_feed")), warehouse.table("arrivals")
-    for load_no, load in enumerate([FIRST_LOAD, f"NOT {FIRST_LOAD}"], start=1):
-        arrivals.append(lines.where(load).withColumn("load_no", F.lit(load_no)))
-        Sinks(warehouse).clustered(arrivals.stream(), "invoice_lines", ["country", "invoice_date"], shards).finish()
-    return warehouse.table("invoice_lines").read().select("line_id", "country", "invoice_date", "load_no", SHARD)

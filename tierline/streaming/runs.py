@@ -93,6 +93,9 @@ class Run:
 
     def _record(self) -> None:
         # Spark keeps only the latest progress reports, so they are stored while waiting.
+        last = self.query.lastProgress
+        if last is None or last.batchId in self.batches:
+            return
         reports = (report for report in self.query.recentProgress if "addBatch" in report.durationMs)
         new = {report.batchId: _audit_row(report) for report in reports if report.batchId not in self.batches}
         if new:

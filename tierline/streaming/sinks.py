@@ -1,6 +1,7 @@
 """Streams into tables. Each has its own checkpoint, and a batch that is replayed changes nothing."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,23 +38,30 @@ class Sinks:
 
     def each_batch(self, stream: DataFrame, name: str, handler: BatchHandler, mode: str = "append") -> Run:
         """Call `handler` per micro-batch. It must be safe to repeat, and cache a batch that it reads twice."""
-        errors = []
+        stream_id, errors = Future(), []
 
         def handle(batch: DataFrame, number: int) -> None:
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             try:
-                handler(batch, BatchId(stream_id, number))
+                handler(batch, BatchId(stream_id.result(), number))
             except Exception as error:
                 errors.append(error)
                 raise
 
-        writer = self._configured(stream.writeStream.outputMode(mode).foreachBatch(handle), name)
-        return Run(writer.start(), self.warehouse, errors)
+        query = self._configured(stream.writeStream.outputMode(mode).foreachBatch(handle), name).start()
+        stream_id.set_result(query.id)
+        return Run(query, self.warehouse, errors)
 
     def append_batches(self, stream: DataFrame, table: Table) -> Run:
-        """Append each row exactly once to a table that also has constraints or other writers in between."""
-        table.declare(stream.schema)
-        return self.each_batch(stream, table.folder.name, lambda rows, batch_id: table.append(rows, batch=batch_id))
+        """Append each row exactly once to a `Table`, which checks its constraints on every batch."""
+
+        def append(batch: DataFrame, batch_id: BatchId) -> None:
+            if table.has_taken(batch_id):
+                # A replayed batch must still be computed, or stateful steps before it would miss its rows.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.append(batch, batch=batch_id)
+
+        return self.each_batch(stream, table.declare(stream.schema).folder.name, append)
 
     def upsert(self, stream: DataFrame, table: Table, keys: Sequence[str], reducer: Reducer) -> Run:
         """Keep one row per key, as chosen by `reducer`. The table is the state, so no row is ever too late."""

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql.types import StructType
 
 from tierline.files import Location
+from tierline.session import settings
 from tierline.tables.table import LOAD_ID, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -28,8 +29,10 @@ def compact_folder(
     """
     reader = source.spark.read
     rows = (reader.option("mergeSchema", True) if schema is None else reader.schema(schema)).parquet(source.uri)
-    with target.staged() as draft:
-        rows.coalesce(max(math.ceil(source.size() / file_bytes), 1)).write.parquet(draft.uri)
+    files = max(math.ceil(source.size() / file_bytes), 1)
+    # Coalescing can only merge the scan's partitions, so the scan must have some to spare.
+    with settings(source.spark, {"spark.sql.files.minPartitionNum": str(4 * files)}), target.staged() as draft:
+        rows.coalesce(files).write.parquet(draft.uri)
     return FileCounts(len(rows.inputFiles()), len(target.glob("part-*")))
 
 

@@ -90,10 +90,8 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], reducer: Reducer)
     if table.is_empty():
         table.append(reducer(rows))
         return
-    with cached(reducer(rows)) as incoming:
-        stored = lookup(table, incoming, keys)
-        with cached(stored):
-            reconcile(table, stored, reducer(incoming.unionByName(stored.select(*incoming.columns))), keys)
+    with cached(reducer(rows)) as incoming, cached(lookup(table, incoming, keys)) as stored:
+        reconcile(table, stored, reducer(incoming.unionByName(stored.select(*incoming.columns))), keys)
 
 
 def merge_into(table: Table, source: DataFrame, merge: Merge) -> None:
@@ -105,6 +103,5 @@ def merge_into(table: Table, source: DataFrame, merge: Merge) -> None:
         table.overwrite(merge.apply(table.writable(table.read()), source))
         return
     with cached(source):
-        matches = candidates(table, source, merge.keys).join(source, list(merge.keys), "left_semi")
-        touched = table.partitions_of(matches)
+        touched = table.partitions_of(lookup(table, source, merge.keys))
         table.rewrite_partitions(touched, merge.apply(table.writable(table.read_partitions(touched)), source))
