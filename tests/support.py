@@ -121,7 +121,7 @@ class Feed:
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
         self.spark, self.folder, self.schema = warehouse.spark, (warehouse.root / "feeds" / name).uri, schema
-        Location(self.spark, f"{self.folder}/_created").write_text("")
+        Location(self.spark, self.folder).make_folder()
 
     def deliver(self, rows: Iterable) -> None:
         self.spark.createDataFrame(list(rows), self.schema).repartition(1).write.mode("append").parquet(self.folder)

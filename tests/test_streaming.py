@@ -8,7 +8,8 @@ from tierline.plans.wearables import loads, monitoring
 from tierline.sources.datasets import SCHEMAS
 from tierline.streaming import triggers
 from tierline.streaming.runs import read_audit
-from tierline.streaming.sinks import Sinks
+from tierline.streaming.sinks import CheckpointMismatch, Sinks
+from tierline.tables.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -55,6 +56,16 @@ def test_a_replayed_batch_is_not_appended_again(warehouse, numbers):
     assert table.read().count() == 6
 
 
+def test_tables_and_checkpoints_that_do_not_belong_together_are_refused(spark, warehouse, numbers, tmp_path):
+    Sinks(warehouse).append_batches(numbers.stream(), warehouse.table("numbers")).finish()
+    new_checkpoints = Warehouse(spark, warehouse.schema, warehouse.root.uri, str(tmp_path / "new"))
+    new_tables = Warehouse(spark, f"{warehouse.schema}_new", str(tmp_path / "new"), warehouse.checkpoints.uri)
+    for mismatched in (new_checkpoints, new_tables):
+        with pytest.raises(CheckpointMismatch):
+            Sinks(mismatched).append_batches(numbers.stream(), mismatched.table("numbers"))
+    assert warehouse.table("numbers").read().count() == 6
+
+
 def test_state_stays_whole_when_a_replayed_batch_is_skipped(warehouse, numbers):
     table = warehouse.table("numbers")
     Sinks(warehouse).append_batches(numbers.stream().distinct(), table).finish()

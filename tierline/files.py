@@ -10,6 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Spark does not read files or folders whose names begin with an underscore.
+DRAFT_PREFIX = "_draft-"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -44,6 +47,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -78,7 +84,7 @@ class Location:
 
         Readers thus see all of the new content or none. If the block fails, its draft is removed.
         """
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent / f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
         try:
             yield draft
             if self.exists():

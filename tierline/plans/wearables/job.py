@@ -34,6 +34,8 @@ def ingest(warehouse: Warehouse, registrations: DataFrame, records: DataFrame) -
 
 def process(warehouse: Warehouse) -> None:
     """Apply what is new in bronze to silver, then replace both gold tables."""
+    if not warehouse.table("registration_raw").exists():
+        raise LookupError(f"Nothing has been ingested into {warehouse.root.uri} yet.")
 
     def catch_up(feed: Callable[[DataFrame], DataFrame], start: Callable[[Sinks, DataFrame], Run]) -> None:
         start(Sinks(warehouse), feed(loads.raw_records(warehouse).stream())).finish()

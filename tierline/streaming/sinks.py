@@ -5,7 +5,7 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierline.operators.changes import ChangeFeed
@@ -22,6 +22,10 @@ from tierline.tables.warehouse import Warehouse
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's tables and its checkpoint do not belong together, so running it would repeat or skip rows."""
+
+
 @dataclass(frozen=True)
 class Sinks:
     """Starts streams that write to `warehouse` and run on `trigger`."""
@@ -31,10 +35,8 @@ class Sinks:
 
     def append(self, stream: DataFrame, table: SinkTable, stream_name: str | None = None) -> Run:
         """Append each row exactly once."""
-        writer = self._configured(table.writer(stream), table.folder.name)
-        if stream_name:
-            writer = writer.queryName(stream_name)
-        return Run(writer.toTable(table.name), self.warehouse)
+        writer = table.writer(stream).queryName(stream_name or table.name)
+        return Run(self._start(writer, table.folder.name, table.name), self.warehouse)
 
     def each_batch(self, stream: DataFrame, name: str, handler: BatchHandler, mode: str = "append") -> Run:
         """Call `handler` per micro-batch. It must be safe to repeat, and cache a batch that it reads twice."""
@@ -47,7 +49,8 @@ class Sinks:
                 errors.append(error)
                 raise
 
-        query = self._configured(stream.writeStream.outputMode(mode).foreachBatch(handle), name).start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).queryName(self.warehouse.qualified(name))
+        query = self._start(writer, name)
         stream_id.set_result(query.id)
         return Run(query, self.warehouse, errors)
 
@@ -164,7 +167,18 @@ class Sinks:
 
         return self.each_batch(stream, name, apply)
 
-    def _configured(self, writer: DataStreamWriter, name: str) -> DataStreamWriter:
-        checkpoint = self.warehouse.checkpoints / name
-        named = writer.queryName(self.warehouse.qualified(name))
-        return self.trigger(named.option("checkpointLocation", checkpoint.uri))
+    def _start(self, writer: DataStreamWriter, name: str, to_table: str | None = None) -> StreamingQuery:
+        """Start on the stream's checkpoint, but only if that is the one with which its tables were written."""
+        checkpoint, pairing = self.warehouse.checkpoints / name, self.warehouse.root / "stream_ids" / name
+        if pairing.exists():
+            metadata = checkpoint / "metadata"
+            if not metadata.exists() or pairing.read_text() not in metadata.read_text():
+                raise CheckpointMismatch(f"{name} was written with another checkpoint than {checkpoint.uri}.")
+        elif checkpoint.last("commits/[0-9]*"):
+            raise CheckpointMismatch(f"The checkpoint {checkpoint.uri} belongs to other tables.")
+        writer = self.trigger(writer.option("checkpointLocation", checkpoint.uri))
+        query = writer.toTable(to_table) if to_table else writer.start()
+        if not pairing.exists():
+            with pairing.staged() as draft:
+                draft.write_text(query.id)
+        return query

@@ -30,6 +30,7 @@ class SinkTable:
     gather: bool = False
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self.folder.make_folder()
         stored = to_stored(enforce_schema(stream, self.schema), self.partition_by)
         if self.gather:
             stored = stored.hint("rebalance", *self.partition_by)

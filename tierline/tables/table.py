@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tierline.files import Location
+from tierline.files import DRAFT_PREFIX, Location
 from tierline.functions.names import column
 from tierline.operators.quality import Rules, SchemaMismatch, check_constraints, enforce_schema
 from tierline.tables.definition import Definition, Partition, register, registered_write_no
@@ -183,11 +183,11 @@ class Table:
         return rows.drop(*self.definition.generated)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses. Clones or running queries may still need them."""
+        """Folders that the table does not use, drafts included. Clones or running jobs may still need them."""
         definition = self.definition
         stored = self.folder.glob("/".join([f"{_WRITE}=*", *("*=*" for _ in definition.partition_by)]))
         in_use = {*definition.folders.values(), self._write_folder(definition.write_no).uri}
-        return [folder.uri for folder in stored if folder.uri not in in_use]
+        return [folder.uri for folder in stored + self.folder.glob(f"{DRAFT_PREFIX}*") if folder.uri not in in_use]
 
     def _write_folder(self, write_no: int) -> Location:
         return self.folder / f"{_WRITE}={write_no:09d}"
