@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving shows up any result that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", options | _FOR_MANY_TINY_JOBS)
+    session = build_session("local[*,2]", options | _FOR_MANY_TINY_JOBS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

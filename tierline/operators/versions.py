@@ -23,6 +23,7 @@ class ChangeLog:
 
     @property
     def values(self) -> list[str]:
+        """The columns that make up the state of a key."""
         return [name for name in self.rows.columns if name not in (*self.keys, VERSION, CHANGED_AT, OP)]
 
     def state(self, version: int | None = None, time: datetime | None = None) -> DataFrame:

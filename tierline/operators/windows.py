@@ -116,7 +116,6 @@ class SlicedWindow:
         """
         if tuple(by) != self.order[: len(by)]:
             raise ValueError(f"{list(by)} does not lead the order {list(self.order)}.")
-        value = F.struct(*by)
         rows = self._sliced(frame).withColumns(
             {
                 "row_number": F.row_number().over(self._within(self.order)).cast("long"),
@@ -124,9 +123,9 @@ class SlicedWindow:
                 "dense_rank": F.dense_rank().over(self._within(by)).cast("long"),
             }
         )
-        if not self.hot_hashes:
-            return rows.drop(_SLICE)
+        return self._ranks_across_slices(rows, F.struct(*by)) if self.hot_hashes else rows.drop(_SLICE)
 
+    def _ranks_across_slices(self, rows: DataFrame, value: Column) -> DataFrame:
         def sum_over(name: str, extent: tuple[int, int]) -> Column:
             return F.coalesce(F.sum(name).over(self._across.rowsBetween(*extent)), F.lit(0))
 

@@ -26,10 +26,12 @@ _STORED_FACT_KEY = (*layers.FACT_KEY, "invoice_year")
 
 
 def customer_loader(landing: Location, stamps: Stamps = stamp_modified_time) -> CsvLoader:
+    """Loads `customers/` of the landing zone into `customer_raw`."""
     return CsvLoader((landing / "customers").uri, "customer_raw", layers.CUSTOMER_COLUMNS, stamps=stamps)
 
 
 def invoice_loader(landing: Location, stamps: Stamps = stamp_modified_time) -> CsvLoader:
+    """Loads `invoices/` of the landing zone into `invoice_raw`."""
     return CsvLoader((landing / "invoices").uri, "invoice_raw", layers.INVOICE_COLUMNS, stamps=stamps)
 
 

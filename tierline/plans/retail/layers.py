@@ -59,11 +59,13 @@ def _line_number(rows: DataFrame) -> list[str]:
 
 
 def standard_customers(raw: DataFrame) -> DataFrame:
+    """All bronze customers, under their silver names."""
     customers = raw.withColumnsRenamed(_SILVER_NAMES)
     return customers.select("customer_id", "customer_name", "load_time", *_line_number(raw))
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
+    """The customers that reach silver."""
     return expect_or_drop(standard_customers(raw), CUSTOMER_RULES)
 
 
@@ -79,11 +81,13 @@ def with_invoice_date(raw: DataFrame) -> DataFrame:
 
 
 def standard_invoices(raw: DataFrame) -> DataFrame:
+    """All bronze invoice lines, under their silver names and with their dates parsed."""
     lines = with_invoice_date(raw).withColumnsRenamed(_SILVER_NAMES)
     return lines.select(*_SILVER_INVOICE_COLUMNS, *_line_number(raw))
 
 
 def clean_invoices(raw: DataFrame) -> DataFrame:
+    """The invoice lines that reach silver."""
     return expect_or_drop(standard_invoices(raw), INVOICE_RULES)
 
 
@@ -102,6 +106,7 @@ def fact_lines(raw: DataFrame) -> DataFrame:
 
 
 def line_amount() -> Column:
+    """What a line is worth; null if it has no price."""
     return F.col("quantity") * F.col("unit_price")
 
 

@@ -45,12 +45,15 @@ def _received(records: DataFrame, topic: str) -> DataFrame:
 
 
 def bpm_readings(records: DataFrame) -> DataFrame:
+    """Heart-rate readings. Here and below, the broker's time stands for the time of arrival."""
     return _received(records, "bpm").withColumnRenamed("timestamp", "reading_time")
 
 
 def gym_visits(records: DataFrame) -> DataFrame:
+    """Gym entries and exits."""
     return _received(records, "gym")
 
 
 def workout_events(records: DataFrame) -> DataFrame:
+    """Workout starts and stops."""
     return _received(records, "workout").withColumnRenamed("timestamp", "event_time")

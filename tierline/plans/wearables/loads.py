@@ -34,6 +34,7 @@ def raw_records(warehouse: Warehouse) -> SinkTable:
 
 
 def start_raw_records(sinks: Sinks, records: DataFrame) -> Run:
+    """Append a stream of broker records to `topic_raw`, unchanged."""
     return sinks.append(records, raw_records(sinks.warehouse))
 
 
@@ -47,11 +48,13 @@ def load_registrations(warehouse: Warehouse, batch: DataFrame) -> Table:
 
 
 def write_device_owners(warehouse: Warehouse) -> Table:
+    """Replace `device_owners` from all stored registrations."""
     registrations = warehouse.table("registration_raw").read()
     return warehouse.table("device_owners").replace(silver.device_registry(registrations))
 
 
 def write_address_owners(warehouse: Warehouse) -> Table:
+    """Replace `address_owners` from all stored registrations."""
     registrations = warehouse.table("registration_raw").read()
     return warehouse.table("address_owners").replace(silver.owners(registrations, "mac_address"))
 
@@ -113,13 +116,14 @@ def dated(readings: DataFrame) -> DataFrame:
 
 
 def reading_table(warehouse: Warehouse) -> Table:
+    """The silver table `heart_rates`, declared if need be."""
     schema = f"{SCHEMAS['bpm_readings']}, reading_date date"
     return warehouse.table("heart_rates").declare(schema, partition_by=["reading_date"])
 
 
-def store_readings(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Fold valid, dated readings into `heart_rates`."""
-    upsert(reading_table(warehouse), readings, STORED_READING_KEY, silver.first_readings)
+def store_readings(table: Table, readings: DataFrame) -> None:
+    """Fold valid, dated readings into the `reading_table`."""
+    upsert(table, readings, STORED_READING_KEY, silver.first_readings)
 
 
 def start_readings(sinks: Sinks, readings: DataFrame) -> Run:

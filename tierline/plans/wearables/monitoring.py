@@ -4,6 +4,7 @@ The rate monitor and the session join maintain the silver tables that they read.
 writer, so give each of them a warehouse of its own.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
@@ -19,7 +20,7 @@ from tierline.streaming.runs import Run
 from tierline.streaming.sessions import live_sessions
 from tierline.streaming.sinks import Sinks
 from tierline.tables.sink_table import SinkTable
-from tierline.tables.table import BatchId
+from tierline.tables.table import BatchId, Table
 from tierline.tables.upsert import candidates, lookup, reconcile, refresh, upsert
 from tierline.tables.warehouse import Warehouse
 
@@ -63,7 +64,7 @@ def start_rate_monitor(sinks: Sinks, readings: DataFrame, minutes: int = 5) -> R
     return sinks.derived(
         valid,
         windows,
-        store=lambda batch, _: store_readings(warehouse, batch),
+        store=lambda batch, _: store_readings(clean, batch),
         build=lambda: statistics(windowed(clean.read())),
         update=compute_windows_again,
     )
@@ -76,44 +77,57 @@ def start_session_readings(sinks: Sinks, readings: DataFrame, events: DataFrame,
     Here each batch matches its readings with the stored sessions and its sessions with the stored
     readings, and replaces the earlier matches of both.
     """
-    warehouse = sinks.warehouse
-    valid, ends = dated(silver.valid_readings(readings)), silver.session_ends(events)
-    clean = reading_table(warehouse)
-    sessions = warehouse.table("sessions").declare(silver.pair_ends(ends).schema)
-    matches = warehouse.table("session_readings").declare(_SESSION_READING_SCHEMA, partition_by=["reading_date"])
+    ends = silver.session_ends(events)
+    both = dated(silver.valid_readings(readings)).unionByName(ends, allowMissingColumns=True)
+    join = _SessionJoin(
+        reading_table(sinks.warehouse),
+        sinks.warehouse.table("sessions").declare(silver.pair_ends(ends).schema),
+        sinks.warehouse.table("session_readings").declare(_SESSION_READING_SCHEMA, partition_by=["reading_date"]),
+        device_owners,
+    )
+    return sinks.derived(both, join.matches, store=join.store, build=join.match_all, update=join.match_again)
+
 
-    def match(some_readings: DataFrame, some_sessions: DataFrame) -> DataFrame:
-        return dated(gold.session_readings(some_readings, some_sessions, device_owners))
+@dataclass(frozen=True)
+class _SessionJoin:
+    """Keeps `matches` from batches in which a row is a reading if it has a device, and else a session's end."""
 
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_event = F.isnull("device_id")
-        return batch.where(~is_event).select(*valid.columns), batch.where(is_event).select(*ends.columns)
+    readings: Table
+    sessions: Table
+    matches: Table
+    device_owners: DataFrame
 
-    def store(batch: DataFrame, _: BatchId) -> None:
+    def store(self, batch: DataFrame, _: BatchId) -> None:
         with cached(batch, eager=True):
-            new_readings, new_ends = split(batch)
-            store_ends = partial(upsert, sessions, new_ends, silver.SESSION_KEY, silver.pair_ends)
-            side_by_side(batch.sparkSession, [partial(store_readings, warehouse, new_readings), store_ends])
-
-    def match_again(batch: DataFrame) -> None:
-        new_readings, new_ends = split(batch)
-        changed_readings = lookup(clean, new_readings, STORED_READING_KEY)
-        changed_sessions = lookup(sessions, new_ends, silver.SESSION_KEY)
+            new_readings, new_ends = self._split(batch)
+            store_ends = partial(upsert, self.sessions, new_ends, silver.SESSION_KEY, silver.pair_ends)
+            side_by_side(batch.sparkSession, [partial(store_readings, self.readings, new_readings), store_ends])
+
+    def match_all(self) -> DataFrame:
+        return self._match(self.readings.read(), self.sessions.read())
+
+    def match_again(self, batch: DataFrame) -> None:
+        new_readings, new_ends = self._split(batch)
+        changed_readings = lookup(self.readings, new_readings, STORED_READING_KEY)
+        changed_sessions = lookup(self.sessions, new_ends, silver.SESSION_KEY)
         # A start only ever moves earlier, so no old or new match of these sessions precedes this day.
         first_day = changed_sessions.agg(F.min(day_of("start_time")).cast("string")).first()[0]
         since = F.col("reading_date") >= F.lit(first_day).cast("date")
-        of_sessions = lookup(matches, new_ends, silver.SESSION_KEY).where(since)
-        stored = lookup(matches, new_readings, STORED_READING_KEY).union(of_sessions)
-        wanted = match(changed_readings, sessions.read()).union(match(clean.read().where(since), changed_sessions))
-        reconcile(matches, stored.distinct(), wanted.distinct(), [*silver.SESSION_KEY, *silver.READING_KEY])
 
-    return sinks.derived(
-        valid.unionByName(ends, allowMissingColumns=True),
-        matches,
-        store=store,
-        build=lambda: match(clean.read(), sessions.read()),
-        update=match_again,
-    )
+        stored = lookup(self.matches, new_readings, STORED_READING_KEY).union(
+            lookup(self.matches, new_ends, silver.SESSION_KEY).where(since)
+        )
+        wanted = self._match(changed_readings, self.sessions.read()).union(
+            self._match(self.readings.read().where(since), changed_sessions)
+        )
+        reconcile(self.matches, stored.distinct(), wanted.distinct(), [*silver.SESSION_KEY, *silver.READING_KEY])
+
+    def _split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_reading, columns = F.isnotnull("device_id"), self.readings.schema.names
+        return batch.where(is_reading).select(*columns), batch.where(~is_reading).drop(*columns)
+
+    def _match(self, readings: DataFrame, sessions: DataFrame) -> DataFrame:
+        return dated(gold.session_readings(readings, sessions, self.device_owners))
 
 
 def live_session_table(warehouse: Warehouse) -> SinkTable:

@@ -61,14 +61,17 @@ def device_registry(registrations: DataFrame) -> DataFrame:
 
 
 def valid_profile_changes(changes: DataFrame) -> DataFrame:
+    """The messages that name a user and a known kind of change."""
     return expect_or_drop(changes, PROFILE_RULES)
 
 
 def current_profiles(changes: DataFrame) -> DataFrame:
+    """The profiles that exist after a whole feed of changes."""
     return PROFILE_CHANGES.current(valid_profile_changes(changes))
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
+    """The readings with a device, a time and a finite positive rate."""
     return expect_or_drop(readings, READING_RULES)
 
 
@@ -78,10 +81,12 @@ def first_readings(readings: DataFrame) -> DataFrame:
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
+    """The silver readings of a whole feed."""
     return first_readings(valid_readings(readings))
 
 
 def valid_visits(visits: DataFrame) -> DataFrame:
+    """The rows that identify a visit."""
     return expect_or_drop(visits, VISIT_RULES)
 
 
@@ -97,10 +102,12 @@ def complete_visits(visits: DataFrame) -> DataFrame:
 
 
 def clean_visits(visits: DataFrame) -> DataFrame:
+    """The silver visits of a whole feed."""
     return complete_visits(valid_visits(visits))
 
 
 def valid_events(events: DataFrame) -> DataFrame:
+    """The starts and stops that identify a session and a time."""
     return expect_or_drop(events, EVENT_RULES)
 
 
@@ -123,4 +130,5 @@ def pair_ends(ends: DataFrame) -> DataFrame:
 
 
 def sessions(events: DataFrame) -> DataFrame:
+    """The silver sessions of a whole feed."""
     return pair_ends(session_ends(events))

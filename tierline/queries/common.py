@@ -11,10 +11,12 @@ FIRST_LOAD = "load_time < TIMESTAMP_NTZ '2022-01-01 00:00:00'"
 
 
 def archived_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The archived CSV files of one landing folder."""
     return read_dataset(spark, data_dir, "landing_files").where(F.col("folder") == folder)
 
 
 def payroll_log(spark: SparkSession, data_dir: str) -> ChangeLog:
+    """The change log of the payroll's staff table."""
     return ChangeLog(read_dataset(spark, data_dir, "payroll_changes"), ["emp_id"])
 
 

@@ -38,6 +38,7 @@ class SchemaStore:
     folder: Location
 
     def latest(self) -> CsvSchema | None:
+        """The schema in force, or None before the first load."""
         file = self.folder.last("[0-9]*.json")
         return CsvSchema(json.loads(file.read_text())["types"]) if file else None
 

@@ -46,6 +46,7 @@ class Run:
 
     @property
     def input_rows(self) -> int:
+        """The rows read in this run."""
         return sum(batch["input_rows"] for batch in self.batches.values())
 
     @property

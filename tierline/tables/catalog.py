@@ -47,6 +47,7 @@ def create_view(spark: SparkSession, name: str, query: str, scope: Literal["perm
 
 
 def describe_table(spark: SparkSession, name: str) -> Description:
+    """A table's or view's kind, location and typed columns."""
     lines = [(line.col_name, line.data_type) for line in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
     details = dict(lines[lines.index(("# Detailed Table Information", "")) :])
     location = Location(spark, details["Location"]) if "Location" in details else None

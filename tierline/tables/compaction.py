@@ -15,6 +15,8 @@ WRITES_BETWEEN_COMPACTIONS = 20
 
 
 class FileCounts(NamedTuple):
+    """The numbers of data files before and after a compaction."""
+
     before: int
     after: int
 

@@ -30,6 +30,7 @@ class SinkTable:
     gather: bool = False
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer of `stream` to this table, still without trigger and checkpoint."""
         self.folder.make_folder()
         stored = to_stored(enforce_schema(stream, self.schema), self.partition_by)
         if self.gather:
@@ -38,6 +39,7 @@ class SinkTable:
         return writer.partitionBy(*self.partition_by)
 
     def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self._load(self.folder.spark.read)
 
     def stream(self) -> DataFrame:

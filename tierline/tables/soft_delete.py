@@ -26,6 +26,7 @@ class AmendedTable:
     keys: Sequence[str]
 
     def read(self) -> DataFrame:
+        """The rows with all deletes and updates applied."""
         if not self._is_amended():
             return self.base.read()
         hidden = self.amendments.read().select(*self.keys)

@@ -75,6 +75,7 @@ class Table:
         return self.exists() and self.definition.properties.get(_batch_property(batch), -1) >= batch.number
 
     def read(self) -> DataFrame:
+        """The current rows. Spark looks partitions up when it plans a query, not at this call."""
         return self.read_partitions().drop(LOAD_ID)
 
     def read_partitions(self, partitions: Collection[Partition] | None = None) -> DataFrame:

@@ -43,9 +43,11 @@ class Warehouse:
         return cls(spark, schema, (Location(spark, shared_folder(spark)) / schema).uri)
 
     def qualified(self, name: str) -> str:
+        """The name by which SQL knows a table or view of this warehouse."""
         return f"{self.schema}.{_checked(name)}"
 
     def table(self, name: str) -> Table:
+        """A table of this warehouse, which need not exist yet."""
         if name not in self._tables:
             self._tables.setdefault(name, Table(self.qualified(name), self.root / "tables" / name))
         return self._tables[name]
@@ -53,6 +55,7 @@ class Warehouse:
     def sink_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = (), gather: bool = False
     ) -> SinkTable:
+        """A table of this warehouse that one stream appends to."""
         return SinkTable(self.qualified(name), self.root / "tables" / name, schema, partition_by, gather)
 
 
