@@ -71,7 +71,7 @@ def test_each_overlapping_pair_is_found_once(left, right):
     assert_rows(intervals.join_overlaps(left, right).select("left_id", "right_id", "kind", "overlap_micros"), OVERLAPS)
 
 
-@pytest.mark.parametrize("max_pile", [0, 1000], ids=["without listing pairs", "by listing pairs"])
+@pytest.mark.parametrize("max_pile", [0, 12, 1000], ids=["all keys piled", "one key piled", "no key piled"])
 def test_overlap_sums(left, right, max_pile):
     totals = defaultdict(int)
     for left_id, _, kind, micros in OVERLAPS:
@@ -80,7 +80,7 @@ def test_overlap_sums(left, right, max_pile):
     assert_rows(result, [(*group, float(micros)) for group, micros in totals.items()])
 
 
-@pytest.mark.parametrize("max_pile", [0, 1000], ids=["without listing pairs", "by listing pairs"])
+@pytest.mark.parametrize("max_pile", [0, 12, 1000], ids=["all keys piled", "one key piled", "no key piled"])
 def test_point_summaries(points, left, max_pile):
     groups = defaultdict(list)
     for key, left_id, start, stop in covering(LEFT):

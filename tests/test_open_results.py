@@ -82,9 +82,10 @@ def test_hot_devices(spark, data_dir):
     assert all(counts[device] >= 0.005 * total >= abs(rows - counts[device]) for device, rows in found.items())
 
 
-def test_frequent_values_among_far_more_keys_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("partitions", [3, 300])
+def test_frequent_values_among_far_more_keys_than_the_sketch_holds(spark, partitions):
     value = F.expr("CASE WHEN id % 100 < 30 THEN -1 - id % 100 WHEN id % 1000 BETWEEN 50 AND 53 THEN -99 ELSE id END")
-    found = skew.frequent_values(spark.range(500_000), value, 0.01).collect()
+    found = skew.frequent_values(spark.range(0, 500_000, 1, partitions), value, 0.01).collect()
     assert {row.value for row in found} == set(range(-30, 0))
     assert all(abs(row.estimated_rows - 5000) < 1250 for row in found)
 

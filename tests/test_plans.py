@@ -50,9 +50,9 @@ def test_unneeded_columns_are_not_read(spark, small_dir, query, unneeded):
         (history.state_at_version, 1),
         (retail.distinct_invoice_lines, 1),
         (joins.sales_by_brand_and_nation, 1),
-        (layout.hot_devices, 1),
         (reshaping.monthly_sales_by_country, 2),
         (joins.order_totals, 2),
+        (layout.hot_devices, 2),
     ],
 )
 def test_number_of_shuffles(spark, small_dir, no_broadcast, query, shuffles):

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's result on ordinary, odd and empty data."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql, executed_plan
@@ -16,7 +18,7 @@ from tierline.queries import (
     windows,
     writes,
 )
-from tierline.session import settings
+from tierline.session import settings, side_by_side
 
 STATED_IN_SQL = {
     retail.medallion_run: retail.DAILY_SALES_FROM_FILES_SQL,
@@ -105,11 +107,14 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: f"{query.__module__}.{query.__name__}")
-def test_query_matches_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
-    plan = executed_plan(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+def test_query_matches_its_sql(spark, medium_dir, odd_dir, empty_dir, query):
+    def check(data_dir: str) -> None:
+        result = query(spark, data_dir)
+        assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
+        plan = executed_plan(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+    side_by_side(spark, [partial(check, data_dir) for data_dir in (medium_dir, odd_dir, empty_dir)])
     assert not spark.streams.active
 
 

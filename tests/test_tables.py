@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -79,6 +80,23 @@ def test_emptied_partition_leaves_the_catalog(spark, sales, rows):
     assert spark.sql(f"SHOW PARTITIONS {sales.name}").count() == 1
 
 
+def test_files_are_sorted_after_appends_and_after_rewrites(spark, warehouse):
+    table = warehouse.table("sorted").declare(SCHEMA, partition_by=["year", "country"], sort_by=["version"])
+    for size in (2000, 3000):
+        values = ["int(id)", "int(id % 2) AS year", "'France' AS country", f"hash(id, {size}) AS version"]
+        put(table, spark.range(size).selectExpr(*values))
+        for file in files_of(table):
+            versions = [row.version for row in spark.read.parquet(unquote(file)).collect()]
+            assert len(versions) > 100 and versions == sorted(versions)
+
+
+def test_two_handles_on_one_table_see_each_others_writes(spark, warehouse, sales, rows):
+    other = Warehouse(spark, warehouse.schema, warehouse.root.uri).table("sales")
+    for number, handle in enumerate([sales, other, other, sales, other], start=1):
+        handle.append(rows((number, 2022, "France", 1)))
+    assert sales.read().count() == other.read().count() == 5
+
+
 def test_a_batch_is_appended_once_per_stream(sales, rows):
     for batch in (BatchId("a", 0), BatchId("a", 1), BatchId("a", 1), BatchId("a", 0), BatchId("b", 0)):
         sales.append(rows((1, 2022, "France", 1)), batch=batch)

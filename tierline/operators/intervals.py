@@ -4,14 +4,14 @@ Joining on the key alone would compare each point with every interval that its k
 time is cut into cells, which become part of the join key. Cells are an hour wide; an interval too
 long for those goes on a coarser grid, so no interval is copied more than a few hundred times.
 
-Where many intervals of one key pile up in a cell, even the true matches are quadratic. The
-aggregates then take an exact route that never lists them.
+Where many intervals of one key pile up in a cell, even the true matches are quadratic. For
+such keys the aggregates take an exact route that never lists them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,31 +41,37 @@ class Intervals:
         """The rows that can match anything: those with a key and a positive length."""
         return self.rows.dropna(subset=list(self.keys)).where(F.col(self.start) < F.col(self.stop))
 
+    def of_keys(self, keys: DataFrame) -> Intervals:
+        """The intervals whose key is among the distinct `keys`."""
+        return replace(self, rows=join_dimension(self.rows, keys, self.keys, "inner"))
+
+    def without_keys(self, keys: DataFrame) -> Intervals:
+        """The intervals whose key is not among the distinct `keys`."""
+        flagged = join_dimension(self.rows, keys.withColumn("_listed", F.lit(True)), self.keys)
+        return replace(self, rows=flagged.where("_listed IS NULL").drop("_listed"))
+
 
 @dataclass(frozen=True)
 class _Grid:
-    """Intervals copied to the cells they touch. `pile` is the most that share a key and a cell."""
+    """Intervals, the grid `levels` that they use, and the highest `pile` of them on one key and cell."""
 
     intervals: Intervals
-    cells: DataFrame
     levels: list[int]
     pile: int
 
     @classmethod
     def of(cls, intervals: Intervals) -> _Grid:
-        hours = intervals.covering.withColumns({"_from": _hour(intervals.start), "_to": _hour(intervals.stop)})
-        too_long = [F.col("_to") - F.col("_from") >= 1 << (_LEVEL_BITS * n) for n in range(1, _LEVELS)]
-        levelled = hours.withColumn("_level", sum(test.cast("int") for test in too_long))
-        cells = levelled.withColumn("_cell", F.explode(F.sequence(_cell("_from"), _cell("_to"))))
-        piles = cells.groupBy(*intervals.keys, "_level", "_cell").count()
-        levels, pile = piles.agg(F.collect_set("_level"), F.max("count")).first()
-        return cls(intervals, cells.drop("_from", "_to"), sorted(levels) or [0], pile or 0)
+        levels, pile = _piles(intervals).agg(F.collect_set("_level"), F.max("count")).first()
+        return cls(intervals, sorted(levels) or [0], pile or 0)
+
+    def without_keys(self, keys: DataFrame) -> _Grid:
+        return replace(self, intervals=self.intervals.without_keys(keys))
 
     def join(self, points: DataFrame, time: str) -> DataFrame:
         placed = points.withColumn("_hour", _hour(time)).withColumn("_level", F.explode(F.lit(self.levels)))
         placed = placed.withColumn("_cell", _cell("_hour")).drop("_hour")
         inside = (F.col(self.intervals.start) <= F.col(time)) & (F.col(time) < F.col(self.intervals.stop))
-        candidates = placed.join(self.cells, [*self.intervals.keys, "_level", "_cell"])
+        candidates = placed.join(_cells(self.intervals), [*self.intervals.keys, "_level", "_cell"])
         return candidates.where(inside).drop("_level", "_cell")
 
 
@@ -77,6 +83,22 @@ def _cell(hour: str) -> Column:
     return F.expr(f"shiftright({hour}, _level * {_LEVEL_BITS})")
 
 
+def _cells(intervals: Intervals) -> DataFrame:
+    """Each interval once per cell that it touches, on the finest level on which those are few."""
+    hours = intervals.covering.withColumns({"_from": _hour(intervals.start), "_to": _hour(intervals.stop)})
+    too_long = [F.col("_to") - F.col("_from") >= 2 ** (_LEVEL_BITS * level) for level in range(1, _LEVELS)]
+    levelled = hours.withColumn("_level", sum(test.cast("int") for test in too_long))
+    return levelled.withColumn("_cell", F.explode(F.sequence(_cell("_from"), _cell("_to")))).drop("_from", "_to")
+
+
+def _piles(intervals: Intervals) -> DataFrame:
+    return _cells(intervals).groupBy(*intervals.keys, "_level", "_cell").count()
+
+
+def _piled_keys(intervals: Intervals, max_pile: int) -> DataFrame:
+    return _piles(intervals).where(F.col("count") > max_pile).select(*intervals.keys).distinct()
+
+
 def join_points(points: DataFrame, time: str, intervals: Intervals) -> DataFrame:
     """One row per point and interval of its key that contains it. Only the keys may share names."""
     return _Grid.of(intervals).join(points, time)
@@ -99,11 +121,16 @@ def _overlapping_pairs(left_grid: _Grid, right_grid: _Grid) -> DataFrame:
 def sum_overlaps(left: Intervals, right: Intervals, by: Sequence[str], max_pile: int = MAX_PILE) -> DataFrame:
     """Per left interval and `by` columns of the right ones overlapping it: their summed `overlap_micros`."""
     left_grid, right_grid = _Grid.of(left), _Grid.of(right)
-    if max(left_grid.pile, right_grid.pile) > max_pile:
-        return _sum_overlaps_by_sweep(left, right, by)
-    pairs = _overlapping_pairs(left_grid, right_grid)
+    if max(left_grid.pile, right_grid.pile) <= max_pile:
+        return _sum_overlaps_by_pair(left_grid, right_grid, by)
+    piled = cut_lineage(_piled_keys(left, max_pile).union(_piled_keys(right, max_pile)).distinct())
+    ordinary = _sum_overlaps_by_pair(left_grid.without_keys(piled), right_grid.without_keys(piled), by)
+    return ordinary.unionByName(_sum_overlaps_by_sweep(left.of_keys(piled), right.of_keys(piled), by))
+
+
+def _sum_overlaps_by_pair(left: _Grid, right: _Grid, by: Sequence[str]) -> DataFrame:
     total = F.sum(F.col("overlap_micros").cast("double")).alias("overlap_micros")
-    return pairs.groupBy(*left.rows.columns, *by).agg(total)
+    return _overlapping_pairs(left, right).groupBy(*left.intervals.rows.columns, *by).agg(total)
 
 
 def _ends(intervals: Intervals, rows: DataFrame) -> DataFrame:
@@ -148,7 +175,13 @@ def summarize_points(
         *(F.col(value).alias(name) for name in ("sum", "min", "max")),
     )
     grid = _Grid.of(intervals)
-    parts = grid.join(singles, time) if grid.pile <= max_pile else _join_blocks(singles, time, intervals, by)
+    if grid.pile <= max_pile:
+        parts = grid.join(singles, time)
+    else:
+        piled = cut_lineage(_piled_keys(intervals, max_pile))
+        piled_points = join_dimension(singles, piled, intervals.keys, "inner")
+        blocks = _join_blocks(piled_points, time, intervals.of_keys(piled), by)
+        parts = grid.without_keys(piled).join(singles, time).unionByName(blocks, allowMissingColumns=True)
     return _merge_summaries(parts, [*(per or intervals.rows.columns), *by])
 
 

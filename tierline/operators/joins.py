@@ -18,7 +18,8 @@ SHUFFLE_STRATEGIES = ("merge", "shuffle_hash")
 
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _SALTS_PER_TASK = 4
-_LEAST_HOT_SHARE = 0.0005
+# Keys with a smaller share than this are not salted; adaptive execution splits their partitions.
+_LEAST_HOT_SHARE = 0.001
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MERGE_GROUPS = 256
+
 
 def frequent_values(frame: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The non-null values that fill `min_share` of the rows: `value`, `estimated_rows` and `share`.
@@ -13,16 +15,24 @@ def frequent_values(frame: DataFrame, value: Column, min_share: float) -> DataFr
     by less than a quarter of `min_share` of the rows: every value with that share is reported, and
     none with less than half of it.
     """
-    candidates = math.ceil(2 / min_share)
-    sketch = (
-        frame.select(value.alias("value"))
-        .where("value IS NOT NULL")
-        .selectExpr("count(*) AS total", f"approx_top_k(value, {candidates}, {8 * candidates}) AS top")
+    leaders = math.ceil(8 / min_share)
+    # Sketches are merged in groups, so that no task receives one from every task of a large scan.
+    groups = (
+        frame.select(value.alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(
+            F.count("value").alias("rows"),
+            F.expr(f"approx_top_k(value, {leaders}, {4 * leaders}) FILTER (WHERE value IS NOT NULL) AS top"),
+        )
     )
-    estimates = sketch.select("total", F.inline("top")).selectExpr(
-        "item AS value", "count AS estimated_rows", "count / total AS share"
+    return (
+        groups.agg(F.sum("rows").alias("total"), F.flatten(F.collect_list("top")).alias("top"))
+        .select("total", F.inline("top"))
+        .groupBy("item", "total")
+        .agg(F.sum("count").alias("estimated_rows"))
+        .selectExpr("item AS value", "estimated_rows", "estimated_rows / total AS share")
+        .where(F.col("share") >= 0.75 * min_share)
     )
-    return estimates.where(F.col("share") >= 0.75 * min_share)
 
 
 def key_profile(frame: DataFrame, key: str, top: int = 20) -> DataFrame:

@@ -196,8 +196,7 @@ class Table:
     def _refresh(self) -> Definition | None:
         """The newest published definition, after bringing the catalog up to date with it."""
         with self._catalog_lock:
-            newest = self.folder.last(f"{_WRITE}=*")
-            if newest is not None and (self._known is None or newest != self._write_folder(self._known.write_no)):
+            if not self._is_current() and (newest := self.folder.last(f"{_WRITE}=*")):
                 definition = Definition.from_json((newest / _DEFINITION_FILE).read_text())
                 if registered_write_no(self.spark, self.name, self.folder.uri) == definition.write_no:
                     self.spark.catalog.refreshTable(self.name)
@@ -206,6 +205,13 @@ class Table:
                     self._register(None, definition)
             return self._known
 
+    def _is_current(self) -> bool:
+        # Asking for two names costs the same however many writes the table has had; a listing does not.
+        if self._known is None:
+            return False
+        write_no = self._known.write_no
+        return self._write_folder(write_no).exists() and not self._write_folder(write_no + 1).exists()
+
     def _register(self, before: Definition | None, after: Definition) -> None:
         # If this fails half way, the next attempt must not build on what was known before.
         self._known = None
