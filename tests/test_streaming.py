@@ -41,6 +41,7 @@ def test_all_triggers_store_and_audit_the_same_rows(warehouse, numbers, trigger,
 
 
 def test_a_running_stream_can_be_stopped_on_a_condition(warehouse, numbers):
+    assert read_audit(warehouse).isEmpty()
     table = warehouse.table("numbers")
     endless = Sinks(warehouse, triggers.on_arrival).append_batches(numbers.stream(), table)
     endless.finish(until=lambda run: run.input_rows == 6)

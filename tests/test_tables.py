@@ -97,6 +97,14 @@ def test_two_handles_on_one_table_see_each_others_writes(spark, warehouse, sales
     assert sales.read().count() == other.read().count() == 5
 
 
+def test_rows_that_carry_a_load_id_never_displace_a_stored_load(spark, sales, rows):
+    sales.append(rows((1, 2022, "France", 1), (2, 2022, "France", 1)))
+    sales.append(spark.sql(f"SELECT * EXCEPT (country_verbatim) FROM {sales.name} WHERE id = 1"))
+    with pytest.raises(ValueError, match="displace"):
+        sales.rewrite_partitions(set(), sales.read_partitions().where("id = 2"))
+    assert_rows(sales.read().select("id"), [(1,), (1,), (2,)])
+
+
 def test_a_batch_is_appended_once_per_stream(sales, rows):
     for batch in (BatchId("a", 0), BatchId("a", 1), BatchId("a", 1), BatchId("a", 0), BatchId("b", 0)):
         sales.append(rows((1, 2022, "France", 1)), batch=batch)

@@ -87,12 +87,12 @@ def register(spark: SparkSession, name: str, table_folder: str, before: Definiti
 
     old, new = before.folders, after.folders
     if appeared := [f"{clause(part)} LOCATION {text_literal(new[part])}" for part in new if part not in old]:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(appeared)}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(appeared)}")
     for part in old.keys() & new.keys():
         if old[part] != new[part]:
             spark.sql(f"ALTER TABLE {name} {clause(part)} SET LOCATION {text_literal(new[part])}")
     if gone := [clause(part) for part in old if part not in new]:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(gone)}")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LAST_WRITE}' = '{_marker(table_folder, after.write_no)}')")
 
 

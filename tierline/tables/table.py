@@ -136,6 +136,7 @@ class Table:
         """
         if batch is not None and self.has_taken(batch):
             return
+        rows = rows.drop(LOAD_ID)
         definition = self.declare(rows.schema).definition
         if LOAD_ID not in definition.partition_by:
             raise ValueError(f"{self.name} was made by `replace`; declare a table to append to it.")
@@ -148,7 +149,8 @@ class Table:
         """Replace all rows and, in the same step, set `properties`. Rows with other columns are refused."""
         definition = self.definition
         properties = {**definition.properties, **(properties or {})}
-        self._publish(dataclasses.replace(definition, folders={}, properties=properties, append_only=False), rows)
+        emptied = dataclasses.replace(definition, folders={}, properties=properties, append_only=False)
+        self._publish(emptied, rows.drop(LOAD_ID))
 
     def rewrite_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Swap `partitions` for `rows`. Rows keep the load id they have; those with a null one form a new load."""
@@ -160,6 +162,7 @@ class Table:
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> Table:
         """Create the table from a query, or replace its rows and its schema. The query may read the table."""
         write_no = self.definition.write_no if self.exists() else 0
+        rows = rows.drop(LOAD_ID)
         layout = Definition(_plain(rows.schema), list(partition_by), list(sort_by))
         self._publish(dataclasses.replace(layout, append_only=False, write_no=write_no), rows)
         return self
@@ -226,6 +229,8 @@ class Table:
         with target.staged() as draft:
             if rows is not None:
                 written = _write(_completed(rows, definition), definition, draft)
+                if written.keys() & definition.folders.keys():
+                    raise ValueError(f"The rows would displace partitions of {self.name} that are to be kept.")
                 folders = {part: target.uri + path for part, path in written.items()}
                 definition = dataclasses.replace(definition, folders={**definition.folders, **folders})
             (draft / _DEFINITION_FILE).write_text(definition.to_json())

@@ -40,7 +40,7 @@ class VersionedTable:
         """Commit the changes that bring back the state of `version`. Returns the new version's number."""
         self._require_kept(version, None)
         last_version, last_time = self.table.read().agg(F.max(VERSION), F.max(CHANGED_AT).cast("string")).first()
-        new_version = max(last_version or 0, self.table.definition.properties.get(_OLDEST_VERSION) or 0) + 1
+        new_version = max({last_version, self._oldest()[1]} - {None}, default=0) + 1
         now = F.greatest(utc_wall_clock(F.current_timestamp()), F.lit(last_time).cast("timestamp_ntz"))
         commit = {VERSION: F.lit(new_version).cast("long"), CHANGED_AT: now}
         self.table.append(self.log.changes_back_to(version).withColumns(commit))
