@@ -1,6 +1,7 @@
 """Every load ends with the batch result, although rows come in random order, over restarts and replays."""
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -10,6 +11,8 @@ from tierline.plans.wearables import loads, monitoring, silver
 from tierline.queries import retail, wearables
 from tierline.sources.datasets import SCHEMAS, read_dataset
 from tierline.streaming.sinks import Sinks
+from tierline.tables.table import Table
+from tierline.tables.warehouse import Warehouse
 
 DELIVERIES = 3
 
@@ -56,11 +59,23 @@ LOADS = {
 }
 
 
+@pytest.fixture(scope="module")
+def loaded_tables(spark, odd_dir) -> dict[str, Future]:
+    """The outcome of each load. They run side by side, because one alone leaves Spark mostly idle."""
+
+    def load(table: str) -> Table:
+        source, start, _ = LOADS[table]
+        warehouse = Warehouse.scratch(spark)
+        run_in_pieces(warehouse, odd_dir, source, lambda stream: start(Sinks(warehouse), stream).finish())
+        return warehouse.table(table)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {table: pool.submit(load, table) for table in LOADS}
+
+
 @pytest.mark.parametrize("table", LOADS)
-def test_keyed_table(warehouse, odd_dir, table):
-    source, start, sql = LOADS[table]
-    run_in_pieces(warehouse, odd_dir, source, lambda stream: start(Sinks(warehouse), stream).finish())
-    assert_holds(warehouse.table(table), sql, odd_dir)
+def test_keyed_table(loaded_tables, odd_dir, table):
+    assert_holds(loaded_tables[table].result(), LOADS[table][2], odd_dir)
 
 
 @pytest.mark.parametrize(

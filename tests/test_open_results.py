@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter
 from datetime import date, timedelta
 
@@ -60,6 +61,9 @@ def test_salting_evens_out_the_tasks(spark, medium_dir):
     plain, salted = layout.salting_effect(spark, medium_dir).orderBy("shuffle_key").collect()
     assert plain.row_count == salted.row_count == fetch(medium_dir, "SELECT count(*) FROM invoice_feed")[0][0]
     assert salted.largest_rows < plain.largest_rows / 2
+    shuffled = read_dataset(spark, medium_dir, "invoice_feed").repartition(16, "country")
+    sizes = Counter(shuffled.select(F.spark_partition_id()).collect()).values()
+    assert plain[1:] == (len(sizes), sum(sizes), max(sizes), max(sizes) / statistics.median(sizes))
 
 
 def test_customer_keys(spark, data_dir):

@@ -64,6 +64,17 @@ def test_upsert_rewrites_only_the_load_and_partition_that_it_corrects(sales, row
     assert len(sales.superseded_folders()) == 1
 
 
+def test_recent_corrections_rewrite_a_backfill_only_once(warehouse, rows):
+    table = warehouse.table("by_id").declare(SCHEMA, partition_by=["year", "country"], sort_by=["id"])
+    put(table, rows(*((n, 2022, "France", 1) for n in [None, *range(100)])))
+    put(table, rows((90, 2022, "France", 2)))
+    before = files_of(table)
+    put(table, rows((95, 2022, "France", 2)))
+    (bulk,) = before & files_of(table)
+    assert table.spark.read.parquet(unquote(bulk)).count() == 91
+    assert_rows(table.read().select("id", "version"), [(n, 1 + (n in (90, 95))) for n in [None, *range(100)]])
+
+
 def test_upsert_that_changes_nothing_writes_nothing(sales, rows):
     batch = rows((1, 2022, "France", 1), (None, None, None, None))
     put(sales, batch)

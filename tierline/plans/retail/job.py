@@ -63,8 +63,8 @@ def _declare_fact(warehouse: Warehouse, lines: DataFrame, partition_by: Sequence
 def start_invoice_fact(sinks: Sinks, lines: DataFrame, partition_by: Sequence[str] = layers.INVOICE_PARTITIONS) -> Run:
     """Upsert a stream of clean invoice lines into the fact table `invoices`.
 
-    If years of history are loaded in one go, add `invoice_month` to `partition_by`: a correction then
-    rewrites a month of that load and not a year.
+    If years of history are loaded in one go, add `invoice_month` to `partition_by`: a correction deep
+    inside that load then rewrites a month and not a year.
     """
     fact = _declare_fact(sinks.warehouse, lines, partition_by)
     return sinks.upsert(lines, fact, _STORED_FACT_KEY, layers.winning_lines)

@@ -41,11 +41,12 @@ def profile_changes(records: DataFrame) -> DataFrame:
 
 
 def _received(records: DataFrame, topic: str) -> DataFrame:
+    """A topic's payloads, with the broker's time as their time of arrival."""
     return _payloads(records, topic).select(*TOPICS[topic], F.col("record_time").alias("received_at"))
 
 
 def bpm_readings(records: DataFrame) -> DataFrame:
-    """Heart-rate readings. Here and below, the broker's time stands for the time of arrival."""
+    """Heart-rate readings."""
     return _received(records, "bpm").withColumnRenamed("timestamp", "reading_time")
 
 

@@ -65,12 +65,25 @@ def reconcile(table: Table, stored: DataFrame, wanted: DataFrame, keys: Sequence
         touched = table.partitions_of(retired)
         if touched:
             survivors = join_null_safe(table.read_partitions(touched), retired.select(*keys), keys, "left_anti")
-            table.rewrite_partitions(touched, table.writable(survivors).unionByName(added, allowMissingColumns=True))
+            survivors = table.writable(_split_off_tail(survivors, retired, table.definition.sort_by))
+            table.rewrite_partitions(touched, survivors.unionByName(added, allowMissingColumns=True))
         elif not added.isEmpty():
             table.append(added)
     compact_when_due(table)
 
 
+def _split_off_tail(survivors: DataFrame, retired: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    """In a sorted table, move the rows from the first corrected one on into the new load.
+
+    If the order is one of time, later corrections mostly fall into that tail too. They then rewrite
+    the tail alone, and leave the bulk of a large backfill as it is.
+    """
+    if not sort_by:
+        return survivors
+    in_tail = F.col(sort_by[0]) >= retired.agg(F.min(sort_by[0])).scalar()
+    return survivors.withColumn(LOAD_ID, F.when(in_tail, None).otherwise(F.col(LOAD_ID)))
+
+
 def refresh(
     table: Table, wanted: DataFrame, keys: Sequence[str], scope: DataFrame, scope_keys: Sequence[str]
 ) -> None:
