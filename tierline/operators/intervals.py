@@ -4,8 +4,8 @@ Joining on the key alone would compare each point with every interval that its k
 time is cut into cells, which become part of the join key. Cells are an hour wide; an interval too
 long for those goes on a coarser grid, so no interval is copied more than a few hundred times.
 
-Where many intervals of one key pile up in a cell, even the true matches are quadratic. For
-such keys the aggregates take an exact route that never lists them.
+Where many intervals of one key pile up in a cell, even the true matches are quadratic. For such keys
+the aggregates take an exact route that never lists them.
 """
 
 from __future__ import annotations

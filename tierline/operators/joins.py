@@ -85,8 +85,8 @@ def join_dimension(
 ) -> DataFrame:
     """Join facts to a dimension: by broadcast if it is measured to be small, else by `join_salted`.
 
-    `how` is inner, left, right or full. Spark can neither broadcast nor split a side whose unmatched
-    rows are kept, so right and full joins find those rows apart, against the facts' distinct keys.
+    `how` is inner, left, right or full. A join that keeps unmatched dimension rows can neither broadcast
+    the dimension nor spread a hot key, so those rows are found apart, against the facts' distinct keys.
     """
     if how in ("right", "full"):
         matched = join_dimension(facts, dimension, keys, "inner" if how == "right" else "left", like=like)

@@ -21,6 +21,9 @@ from tierline.tables.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
+# How long a first batch waits to learn the id of its stream, which is known only once that has started.
+_START_SECONDS = 120
+
 
 class CheckpointMismatch(RuntimeError):
     """A stream's tables and its checkpoint do not belong together, so running it would repeat or skip rows."""
@@ -44,7 +47,7 @@ class Sinks:
 
         def handle(batch: DataFrame, number: int) -> None:
             try:
-                handler(batch, BatchId(stream_id.result(), number))
+                handler(batch, BatchId(stream_id.result(_START_SECONDS), number))
             except Exception as error:
                 errors.append(error)
                 raise
@@ -178,7 +181,11 @@ class Sinks:
             raise CheckpointMismatch(f"The checkpoint {checkpoint.uri} belongs to other tables.")
         writer = self.trigger(writer.option("checkpointLocation", checkpoint.uri))
         query = writer.toTable(to_table) if to_table else writer.start()
-        if not pairing.exists():
-            with pairing.staged() as draft:
-                draft.write_text(query.id)
+        try:
+            if not pairing.exists():
+                with pairing.staged() as draft:
+                    draft.write_text(query.id)
+        except Exception:
+            query.stop()
+            raise
         return query
