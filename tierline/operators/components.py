@@ -12,21 +12,22 @@ from tierline.operators.joins import join_dimension
 from tierline.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+def connected_components(edges: DataFrame, source: str, target: str, links_at_once: int = 1_000_000) -> DataFrame:
     """`node` and `component` for each node linked to another. A component is named after one of its nodes.
 
     Each pass shuffles the edges by node and lets every task merge the nodes that its share connects.
     Nodes that two tasks label differently give the edges of the next pass. Labels are chosen in a
     new pseudo-random order each time, so even a long chain shrinks by a constant factor per pass
-    (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). A task holds about `links_at_once`
+    edges in memory, however many it is given.
     """
     links = edges.select(F.col(source).cast("long").alias("a"), F.col(target).cast("long").alias("b"))
     links = links.where("a <> b").distinct()
     passes = []
     for seed in itertools.count():
-        # A node has one label per task that saw it, which bounds this window.
+        # A node has one label per share that it is in, which bounds this window.
         chosen = F.min("label").over(Window.partitionBy("node"))
-        labels = cut_lineage(_label_within_tasks(links, seed).withColumn("component", chosen))
+        labels = cut_lineage(_label_within_tasks(links, seed, links_at_once).withColumn("component", chosen))
         passes.append(labels.where("label = component").select("node", "component").distinct())
         disputed = labels.where("label <> component")
         if disputed.isEmpty():
@@ -41,12 +42,19 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     return components
 
 
-def _label_within_tasks(links: DataFrame, seed: int) -> DataFrame:
+def _label_within_tasks(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        a, b, a_order, b_order = (values.to_numpy() for values in pa.Table.from_batches(batches).columns)
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_at_once:
+                yield merge(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield merge(pa.Table.from_batches(held))
+
+    def merge(share: pa.Table) -> pa.RecordBatch:
+        a, b, a_order, b_order = (values.to_numpy() for values in share.columns)
         nodes = np.concatenate([a, b])
         _, first_seen, place = np.unique(np.concatenate([a_order, b_order]), return_index=True, return_inverse=True)
         nodes, (left, right) = nodes[first_seen], np.split(place, 2)
@@ -55,7 +63,7 @@ def _label_within_tasks(links: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
+        return pa.record_batch({"node": nodes, "label": nodes[root]})
 
     # Rebalancing keeps every task's share near the advisory partition size, splitting hubs if need be.
     # For a fixed seed, xxhash64 maps distinct 64-bit ids to distinct values.
