@@ -62,7 +62,7 @@ class QualityModel:
     good: Gaussian
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.2, shrinkage: float = 0.1) -> QualityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.05) -> QualityModel:
         """Learn from every document that `labels` (`doc_id`, `quality`) marks as 0 or 1.
 
         Each class's covariance is moved by `pooling` towards that of both, and then by `shrinkage` towards a

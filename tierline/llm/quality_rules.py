@@ -38,7 +38,7 @@ class QualityRules:
     """A document fails the base rules with under `min_words` words or over `max_repeat_percent` of them repeated.
 
     The distance limits hold for long texts. A short one strays further by chance, so it is allowed
-    `noise_allowance` times the divergence to be expected of a sample of its size on top. A histogram is not
+    `noise_allowance` times the divergence to be expected of that few words on top. A histogram is not
     judged at all below its minimum length, or if its reference has under `min_reference_words` words.
     """
 
@@ -46,9 +46,9 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     common_words: int = 32
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
-    noise_allowance: float = 4.0
+    max_class_distance: float = 0.16
+    max_word_distance: float = 0.25
+    noise_allowance: float = 1.0
     min_class_characters: int = 60
     min_histogram_words: int = 50
     min_reference_words: int = 1000
@@ -169,7 +169,7 @@ def _judged(profiles: DataFrame, models: DataFrame, rules: QualityRules) -> Data
         return F.when(is_judged, jensen_shannon_distance(_shares(F.col(name)), F.col(f"usual_{name}")))
 
     def is_near(distance: str, name: str, limit: float) -> Column:
-        by_chance = (bins[name] - 1) / (8 * math.log(2)) / F.greatest(_total(F.col(name)), F.lit(1))
+        by_chance = (bins[name] - 1) / (8 * math.log(2)) / F.greatest("n_words", F.lit(1))
         return F.coalesce(F.pow(distance, 2) <= limit**2 + rules.noise_allowance * by_chance, F.lit(True))
 
     distances = once(
