@@ -17,8 +17,9 @@ from tierline.sources.datasets import read_dataset
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without any labelled document, all stay."""
-    return QualityModel.fit(docs, training_labels(spark, sf_dir)).accepted(docs, QUALITY_THRESHOLD)
+    """Drop what a classifier rejects that has learnt from the labelled `documents`. Without labels, all stay."""
+    model = QualityModel.fit(read_dataset(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return model.accepted(docs, QUALITY_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
