@@ -1,13 +1,18 @@
 """Helpers for comparing results."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierline.files import Location
@@ -34,6 +39,12 @@ def at(minutes: float) -> datetime:
     return datetime(2024, 3, 1) + timedelta(minutes=minutes)
 
 
+def local_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A frame that can be read again and again without starting Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), ddl)
+
+
 def ordered(rows: Iterable) -> list[tuple]:
     """Rows as tuples in a fixed order, which floats decide last so that rounding noise cannot upset it."""
 
@@ -109,11 +120,32 @@ def files_of(table: Table) -> set[str]:
     return set(table.spark.table(table.name).inputFiles())
 
 
+def rows_in(files: set[str]) -> int:
+    """The number of rows in some data files."""
+    return sum(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in files)
+
+
 def files_read(frame: DataFrame) -> int:
     """The number of files that are left to read once Spark has pruned partitions."""
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in _scans(frame))
+
+
+def partitions_read(frame: DataFrame, column: str) -> set[str]:
+    """The values of a partition column whose folders are left to read once Spark has pruned."""
+    listings = (scan.selectedPartitions().filePartitionIterator() for scan in _scans(frame))
+    return {value for parts in listings for value in re.findall(f"/{column}=([^/]*)/", _file_names(parts))}
+
+
+def _file_names(partitions) -> str:
+    names = []
+    while partitions.hasNext():
+        names.append(partitions.next().files().mkString(" "))
+    return " ".join(names)
+
+
+def _scans(frame: DataFrame) -> list:
     leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
-    scans = (leaves.apply(n) for n in range(leaves.size()))
-    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans if "parquet" in scan.nodeName())
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
 
 
 class Feed:

@@ -36,3 +36,10 @@ def test_components_equal_brute_force_when_no_task_sees_the_whole_graph(spark, n
     assert set(map(frozenset, found.values())) == brute_force(GRAPHS[name])
     assert all(component in nodes for component, nodes in found.items())
     assert len(rows) == sum(map(len, found.values()))
+
+
+def test_a_task_may_hold_only_some_of_its_edges_at_once(spark):
+    chain = spark.range(400).selectExpr("id AS x", "id + 1 AS y")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1k"}):
+        components = connected_components(chain, "x", "y", links_at_once=200)
+    assert components.selectExpr("count(*)", "count(DISTINCT component)").first() == (401, 1)

@@ -56,6 +56,19 @@ def test_large_join_follows_the_chosen_strategy(spark, small_dir, strategy, oper
     assert_rows(result, queries.order_totals(spark, small_dir).collect())
 
 
+def test_the_ready_made_queries_join_as_they_say(spark, small_dir):
+    assert "SortMergeJoin" in executed_plan(queries.shipping_delays(spark, small_dir))
+    assert "ShuffledHashJoin" in executed_plan(queries.segment_totals(spark, small_dir))
+
+
+@pytest.mark.parametrize(("key", "operator"), [("id", "ShuffledHashJoin"), ("id div 1500", "SortMergeJoin")])
+def test_a_large_hash_table_is_spread_or_given_up(spark, key, operator):
+    right = spark.range(2_000).selectExpr(f"{key} AS id", "repeat('x', id % 2 + 100) AS padding")
+    joined = joins.join_large(spark.range(2_000), right, ["id"], "inner", "shuffle_hash", 20_000)
+    assert operator in executed_plan(joined) and joined.count() == 2_000
+    assert ("REPARTITION_BY_NUM" in executed_plan(joined)) == (key == "id")
+
+
 def test_spark_splits_the_hot_partition_of_a_large_join(spark, large_dir):
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

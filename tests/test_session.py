@@ -1,35 +1,38 @@
-import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark import StorageLevel
 
 from tierline.files import Location
-from tierline.session import cached, cut_lineage, settings, shared_folder, side_by_side
+from tierline.session import cached, cut_lineage, releasing_intermediates, reusable, settings, shared_folder, side_by_side
 
 
-class UnconfiguredContext:
-    """A Spark context on `master` that has no checkpoint folder yet."""
+def unconfigured(spark, master: str, warehouse: str):
+    """A session on `master` that has no checkpoint folder."""
+    context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": warehouse}
+    return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
-    def __init__(self, master: str):
-        self.master, self.folder = master, None
 
-    def getCheckpointDir(self):
-        return self.folder
-
-    def setCheckpointDir(self, folder):
-        self.folder = folder
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(spark, tmp_path, master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured(spark, master, str(tmp_path)))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=UnconfiguredContext("yarn")))
+def test_a_single_machine_gets_one_folder_in_its_warehouse(spark, tmp_path):
+    session = unconfigured(spark, "local[2]", str(tmp_path))
+    assert shared_folder(session) == shared_folder(session) == f"file:{next(tmp_path.iterdir())}"
 
 
-def test_a_single_machine_gets_one_temporary_folder():
-    session = SimpleNamespace(conf={}, sparkContext=UnconfiguredContext("local[2]"))
-    assert os.path.isdir(shared_folder(session))
-    assert shared_folder(session) == shared_folder(session)
+def test_a_block_releases_its_own_intermediate_results_and_no_others(spark):
+    folder = Location(spark, spark.conf.get("spark.checkpoint.dir"))
+    earlier, before = cut_lineage(spark.range(3)), folder.glob("intermediate-*")
+    with releasing_intermediates():
+        assert reusable(earlier) is earlier
+        side_by_side(spark, [lambda: reusable(earlier.groupBy("id").count())])
+        assert len(folder.glob("intermediate-*")) == len(before) + 1
+    assert folder.glob("intermediate-*") == before
 
 
 def test_lineage_is_cut_into_the_configured_folder(spark):

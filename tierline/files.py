@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 # Spark does not read files or folders whose names begin with an underscore.
 DRAFT_PREFIX = "_draft-"
 
+_FIRST_LINE = re.compile(rb"(?:\xEF\xBB\xBF)?+(?:\r?\n)*+([^\n]*+)(\n?)")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -70,6 +73,32 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The first line that is not empty, without a byte-order mark. A compressed file is unpacked."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self._path)
+        stream, head = self._file_system.open(self._path), b""
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            while not _FIRST_LINE.match(head)[2] and (more := stream.readNBytes(2**14)):
+                head += more
+        finally:
+            stream.close()
+        return _FIRST_LINE.match(head)[1].removesuffix(b"\r").decode(errors="replace")
+
+    def set_modification_times(self, pattern: str, epoch_millis: Callable[[str], int]) -> None:
+        """Date each file that matches `pattern` as `epoch_millis` says for its URI."""
+        for status in self._matches(pattern):
+            path = status.getPath()
+            self._file_system.setTimes(path, epoch_millis(path.toString()), -1)
+
+    def discard(self, at_exit: bool = False) -> None:
+        """Remove a file or folder that this very run has made, now or when the application ends."""
+        if at_exit:
+            self._file_system.deleteOnExit(self._path)
+        else:
+            self._file_system.delete(self._path, True)
+
     def write_text(self, text: str) -> None:
         """Create this file. An existing one is never overwritten."""
         stream = self._file_system.create(self._path, False)
@@ -92,7 +121,7 @@ class Location:
             if not self._file_system.rename(draft._path, self._path):
                 raise OSError(f"Could not rename {draft.uri} to {self.uri}.")
         except Exception:
-            self._file_system.delete(draft._path, True)
+            draft.discard()
             raise
 
     def _matches(self, pattern: str):

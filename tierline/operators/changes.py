@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.dedup import latest_per_key
 from tierline.operators.windows import SlicedWindow
+from tierline.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,9 @@ class ChangeFeed:
         states = latest_per_key(changes, [*self.keys, self.sequence], self.order).select(
             *self.keys, self.sequence, F.when(~self.is_delete, F.struct(*self.values)).alias("_state")
         )
-        turns = window.neighbours(states, ["_state"]).where("NOT (_state <=> previous._state)")
-        spans = window.neighbours(turns.select(*states.columns), [self.sequence])
+        turns = window.neighbours(states, ["_state"]).where("NOT (_state <=> previous._state)").select(*states.columns)
+        # With hot keys, a window reads its input twice.
+        spans = window.neighbours(cut_lineage(turns) if window.hot_hashes else turns, [self.sequence])
         return spans.where("_state IS NOT NULL").select(
             *self.keys, "_state.*", *self._validity(F.col("next")[self.sequence])
         )

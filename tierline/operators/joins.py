@@ -10,13 +10,14 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tierline.functions.names import column
 from tierline.operators.skew import frequent_values
-from tierline.session import task_count
+from tierline.session import reusable, task_count
 
 # The session setting for the most bytes, measured in memory, that may be sent to every executor.
 MAX_BROADCAST_BYTES = "spark.tierline.maxBroadcastBytes"
 SHUFFLE_STRATEGIES = ("merge", "shuffle_hash")
 
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_HASH_TABLE_BYTES = 128 * 2**20
 _SALTS_PER_TASK = 4
 # Keys with a smaller share than this are not salted; adaptive execution splits their partitions.
 _LEAST_HOT_SHARE = 0.001
@@ -31,7 +32,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def measured_bytes(frame: DataFrame) -> int:
     """The memory that the rows of `frame` take. File sizes understate it, because files are compressed."""
+    return frame.agg(F.sum(_row_bytes(frame))).first()[0] or 0
 
+
+def _row_bytes(frame: DataFrame) -> Column:
     def width(field: StructField) -> Column:
         value = column(field.name)
         if isinstance(field.dataType, ArrayType | MapType | StructType):
@@ -40,7 +44,7 @@ def measured_bytes(frame: DataFrame) -> int:
             return 8 + F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
         return F.lit(8)
 
-    return frame.agg(F.sum(sum(map(width, frame.schema), F.lit(16)))).first()[0] or 0
+    return sum(map(width, frame.schema), F.lit(16))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -88,6 +92,7 @@ def join_dimension(
     `how` is inner, left, right or full. A join that keeps unmatched dimension rows can neither broadcast
     the dimension nor spread a hot key, so those rows are found apart, against the facts' distinct keys.
     """
+    dimension = reusable(dimension)
     if how in ("right", "full"):
         matched = join_dimension(facts, dimension, keys, "inner" if how == "right" else "left", like=like)
         return matched.unionByName(unmatched(dimension, facts, keys), allowMissingColumns=True)
@@ -98,19 +103,37 @@ def join_dimension(
 
 
 def join_large(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: str | None = None,
+    hash_table_bytes: int = _HASH_TABLE_BYTES,
 ) -> DataFrame:
-    """Join two tables of any size.
+    """Join two tables of any size. By default Spark chooses a strategy from the sizes it sees at run time.
 
-    `merge` sorts both sides and spills as needed. `shuffle_hash` saves the sorts, but each partition
-    of `right` must fit in a task's memory. By default Spark chooses from the sizes it sees at run
-    time. In every case adaptive execution splits an oversized partition of `left`.
+    `merge` sorts both sides and spills as needed. `shuffle_hash` saves the sorts, but its hash tables cannot
+    spill. So `right` is measured, and spread until no partition exceeds `hash_table_bytes`; if a hot key
+    prevents that, the join is a merge after all.
     """
     if strategy is not None and strategy not in SHUFFLE_STRATEGIES:
         raise ValueError(f"The strategy must be one of {SHUFFLE_STRATEGIES}, not {strategy!r}.")
+    if strategy == "shuffle_hash":
+        right, partitions = reusable(right), int(right.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if (largest := _largest_partition_bytes(right, keys, partitions)) > hash_table_bytes:
+            partitions *= math.ceil(2 * largest / hash_table_bytes)
+            if _largest_partition_bytes(right, keys, partitions) > hash_table_bytes:
+                strategy = "merge"
+            else:
+                left, right = (side.repartition(partitions, *keys) for side in (left, right))
     return left.join(right.hint(strategy) if strategy else right, list(keys), how)
 
 
+def _largest_partition_bytes(frame: DataFrame, keys: Sequence[str], partitions: int) -> int:
+    sizes = frame.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).agg(F.sum(_row_bytes(frame)).alias("size"))
+    return sizes.agg(F.max("size")).first()[0] or 0
+
+
 def unmatched(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `frame` whose key occurs in no row of `other`. A null key matches nothing."""
     return frame.join(other.select(*keys).distinct(), list(keys), "left_anti")

@@ -23,6 +23,11 @@ _EXACT_TIMES = {
 }
 
 
+def sample_for(frame: DataFrame, ranges: int) -> DataFrame:
+    """Enough random rows of `frame` to place the boundaries of that many ranges."""
+    return frame.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(frame.count(), 1)), _SAMPLE_SEED)
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Boundaries in the ascending order of `columns`, nulls first.
@@ -36,17 +41,16 @@ class Ranges:
     cuts: Column
 
     @classmethod
-    def sampled(cls, frame: DataFrame, columns: Sequence[str], count: int, rows: int | None = None) -> Ranges:
+    def sampled(cls, frame: DataFrame, columns: Sequence[str], count: int, is_sample: bool = False) -> Ranges:
         """Draw boundaries from a sample whose size depends on `count` only, never on the data.
 
-        The sample decides how even the ranges are and nothing else. Pass `rows` if the size of
-        `frame` is already known.
+        The sample decides how even the ranges are and nothing else. With `is_sample`, `frame` is the
+        result of `sample_for` and is used whole.
         """
         if not 1 <= count <= MAX_RANGES:
             raise ValueError(f"The number of ranges must be between 1 and {MAX_RANGES}, not {count}.")
         values = frame.select(*columns)
-        rows = values.count() if rows is None else rows
-        sample = values.sample(min(1.0, count * _SAMPLES_PER_RANGE / max(rows, 1)), _SAMPLE_SEED)
+        sample = values if is_sample else sample_for(values, count)
         ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("ordered"))
         starts = f"transform(sequence(0L, {count - 1}), n -> get(ordered, int(n * size(ordered) div {count})))"
         text = ordered.select(F.to_json(F.slice(F.expr(starts), 2, count), _EXACT_TIMES)).first()[0]

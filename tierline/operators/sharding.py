@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.keys import hash_bucket
-from tierline.operators.ranges import Ranges
+from tierline.operators.ranges import Ranges, sample_for
+from tierline.session import cut_lineage
 
 SHARD = "shard_no"
 
@@ -38,13 +39,17 @@ def shard_by_zorder(frame: DataFrame, columns: Sequence[str], shards: int) -> Da
     The curve interleaves the bits of each value's quantile instead of the value itself, which makes
     it independent of types and of how unevenly the values are spread.
     """
-    rows = frame.count()
     bits = min(_CURVE_BITS, 63 // len(columns))
-    placed, quantiles = frame, [f"_quantile_{place}" for place in range(len(columns))]
-    for name, quantile in zip(columns, quantiles):
-        placed = Ranges.sampled(frame, [name], 2**bits, rows).numbered(placed, quantile)
-    placed = placed.withColumn("_curve", _interleave(quantiles, bits)).drop(*quantiles)
-    return Ranges.sampled(placed, ["_curve", *columns], shards, rows).numbered(placed, SHARD).drop("_curve")
+    sample = cut_lineage(sample_for(frame.select(*columns), max(2**bits, shards)))
+    quantiles = {f"_quantile_{n}": Ranges.sampled(sample, [name], 2**bits, True) for n, name in enumerate(columns)}
+
+    def on_curve(rows: DataFrame) -> DataFrame:
+        for name, ranges in quantiles.items():
+            rows = ranges.numbered(rows, name)
+        return rows.withColumn("_curve", _interleave(list(quantiles), bits)).drop(*quantiles)
+
+    along_curve = Ranges.sampled(on_curve(sample), ["_curve", *columns], shards, is_sample=True)
+    return along_curve.numbered(on_curve(frame), SHARD).drop("_curve")
 
 
 def _interleave(numbers: Sequence[str], bits: int) -> Column:

@@ -166,7 +166,7 @@ def _rolled_up(totals: DataFrame, *keys: str) -> DataFrame:
 
 def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffled hash join, for a side too large to broadcast but not worth sorting: orders per market segment."""
-    customers = read_dataset(spark, data_dir, "customer").withColumnRenamed("c_custkey", "o_custkey")
+    customers = read_dataset(spark, data_dir, "customer").selectExpr("c_custkey AS o_custkey", "c_mktsegment")
     totals = _orders_per(spark, data_dir, "o_custkey")
     return _rolled_up(join_large(totals, customers, ["o_custkey"], "left", "shuffle_hash"), "c_mktsegment")
 

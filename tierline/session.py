@@ -1,16 +1,17 @@
 """Spark sessions, and the cluster resources that jobs rely on."""
 
-import atexit
-import shutil
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.files import Location
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +19,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window) ", re.MULTILINE)
+
+_intermediates: ContextVar[list[Location]] = ContextVar("intermediates")
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -28,19 +33,20 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: `spark.checkpoint.dir`.
 
-    A single-machine session without that setting gets a new temporary folder, which lasts as long as
-    the process. On a cluster such a folder would be a different one on each machine, so it is refused.
+    Without that setting it is a new folder in `spark.sql.warehouse.dir`, which lasts as long as the application.
+    On a cluster, a warehouse on the local disk would be a different one on each machine, so it is refused.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    folder = Location(spark, spark.conf.get("spark.sql.warehouse.dir")).absolute() / f"tierline-{context.applicationId}"
+    if folder.uri.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    temporary = tempfile.mkdtemp(prefix="tierline-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    if not folder.exists():
+        folder.make_folder()
+        folder.discard(at_exit=True)
+    return folder.uri
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
@@ -49,9 +55,29 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     Parquet is much smaller than a checkpoint, and later steps read only the columns that they need.
     """
     spark = frame.sparkSession
-    folder = f"{shared_folder(spark).rstrip('/')}/intermediate-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = Location(spark, shared_folder(spark)) / f"intermediate-{uuid.uuid4().hex}"
+    _intermediates.get([]).append(folder)
+    frame.write.parquet(folder.uri)
+    return spark.read.schema(frame.schema).parquet(folder.uri)
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """`frame` in a form that is cheap to read several times: as it is if it only scans, and otherwise stored."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return cut_lineage(frame) if _SHUFFLING_STEP.search(plan) else frame
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Remove, at the end of a block, what `cut_lineage` has stored within it."""
+    folders = []
+    outer = _intermediates.set(folders)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -104,5 +130,6 @@ def cached(
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        for result in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        for result in started:
             result.result()
