@@ -108,3 +108,14 @@ def test_intervals_in_progress(left):
         starts = [start for other, _, start, stop in covering(LEFT) if other == key and start <= moment < stop]
         expected.add((key, moment, starts.count(moment), len(starts)))
     assert_rows(intervals.count_in_progress(left), expected)
+
+
+def test_a_very_long_interval_copies_only_its_own_keys_points_and_spreads_them(spark):
+    each_minute = "TIMESTAMP_NTZ '2024-03-01' + INTERVAL 1 MINUTE * id AS time"
+    points = spark.range(9_600).selectExpr("int(id % 2) AS key", each_minute)
+    rows = [(0, at(0), at(30)), (1, datetime(1970, 1, 1), at(9_000))]
+    spans = Intervals(spark.createDataFrame(rows, "key int, a timestamp_ntz, b timestamp_ntz"), ["key"], "a", "b")
+    join_input = intervals._Grid.of(spans).placed(points, "time")
+    assert_rows(join_input.groupBy("key").count(), [(0, 4_800), (1, 9_600)])
+    assert join_input.groupBy("key", "_level", "_cell", "_part").count().groupBy().max("count").first()[0] == 4_800 / 8
+    assert_rows(intervals.join_points(points, "time", spans).groupBy("key").count(), [(0, 15), (1, 4_500)])

@@ -2,7 +2,8 @@
 
 Joining on the key alone would compare each point with every interval that its key ever had. Here
 time is cut into cells, which become part of the join key. Cells are an hour wide; an interval too
-long for those goes on a coarser grid, so no interval is copied more than a few hundred times.
+long for those goes on a coarser grid, so no interval has more than a few hundred cells. Only the
+points of its own key follow it there, and a salt spreads those over many tasks.
 
 Where many intervals of one key pile up in a cell, even the true matches are quadratic. For such keys
 the aggregates take an exact route that never lists them.
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from tierline.functions.times import MICROS_PER_HOUR, epoch_micros, micros_between
 from tierline.operators.joins import join_dimension
 from tierline.operators.windows import SlicedWindow, Total
-from tierline.session import cut_lineage
+from tierline.session import cut_lineage, task_count
 
 MAX_PILE = 32
 
 _LEVEL_BITS = 8
 _LEVELS = 5
+_MAX_PARTS = 2**_LEVEL_BITS
 
 
 @dataclass(frozen=True)
@@ -53,26 +55,43 @@ class Intervals:
 
 @dataclass(frozen=True)
 class _Grid:
-    """Intervals, the grid `levels` that they use, and the highest `pile` of them on one key and cell."""
+    """Intervals, the highest `pile` of them on one key and cell, and the coarse `_levels` of the keys that use any."""
 
     intervals: Intervals
-    levels: list[int]
     pile: int
+    coarse_keys: DataFrame | None
 
     @classmethod
     def of(cls, intervals: Intervals) -> _Grid:
-        levels, pile = _piles(intervals).agg(F.collect_set("_level"), F.max("count")).first()
-        return cls(intervals, sorted(levels) or [0], pile or 0)
+        top_level, pile = _piles(intervals).agg(F.max("_level"), F.max("count")).first()
+        if not top_level:
+            return cls(intervals, pile or 0, None)
+        coarse = _cells(intervals).where("_level > 0").groupBy(*intervals.keys)
+        return cls(intervals, pile, cut_lineage(coarse.agg(F.collect_set("_level").alias("_levels"))))
 
     def without_keys(self, keys: DataFrame) -> _Grid:
         return replace(self, intervals=self.intervals.without_keys(keys))
 
+    def placed(self, points: DataFrame, time: str) -> DataFrame:
+        """Each point in its cell of the finest level, and of each coarser one on which its key has an interval."""
+        levels = F.array(F.lit(0))
+        if self.coarse_keys is not None:
+            points = join_dimension(points, self.coarse_keys, self.intervals.keys)
+            levels = F.coalesce(F.array_append("_levels", 0), levels)
+        levelled = points.withColumn("_hour", _hour(time)).withColumn("_level", F.explode(levels))
+        place = {"_cell": _cell("_hour"), "_part": F.pmod("_hour", self._parts).cast("int")}
+        return levelled.withColumns(place).drop("_hour", "_levels")
+
     def join(self, points: DataFrame, time: str) -> DataFrame:
-        placed = points.withColumn("_hour", _hour(time)).withColumn("_level", F.explode(F.lit(self.levels)))
-        placed = placed.withColumn("_cell", _cell("_hour")).drop("_hour")
+        cells = _cells(self.intervals).withColumn("_part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
         inside = (F.col(self.intervals.start) <= F.col(time)) & (F.col(time) < F.col(self.intervals.stop))
-        candidates = placed.join(_cells(self.intervals), [*self.intervals.keys, "_level", "_cell"])
-        return candidates.where(inside).drop("_level", "_cell")
+        candidates = self.placed(points, time).join(cells, [*self.intervals.keys, "_level", "_cell", "_part"])
+        return candidates.where(inside).drop("_level", "_cell", "_part")
+
+    @property
+    def _parts(self) -> Column:
+        """Into how many parts, by hour, the cells of a row's level are split."""
+        return F.when(F.col("_level") == 0, 1).otherwise(min(task_count(self.intervals.rows.sparkSession), _MAX_PARTS))
 
 
 def _hour(time: str) -> Column:
