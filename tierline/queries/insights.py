@@ -69,15 +69,15 @@ FROM gaps GROUP BY ALL
 
 
 def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the gym visits that have an address into a table, and sum up the audit of that load."""
+    """Stream the gym visits that have an address into a table, and set its audit beside the rows stored."""
     warehouse = Warehouse.scratch(spark)
     visits = expect_or_drop(stream_dataset(spark, data_dir, "gym_visits"), not_null("mac_address"))
-    run = Sinks(warehouse).append(visits, warehouse.sink_table("gym_visit_raw", visits.schema), "gym_visits_load")
-    stream = run.finish().inspect()
+    table = warehouse.sink_table("gym_visit_raw", visits.schema)
+    stream = Sinks(warehouse).append(visits, table, "gym_visits_load").finish().inspect()
     return read_audit(warehouse).agg(
         F.lit(stream["name"]).alias("stream_name"),
         F.expr("coalesce(sum(input_rows), 0) AS input_rows"),
-        F.expr("coalesce(sum(input_rows - dropped_rows.mac_address_not_null), 0) AS stored_rows"),
+        F.lit(table.read().count()).cast("long").alias("stored_rows"),
         F.lit(stream["is_active"]).alias("is_active"),
         F.expr("count_if(input_rows > 0) AS batch_count"),
     )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 from collections import Counter
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any, ClassVar
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tierline.files import Location
@@ -29,33 +31,29 @@ log = logging.getLogger(__name__)
 
 
 class Run:
-    """One run of a stream, from its start to its stop. As a context manager it is stopped on exit."""
+    """One run of a stream, from its start to its stop. As a context manager it is stopped on exit.
+
+    Each batch is written to the audit as it completes. `batches` has their numbers, `input_rows` the rows that
+    they read, and `dropped_rows` those that failed each quality rule.
+    """
 
     def __init__(self, query: StreamingQuery, warehouse: Warehouse, errors: list[Exception] | None = None):
         self.query = query
-        self.batches: dict[int, dict[str, Any]] = {}
-        self._audit_folder = _audit_folder(warehouse)
+        self.batches = range(0)
+        self.input_rows = 0
+        self.dropped_rows: Counter[str] = Counter()
+        self._warehouse = warehouse
         self._errors = [] if errors is None else errors
+        self._audit_lock = threading.Lock()
+        _Auditor.watch(warehouse.spark, query.runId, self._record)
 
     def __enter__(self) -> Run:
         return self
 
     def __exit__(self, *exception: object) -> None:
         self.query.stop()
-        self._record()
-
-    @property
-    def input_rows(self) -> int:
-        """The rows read in this run."""
-        return sum(batch["input_rows"] for batch in self.batches.values())
-
-    @property
-    def dropped_rows(self) -> dict[str, int]:
-        """The rows that failed each quality rule in this run."""
-        dropped = Counter()
-        for batch in self.batches.values():
-            dropped.update(batch[DROPPED_ROWS])
-        return dict(dropped)
+        _Auditor.forget(self._warehouse.spark, self.query.runId)
+        self._record(self.query.lastProgress)
 
     def inspect(self) -> dict[str, Any]:
         """The stream's identity, what it is doing, and its last progress report."""
@@ -74,36 +72,86 @@ class Run:
 
         If a batch failed in Python, its own exception is raised instead of Spark's wrapper.
         """
-        with self:
-            try:
-                while not self.query.awaitTermination(_EAGER_POLL_SECONDS if until else _POLL_SECONDS):
-                    self._record()
-                    if until and until(self):
-                        break
-            except StreamingQueryException:
-                if self._errors:
-                    raise self._errors[-1] from None
-                raise
+        with self, self._own_errors():
+            while not self.query.awaitTermination(_EAGER_POLL_SECONDS if until else _POLL_SECONDS):
+                if until and until(self):
+                    break
         return self
 
+    def wait_until_idle(self) -> None:
+        """Wait until a trigger has found nothing new to process. The stream keeps running."""
+        with self._own_errors():
+            self.query.processAllAvailable()
+
     def catch_up(self) -> Run:
-        """Stop a stream that would keep running, once a trigger has found nothing new to process."""
+        """Stop a stream that would keep running, once it is idle."""
         with self:
-            self.query.processAllAvailable()
+            self.wait_until_idle()
         return self
 
-    def _record(self) -> None:
-        # Spark keeps only the latest progress reports, so they are stored while waiting.
-        last = self.query.lastProgress
-        if last is None or last.batchId in self.batches:
+    @contextmanager
+    def _own_errors(self) -> Iterator[None]:
+        try:
+            yield
+        except StreamingQueryException:
+            if self._errors:
+                raise self._errors[-1] from None
+            raise
+
+    def _record(self, latest: StreamingQueryProgress | None) -> None:
+        """Audit all batches up to `latest`. Those that no event has announced are among Spark's recent reports."""
+        if latest is None:
             return
-        reports = (report for report in self.query.recentProgress if "addBatch" in report.durationMs)
-        new = {report.batchId: _audit_row(report) for report in reports if report.batchId not in self.batches}
-        if new:
-            lines = "".join(json.dumps(row) + "\n" for row in new.values())
-            (self._audit_folder / f"{self.query.runId}-{min(new)}.json").write_text(lines)
-            self.batches |= new
-            log.info("%s has read %d rows and dropped %s", self.query.name, self.input_rows, self.dropped_rows)
+        with self._audit_lock:
+            reports = [latest] if latest.batchId <= self.batches.stop else self.query.recentProgress
+            completed = (report for report in reports if "addBatch" in report.durationMs)
+            new = [_audit_row(report) for report in completed if report.batchId >= self.batches.stop]
+            if not new:
+                return
+            first, last = new[0]["batch_id"], new[-1]["batch_id"]
+            lines = "".join(json.dumps(row) + "\n" for row in new)
+            with (_audit_folder(self._warehouse) / f"{self.query.runId}-{first}.json").staged() as draft:
+                draft.write_text(lines)
+            self.batches = range(self.batches.start if self.batches else first, last + 1)
+            for row in new:
+                self.input_rows += row["input_rows"]
+                self.dropped_rows.update(row[DROPPED_ROWS])
+            log.info("%s has read %d rows and dropped %s", self.query.name, self.input_rows, dict(self.dropped_rows))
+
+
+class _Auditor(StreamingQueryListener):
+    """Hands each progress report to its run. A session has one while any of its streams are watched."""
+
+    _of_session: ClassVar[dict[SparkSession, _Auditor]] = {}
+    _lock: ClassVar[threading.Lock] = threading.Lock()
+
+    def __init__(self) -> None:
+        self._recorders: dict[str, Callable[[StreamingQueryProgress], None]] = {}
+
+    @classmethod
+    def watch(cls, spark: SparkSession, run_id: str, record: Callable[[StreamingQueryProgress], None]) -> None:
+        with cls._lock:
+            if spark not in cls._of_session:
+                spark.streams.addListener(cls._of_session.setdefault(spark, cls()))
+            cls._of_session[spark]._recorders[run_id] = record
+
+    @classmethod
+    def forget(cls, spark: SparkSession, run_id: str) -> None:
+        with cls._lock:
+            if auditor := cls._of_session.get(spark):
+                auditor._recorders.pop(run_id, None)
+                if not auditor._recorders:
+                    spark.streams.removeListener(cls._of_session.pop(spark))
+
+    def onQueryProgress(self, event) -> None:
+        if record := self._recorders.get(str(event.progress.runId)):
+            record(event.progress)
+
+    def onQueryStarted(self, event) -> None:
+        """Only batches are audited."""
+
+    def onQueryTerminated(self, event) -> None:
+        """Only batches are audited."""
 
 
 def read_audit(warehouse: Warehouse) -> DataFrame:
