@@ -17,6 +17,7 @@ COUNTRIES = [
     *["United Kingdom"] * 12,
     *[None, "", " ", "France", "Australia", "united kingdom", "United Kingdom ", "Côte d'Ivoire", "007", "7"],
     *["a/b", "50%25", "x=y", "${env:HOME}", "back\\slash", "__HIVE_DEFAULT_PARTITION__", "null", "..", "é" * 300],
+    *["The United Kingdom of Great Britain and Northern Ireland, EU", "nul\x00", "/" * 100, "[a*]{b?}#c:d"],
 ]
 DATES = [
     *["01-03-2022 9.05", "1-3-2022 23.5", "13-03-2022 2.30", "31-12-2021 0.00", "2-1-2023 10.10"] * 3,

@@ -18,4 +18,5 @@ def text_literal(value: str | None) -> str:
     """`value` as a SQL string, for statements that take no parameters."""
     if value is None:
         return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would take ${name} for a variable, even inside quotes.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

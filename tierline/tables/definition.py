@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tierline.functions.names import identifier, text_literal
-from tierline.tables.partition_text import stored_schema
+from tierline.tables.partition_text import publish_exact_view, stored_schema
 
 Partition = tuple[str | None, ...]
 
@@ -75,8 +76,17 @@ def register(spark: SparkSession, name: str, table_folder: str, before: Definiti
 
     The table is external, so dropping it or its partitions removes no files.
     """
-    if before is None or not after.extends(before):
-        before = _create(spark, name, table_folder, after)
+    if before is not None and after.extends(before):
+        _alter(spark, name, table_folder, before, after)
+    elif spark.catalog.tableExists(name):
+        _swap(spark, name, table_folder, after)
+    else:
+        _create(spark, name, table_folder, after)
+    if before is None or before.schema != after.schema or before.partition_by != after.partition_by:
+        publish_exact_view(spark, name, after.schema, after.partition_by)
+
+
+def _alter(spark: SparkSession, name: str, table_folder: str, before: Definition, after: Definition) -> None:
     added = StructType([column for column in after.schema if column.name not in before.schema.names])
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
@@ -96,15 +106,30 @@ def register(spark: SparkSession, name: str, table_folder: str, before: Definiti
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LAST_WRITE}' = '{_marker(table_folder, after.write_no)}')")
 
 
-def _create(spark: SparkSession, name: str, table_folder: str, definition: Definition) -> Definition:
-    """Enter the table anew, without partitions. Returns what the catalog then holds."""
+def _create(spark: SparkSession, name: str, table_folder: str, definition: Definition) -> None:
     columns = stored_schema(definition.schema, definition.partition_by).toDDL()
     partition_by = ", ".join(map(identifier, definition.partition_by))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    is_complete = not (partition_by and definition.folders)
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet"
         + (f" PARTITIONED BY ({partition_by})" if partition_by else "")
         + f" LOCATION {text_literal(definition.folders.get((), table_folder))}"
-        + f" TBLPROPERTIES ('{_LAST_WRITE}' = '{_marker(table_folder, 0)}')"
+        + f" TBLPROPERTIES ('{_LAST_WRITE}' = '{_marker(table_folder, definition.write_no if is_complete else 0)}')"
     )
-    return replace(definition, folders={}) if partition_by else definition
+    if not is_complete:
+        _alter(spark, name, table_folder, replace(definition, folders={}), definition)
+
+
+def _swap(spark: SparkSession, name: str, table_folder: str, definition: Definition) -> None:
+    """Build the new entry under another name and exchange the two. If that fails, the old one keeps the name."""
+    incoming, outgoing = (f"{name}_{uuid.uuid4().hex[:8]}" for _ in range(2))
+    try:
+        _create(spark, incoming, table_folder, definition)
+        spark.sql(f"ALTER TABLE {name} RENAME TO {outgoing}")
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
+    except Exception:
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {outgoing} RENAME TO {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+        raise
+    spark.sql(f"DROP TABLE {outgoing}")

@@ -1,21 +1,25 @@
 """Keeping text exact when a table is partitioned by it.
 
-Spark stores a partition value only as a folder name, so an empty text comes back as null and a very
-long one fails the write. Such values are filed under the null partition instead, with the text itself
-in a companion column that is null for every other row.
+Spark stores a partition value only as a folder name, escaping what it must. Even so, an empty text comes back
+as null, and one too long for a name fails the write. Such values are filed under the null partition instead,
+with the text itself in a companion column. `from_stored`, and for SQL the view `<table>_exact`, put it back.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tierline.functions.names import identifier
+
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-_FOLDER_SAFE = r"\A[\p{L}\p{M}\p{N} .,'()&_-]{1,48}\z"
+# The longest name that file systems allow, and the characters that Spark writes as three bytes in one.
+_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def stored_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
@@ -29,7 +33,8 @@ def to_stored(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Move the values that a folder name cannot hold into their companion columns."""
     for name, companion in _companions(rows.schema, partition_by).items():
         text = F.col(name)
-        safe = text.rlike(_FOLDER_SAFE) & (text != NULL_FOLDER)
+        size = len(f"{name}=".encode()) + F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+        safe = (size <= _NAME_BYTES) & ~text.isin("", NULL_FOLDER) & ~text.contains("\0")
         rows = rows.withColumns({name: F.when(safe, text), companion: F.when(~safe, text)})
     return rows
 
@@ -45,5 +50,20 @@ def from_stored(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.where(~unfiled).union(rows.where(unfiled).withColumns(exact)).drop(*companions.values())
 
 
+def publish_exact_view(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
+    """Give SQL readers what `from_stored` gives, if the table is partitioned by any text."""
+    companions = {identifier(name): identifier(other) for name, other in _companions(schema, partition_by).items()}
+    if not companions:
+        return
+    names = list(map(identifier, schema.names))
+    exact = [f"coalesce({name}, {companions[name]})" if name in companions else name for name in names]
+    unfiled = " OR ".join(f"{name} IS NULL" for name in companions)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {table}_exact AS
+        SELECT {", ".join(names)} FROM {table} WHERE NOT ({unfiled})
+        UNION ALL SELECT {", ".join(exact)} FROM {table} WHERE {unfiled}""")
+    spark.catalog.refreshTable(table)
+
+
 def _companions(schema: StructType, partition_by: Sequence[str]) -> dict[str, str]:
     return {name: f"{name}_verbatim" for name in partition_by if isinstance(schema[name].dataType, StringType)}

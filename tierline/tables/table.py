@@ -13,6 +13,7 @@ from __future__ import annotations
 import dataclasses
 import threading
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack, suppress
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -26,12 +27,16 @@ from tierline.operators.quality import Rules, SchemaMismatch, check_constraints,
 from tierline.tables.definition import Definition, Partition, register, registered_write_no
 from tierline.tables.partition_text import NULL_FOLDER, from_stored, stored_schema, to_stored
 
-# The last partition column of a table that takes appends: the number of the write that added the row.
-# It confines a later correction to the loads that it touches.
+# The last partition column of a table that takes appends: the number of the write that added the row or,
+# where all rows were written at once, of its part, from 0 downwards. A correction rewrites only its own loads.
 LOAD_ID = "_load_id"
 
 _WRITE = "_write"
 _DEFINITION_FILE = "_table.json"
+# Streams do not look into a folder of this name.
+_REARRANGED = "/_rearranged"
+# No partition value holds this character.
+_SEPARATOR = "\0"
 
 
 class BatchId(NamedTuple):
@@ -83,7 +88,7 @@ class Table:
         definition = self.definition
         rows = self.spark.table(self.name)
         if partitions is not None:
-            wanted = ["/".join(NULL_FOLDER if value is None else value for value in part) for part in partitions]
+            wanted = [_SEPARATOR.join(value or NULL_FOLDER for value in part) for part in partitions]
             rows = rows.where(_partition_path(definition).isin(wanted))
         return from_stored(rows, definition.partition_by).select(*map(column, definition.schema.names))
 
@@ -91,7 +96,7 @@ class Table:
         """The partitions that rows from `read_partitions` lie in."""
         definition = self.definition
         paths = to_stored(rows, definition.partition_by).select(_partition_path(definition)).distinct()
-        return {_parse_values(path.split("/")) for (path,) in paths.collect()}
+        return {_parse_values(path.split(_SEPARATOR)) for (path,) in paths.collect()}
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream."""
@@ -119,14 +124,9 @@ class Table:
         """
         if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            definition = Definition(
-                _plain([*schema, StructField(LOAD_ID, IntegerType())]),
-                [*partition_by, LOAD_ID],
-                list(sort_by),
-                dict(generated or {}),
-                dict(constraints or {}),
-            )
-            self._publish(definition)
+            layout = Definition(_plain(schema), list(partition_by), list(sort_by))
+            rules = {"generated": dict(generated or {}), "constraints": dict(constraints or {})}
+            self._publish(_taking_loads(dataclasses.replace(layout, **rules)))
         return self
 
     def append(self, rows: DataFrame, *, batch: BatchId | None = None, merge_schema: bool = False) -> None:
@@ -137,9 +137,7 @@ class Table:
         if batch is not None and self.has_taken(batch):
             return
         rows = rows.drop(LOAD_ID)
-        definition = self.declare(rows.schema).definition
-        if LOAD_ID not in definition.partition_by:
-            raise ValueError(f"{self.name} was made by `replace`; declare a table to append to it.")
+        definition = _taking_loads(self.declare(rows.schema).definition)
         if merge_schema:
             definition, rows = _widened(definition, rows)
         mark = {_batch_property(batch): batch.number} if batch else {}
@@ -159,14 +157,33 @@ class Table:
         append_only = definition.append_only and not partitions
         self._publish(dataclasses.replace(definition, folders=kept, append_only=append_only), rows)
 
-    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> Table:
+    def rearrange(self, partitions: Collection[Partition], rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Swap `partitions` for the same `rows` in other files. Streams go on reading the files that were appended."""
+        definition = self.definition
+        kept = {part: folder for part, folder in definition.folders.items() if part not in partitions}
+        sort_by = list(sort_by or definition.sort_by)
+        self._publish(_taking_loads(dataclasses.replace(definition, folders=kept, sort_by=sort_by)), rows, _REARRANGED)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        properties: Mapping[str, Any] | None = None,
+    ) -> Table:
         """Create the table from a query, or replace its rows and its schema. The query may read the table."""
         write_no = self.definition.write_no if self.exists() else 0
         rows = rows.drop(LOAD_ID)
-        layout = Definition(_plain(rows.schema), list(partition_by), list(sort_by))
+        layout = Definition(_plain(rows.schema), list(partition_by), list(sort_by), properties=properties or {})
         self._publish(dataclasses.replace(layout, append_only=False, write_no=write_no), rows)
         return self
 
+    def set_properties(self, properties: Mapping[str, Any]) -> None:
+        """Set `properties`, leaving the rows as they are."""
+        definition = _taking_loads(self.definition)
+        self._publish(dataclasses.replace(definition, properties={**definition.properties, **properties}))
+
     def clone_to(self, target: Table, *, deep: bool) -> Table:
         """Make the new table `target` a copy that later changes on either side do not affect.
 
@@ -221,21 +238,43 @@ class Table:
         register(self.spark, self.name, self.folder.uri, before, after)
         self._known = after
 
-    def _publish(self, definition: Definition, rows: DataFrame | None = None) -> None:
+    def _publish(self, definition: Definition, rows: DataFrame | None = None, subfolder: str = "") -> None:
         if self._known is None:
             registered_write_no(self.spark, self.name, self.folder.uri)
         definition = dataclasses.replace(definition, write_no=definition.write_no + 1)
-        target = self._write_folder(definition.write_no)
-        with target.staged() as draft:
-            if rows is not None:
-                written = _write(_completed(rows, definition), definition, draft)
-                if written.keys() & definition.folders.keys():
-                    raise ValueError(f"The rows would displace partitions of {self.name} that are to be kept.")
-                folders = {part: target.uri + path for part, path in written.items()}
-                definition = dataclasses.replace(definition, folders={**definition.folders, **folders})
-            (draft / _DEFINITION_FILE).write_text(definition.to_json())
-        with self._catalog_lock:
-            self._register(self._known, definition)
+        before, target = self._known, self._write_folder(definition.write_no)
+        with ExitStack() as publishing:
+            with target.staged() as draft:
+                if rows is not None:
+                    written = _write(rows, definition, Location(self.spark, draft.uri + subfolder))
+                    if written.keys() & definition.folders.keys():
+                        raise ValueError(f"The rows would displace partitions of {self.name} that are to be kept.")
+                    folders = {part: target.uri + subfolder + path for part, path in written.items()}
+                    definition = dataclasses.replace(definition, folders={**definition.folders, **folders})
+                (draft / _DEFINITION_FILE).write_text(definition.to_json())
+                # A reader that saw the new folder before the catalog does would set about repairing the catalog.
+                publishing.enter_context(self._catalog_lock)
+            try:
+                self._register(before, definition)
+            except Exception:
+                # An append stays, because a stream may have read it. Any other write is taken back.
+                if before is not None and not definition.append_only:
+                    with suppress(Exception):
+                        self._register(None, before)
+                    target.discard()
+                raise
+
+
+def _taking_loads(definition: Definition) -> Definition:
+    """`definition` partitioned by load. The files of a table that was made from a query become its load 0."""
+    if LOAD_ID in definition.partition_by:
+        return definition
+    return dataclasses.replace(
+        definition,
+        schema=_plain([*definition.schema, StructField(LOAD_ID, IntegerType())]),
+        partition_by=[*definition.partition_by, LOAD_ID],
+        folders={(*part, "0"): folder for part, folder in definition.folders.items()},
+    )
 
 
 def _completed(rows: DataFrame, definition: Definition) -> DataFrame:
@@ -253,8 +292,8 @@ def _completed(rows: DataFrame, definition: Definition) -> DataFrame:
 
 def _write(rows: DataFrame, definition: Definition, folder: Location) -> dict[Partition, str]:
     """Write and audit `rows`. Returns the path of each partition below `folder`."""
-    stored = to_stored(rows, definition.partition_by)
-    spread_by = [name for name in definition.partition_by if name != LOAD_ID]
+    stored = to_stored(_completed(rows, definition), definition.partition_by)
+    spread_by = [name for name in definition.partition_by if name != LOAD_ID or name in rows.columns]
     if spread_by:
         # Small partitions become one file each, while a hot one is split over as many tasks as it needs.
         stored = stored.hint("rebalance", *spread_by)
@@ -290,7 +329,7 @@ def _without_load_id(schema: StructType) -> StructType:
 
 def _partition_path(definition: Definition) -> Column:
     values = [F.coalesce(column(name).cast("string"), F.lit(NULL_FOLDER)) for name in definition.partition_by]
-    return F.concat_ws("/", *values)
+    return F.concat_ws(_SEPARATOR, *values)
 
 
 def _parse_values(values: Sequence[str]) -> Partition:
