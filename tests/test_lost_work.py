@@ -6,6 +6,7 @@ from pyspark import TaskContext
 
 from tests.support import assert_rows
 from tierline.session import settings
+from tierline.sources.csv_files import read_lines
 from tierline.sources.csv_loader import CsvLoader
 from tierline.tables.upsert import upsert
 
@@ -36,8 +37,8 @@ def test_upsert_does_not_depend_on_cached_data(spark, warehouse, monkeypatch):
     assert_rows(table.read(), [(n % 20, n) for n in range(10, 30)])
 
 
-def test_csv_lines_find_their_header_again_without_the_cache(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("tierline.sources.csv_loader.cached", nullcontext)
+def test_csv_lines_find_their_header_again_when_tasks_are_retried(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tierline.sources.csv_loader.read_lines", lambda *files: dying_once(read_lines(*files)))
     landing = tmp_path / "landing"
     landing.mkdir()
     for name, size in (("a", 300), ("b", 300), ("c", 900)):

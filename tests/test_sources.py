@@ -1,5 +1,6 @@
 """Loaders on hand-written files. All CSV and JSON here is made up for the tests, broken parts included."""
 
+import gzip
 import json
 import os
 from datetime import UTC, datetime
@@ -8,11 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, at, files_of
 from tierline.files import Location
+from tierline.queries import ingestion
 from tierline.session import settings
 from tierline.sources.csv_loader import CsvLoader, NewColumns, schema_store, stamp_clock, store_folder_schemas
+from tierline.sources.csv_repair import widen_column
 from tierline.sources.csv_text import lines_of
+from tierline.sources.csv_types import rescued_values
 from tierline.sources.datasets import read_files
 from tierline.sources.file_copy import start_copy
 from tierline.sources.landing import land_files, stamp_archived
@@ -32,13 +36,16 @@ def land(folder: Path, name: str, text: str, modified: int = 1_700_000_000) -> N
     os.utime(folder / name, (modified, modified))
 
 
-def test_fields_bind_by_each_files_own_header(warehouse, landing):
+@pytest.mark.parametrize("split_bytes", ["128m", "8"])
+def test_fields_bind_by_each_files_own_header(spark, warehouse, landing, split_bytes):
     land(landing, "a.csv", '\ufeffid,name\r\n1,"Lee, ""Al"" "\r\n\r\n2\r\n3,Cy,surplus\r\nid,name')
     land(landing, "b é%20.csv", "\nname,id\n Di ,4\n\"\",5\n")
     land(landing, "header only.csv", "id,name\n")
     land(landing, "empty.csv", "")
-    bronze = CsvLoader(str(landing), "people", hints={"id": "int"}).load(warehouse).read()
-    expected = [(1, 'Lee, "Al" '), (2, None), (3, "Cy"), (None, "name"), (4, " Di "), (5, None)]
+    (landing / "packed [1].csv.gz").write_bytes(gzip.compress(b"name,id\nEd,6\n"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        bronze = CsvLoader(str(landing), "people", hints={"id": "int"}).load(warehouse).read()
+    expected = [(1, 'Lee, "Al" '), (2, None), (3, "Cy"), (None, "name"), (4, " Di "), (5, None), (6, "Ed")]
     assert_rows(bronze.select("id", "name"), expected)
 
 
@@ -80,6 +87,42 @@ def test_each_file_loads_once_even_if_it_is_dated_long_ago(warehouse, landing):
     assert_rows(stored, [(1, 2023), (1, 2023), (1, 1970), (1, 1970), (2, 2023)])
 
 
+@pytest.mark.parametrize("pace", [{"files_per_batch": 1}, {"files_per_batch": 20_000}, {"bytes_per_batch": 1}])
+def test_the_size_of_a_batch_changes_neither_types_nor_rows(warehouse, landing, pace):
+    loader = CsvLoader(str(landing), "numbers", **pace)
+    for day, texts in enumerate([["n\n1\n", "n\n1.5\n"], ["n\n2\n", "m,n\n3,4\n", "m\n3.5\n"]]):
+        for number, text in enumerate(texts):
+            land(landing, f"{day}-{number}.csv", text, modified=86_400 * day + number)
+        loader.load(warehouse)
+    bronze = warehouse.table("numbers").read().select("n", "m")
+    assert bronze.dtypes == [("n", "double"), ("m", "double")]
+    assert_rows(bronze, [(1.0, None), (1.5, None), (2.0, None), (4.0, 3.0), (None, 3.5)])
+
+
+def test_members_bind_by_exact_header_name(spark, tmp_path):
+    files = [(1, at(0), "ID,Name,age\n7,Ann,30\n"), (2, at(1), "id,name,age\n8,Bob,31\n")]
+    archive = spark.createDataFrame(files, "file_id long, arrived_at timestamp_ntz, csv_text string")
+    archive.withColumn("folder", F.lit("members")).write.parquet(str(tmp_path / "landing_files.parquet"))
+    members = ingestion.incremental_members(spark, str(tmp_path)).select("file_id", "id", "name", "age")
+    assert_rows(members, [(1, None, None, 30), (2, 8, "Bob", 31)])
+
+
+def test_widening_a_column_recovers_its_values_once_and_holds_for_later_loads(warehouse, landing):
+    loader = CsvLoader(str(landing), "members", hints={"age": "int", "points": "bigint"})
+    land(landing, "a.csv", "age,points\n1,7\n2,2.5\nold,3.5\n4,many\n")
+    table = loader.load(warehouse)
+    with pytest.raises(ValueError, match="cannot be widened"):
+        widen_column(warehouse, loader, "points", "int")
+    widen_column(warehouse, loader, "points", "double")
+    repaired = files_of(table)
+    widen_column(warehouse, loader, "points", "double")
+    land(landing, "b.csv", "age,points\n5,0.5\n")
+    rows = loader.load(warehouse).read().select("points", "_recovered", rescued_values()["value"])
+    expected = [(7.0, None, None), (2.5, ["points"], None), (3.5, ["points"], ["old"]), (None, None, ["many"])]
+    assert_rows(rows, [*expected, (0.5, None, None)])
+    assert repaired < files_of(table)
+
+
 def test_load_time_can_be_the_clock(warehouse, landing):
     land(landing, "a.csv", "n\n1\n2\n")
     before = datetime.now(UTC).replace(tzinfo=None)
@@ -138,6 +181,14 @@ def test_archived_files_land_on_any_file_system(spark, warehouse, landing, schem
     assert_rows(bronze.select("file_id", "load_time", "n"), [(*rows[0][:2], 1), (*rows[0][:2], 2), (*rows[1][:2], 3)])
 
 
+def test_landed_files_are_streamed_in_order_of_arrival(spark, warehouse, landing):
+    rows = [(file_id, at(minute), f"minute\n{minute}\n") for file_id, minute in enumerate([3, 1, 4, 2])]
+    archive = spark.createDataFrame(rows, "file_id long, arrived_at timestamp_ntz, csv_text string")
+    land_files(archive, Location(spark, str(landing)))
+    bronze = CsvLoader(str(landing), "landed", files_per_batch=1).load(warehouse).read_partitions()
+    assert [row.minute for row in bronze.orderBy("_load_id").collect()] == [1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_copy_merges_schemas_and_takes_each_file_once(spark, warehouse, landing, file_format):
     table = warehouse.table("copied").declare("id bigint")

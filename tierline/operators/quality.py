@@ -89,7 +89,7 @@ def enforce_schema(frame: DataFrame, schema: StructType) -> DataFrame:
     return frame.select(*map(column, schema.names))
 
 
-def standardize(frame: DataFrame, schema: StructType, raw_names: Mapping[str, str] | None = None) -> DataFrame:
+def standardize(frame: DataFrame, schema: StructType, raw_names: Mapping[str, str | None] | None = None) -> DataFrame:
     """Conform raw rows to `schema`; `raw_names` gives the source of each column that is renamed.
 
     A value that cannot be converted becomes null, and so does a column that the source lacks.

@@ -9,8 +9,9 @@ from tierline.plans.retail.layers import INVOICE_COLUMNS
 from tierline.queries.common import CSV_CTE, archived_files, field_sql, misfit_sql, typed_sql
 from tierline.sources import csv_reports
 from tierline.sources.csv_loader import CsvLoader, NewColumns, store_folder_schemas
+from tierline.sources.csv_repair import RECOVERED, widen_column
 from tierline.sources.csv_text import lines_of
-from tierline.sources.csv_types import INFERRED_TYPES, append_matching_files, rescued_text
+from tierline.sources.csv_types import INFERRED_TYPES, RESCUED_DATA, append_matching_files, rescued_text
 from tierline.sources.datasets import read_dataset
 from tierline.sources.landing import deliveries, land_files, stamp_archived
 from tierline.streaming import triggers
@@ -19,20 +20,32 @@ from tierline.tables.warehouse import Warehouse
 MEMBER_HINTS = {"id": "bigint", "name": "string", "age": "int"}
 
 
+def _load_members(warehouse: Warehouse, data_dir: str, **hints: str) -> CsvLoader:
+    folder = warehouse.root / "landing"
+    loader = CsvLoader(folder.uri, "member_raw", hints=MEMBER_HINTS | {"city": "string"} | hints, stamps=stamp_archived)
+    for delivery in deliveries(archived_files(warehouse.spark, data_dir, "members")):
+        land_files(delivery, folder)
+        loader.load(warehouse)
+    return loader
+
+
+def _members(warehouse: Warehouse, loader: CsvLoader, fields: str) -> DataFrame:
+    """`file_id`, `recovered_fields`, and the `fields` of exactly these header names, each also as `rescued_<name>`."""
+    shown, names = StructType.fromDDL(fields), loader.column_names(warehouse)
+    sources = {header: names.get(header) for header in shown.names} | {"recovered_fields": RECOVERED}
+    rescued = {f"rescued_{header}": rescued_text(header) for header in shown.names}
+    shown = StructType.fromDDL(f"file_id bigint, recovered_fields array<string>, {RESCUED_DATA} string, {fields}")
+    return standardize(warehouse.table(loader.table).read(), shown, sources).withColumns(rescued)
+
+
 def incremental_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the member files delivery by delivery, restarting the stream for each.
 
     The first delivery fixes the types, later values that do not fit are rescued, and new columns widen the table.
     """
     warehouse = Warehouse.scratch(spark)
-    folder = warehouse.root / "landing"
-    loader = CsvLoader(folder.uri, "member_raw", hints=MEMBER_HINTS | {"city": "string"}, stamps=stamp_archived)
-    for delivery in deliveries(archived_files(spark, data_dir, "members")):
-        land_files(delivery, folder)
-        loader.load(warehouse)
-    rescued = {f"rescued_{name}": rescued_text(name) for name in ("id", "age")}
-    shown = "file_id bigint, id bigint, name string, age int, city string, rescued_id string, rescued_age string"
-    return standardize(warehouse.table(loader.table).read().withColumns(rescued), StructType.fromDDL(shown))
+    members = _members(warehouse, _load_members(warehouse, data_dir), "id bigint, name string, age int, city string")
+    return members.select("file_id", "id", "name", "age", "city", "rescued_id", "rescued_age")
 
 
 MEMBERS_SQL = f"""
@@ -48,6 +61,29 @@ FROM texts
 """
 
 
+def repaired_members(spark: SparkSession, data_dir: str, field: str = "points", widened: str = "double") -> DataFrame:
+    """Load the member files with `field` as a whole number, then widen it and move its rescued values back."""
+    warehouse = Warehouse.scratch(spark)
+    loader = _load_members(warehouse, data_dir, **{field: "bigint"})
+    widen_column(warehouse, loader, field, widened)
+    recovered = F.array_contains("recovered_fields", field).eqNullSafe(True).alias("recovered")
+    members = _members(warehouse, loader, f"id bigint, age int, {field} {widened}")
+    return members.select("file_id", "id", "age", field, recovered, f"rescued_{field}", "rescued_age")
+
+
+REPAIRED_MEMBERS_SQL = f"""
+WITH {CSV_CTE},
+texts AS (
+    SELECT file_id, {field_sql("id")} AS raw_id, {field_sql("age")} AS raw_age, {field_sql("points")} AS raw
+    FROM csv_records WHERE folder = 'members')
+SELECT file_id, {typed_sql("raw_id", "bigint")} AS id, {typed_sql("raw_age", "int")} AS age,
+       {typed_sql("raw", "double")} AS points, points IS NOT NULL AND {misfit_sql("raw", "bigint")} AS recovered,
+       CASE WHEN points IS NULL THEN raw END AS rescued_points,
+       CASE WHEN {misfit_sql("raw_age", "int")} THEN raw_age END AS rescued_age
+FROM texts
+"""
+
+
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each landing folder's column types from all its files, overlay hints and store the schemas."""
     files = read_dataset(spark, data_dir, "landing_files").select("folder", "csv_text")

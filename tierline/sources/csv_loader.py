@@ -6,24 +6,25 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tierline.functions.times import utc_wall_clock
-from tierline.operators.joins import join_dimension
-from tierline.session import batched_listing, cached, cut_lineage
+from tierline.session import batched_listing, cut_lineage
+from tierline.sources.csv_files import read_lines
 from tierline.sources.csv_schema import CsvSchema, SchemaStore
-from tierline.sources.csv_text import split_fields, with_fields, without_line_end
+from tierline.sources.csv_text import LINE_COLUMNS
 from tierline.sources.csv_types import RESCUED_DATA, infer_types, typed_records
-from tierline.sources.datasets import KEEP_OLD_FILES
+from tierline.sources.listing import SOURCE_FILE, list_files, stream_files
 from tierline.streaming.runs import Run
 from tierline.streaming.sinks import Sinks
 from tierline.streaming.triggers import Trigger, available_now
 from tierline.tables.table import BatchId, Table
 from tierline.tables.warehouse import Warehouse
 
-SOURCE_FILE = "source_file"
+# More new columns than this at once means that files have no header.
+MAX_NEW_COLUMNS = 10_000
 
 # Columns to add to every record, as expressions over its file's `source_file` and `modified_at`.
 Stamps = Callable[[], Mapping[str, Column]]
@@ -75,11 +76,13 @@ class NewColumns(RuntimeError):
 class CsvLoader:
     """Streams the files below `folder` into the bronze table `table`.
 
-    Types are inferred from the first batch and stored; from then on, values that do not fit are
+    Types are inferred from all files that are waiting, and stored; from then on, values that do not fit are
     rescued. `columns` are part of the schema even before a file has them, and `hints` fix the type
     of a column when it appears. Columns of later files widen the table: with inferred types, or as
     strings if `type_new_columns` is off. With `stop_on_new_columns` they stop the load once instead.
     `log_files` keeps each file's header in the table `<table>_files`.
+
+    A batch holds `bytes_per_batch` or, if that is given, `files_per_batch`. Neither affects the schema or the rows.
     """
 
     folder: str
@@ -90,7 +93,8 @@ class CsvLoader:
     stop_on_new_columns: bool = False
     log_files: bool = False
     stamps: Stamps = stamp_modified_time
-    files_per_batch: int = 20_000
+    bytes_per_batch: int = 64 * 2**30
+    files_per_batch: int | None = None
 
     def load(self, warehouse: Warehouse, trigger: Trigger = available_now) -> Table:
         """Load the files that are waiting, stop, and return the table."""
@@ -99,72 +103,62 @@ class CsvLoader:
         return warehouse.table(self.table)
 
     def start(self, sinks: Sinks) -> Run:
-        """Start the stream. Its `input_rows` count lines, headers included."""
+        """Start the stream. Its `input_rows` count files."""
         warehouse = sinks.warehouse
-        text = self._text_stream(warehouse)
-        warehouse.table(self.table).declare(self._initial_schema(text))
-        if self.log_files:
-            warehouse.table(f"{self.table}_files").declare(text.select(*self._file_columns(), _header()).schema)
-        return sinks.each_batch(text, self.table, partial(self._load, warehouse))
-
-    def _text_stream(self, warehouse: Warehouse) -> DataFrame:
-        reader = warehouse.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **KEEP_OLD_FILES)
-        return reader.text(self.folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            without_line_end(F.col("value")).alias("line"),
-        )
-
-    def _initial_schema(self, text: DataFrame) -> StructType:
-        own = text.select(*self._file_columns(), F.lit("").alias(RESCUED_DATA)).schema
+        by_files = {"maxFilesPerTrigger": self.files_per_batch}
+        pace = by_files if self.files_per_batch else {"maxBytesPerTrigger": self.bytes_per_batch}
+        files = stream_files(warehouse.spark, self.folder, **pace)
+        own = files.select(*self._file_columns()).schema
         names = CsvSchema(self.columns).column_names(taken=own.names)
         declared = [StructField(names[header], DataType.fromDDL(self.columns[header])) for header in names]
-        return StructType([*declared, *own])
+        warehouse.table(self.table).declare(StructType([*declared, *own]).add(RESCUED_DATA, "string"))
+        if self.log_files:
+            warehouse.table(f"{self.table}_files").declare(f"{own.toDDL()}, header array<string>")
+        return sinks.each_batch(files, self.table, partial(self._load, warehouse))
+
+    def column_names(self, warehouse: Warehouse) -> dict[str, str]:
+        """The column of the bronze table that holds each header's values."""
+        schema = schema_store(warehouse, self.table).latest() or CsvSchema(self.columns)
+        return schema.column_names(taken=[SOURCE_FILE, *self.stamps()])
 
     def _file_columns(self) -> list[Column]:
         return [F.col(SOURCE_FILE), *(value.alias(name) for name, value in self.stamps().items())]
 
     def _load(self, warehouse: Warehouse, batch: DataFrame, batch_id: BatchId) -> None:
-        # The ids rise in file order within a block, and a retried task reads the same blocks again.
-        numbered = batch.where("line <> ''").withColumn("line_id", F.monotonically_increasing_id())
-        with cached(numbered) as text, cached(self._files(text)) as files:
-            joined = join_dimension(text.select(SOURCE_FILE, "line_id", "line"), files, [SOURCE_FILE], "inner")
-            lines = with_fields(joined, F.col("line"), F.col("line_id") != F.col("header_id"))
-            lines = lines.drop("line_id", "header_id", "line")
-            schema = self._schema(schema_store(warehouse, self.table), files, lines)
-            if self.log_files:
-                warehouse.table(f"{self.table}_files").append(files.drop("header_id"), batch=batch_id)
-            records = typed_records(lines, schema, SOURCE_FILE)
-            warehouse.table(self.table).append(records, batch=batch_id, merge_schema=True)
-
-    def _files(self, text: DataFrame) -> DataFrame:
-        """One row per file with its stamps, its `header` and the `header_id` of that line."""
-        first = F.min(F.struct("block", "line_id", "line")).alias("first")
-        firsts = text.groupBy("modified_at", SOURCE_FILE).agg(first).select("*", "first.*")
-        return firsts.select(*self._file_columns(), _header(), F.col("line_id").alias("header_id"))
-
-    def _schema(self, store: SchemaStore, files: DataFrame, lines: DataFrame) -> CsvSchema:
+        if not (files := _collected(batch)):
+            return
+        lines = read_lines(warehouse.spark, files).select(*self._file_columns(), *LINE_COLUMNS)
+        schema = self._schema(schema_store(warehouse, self.table), files, lines)
+        if self.log_files:
+            headers = lines.where("NOT is_record").drop("is_record", "fields")
+            warehouse.table(f"{self.table}_files").append(headers, batch=batch_id)
+        warehouse.table(self.table).append(typed_records(lines, schema, SOURCE_FILE), batch=batch_id, merge_schema=True)
+
+    def _schema(self, store: SchemaStore, files: Sequence[Row], lines: DataFrame) -> CsvSchema:
         stored = store.latest()
         known = self.columns if stored is None else stored.types
-        headers = files.select(F.posexplode("header")).where("col <> ''").groupBy("col").agg(F.min("pos")).collect()
-        new = [name for name, _ in sorted(headers, key=lambda found: found[::-1]) if name not in known]
-        if stored is None:
-            return store.widen({**self.columns, **self._types_of(new, lines)}, "first load")
-        if not new:
+        has_new_header = F.size(F.array_except("header", F.lit(["", *known]))) > 0
+        if stored is not None and lines.where(has_new_header).isEmpty():
             return stored
-        added = self._types_of(new, lines) if self.type_new_columns else dict.fromkeys(new, "string")
+
+        # Files come oldest first, so those that wait for a later batch are no older than any of this one.
+        since = F.timestamp_micros(F.lit(min(file.modified_at for file in files)))
+        backlog = _collected(list_files(lines.sparkSession, self.folder).where(F.col("modified_at") >= since))
+        waiting = lines if set(backlog) == set(files) else read_lines(lines.sparkSession, backlog)
+        found = infer_types(waiting.where(has_new_header), known=known).orderBy("position", "column_name")
+        new = {row.column_name: row.inferred_type for row in found.take(MAX_NEW_COLUMNS + 1)}
+        if len(new) > MAX_NEW_COLUMNS:
+            raise ValueError(f"{self.folder} has over {MAX_NEW_COLUMNS} new columns. Do its files have headers?")
+        typed = {header: self.hints.get(header, inferred) for header, inferred in new.items()}
+        if stored is None:
+            return store.widen({**self.columns, **typed}, "first load")
+        added = typed if self.type_new_columns else dict.fromkeys(new, "string")
         if self.stop_on_new_columns:
             store.widen(added, "new columns stopped the load")
-            raise NewColumns(new)
+            raise NewColumns(list(new))
         return store.widen(added, "new columns")
 
-    def _types_of(self, headers: Sequence[str], lines: DataFrame) -> dict[str, str]:
-        unhinted = [header for header in headers if header not in self.hints]
-        found = infer_types(lines, only=unhinted).select("column_name", "inferred_type").collect() if unhinted else []
-        types = {**dict(found), **self.hints}
-        return {header: types[header] for header in headers}
-
 
-def _header() -> Column:
-    return split_fields(F.col("line")).alias("header")
+def _collected(listing: DataFrame) -> list[Row]:
+    """Listed files with their times as numbers, which no time zone can shift."""
+    return listing.withColumn("modified_at", F.unix_micros("modified_at")).collect()

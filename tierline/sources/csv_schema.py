@@ -47,10 +47,16 @@ class SchemaStore:
         return [json.loads(file.read_text()) for file in self.folder.glob("[0-9]*.json")]
 
     def widen(self, added: Mapping[str, str], reason: str) -> CsvSchema:
-        """Store a version with more columns. Columns are never removed, and their types never change."""
+        """Store a version with more columns. Known columns keep their types."""
         known = (self.latest() or CsvSchema({})).types
         added = {header: type_name for header, type_name in added.items() if header not in known}
-        version = {"types": {**known, **added}, "added": list(added), "reason": reason}
+        return self._store({**known, **added}, list(added), reason)
+
+    def retype(self, header: str, type_name: str) -> CsvSchema:
+        """Store a version in which one column has another type."""
+        return self._store({**(self.latest() or CsvSchema({})).types, header: type_name}, [], f"{header} was widened")
+
+    def _store(self, types: Mapping[str, str], added: list[str], reason: str) -> CsvSchema:
         with (self.folder / f"{len(self.folder.glob('[0-9]*.json')):06d}.json").staged() as draft:
-            draft.write_text(json.dumps(version))
-        return CsvSchema(version["types"])
+            draft.write_text(json.dumps({"types": types, "added": added, "reason": reason}))
+        return CsvSchema(types)

@@ -1,6 +1,6 @@
 """Typing CSV lines: inferring column types, rescuing values that do not fit, and judging whole files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -21,14 +21,13 @@ RESCUED_DATA = "_rescued_data"
 _RESCUED_SCHEMA = "file string, values array<struct<column string, value string, type string, reason string>>"
 
 
-def infer_types(lines: DataFrame, by: Sequence[str] = (), only: Sequence[str] | None = None) -> DataFrame:
+def infer_types(lines: DataFrame, by: Sequence[str] = (), known: Collection[str] = ()) -> DataFrame:
     """Per group and `column_name`: its `value_count`, its `inferred_type` and its earliest header `position`.
 
-    All values are looked at, not a sample. `only` limits the work to some columns.
+    All values are looked at, not a sample. The `known` columns are left out.
     """
     cells = lines.select(*by, "fields", F.posexplode("header").alias("position", "column_name"))
-    named = F.col("column_name") != "" if only is None else F.col("column_name").isin(list(only))
-    values = cells.where(named).withColumn("value", field_at(F.col("position")))
+    values = cells.where(~F.col("column_name").isin("", *known)).withColumn("value", field_at(F.col("position")))
     inferred = F.when(F.count("value") == 0, "string")
     for type_name in INFERRED_TYPES:
         inferred = inferred.when(~F.bool_or(misfits(F.col("value"), type_name)), type_name)
@@ -78,6 +77,13 @@ def rescued_text(header_name: str) -> Column:
     return F.get(F.filter(rescued_values(), lambda item: item["column"] == header_name), 0)["value"]
 
 
+def without_rescued(header_name: str) -> Column:
+    """A row's `_rescued_data` without the value of one field; null if no other is left."""
+    rest = F.filter(rescued_values(), lambda item: item["column"] != header_name)
+    file = F.from_json(RESCUED_DATA, _RESCUED_SCHEMA)["file"]
+    return F.when(F.size(rest) > 0, F.to_json(F.struct(file.alias("file"), rest.alias("values"))))
+
+
 def judge_files(lines: DataFrame, file: str, types: Mapping[str, str]) -> DataFrame:
     """Per `file`: its `record_count` and a `verdict` of wrong_columns, wrong_types or accepted.
 

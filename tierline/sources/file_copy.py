@@ -1,16 +1,12 @@
 """Copying self-describing files from a folder into a table, each file once."""
 
-import re
-
 from pyspark.sql import DataFrame
 
-from tierline.sources.datasets import KEEP_OLD_FILES
+from tierline.sources.listing import exact_paths, stream_files
 from tierline.streaming.runs import Run
 from tierline.streaming.sinks import Sinks
 from tierline.tables.table import BatchId, Table
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 def start_copy(
     sinks: Sinks, folder: str, table: Table, file_format: str = "parquet", files_per_batch: int = 10_000
@@ -21,12 +17,10 @@ def start_copy(
     and each batch merges the schemas of just its own files. The run's `input_rows` counts files.
     """
     spark = table.spark
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    listing = reader.load(folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **KEEP_OLD_FILES)
+    listing = stream_files(spark, folder, maxFilesPerTrigger=files_per_batch)
 
     def copy(batch: DataFrame, batch_id: BatchId) -> None:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]
-        if paths:
+        if paths := exact_paths(batch.collect()):
             rows = spark.read.format(file_format).load(paths, mergeSchema=True, basePath=folder)
             table.append(rows, batch=batch_id, merge_schema=True)
 

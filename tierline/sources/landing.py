@@ -1,18 +1,17 @@
 """Unpacking an archive table of files (`file_id`, `arrived_at`, `csv_text`) into a landing folder."""
 
+import re
 import uuid
-from collections.abc import Iterator
-from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.files import Location
 from tierline.functions.times import epoch_micros, from_epoch_micros
-from tierline.sources.csv_loader import SOURCE_FILE
+from tierline.session import task_count
+from tierline.sources.listing import SOURCE_FILE
 
-_LABEL = r"/file=(-?\d+)_(-?\d+)[./][^/]*\z"
+_LABEL = r"/file=(-?\d+)_(-?\d+)/[^/]*$"
 
 
 def deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -25,31 +24,14 @@ def deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_files(files: DataFrame, folder: Location) -> None:
     """Write each row as a file of its own, in one delivery that appears all at once.
 
-    The executors write the files. The path of each holds its id and arrival time.
+    The executors write the files. The path of each holds its id and arrival time, and it is dated at that time,
+    so that a stream takes the files in order of arrival.
     """
     label = F.concat_ws("_", "file_id", epoch_micros(F.col("arrived_at"))).alias("file")
-    texts = files.select(label, "csv_text")
+    texts = files.select(label, "csv_text").repartition(task_count(folder.spark), "file")
     with (folder / f"delivery-{uuid.uuid4().hex}").staged() as draft:
-        if draft.uri.startswith("file:"):
-            _write_to_mount(texts, Path(draft.uri.removeprefix("file:")))
-        else:
-            texts.write.partitionBy("file").text(draft.uri)
-
-
-def _write_to_mount(texts: DataFrame, folder: Path) -> None:
-    """On a mounted file system, plain writes are many times cheaper than Spark's folder per file."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label, text in zip(*batch.columns):
-                # Each attempt of a task writes under its own hidden name, so retries cannot tear a file.
-                attempt = folder / f".{uuid.uuid4().hex}"
-                attempt.write_bytes(text.as_buffer())
-                attempt.replace(folder / f"file={label}.csv")
-            yield batch.select(["file"])
-
-    folder.mkdir(parents=True)
-    texts.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+        texts.write.partitionBy("file").text(draft.uri)
+        draft.set_modification_times("file=*/part-*", lambda uri: max(int(re.search(_LABEL, uri)[2]) // 1000, 0))
 
 
 def stamp_archived() -> dict[str, Column]:
