@@ -9,8 +9,9 @@ import pytest
 from tests.support import Feed, assert_matches_sql, assert_rows, files_read, forget_last_commits
 from tierline.cli import main
 from tierline.plans.retail import layers
-from tierline.plans.wearables import job
-from tierline.queries.wearables import GYM_SUMMARY_FROM_TOPICS_SQL, WORKOUT_SUMMARY_FROM_TOPICS_SQL
+from tierline.plans.wearables import job, monitoring
+from tierline.plans.wearables.refresh import GYM_SUMMARY, WORKOUT_SUMMARY
+from tierline.queries.wearables import GYM_SUMMARY_FROM_TOPICS_SQL, LIVE_STATUS_SQL, WORKOUT_SUMMARY_FROM_TOPICS_SQL
 from tierline.sources.datasets import SCHEMAS, read_dataset
 from tierline.streaming.runs import read_audit
 from tierline.tables.warehouse import Warehouse
@@ -71,6 +72,7 @@ def test_retail_job_over_two_nights_with_a_crash_and_a_lost_catalog(spark, tmp_p
 
     deliver(1)
     run()
+    main(["compact", "--root", places[0], "--schema", schema, "invoice_raw", "invoices", "customers"])
     warehouse = run()
     assert_rows(gold(), [(date(2022, 6, 1), 10.0), (date(2022, 6, 3), None)])
     first, second = datetime(1970, 1, 2), datetime(1970, 1, 3)
@@ -93,25 +95,26 @@ def test_wearable_job_with_ingestion_running_ahead_of_processing(spark, warehous
         sources = ["--registrations", registrations, "--records", feed.folder]
         main(["wearables-ingest", "--environment", environment, "--root", root, *sources])
 
-    def process(environment: str) -> Warehouse:
+    def process(environment: str, *options: str) -> Warehouse:
         spark.sql(f"DROP SCHEMA wearables_{environment} CASCADE")
-        main(["wearables-process", "--environment", environment, "--root", root])
+        main(["wearables-process", "--environment", environment, "--root", root, *options])
         return job.open_warehouse(spark, environment, root)
 
     ingest("development")
     feed.deliver(records[0::3])
     ingest("test")
-    forget_last_commits(process("test"))
+    forget_last_commits(process("test", "--monitor", "5"))
     for start in (1, 2):
         feed.deliver(records[start::3])
         ingest("test")
     tested = process("test")
 
-    assert_matches_sql(tested.table(job.WORKOUT_SUMMARY).read(), WORKOUT_SUMMARY_FROM_TOPICS_SQL, odd_dir)
-    assert_matches_sql(tested.table(job.GYM_SUMMARY).read(), GYM_SUMMARY_FROM_TOPICS_SQL, odd_dir)
-    assert not tested.table(job.WORKOUT_SUMMARY).read().isEmpty()
+    assert_matches_sql(tested.table(WORKOUT_SUMMARY).read(), WORKOUT_SUMMARY_FROM_TOPICS_SQL, odd_dir)
+    assert_matches_sql(tested.table(GYM_SUMMARY).read(), GYM_SUMMARY_FROM_TOPICS_SQL, odd_dir)
+    assert_matches_sql(monitoring.live_status(tested), LIVE_STATUS_SQL, odd_dir)
+    assert not tested.table(WORKOUT_SUMMARY).read().isEmpty()
     assert tested.table("registration_raw").read().count() == spark.read.parquet(registrations).count()
-    assert process("development").table(job.WORKOUT_SUMMARY).read().isEmpty()
+    assert process("development").table(WORKOUT_SUMMARY).read().isEmpty()
 
 
 def test_unknown_environment_is_refused(spark, tmp_path):

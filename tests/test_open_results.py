@@ -10,11 +10,11 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, fetch, mean_shards_enclosing, most, ordered
+from tests.support import assert_matches_sql, assert_rows, fetch, mean_shards_enclosing, most, ordered
 from tierline.operators import sketches, skew
 from tierline.plans.retail import layers, reports
 from tierline.plans.wearables.expected_rate import ExpectedRate
-from tierline.queries import insights, layout, wearables, writes
+from tierline.queries import insights, layout, retail, wearables, writes
 from tierline.queries.common import READINGS_CTE, SESSIONS_CTE
 from tierline.sources.datasets import read_dataset
 
@@ -46,10 +46,7 @@ def test_range_shards(spark, data_dir):
     assert all(str(a.o_orderdate or "") <= str(b.o_orderdate or "") for a, b in zip(rows, rows[1:]) if a.file == b.file)
 
 
-def test_zorder_shards(spark, data_dir):
-    rows = layout.zorder_shards(spark, data_dir).collect()
-    expected = fetch(data_dir, "SELECT line_id, customerid, load_time FROM invoice_feed")
-    assert ordered(row[:3] for row in rows) == ordered(expected)
+def assert_zordered(rows: list) -> None:
     assert {row.shard_no for row in rows} <= set(range(64))
     assert most(row.shard_no for row in rows) <= 0.05 * len(rows) + most(row[1:3] for row in rows)
     for column in ("customerid", "load_time"):
@@ -57,6 +54,56 @@ def test_zorder_shards(spark, data_dir):
         assert most(values) > len(values) / 5 or mean_shards_enclosing(rows, [column]) <= 24
 
 
+def test_zorder_shards(spark, data_dir):
+    rows = layout.zorder_shards(spark, data_dir).collect()
+    expected = fetch(data_dir, "SELECT line_id, customerid, load_time FROM invoice_feed")
+    assert ordered(row[:3] for row in rows) == ordered(expected)
+    assert_zordered(rows)
+
+
+def test_optimized_table(spark, data_dir):
+    table = layout.optimized_table(spark, data_dir)
+    columns = "line_id, customerid, load_time, quantity, unitprice, quantity * unitprice"
+    assert_rows(table.drop("shard_no"), fetch(data_dir, f"SELECT {columns} FROM invoice_feed WHERE quantity > 0"))
+    assert table.where("isnull(shard_no) = (load_time < DATE '2022-10-01')").isEmpty()
+    assert_zordered(table.where("shard_no IS NOT NULL").collect())
+
+
+def test_random_salts_fill_their_sub_keys_evenly(spark, data_dir):
+    rows = layout.randomly_salted_lines(spark, data_dir).collect()
+    assert ordered(row[:2] for row in rows) == ordered(fetch(data_dir, "SELECT line_id, country FROM invoice_feed"))
+    keys, salts = Counter(row.new_key for row in rows), Counter(row[1:3] for row in rows)
+    for _, country, salt, new_key, key_rows in rows:
+        assert new_key == (f"{salt}" if country is None else f"{country}_{salt}") and key_rows == keys[new_key]
+    for country, size in Counter(row.country for row in rows).items():
+        assert all(abs(salts[country, salt] - size / 5) <= 3 * math.sqrt(size) for salt in range(5))
+
+
+def test_nightly_increment(spark, data_dir):
+    runs = retail.nightly_increment(spark, data_dir)
+    assert_matches_sql(runs.drop("rewritten_rows"), retail.INCREMENT_COUNTS_SQL, data_dir)
+    assert runs.where("rewritten_rows NOT BETWEEN 0 AND fact_rows - added_rows - replaced_rows").isEmpty()
+
+
+def test_inventory_of_a_layered_warehouse(spark, odd_dir):
+    inventory = writes.layered_inventory(spark, odd_dir)
+    valid = "FROM invoice_feed WHERE invoiceno NOTNULL AND quantity > 0"
+    sources = ("FROM customer_feed", "FROM invoice_feed", valid, f"SELECT DISTINCT country {valid}")
+    customers, lines, valid_lines, countries = (len(fetch(odd_dir, sql)) for sql in sources)
+    expected = [
+        ("catalog", "catalog", None, 3, None),
+        ("bronze", "schema", "raw data", 2, None),
+        ("silver", "schema", "filtered, cleaned data", 1, None),
+        ("gold", "schema", "business level aggregation", 1, None),
+        ("bronze.customer_raw", "table", None, 5, customers),
+        ("bronze.invoice_raw", "table", None, 11, lines),
+        ("silver.invoice_cleaned", "table", None, 11, valid_lines),
+        ("gold.country_units", "view", None, 2, countries),
+    ]
+    assert_rows(inventory.drop("stored_name", "location"), expected)
+    assert inventory.where("isnull(stored_name) OR isnull(location) = (object_kind IN ('schema', 'table'))").isEmpty()
+
+
 def test_salting_evens_out_the_tasks(spark, medium_dir):
     plain, salted = layout.salting_effect(spark, medium_dir).orderBy("shuffle_key").collect()
     assert plain.row_count == salted.row_count == fetch(medium_dir, "SELECT count(*) FROM invoice_feed")[0][0]
@@ -132,7 +179,13 @@ def test_live_sessions_equal_a_batch_over_the_timely_events(spark, medium_dir):
     live = wearables.live_sessions(spark, medium_dir)
     assert_rows(live.where("status = 'closed'").drop("status", "minutes"), fetch(medium_dir, closed))
     untimely = fetch(medium_dir, f"SELECT user_id, event_time FROM workout_events WHERE {valid} AND NOT {timely}")
-    assert_rows(live.where("status = 'set_aside'").selectExpr("user_id", "coalesce(start_time, stop_time)"), untimely)
+    overdue = f"""
+        WITH all_events AS (FROM workout_events WHERE {valid})
+        SELECT user_id, stop_time
+        FROM (WITH workout_events AS (FROM all_events WHERE {timely}), {SESSIONS_CTE} FROM sessions)
+        WHERE stop_time > start_time + INTERVAL 12 HOUR AND stop_time <= start_time + INTERVAL 36 HOUR"""
+    set_aside = live.where("status = 'set_aside'").selectExpr("user_id", "coalesce(start_time, stop_time)")
+    assert_rows(set_aside, untimely + fetch(medium_dir, overdue))
 
 
 def test_expected_rates_beat_workout_means_on_held_out_days(spark, large_dir):

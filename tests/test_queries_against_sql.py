@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, executed_plan
 from tierline.operators.joins import MAX_BROADCAST_BYTES
@@ -22,6 +23,7 @@ from tierline.session import settings, side_by_side
 
 STATED_IN_SQL = {
     retail.medallion_run: retail.DAILY_SALES_FROM_FILES_SQL,
+    retail.continuous_run: retail.TABLE_GROWTH_SQL,
     retail.bronze_invoices: retail.BRONZE_INVOICES_SQL,
     retail.bronze_customers: retail.BRONZE_CUSTOMERS_SQL,
     retail.customers_clean: retail.CUSTOMERS_CLEAN_SQL,
@@ -40,9 +42,10 @@ STATED_IN_SQL = {
     ingestion.incremental_members: ingestion.MEMBERS_SQL,
     ingestion.column_types: ingestion.COLUMN_TYPES_SQL,
     ingestion.rescued_values: ingestion.RESCUED_VALUES_SQL,
+    ingestion.repaired_members: ingestion.REPAIRED_MEMBERS_SQL,
     ingestion.schema_evolution: ingestion.SCHEMA_EVOLUTION_SQL,
     ingestion.file_verdicts: ingestion.FILE_VERDICTS_SQL,
-    wearables.medallion_run: wearables.WORKOUT_SUMMARY_FROM_TOPICS_SQL,
+    wearables.gold_refresh: wearables.SUMMARY_CHANGES_SQL,
     wearables.decoded_records: wearables.DECODED_RECORDS_SQL,
     wearables.device_registry: wearables.DEVICE_REGISTRY_SQL,
     wearables.current_profiles: wearables.CURRENT_PROFILES_SQL,
@@ -67,6 +70,7 @@ STATED_IN_SQL = {
     writes.checked_writes: writes.CHECKED_WRITES_SQL,
     writes.amended_lines: writes.AMENDED_LINES_SQL,
     writes.replaced_by_summary: writes.DEPARTMENT_SUMMARY_SQL,
+    writes.appended_after_replacing: writes.LINE_AMOUNTS_SQL,
     writes.overwritten_staff: writes.PAYROLL_EXTRACT_SQL,
     writes.table_kinds: writes.TABLE_KINDS_SQL,
     writes.viewed_totals: writes.VALID_LINE_TOTALS_SQL,
@@ -107,14 +111,21 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: f"{query.__module__}.{query.__name__}")
-def test_query_matches_its_sql(spark, medium_dir, odd_dir, empty_dir, query):
+def test_query_matches_its_sql(spark, medium_dir, odd_dir, empty_dir, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer: DataFrameWriter, folder: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, folder)
+
     def check(data_dir: str) -> None:
         result = query(spark, data_dir)
         assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
-        plan = executed_plan(result)
-        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        plans.append(executed_plan(result))
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
     side_by_side(spark, [partial(check, data_dir) for data_dir in (medium_dir, odd_dir, empty_dir)])
+    assert not [plan for plan in plans if "CartesianProduct" in plan or "NestedLoopJoin" in plan]
     assert not spark.streams.active
 
 

@@ -40,6 +40,16 @@ def test_all_triggers_store_and_audit_the_same_rows(warehouse, numbers, trigger,
     assert all(row.stream_id == status["id"] and row.duration_ms > 0 and row.started_at for row in audit)
 
 
+def test_every_batch_is_audited_although_spark_keeps_only_its_latest_reports(spark, warehouse, tmp_path):
+    (folder := tmp_path / "lines").mkdir()
+    for n in range(150):
+        (folder / f"{n}.txt").write_text("line")
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(folder))
+    run = Sinks(warehouse, triggers.on_arrival).each_batch(lines, "lines", lambda batch, _: batch.collect()).catch_up()
+    assert (run.input_rows, run.batches) == (150, range(150))
+    assert_rows(read_audit(warehouse).select("batch_id"), zip(range(150)))
+
+
 def test_a_running_stream_can_be_stopped_on_a_condition(warehouse, numbers):
     assert read_audit(warehouse).isEmpty()
     table = warehouse.table("numbers")
@@ -115,7 +125,7 @@ class Workouts:
 
     def send(self, *events: tuple) -> list[tuple]:
         self.feed.deliver((1, 1, at(when), action, session, at(arrival)) for session, action, when, arrival in events)
-        limits = {"lateness": timedelta(minutes=10), "max_length": timedelta(minutes=100), "buckets": 3}
+        limits = {"lateness": timedelta(minutes=10), "max_length": timedelta(minutes=100), "memory": timedelta(hours=2)}
         self.run = monitoring.start_live_sessions(Sinks(self.warehouse), self.feed.stream(), **limits).finish()
         table = monitoring.live_session_table(self.warehouse).read()
         emitted = list(map(tuple, table.select("session_id", "status", "start_time", "stop_time").collect()))
@@ -148,3 +158,27 @@ def test_untimely_events_are_set_aside_and_state_is_released(warehouse):
     assert workouts.send((1, "start", 5, 5), (1, "stop", 55, 55)) == [(1, "set_aside", at(5), None)]
     assert workouts.send((4, "stop", 0, 500)) == [(1, "closed", at(50), at(55)), (4, "set_aside", None, at(0))]
     assert workouts.run.query.lastProgress.stateOperators[0].numRowsTotal == 0
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_the_stop_of_an_expired_session_is_set_aside_however_events_are_batched(warehouse, batches):
+    workouts = Workouts(warehouse)
+    early = [(1, "start", 0, 0), (2, "start", 0, 0), (8, "start", 120, 120)]
+    late = [(1, "stop", 140, 140), (1, "stop", 141, 141), (8, "stop", 150, 150), (2, "stop", 230, 230)]
+    late.append((9, "start", 250, 250))
+    emitted = workouts.send(*early, *late) if batches == 1 else workouts.send(*early) + workouts.send(*late)
+    assert sorted(emitted, key=lambda row: row[:2]) == [
+        (1, "expired", at(0), None),
+        (1, "set_aside", None, at(140)),
+        (2, "expired", at(0), None),
+        (2, "no_start", None, at(230)),
+        (8, "closed", at(120), at(150)),
+    ]
+
+
+def test_open_sessions_are_found_again_on_a_larger_cluster(spark, warehouse):
+    workouts = Workouts(warehouse)
+    workouts.send(*((n, "start", 0, 0) for n in range(9)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        emitted = workouts.send(*((n, "stop", 5, 5) for n in range(9)), (9, "start", 30, 30))
+    assert emitted == [(n, "closed", at(0), at(5)) for n in range(9)]

@@ -1,3 +1,4 @@
+import itertools
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
@@ -6,17 +7,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.odd_data import COUNTRIES
-from tests.support import assert_rows, files_of, files_read
+from tests.support import assert_rows, files_of, files_read, rows_in
 from tierline.operators.dedup import latest_per_key
 from tierline.operators.merge import AmbiguousMerge, Merge, from_source
 from tierline.operators.quality import ConstraintViolation, SchemaMismatch, not_null
 from tierline.queries.common import payroll_log
+from tierline.session import settings
+from tierline.streaming.sinks import Sinks
+from tierline.streaming.triggers import every
 from tierline.tables import catalog
-from tierline.tables.compaction import compact_folder, compact_loads
+from tierline.tables.compaction import compact_folder, compact_loads, optimize
 from tierline.tables.guarded import append_valid_writes, append_with_identity
 from tierline.tables.soft_delete import AmendedTable
 from tierline.tables.table import BatchId
-from tierline.tables.upsert import lookup, merge_into, upsert
+from tierline.tables.upsert import ROWS_PER_LOAD, by_key, lookup, merge_into, upsert
 from tierline.tables.versioned import HistoryPruned, VersionedTable
 from tierline.tables.warehouse import Warehouse
 
@@ -48,6 +52,13 @@ def test_partition_values_come_back_exactly(sales, rows):
     assert_rows(sales.read(), moved)
 
 
+def test_plain_sql_sees_every_value_that_a_folder_can_name_and_the_view_sees_all(spark, sales, rows):
+    sales.append(rows(*((1, 2022, country, 1) for country in COUNTRIES)))
+    unnameable = {"", "__HIVE_DEFAULT_PARTITION__", "é" * 300, "nul\x00", "/" * 100}
+    assert_rows(spark.sql(f"SELECT DISTINCT country FROM {sales.name}"), zip(set(COUNTRIES) - unnameable))
+    assert_rows(spark.sql(f"SELECT country FROM {sales.name}_exact"), zip(COUNTRIES))
+
+
 def test_filters_and_lookups_open_only_their_partitions(sales, rows):
     sales.append(rows((1, 2021, "France", 1), (2, 2022, "France", 1), (3, 2022, "Spain", 1), (4, None, "Spain", 1)))
     assert files_read(sales.read().where("year = 2022 AND country = 'France'")) == 1
@@ -64,15 +75,20 @@ def test_upsert_rewrites_only_the_load_and_partition_that_it_corrects(sales, row
     assert len(sales.superseded_folders()) == 1
 
 
-def test_recent_corrections_rewrite_a_backfill_only_once(warehouse, rows):
-    table = warehouse.table("by_id").declare(SCHEMA, partition_by=["year", "country"], sort_by=["id"])
-    put(table, rows(*((n, 2022, "France", 1) for n in [None, *range(100)])))
-    put(table, rows((90, 2022, "France", 2)))
+@pytest.mark.parametrize("size", [200, 2_000])
+def test_scattered_corrections_rewrite_one_bucket_each_however_large_the_table(spark, warehouse, size):
+    table = warehouse.table("counters").declare("id bigint, version int")
+
+    def store(ids, version: int) -> int:
+        rows = ids.withColumn("version", F.lit(version))
+        return upsert(table, rows, ["id"], lambda some: latest_per_key(some, ["id"], ["version"]), by_key(["id"]))
+
+    with settings(spark, {ROWS_PER_LOAD: "50"}):
+        store(spark.range(size), 1)
     before = files_of(table)
-    put(table, rows((95, 2022, "France", 2)))
-    (bulk,) = before & files_of(table)
-    assert table.spark.read.parquet(unquote(bulk)).count() == 91
-    assert_rows(table.read().select("id", "version"), [(n, 1 + (n in (90, 95))) for n in [None, *range(100)]])
+    assert store(spark.range(0, size, size // 2), 2) == 2
+    assert rows_in(files_of(table) - before) < 2 * 70
+    assert table.read().selectExpr("count(*)", "sum(version)").first() == (size, size + 2)
 
 
 def test_upsert_that_changes_nothing_writes_nothing(sales, rows):
@@ -149,6 +165,45 @@ def test_a_write_survives_a_crash_before_the_catalog_is_updated(sales, rows, mon
     assert sales.read().count() == 1
 
 
+@pytest.mark.parametrize("columns", [["id + 1 AS id"], ["id + 1 AS id", "7 AS wider"], ["'x' AS other"]])
+@pytest.mark.parametrize("keeps_failing", [False, True])
+def test_a_replacement_that_fails_at_any_statement_leaves_the_old_rows(
+    spark, warehouse, monkeypatch, columns, keeps_failing
+):
+    table, run_sql = warehouse.table("staff").replace(spark.range(1)), spark.sql
+    for failing in itertools.count():
+        kinds = []
+
+        def sql(statement: str):
+            words = statement.split()
+            kinds.append((words[0], *words[3:5]) if words[0] == "ALTER" else words[0])
+            if len(kinds) == failing + 1 or keeps_failing and kinds[failing : failing + 1] == kinds[-1:]:
+                raise ConnectionError(statement)
+            return run_sql(statement)
+
+        replacement = table.read().selectExpr(*columns)
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(spark, "sql", sql)
+                table.replace(replacement)
+            break
+        except ConnectionError:
+            assert_rows(spark.sql(f"SELECT * FROM {table.name}"), [(0,)])
+            assert_rows(table.read(), [(0,)])
+    assert failing >= 2
+    assert_rows(spark.table(table.name), spark.range(1).selectExpr(*columns).collect())
+
+
+@pytest.mark.parametrize("partition_by", [(), ("country",)])
+def test_a_table_made_from_a_query_takes_appends_and_upserts(spark, warehouse, rows, partition_by):
+    table = warehouse.table("sales").replace(rows((1, 2022, "France", 1)), partition_by=partition_by)
+    first = files_of(table)
+    table.append(rows((2, 2022, "France", 1)))
+    assert first < files_of(table)
+    put(table, rows((1, 2022, "Spain", 2)))
+    assert_rows(spark.sql(f"SELECT id, country FROM {table.name}"), [(1, "Spain"), (2, "France")])
+
+
 def test_someone_elses_table_is_never_replaced(spark, warehouse):
     catalog.create_table_as(spark.range(3), warehouse.qualified("theirs"))
     with pytest.raises(ValueError, match="already has a table"):
@@ -237,6 +292,22 @@ def test_soft_deletes_leave_files_alone_until_they_are_folded_in(warehouse, sale
     assert amended.amendments.is_empty() and len(files_of(sales) & original) == 1
 
 
+def test_a_key_appended_after_its_delete_or_update_survives_reading_and_folding(warehouse, sales, rows):
+    sales.append(rows((1, 2022, "France", 1), (2, 2022, "France", 1), (None, 2022, "France", 1)))
+    amended = AmendedTable(sales, warehouse.table("amendments"), ["id"])
+    amended.delete("id = 1 OR id IS NULL")
+    amended.update("id = 2", {"version": "5"})
+    sales.append(rows((1, 2022, "France", 1), (2, 2022, "France", 9), (3, 2022, "France", 1)))
+    amended.delete("id = 3")
+    expected = [(1, 2022, "France", 1), (2, 2022, "France", 9)]
+    assert_rows(amended.read(), expected)
+    with pytest.raises(ValueError, match="Fold"):
+        compact_loads(sales)
+    amended.fold()
+    compact_loads(sales)
+    assert_rows(sales.read(), expected)
+
+
 def test_clones_share_or_copy_files_and_follow_no_later_change(warehouse, sales, rows):
     put(sales, rows((1, 2022, "France", 1), (2, 2022, "", 1)))
     shallow, deep = (sales.clone_to(warehouse.table(name), deep=name == "deep") for name in ("shallow", "deep"))
@@ -255,17 +326,33 @@ def test_small_loads_are_merged_within_their_partitions(sales, rows):
         sales.append(rows(value))
     assert (compact_loads(sales), compact_loads(sales), len(files_of(sales))) == (3, 0, 2)
     assert_rows(sales.read(), values)
+    put(sales, rows((0, 2022, "Spain", 2)))
     with pytest.raises(ValueError, match="twice"):
         sales.stream()
 
 
-def test_frequent_upserts_do_not_pile_up_small_files(sales, rows, monkeypatch):
-    monkeypatch.setattr("tierline.tables.compaction.WRITES_BETWEEN_COMPACTIONS", 4)
-    values = [(n, 2022, "France", 1) for n in range(7)]
-    for value in values:
-        put(sales, rows(value))
-    assert len(files_of(sales)) == 2
-    assert_rows(sales.read(), values)
+def test_a_stream_gets_each_row_once_through_many_upserts_and_a_compaction(spark, warehouse):
+    source, copy = (warehouse.table(name).declare("id bigint") for name in ("source", "copy"))
+    with Sinks(warehouse, every("3 seconds")).append_batches(source.stream(), copy) as reader:
+        for n in range(45):
+            upsert(source, spark.range(n, n + 1, numPartitions=1), ["id"], lambda some: some)
+        assert compact_loads(source) == 45
+        reader.wait_until_idle()
+    optimize(source, ["id"], 4)
+    source.append(spark.range(45, 46))
+    Sinks(warehouse).append_batches(source.stream(), copy).finish()
+    assert_rows(copy.read(), zip(range(46)))
+    assert_rows(source.read(), zip(range(46)))
+
+
+def test_an_optimized_table_keeps_its_rules_and_its_files_through_later_appends(spark, staff):
+    optimize(staff, ["id", "salary"], 2)
+    optimized = files_of(staff)
+    staff.append(spark.createDataFrame([(3, 10.0)], "id int, salary double"))
+    with pytest.raises(ConstraintViolation):
+        staff.append(spark.createDataFrame([(4, 0.0)], "id int, salary double"))
+    assert len(optimized) == 2 and optimized < files_of(staff)
+    assert_rows(staff.read(), [(1, 100.0, 20.0), (2, 50.0, 10.0), (3, 10.0, 2.0)])
 
 
 def test_folder_compaction_sizes_its_files_from_the_data(spark, warehouse):
@@ -325,7 +412,7 @@ def test_views_are_visible_as_far_as_their_scope_reaches(spark, warehouse, sales
 
 def test_schemas_and_the_catalog_are_described(spark, warehouse, sales):
     assert catalog.describe_schema(spark, warehouse.schema)["Namespace Name"] == warehouse.schema
-    assert catalog.describe_catalog(spark)[warehouse.schema] == ["sales"]
+    assert catalog.describe_catalog(spark)[warehouse.schema] == ["sales", "sales_exact"]
     assert catalog.describe_table(spark, sales.name).kind == "external"
 
 

@@ -6,19 +6,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tierline.plans.retail.job import run_retail
+from tierline.plans.retail.job import retail_job
 from tierline.plans.retail.layers import INVOICE_PARTITIONS
 from tierline.plans.wearables import job as wearables
 from tierline.plans.wearables.feeds import TOPICS
 from tierline.session import build_session
 from tierline.sources.datasets import KEEP_OLD_FILES, SCHEMAS, read_files
 from tierline.sources.topics import read_kafka
+from tierline.streaming.jobs import Job
+from tierline.streaming.triggers import every
+from tierline.tables.compaction import compact_loads, optimize
 from tierline.tables.warehouse import ENVIRONMENTS, Warehouse
 
 
+def _run(job: Job, args: argparse.Namespace) -> None:
+    if args.every is None:
+        job.run_backlog()
+    else:
+        with job.running(every(args.every)) as running:
+            running.wait()
+
+
 def _retail(spark: SparkSession, args: argparse.Namespace) -> None:
     partitions = [*INVOICE_PARTITIONS, args.split_fact_by] if args.split_fact_by else INVOICE_PARTITIONS
-    run_retail(Warehouse(spark, args.schema, args.root, args.checkpoints), args.landing, fact_partitions=partitions)
+    warehouse = Warehouse(spark, args.schema, args.root, args.checkpoints)
+    _run(retail_job(warehouse, args.landing, fact_partitions=partitions), args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -27,22 +39,35 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         records = read_kafka(spark, args.kafka, list(TOPICS))
     else:
         records = spark.readStream.schema(SCHEMAS["topic_records"]).options(**KEEP_OLD_FILES).parquet(args.records)
-    wearables.ingest(wearables.open_warehouse(spark, args.environment, args.root), registrations, records)
+    warehouse = wearables.open_warehouse(spark, args.environment, args.root)
+    _run(wearables.ingestion(warehouse, registrations, records), args)
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
-    wearables.process(wearables.open_warehouse(spark, args.environment, args.root))
+    _run(wearables.processing(wearables.open_warehouse(spark, args.environment, args.root), args.monitor), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.schema, args.root)
+    for table in map(warehouse.table, args.tables):
+        if args.zorder:
+            optimize(table, args.zorder.split(","), args.shards)
+        else:
+            compact_loads(table)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tierline", description="Each command processes its backlog and stops.")
+    parser = argparse.ArgumentParser(prog="tierline", description="By default, a job takes its backlog and stops.")
     commands = parser.add_subparsers(required=True)
     retail = commands.add_parser("retail", help="landed CSV files to customer history, invoice fact and daily sales")
     ingest = commands.add_parser("wearables-ingest", help="registrations and broker records to bronze")
     process = commands.add_parser("wearables-process", help="wearable bronze tables to silver and gold")
-    for command, run in ((retail, _retail), (ingest, _ingest), (process, _process)):
+    compact = commands.add_parser("compact", help="merge the small files of tables that no job is writing to")
+    for command, run in ((retail, _retail), (ingest, _ingest), (process, _process), (compact, _compact)):
         command.set_defaults(run=run)
         command.add_argument("--root", required=True, help="folder for the tables")
+    for command in (retail, ingest, process):
+        command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds', say")
     for command in (ingest, process):
         command.add_argument("--environment", required=True, choices=ENVIRONMENTS)
 
@@ -60,6 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     source = ingest.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="read the topics from these brokers")
     source.add_argument("--records", help="read the topics from this folder of Parquet files")
+
+    process.add_argument("--monitor", type=int, metavar="MINUTES", help="also monitor heart rates, in such windows")
+
+    compact.add_argument("--schema", required=True, help="catalog schema of the tables")
+    compact.add_argument("--zorder", metavar="COLUMNS", help="instead rewrite them whole, clustered on 'a,b'")
+    compact.add_argument("--shards", type=int, default=64, help="the number of shards for --zorder")
+    compact.add_argument("tables", nargs="+")
     return parser
 
 

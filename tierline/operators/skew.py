@@ -1,10 +1,13 @@
-"""Finding the keys and partitions that would overload a task."""
+"""Finding the keys and partitions that would overload a task, and splitting them."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.keys import random_bucket
+from tierline.session import cut_lineage
+
 _MERGE_GROUPS = 256
 
 
@@ -69,3 +72,13 @@ def partition_profile(frame: DataFrame, partition: str | None = None) -> DataFra
         "max(size) AS largest_rows",
         "max(size) / median(size) AS times_median",
     )
+
+
+def salt_randomly(frame: DataFrame, key: str, salts: int, seed: int) -> DataFrame:
+    """Add a random `salt` below `salts`, and `new_key`: the key, an underscore and the salt, or the salt alone.
+
+    Unlike a hash, this also splits identical rows. The draw is stored, because a retried task or a second
+    branch of the plan could otherwise draw differently, and a shuffle would then lose or repeat rows.
+    """
+    drawn = cut_lineage(frame.withColumn("salt", random_bucket(salts, seed)))
+    return drawn.withColumn("new_key", F.concat_ws("_", key, "salt"))

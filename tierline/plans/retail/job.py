@@ -3,24 +3,30 @@
     customers/*.csv -> customer_raw -> customer_cleaned -> customers (all versions)
     invoices/*.csv  -> invoice_raw  -> invoice_cleaned  -> invoices (latest lines) -> daily_sales_uk_2022
 
-Every stream processes its backlog and stops. Running the job again picks up only what is new.
+The job runs through its backlog or non-stop. Either way, it picks up only what is new.
 """
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.files import Location
 from tierline.plans.retail import layers
-from tierline.session import batched_listing, side_by_side
 from tierline.sources.csv_loader import CsvLoader, Stamps, stamp_modified_time
+from tierline.streaming.jobs import Job
 from tierline.streaming.runs import Run
 from tierline.streaming.sinks import Sinks
+from tierline.streaming.triggers import Trigger, available_now
 from tierline.tables.sink_table import SinkTable
-from tierline.tables.table import Table
-from tierline.tables.upsert import lookup, refresh, upsert
+from tierline.tables.table import BatchId, Table
+from tierline.tables.upsert import by_age, lookup, refresh, upsert
 from tierline.tables.warehouse import Warehouse
 
+DAILY_SALES = "daily_sales_uk_2022"
+
 # The date determines the year. Naming it as a key too lets an upsert skip the other years' folders.
 _STORED_FACT_KEY = (*layers.FACT_KEY, "invoice_year")
 
@@ -35,10 +41,18 @@ def invoice_loader(landing: Location, stamps: Stamps = stamp_modified_time) -> C
     return CsvLoader((landing / "invoices").uri, "invoice_raw", layers.INVOICE_COLUMNS, stamps=stamps)
 
 
+def _clean_customer_table(warehouse: Warehouse, customers: DataFrame) -> SinkTable:
+    return warehouse.sink_table("customer_cleaned", customers.schema)
+
+
+def _clean_invoice_table(warehouse: Warehouse, lines: DataFrame) -> SinkTable:
+    return warehouse.sink_table("invoice_cleaned", lines.schema, layers.INVOICE_PARTITIONS, gather=True)
+
+
 def load_clean_customers(warehouse: Warehouse, raw: DataFrame) -> SinkTable:
     """Append the valid rows of a stream of bronze customers to `customer_cleaned`."""
     customers = layers.clean_customers(raw)
-    table = warehouse.sink_table("customer_cleaned", customers.schema)
+    table = _clean_customer_table(warehouse, customers)
     Sinks(warehouse).append(customers, table).finish()
     return table
 
@@ -46,7 +60,7 @@ def load_clean_customers(warehouse: Warehouse, raw: DataFrame) -> SinkTable:
 def load_clean_invoices(warehouse: Warehouse, raw: DataFrame) -> SinkTable:
     """Append the valid rows of a stream of bronze invoice lines to `invoice_cleaned`."""
     lines = layers.clean_invoices(raw)
-    table = warehouse.sink_table("invoice_cleaned", lines.schema, layers.INVOICE_PARTITIONS, gather=True)
+    table = _clean_invoice_table(warehouse, lines)
     Sinks(warehouse).append(lines, table).finish()
     return table
 
@@ -60,14 +74,35 @@ def _declare_fact(warehouse: Warehouse, lines: DataFrame, partition_by: Sequence
     return warehouse.table("invoices").declare(lines.schema, partition_by=partition_by, sort_by=["invoice_date"])
 
 
-def start_invoice_fact(sinks: Sinks, lines: DataFrame, partition_by: Sequence[str] = layers.INVOICE_PARTITIONS) -> Run:
-    """Upsert a stream of clean invoice lines into the fact table `invoices`.
+def _store_lines(fact: Table, lines: DataFrame) -> int:
+    return upsert(fact, lines, _STORED_FACT_KEY, layers.winning_lines, by_age(F.col("load_time")))
 
-    If years of history are loaded in one go, add `invoice_month` to `partition_by`: a correction deep
-    inside that load then rewrites a month and not a year.
-    """
+
+def start_invoice_fact(sinks: Sinks, lines: DataFrame, partition_by: Sequence[str] = layers.INVOICE_PARTITIONS) -> Run:
+    """Upsert a stream of clean invoice lines into the fact table `invoices`."""
     fact = _declare_fact(sinks.warehouse, lines, partition_by)
-    return sinks.upsert(lines, fact, _STORED_FACT_KEY, layers.winning_lines)
+    return sinks.each_batch(lines, "invoices", lambda batch, _: _store_lines(fact, batch))
+
+
+class Increment(NamedTuple):
+    """What one load did to the fact table. `rewritten_rows` were not replaced, but shared a file with one that was."""
+
+    added_rows: int
+    replaced_rows: int
+    rewritten_rows: int
+    seconds: float
+
+
+def apply_increment(warehouse: Warehouse, raw: DataFrame) -> Increment:
+    """Upsert a batch of bronze invoice lines into `invoices`, and count the rows in the files that this wrote."""
+    lines = layers.clean_invoices(raw)
+    fact = _declare_fact(warehouse, lines, layers.INVOICE_PARTITIONS)
+    before, started = fact.definition.folders, time.monotonic()
+    replaced = _store_lines(fact, lines)
+    after, seconds = fact.definition.folders, time.monotonic() - started
+    new, moved = after.keys() - before.keys(), {part for part in after if before.get(part, after[part]) != after[part]}
+    loaded, rewritten = (fact.read_partitions(parts).count() if parts else 0 for parts in (new, moved))
+    return Increment(loaded - replaced, replaced, rewritten, seconds)
 
 
 def start_daily_sales_refresh(sinks: Sinks, lines: DataFrame) -> Run:
@@ -82,12 +117,12 @@ def start_daily_sales_refresh(sinks: Sinks, lines: DataFrame) -> Run:
 
     def sum_days_again(batch: DataFrame) -> None:
         touched = lookup(fact, batch, ["invoice_year", "invoice_date"])
-        refresh(gold, layers.sales_by(touched, keys), keys, batch, ["invoice_date"])
+        refresh(gold, layers.sales_by(touched, keys), batch, ["invoice_date"])
 
     return sinks.derived(
         lines,
         gold,
-        store=lambda batch, _: upsert(fact, batch, _STORED_FACT_KEY, layers.winning_lines),
+        store=lambda batch, _: _store_lines(fact, batch),
         build=lambda: layers.sales_by(fact.read(), keys),
         update=sum_days_again,
     )
@@ -99,34 +134,51 @@ def start_country_totals(sinks: Sinks, lines: DataFrame) -> Run:
 
 
 def write_daily_sales(
-    warehouse: Warehouse, name: str = "daily_sales_uk_2022", country: str = "United Kingdom", year: int = 2022
+    warehouse: Warehouse, name: str = DAILY_SALES, country: str = "United Kingdom", year: int = 2022
 ) -> Table:
     """Replace a gold table of daily sales. Only that country's and year's folders of the fact are read."""
     return warehouse.table(name).replace(layers.daily_sales(warehouse.table("invoices").read(), country, year))
 
 
-def run_retail(
+def retail_job(
     warehouse: Warehouse,
     landing_folder: str,
     stamps: Stamps = stamp_modified_time,
     fact_partitions: Sequence[str] = layers.INVOICE_PARTITIONS,
-) -> Table:
-    """Take the new files in `landing_folder`'s `customers` and `invoices` through all layers.
+) -> Job:
+    """The streams that take the files in `landing_folder`'s `customers` and `invoices` through all layers.
 
-    The warehouse names the target schema and the checkpoint location. Returns the gold table.
+    The warehouse names the target schema and the checkpoint location. Gold follows each change of the fact.
     """
-    sinks, landing = Sinks(warehouse), Location(warehouse.spark, landing_folder)
+    landing = Location(warehouse.spark, landing_folder)
 
-    def customers() -> None:
-        bronze = customer_loader(landing, stamps).load(warehouse)
-        silver = load_clean_customers(warehouse, bronze.stream())
-        start_customer_history(sinks, silver.stream()).finish()
+    def customers(sinks: Sinks) -> Iterator[Run]:
+        yield customer_loader(landing, stamps).start(sinks)
+        clean = layers.clean_customers(warehouse.table("customer_raw").stream())
+        silver = _clean_customer_table(warehouse, clean)
+        yield sinks.append(clean, silver)
+        yield start_customer_history(sinks, silver.stream())
 
-    def invoices() -> None:
-        bronze = invoice_loader(landing, stamps).load(warehouse)
-        silver = load_clean_invoices(warehouse, bronze.stream())
-        start_invoice_fact(sinks, silver.stream(), fact_partitions).finish()
+    def invoices(sinks: Sinks) -> Iterator[Run]:
+        yield invoice_loader(landing, stamps).start(sinks)
+        clean = layers.clean_invoices(warehouse.table("invoice_raw").stream())
+        silver = _clean_invoice_table(warehouse, clean)
+        yield sinks.append(clean, silver)
+        _declare_fact(warehouse, clean, fact_partitions)
+        if not warehouse.table(DAILY_SALES).exists():
+            write_daily_sales(warehouse)
+        yield sinks.each_batch(silver.stream(), "invoices", store_and_sum)
 
-    with batched_listing(warehouse.spark):
-        side_by_side(warehouse.spark, [customers, invoices])
-    return write_daily_sales(warehouse)
+    def store_and_sum(lines: DataFrame, _: BatchId) -> None:
+        _store_lines(warehouse.table("invoices"), lines)
+        write_daily_sales(warehouse)
+
+    return Job(warehouse, [customers, invoices])
+
+
+def run_retail(
+    warehouse: Warehouse, landing_folder: str, stamps: Stamps = stamp_modified_time, trigger: Trigger = available_now
+) -> Table:
+    """Run the `retail_job` through its backlog, and return the gold table."""
+    retail_job(warehouse, landing_folder, stamps).run_backlog(trigger)
+    return warehouse.table(DAILY_SALES)

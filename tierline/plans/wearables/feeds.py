@@ -1,9 +1,14 @@
 """The four broker topics, and how their records become the feeds that silver is built from."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.quality import expect_or_drop
+from tierline.plans.wearables import silver
 from tierline.sources.topics import OK, decode
 
 # The JSON fields of each topic.
@@ -28,33 +33,53 @@ TOPICS = {
     },
 }
 
+_TOPIC_RULES = {
+    "profile": silver.PROFILE_RULES,
+    "bpm": silver.READING_RULES,
+    "gym": silver.VISIT_RULES,
+    "workout": silver.EVENT_RULES,
+}
 
-def _payloads(records: DataFrame, topic: str) -> DataFrame:
-    decoded = decode(records.where(F.col("topic") == topic), {topic: TOPICS[topic]})
-    return expect_or_drop(decoded, {"decodable": f"status = '{OK}'"})
-
-
-def profile_changes(records: DataFrame) -> DataFrame:
-    """Profile messages. They carry no time of their own, so the broker's time and position order them."""
-    position = F.struct("partition_no", "offset_no").alias("message_id")
-    return _payloads(records, "profile").select(position, *TOPICS["profile"], F.col("record_time").alias("changed_at"))
 
+class Arrivals(NamedTuple):
+    """The new rows of each feed."""
 
-def _received(records: DataFrame, topic: str) -> DataFrame:
-    """A topic's payloads, with the broker's time as their time of arrival."""
-    return _payloads(records, topic).select(*TOPICS[topic], F.col("record_time").alias("received_at"))
+    bpm_readings: DataFrame
+    workout_events: DataFrame
+    gym_visits: DataFrame
+    profile_changes: DataFrame
+    device_registrations: DataFrame
 
+    @classmethod
+    def split_from(cls, rows: DataFrame) -> Arrivals:
+        """The feeds in rows that were `merged`."""
 
-def bpm_readings(records: DataFrame) -> DataFrame:
-    """Heart-rate readings."""
-    return _received(records, "bpm").withColumnRenamed("timestamp", "reading_time")
+        def of(topic: str, *columns: str) -> DataFrame:
+            return rows.where(F.col("topic") == topic).select(*TOPICS[topic], *columns).drop("timestamp")
 
+        return cls(
+            of("bpm", "reading_time", "received_at"),
+            of("workout", "event_time", "received_at"),
+            of("gym", "received_at"),
+            of("profile", "changed_at", "message_id"),
+            rows.where("topic IS NULL").select("user_id", "device_id", "mac_address", "registration_timestamp"),
+        )
 
-def gym_visits(records: DataFrame) -> DataFrame:
-    """Gym entries and exits."""
-    return _received(records, "gym")
 
+def merged(records: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The valid payloads of all topics and, without a topic, the registrations. A stream counts what it drops.
 
-def workout_events(records: DataFrame) -> DataFrame:
-    """Workout starts and stops."""
-    return _received(records, "workout").withColumnRenamed("timestamp", "event_time")
+    Profile messages carry no time of their own, so the broker's time and position order them.
+    """
+    named = decode(records, TOPICS).withColumns(
+        dict.fromkeys(("reading_time", "event_time"), F.col("timestamp"))
+        | dict.fromkeys(("received_at", "changed_at"), F.col("record_time"))
+        | {"message_id": F.struct("partition_no", "offset_no")}
+    )
+    rules = {"decodable": f"status = '{OK}'"} | {
+        name: f"status <> '{OK}' OR topic <> '{topic}' OR ({condition})"
+        for topic, topic_rules in _TOPIC_RULES.items()
+        for name, condition in topic_rules.items()
+    }
+    payloads = expect_or_drop(named, rules).drop("record_key", "record_value", "status")
+    return payloads.unionByName(registrations, allowMissingColumns=True)

@@ -7,8 +7,11 @@ from tierline.functions.times import MICROS_PER_MINUTE, day_of, minutes_between,
 from tierline.operators.intervals import Intervals, join_points, sum_overlaps, summarize_points
 from tierline.operators.joins import fits_broadcast, join_dimension, join_salted
 from tierline.plans.wearables.silver import READING_KEY, SESSION_KEY, VISIT_KEY
+from tierline.session import reusable
 
 DEMOGRAPHICS = ("age", "sex", "city", "state")
+SUMMARY_KEY = ("user_id", "date", "workout_id", "session_id")
+RATE_STATISTICS = ("record_count", "min_bpm", "avg_bpm", "max_bpm")
 
 _MAX_INTERVAL_COPIES = 32
 
@@ -32,12 +35,13 @@ def with_window_start(readings: DataFrame, minutes: int) -> DataFrame:
 
 def _session_intervals(sessions: DataFrame) -> Intervals:
     ends = ("start_time", "stop_time")
-    return Intervals(sessions.select(*SESSION_KEY, *ends), ["user_id"], *ends)
+    return Intervals(reusable(sessions.select(*SESSION_KEY, *ends)), ["user_id"], *ends)
 
 
 def _visit_intervals(visits: DataFrame, address_owners: DataFrame) -> Intervals:
     closed = visits.where("logout_time > login_time").select(*VISIT_KEY, "logout_time")
-    return Intervals(join_dimension(closed, address_owners, ["mac_address"]), ["user_id"], "login_time", "logout_time")
+    owned = reusable(join_dimension(closed, address_owners, ["mac_address"]))
+    return Intervals(owned, ["user_id"], "login_time", "logout_time")
 
 
 def _on_one_key(readings: DataFrame, intervals: Intervals, device_owners: DataFrame) -> tuple[DataFrame, Intervals]:
@@ -46,7 +50,7 @@ def _on_one_key(readings: DataFrame, intervals: Intervals, device_owners: DataFr
     If the owners are too many to broadcast, copying each interval to its user's devices spares the
     readings, by far the largest table, a shuffle. That is ruled out if a user has very many devices.
     """
-    owners = device_owners.select("device_id", "user_id")
+    owners = reusable(device_owners.select("device_id", "user_id"))
     if fits_broadcast(owners):
         return readings.join(F.broadcast(owners), "device_id"), intervals
     if owners.groupBy("user_id").count().where(F.col("count") > _MAX_INTERVAL_COPIES).isEmpty():
@@ -62,24 +66,37 @@ def session_readings(readings: DataFrame, sessions: DataFrame, device_owners: Da
     return join_points(points, "reading_time", workouts).select(*SESSION_KEY, *READING_KEY, "heart_rate", elapsed)
 
 
+def session_rates(readings: DataFrame, sessions: DataFrame, device_owners: DataFrame) -> DataFrame:
+    """The `RATE_STATISTICS` per session and day."""
+    points, workouts = _on_one_key(readings, _session_intervals(sessions), device_owners)
+    dated = points.withColumn("date", day_of("reading_time"))
+    rates = summarize_points(dated, "reading_time", "heart_rate", workouts, by=["date"], per=SESSION_KEY)
+    return rates.selectExpr(*SUMMARY_KEY, "count", "min", "sum / count", "max").toDF(*SUMMARY_KEY, *RATE_STATISTICS)
+
+
+def with_demographics(rates: DataFrame, profiles: DataFrame, like: DataFrame) -> DataFrame:
+    """`session_rates` with the user's demographics, if there are any. Hot users are looked for in `like`."""
+    labelled = join_dimension(rates, profiles.select("user_id", *DEMOGRAPHICS), ["user_id"], like=like)
+    return labelled.select(*SUMMARY_KEY, *DEMOGRAPHICS, *RATE_STATISTICS)
+
+
 def workout_summary(
     readings: DataFrame, sessions: DataFrame, device_owners: DataFrame, profiles: DataFrame
 ) -> DataFrame:
     """Heart-rate statistics per session and day, with the user's current demographics if there are any."""
-    points, workouts = _on_one_key(readings, _session_intervals(sessions), device_owners)
-    dated = points.withColumn("date", day_of("reading_time"))
-    rates = summarize_points(dated, "reading_time", "heart_rate", workouts, by=["date"], per=SESSION_KEY)
-    return join_dimension(rates, profiles.select("user_id", *DEMOGRAPHICS), ["user_id"], like=sessions).selectExpr(
-        "user_id",
-        "date",
-        "workout_id",
-        "session_id",
-        *DEMOGRAPHICS,
-        "count AS record_count",
-        "min AS min_bpm",
-        "sum / count AS avg_bpm",
-        "max AS max_bpm",
-    )
+    return with_demographics(session_rates(readings, sessions, device_owners), profiles, like=sessions)
+
+
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows in which two states of the workout summary differ by more than their mean, with their `op`.
+
+    Rows have their values `after`, which are null for a delete.
+    """
+    compared = F.struct(*DEMOGRAPHICS, *(name for name in RATE_STATISTICS if name != "avg_bpm"))
+    old = before.select(*SUMMARY_KEY, compared.alias("_old"))
+    op = F.when(F.isnull("_old"), "insert").when(F.isnull("_new"), "delete").otherwise("update")
+    changed = old.join(after.withColumn("_new", compared), list(SUMMARY_KEY), "full").where("NOT _old <=> _new")
+    return changed.select(*SUMMARY_KEY, op.alias("op"), *DEMOGRAPHICS, *RATE_STATISTICS)
 
 
 def gym_summary(visits: DataFrame, sessions: DataFrame, address_owners: DataFrame) -> DataFrame:

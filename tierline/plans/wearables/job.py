@@ -4,62 +4,53 @@
     process: registration_raw -> device_owners, address_owners
              topic_raw -> heart_rates, sessions, visits, user_profile_history
              silver -> workout_bpm_summary, gym_activity_summary
+             silver -> heart_rate_windows, session_readings (if monitored)
+
+Each half runs through its backlog or non-stop, on a trigger of its own.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans.wearables import feeds, gold, loads
-from tierline.session import side_by_side
+from tierline.plans.wearables import feeds, loads
+from tierline.plans.wearables.refresh import WearableTables
+from tierline.session import cached
+from tierline.streaming.jobs import Job
 from tierline.streaming.runs import Run
 from tierline.streaming.sinks import Sinks
+from tierline.tables.table import BatchId
 from tierline.tables.warehouse import Warehouse
 
-WORKOUT_SUMMARY, GYM_SUMMARY = "workout_bpm_summary", "gym_activity_summary"
-
 
 def open_warehouse(spark: SparkSession, environment: str, root: str, product: str = "wearables") -> Warehouse:
     """The wearable tables of the development, test or production environment."""
     return Warehouse.for_environment(spark, product, environment, root)
 
 
-def ingest(warehouse: Warehouse, registrations: DataFrame, records: DataFrame) -> None:
-    """Store a batch of registrations and the backlog of a stream of broker records in bronze, unchanged."""
-    with loads.start_raw_records(Sinks(warehouse), records) as run:
-        loads.load_registrations(warehouse, registrations)
-        run.finish()
+def ingestion(warehouse: Warehouse, registrations: DataFrame, records: DataFrame) -> Job:
+    """Stores a batch of registrations and a stream of broker records in bronze, unchanged."""
 
+    def chain(sinks: Sinks) -> Iterator[Run]:
+        loads.load_registrations(warehouse, registrations)
+        yield loads.start_raw_records(sinks, records)
 
-def process(warehouse: Warehouse) -> None:
-    """Apply what is new in bronze to silver, then replace both gold tables."""
-    if not warehouse.table("registration_raw").exists():
-        raise LookupError(f"Nothing has been ingested into {warehouse.root.uri} yet.")
+    return Job(warehouse, [chain])
 
-    def catch_up(feed: Callable[[DataFrame], DataFrame], start: Callable[[Sinks, DataFrame], Run]) -> None:
-        start(Sinks(warehouse), feed(loads.raw_records(warehouse).stream())).finish()
 
-    silver_loads = [
-        partial(catch_up, feeds.bpm_readings, loads.start_readings),
-        partial(catch_up, feeds.profile_changes, loads.start_profile_history),
-        partial(catch_up, feeds.workout_events, loads.start_sessions),
-        partial(catch_up, feeds.gym_visits, loads.start_visits),
-        partial(loads.write_device_owners, warehouse),
-        partial(loads.write_address_owners, warehouse),
-    ]
-    side_by_side(warehouse.spark, silver_loads)
-    side_by_side(warehouse.spark, [partial(_write_workout_summary, warehouse), partial(_write_gym_summary, warehouse)])
+def processing(warehouse: Warehouse, window_minutes: int | None = None) -> Job:
+    """Applies what is new in bronze to silver and gold and, given `window_minutes`, to the monitoring tables."""
 
+    def chain(sinks: Sinks) -> Iterator[Run]:
+        if not warehouse.table("registration_raw").exists():
+            raise LookupError(f"Nothing has been ingested into {warehouse.root.uri} yet.")
+        rows = feeds.merged(loads.raw_records(warehouse).stream(), warehouse.table("registration_raw").stream())
+        tables = WearableTables(warehouse, feeds.Arrivals.split_from(rows), window_minutes)
 
-def _write_workout_summary(warehouse: Warehouse) -> None:
-    readings, sessions, owners, history = (
-        warehouse.table(name).read() for name in ("heart_rates", "sessions", "device_owners", "user_profile_history")
-    )
-    summary = gold.workout_summary(readings, sessions, owners, history.where("is_current"))
-    warehouse.table(WORKOUT_SUMMARY).replace(summary)
+        def apply(batch: DataFrame, batch_id: BatchId) -> None:
+            with cached(batch, eager=True):
+                tables.apply(feeds.Arrivals.split_from(batch), batch_id)
 
+        yield sinks.each_batch(rows, "processing", apply)
 
-def _write_gym_summary(warehouse: Warehouse) -> None:
-    visits, sessions, owners = (warehouse.table(name).read() for name in ("visits", "sessions", "address_owners"))
-    warehouse.table(GYM_SUMMARY).replace(gold.gym_summary(visits, sessions, owners))
+    return Job(warehouse, [chain])

@@ -1,5 +1,6 @@
 """The loads that keep each wearable table current. All resume from their checkpoints."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from tierline.sources.datasets import SCHEMAS
 from tierline.sources.topics import OK, RECORD_ID, decode
 from tierline.streaming.runs import Run
 from tierline.streaming.sinks import Sinks
+from tierline.tables.history import HistoryTable
 from tierline.tables.sink_table import SinkTable
 from tierline.tables.table import BatchId, Table
-from tierline.tables.upsert import upsert
+from tierline.tables.upsert import Reducer, by_age, by_key, lookup, refresh, upsert
 from tierline.tables.warehouse import Warehouse
 
 REJECTED_RECORDS = "rejected_records"
@@ -27,6 +29,13 @@ STORED_READING_KEY = (*silver.READING_KEY, "reading_date")
 _STORED_VISIT_KEY = (*silver.VISIT_KEY, "login_month")
 _STORED_RECORD_KEY = (*RECORD_ID, "record_time", "record_month")
 
+_VISIT_SCHEMA = """
+    mac_address string, gym string, login_time timestamp_ntz, logout_time timestamp_ntz, status string,
+    minutes_in_gym double, login_month date"""
+_SESSION_SCHEMA = f"""
+    user_id bigint, workout_id bigint, session_id bigint, start_time timestamp_ntz, stop_time timestamp_ntz,
+    {silver.LAST_STOP} timestamp_ntz, status string, minutes double"""
+
 
 def raw_records(warehouse: Warehouse) -> SinkTable:
     """The bronze table of broker records, as they were delivered."""
@@ -43,20 +52,37 @@ def load_registrations(warehouse: Warehouse, batch: DataFrame) -> Table:
     bronze = warehouse.table("registration_raw").declare(batch.schema)
     if not bronze.is_empty():
         batch = join_null_safe(batch, bronze.read().distinct(), batch.columns, "left_anti")
-    bronze.append(batch)
+    if not batch.isEmpty():
+        bronze.append(batch)
     return bronze
 
 
-def write_device_owners(warehouse: Warehouse) -> Table:
-    """Replace `device_owners` from all stored registrations."""
-    registrations = warehouse.table("registration_raw").read()
-    return warehouse.table("device_owners").replace(silver.device_registry(registrations))
+def device_owner_table(warehouse: Warehouse) -> Table:
+    """The silver table `device_owners`, declared if need be."""
+    schema = "device_id bigint, user_id bigint, mac_address string, registration_timestamp timestamp_ntz"
+    return warehouse.table("device_owners").declare(f"{schema}, owner_count bigint")
+
+
+def address_owner_table(warehouse: Warehouse) -> Table:
+    """The silver table `address_owners`, declared if need be."""
+    return warehouse.table("address_owners").declare("mac_address string, user_id bigint")
+
+
+def store_device_owners(warehouse: Warehouse, new: DataFrame) -> None:
+    """Work out again who owns the devices of some `new` registrations, which are in bronze already."""
+    _store_owners(warehouse, device_owner_table(warehouse), new, "device_id", silver.device_registry)
+
 
+def store_address_owners(warehouse: Warehouse, new: DataFrame) -> None:
+    """Work out again who owns the addresses of some `new` registrations, which are in bronze already."""
+    owners_of = partial(silver.owners, key="mac_address")
+    _store_owners(warehouse, address_owner_table(warehouse), new, "mac_address", owners_of)
 
-def write_address_owners(warehouse: Warehouse) -> Table:
-    """Replace `address_owners` from all stored registrations."""
-    registrations = warehouse.table("registration_raw").read()
-    return warehouse.table("address_owners").replace(silver.owners(registrations, "mac_address"))
+
+def _store_owners(warehouse: Warehouse, table: Table, new: DataFrame, key: str, owners_of: Reducer) -> None:
+    bronze = warehouse.table("registration_raw")
+    claims = bronze.read() if table.is_empty() else lookup(bronze, new, [key])
+    refresh(table, owners_of(claims), new, [key], by_key([key]))
 
 
 def start_typed_records(sinks: Sinks, records: DataFrame) -> Run:
@@ -115,6 +141,11 @@ def dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reading_date", day_of("reading_time"))
 
 
+def profile_history(warehouse: Warehouse, changes: DataFrame) -> HistoryTable:
+    """The silver table `user_profile_history` for messages like `changes`, declared if need be."""
+    return HistoryTable.declared(warehouse, "user_profile_history", changes, silver.PROFILE_CHANGES)
+
+
 def reading_table(warehouse: Warehouse) -> Table:
     """The silver table `heart_rates`, declared if need be."""
     schema = f"{SCHEMAS['bpm_readings']}, reading_date date"
@@ -128,23 +159,42 @@ def store_readings(table: Table, readings: DataFrame) -> None:
 
 def start_readings(sinks: Sinks, readings: DataFrame) -> Run:
     """Keep one valid reading per device and instant in `heart_rates`."""
-    valid = dated(silver.valid_readings(readings))
-    return sinks.upsert(valid, reading_table(sinks.warehouse), STORED_READING_KEY, silver.first_readings)
+    return _start(sinks, dated(silver.valid_readings(readings)), reading_table(sinks.warehouse), store_readings)
 
 
-def start_visits(sinks: Sinks, visits: DataFrame) -> Run:
-    """Keep one row per gym visit in `visits`, completing it when its logout arrives."""
+def visit_table(warehouse: Warehouse) -> Table:
+    """The silver table `visits`, declared if need be."""
+    return warehouse.table("visits").declare(_VISIT_SCHEMA, partition_by=["login_month"])
+
+
+def store_visits(table: Table, visits: DataFrame) -> None:
+    """Fold valid gym entries and exits into the `visit_table`."""
 
     def complete(rows: DataFrame) -> DataFrame:
         return silver.complete_visits(rows).withColumn("login_month", month_of("login_time"))
 
-    valid = silver.valid_visits(visits)
-    table = sinks.warehouse.table("visits").declare(complete(valid).schema, partition_by=["login_month"])
-    return sinks.upsert(valid, table, _STORED_VISIT_KEY, complete)
+    upsert(table, visits, _STORED_VISIT_KEY, complete)
+
+
+def start_visits(sinks: Sinks, visits: DataFrame) -> Run:
+    """Keep one row per gym visit in `visits`, completing it when its logout arrives."""
+    return _start(sinks, silver.valid_visits(visits), visit_table(sinks.warehouse), store_visits)
+
+
+def session_table(warehouse: Warehouse) -> Table:
+    """The silver table `sessions`, declared if need be."""
+    return warehouse.table("sessions").declare(_SESSION_SCHEMA)
+
+
+def store_sessions(table: Table, ends: DataFrame) -> None:
+    """Fold the ends of sessions into the `session_table`."""
+    upsert(table, ends, silver.SESSION_KEY, silver.pair_ends, by_age(F.coalesce("start_time", "stop_time")))
 
 
 def start_sessions(sinks: Sinks, events: DataFrame) -> Run:
     """Keep one row per workout session in `sessions`. Unfinished ones wait there for their other end."""
-    ends = silver.session_ends(events)
-    table = sinks.warehouse.table("sessions").declare(silver.pair_ends(ends).schema)
-    return sinks.upsert(ends, table, silver.SESSION_KEY, silver.pair_ends)
+    return _start(sinks, silver.session_ends(events), session_table(sinks.warehouse), store_sessions)
+
+
+def _start(sinks: Sinks, stream: DataFrame, table: Table, store: Callable[[Table, DataFrame], None]) -> Run:
+    return sinks.each_batch(stream, table.folder.name, lambda batch, _: store(table, batch))

@@ -1,9 +1,11 @@
 """Streams that keep health figures current as readings and workout events arrive.
 
-The rate monitor and the session join maintain the silver tables that they read. A table has one
-writer, so give each of them a warehouse of its own.
+`RateWindows` and `SessionReadings` are fed by the wearable job from its own silver tables. Each also has a
+stream that runs it alone; such a stream writes silver tables itself, so give it a warehouse of its own.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -12,18 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.times import day_of, minutes_between
-from tierline.plans.wearables import gold, silver
-from tierline.plans.wearables.loads import STORED_READING_KEY, dated, reading_table, store_readings
-from tierline.session import cached, side_by_side
+from tierline.functions.times import minutes_between
+from tierline.plans.wearables import gold, loads, silver
+from tierline.plans.wearables.scope import UserDays
+from tierline.session import cached, side_by_side, task_count
 from tierline.streaming.runs import Run
 from tierline.streaming.sessions import live_sessions
 from tierline.streaming.sinks import Sinks
 from tierline.tables.sink_table import SinkTable
 from tierline.tables.table import BatchId, Table
-from tierline.tables.upsert import candidates, lookup, reconcile, refresh, upsert
+from tierline.tables.upsert import candidates, lookup, refresh
 from tierline.tables.warehouse import Warehouse
 
+_STATE_BUCKETS_PER_TASK = 8
+
+_WINDOW_KEY = ["device_id", "window_start", "reading_date"]
+_WINDOW_SCHEMA = """
+    device_id bigint, window_start timestamp_ntz, reading_date date, record_count bigint, min_bpm double,
+    avg_bpm double, max_bpm double, last_reading timestamp_ntz"""
+
 _SESSION_READING_SCHEMA = """
     user_id bigint, workout_id bigint, session_id bigint, device_id bigint, reading_time timestamp_ntz,
     heart_rate double, seconds_into_session double, reading_date date"""
@@ -40,94 +49,131 @@ def start_device_totals(sinks: Sinks, readings: DataFrame) -> Run:
     return sinks.changed_rows(totals, "device_totals", ["device_id"])
 
 
-def start_rate_monitor(sinks: Sinks, readings: DataFrame, minutes: int = 5) -> Run:
-    """Keep statistics of the clean readings per device and window in `heart_rate_windows`.
+@dataclass(frozen=True)
+class RateWindows:
+    """The `table` of statistics per device and window of `minutes`, over the stored clean `readings`.
 
     A watermark would drop late readings, and without one Spark's state would grow for ever. So the
-    windows that a batch touches are computed again from the stored clean readings.
+    windows that new readings touch are computed again.
     """
-    warehouse, keys = sinks.warehouse, ["device_id", "window_start", "reading_date"]
-    windowed = partial(gold.with_window_start, minutes=minutes)
-
-    def statistics(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*gold.rate_statistics())
 
-    valid, clean = dated(silver.valid_readings(readings)), reading_table(warehouse)
-    windows = warehouse.table("heart_rate_windows")
-    windows.declare(statistics(windowed(valid)).schema, partition_by=["reading_date"])
+    table: Table
+    readings: Table
+    minutes: int
+
+    @classmethod
+    def declared(cls, warehouse: Warehouse, minutes: int | None) -> RateWindows | None:
+        """The warehouse's windows, whose length cannot change. None if it has none and no length is given."""
+        table = warehouse.table("heart_rate_windows")
+        stored = table.definition.properties.get("minutes") if table.exists() else None
+        if minutes and not stored:
+            table.declare(_WINDOW_SCHEMA, partition_by=["reading_date"]).set_properties({"minutes": minutes})
+        elif minutes and minutes != stored:
+            raise ValueError(f"{table.name} has windows of {stored} minutes, not of {minutes}.")
+        return cls(table, loads.reading_table(warehouse), minutes or stored) if minutes or stored else None
+
+    def build(self) -> DataFrame:
+        """All windows."""
+        return self._statistics(gold.with_window_start(self.readings.read(), self.minutes))
+
+    def update(self, new_readings: DataFrame) -> None:
+        """Bring the table up to date with dated readings that have just been stored."""
+        if self.table.is_empty():
+            self.table.append(self.build())
+            return
+        touched = gold.with_window_start(new_readings, self.minutes).select(*_WINDOW_KEY).distinct()
+        nearby = gold.with_window_start(candidates(self.readings, new_readings, ["reading_date"]), self.minutes)
+        refresh(self.table, self._statistics(nearby.join(touched, _WINDOW_KEY, "left_semi")), touched, _WINDOW_KEY)
+
+    @staticmethod
+    def _statistics(windowed: DataFrame) -> DataFrame:
+        return windowed.groupBy(*_WINDOW_KEY).agg(*gold.rate_statistics(), F.max("reading_time").alias("last_reading"))
 
-    def compute_windows_again(batch: DataFrame) -> None:
-        touched = windowed(batch).select(*keys).distinct()
-        inputs = windowed(candidates(clean, batch, ["reading_date"])).join(touched, keys, "left_semi")
-        refresh(windows, statistics(inputs), keys, touched, keys)
 
+def start_rate_monitor(sinks: Sinks, readings: DataFrame, minutes: int = 5) -> Run:
+    """Clean a stream of readings, and keep their `RateWindows` in `heart_rate_windows`."""
+    windows = RateWindows.declared(sinks.warehouse, minutes)
     return sinks.derived(
-        valid,
-        windows,
-        store=lambda batch, _: store_readings(clean, batch),
-        build=lambda: statistics(windowed(clean.read())),
-        update=compute_windows_again,
+        loads.dated(silver.valid_readings(readings)),
+        windows.table,
+        store=lambda batch, _: loads.store_readings(windows.readings, batch),
+        build=windows.build,
+        update=windows.update,
     )
 
 
+@dataclass(frozen=True)
+class SessionReadings:
+    """The `table` of each stored clean reading with the stored sessions that it falls in."""
+
+    table: Table
+    readings: Table
+    sessions: Table
+
+    @classmethod
+    def declared(cls, warehouse: Warehouse) -> SessionReadings:
+        table = warehouse.table("session_readings").declare(_SESSION_READING_SCHEMA, partition_by=["reading_date"])
+        return cls(table, loads.reading_table(warehouse), loads.session_table(warehouse))
+
+    def build(self, device_owners: DataFrame) -> DataFrame:
+        """All matches."""
+        return loads.dated(gold.session_readings(self.readings.read(), self.sessions.read(), device_owners))
+
+    def update(self, days: UserDays, device_owners: DataFrame) -> None:
+        """Replace the matches of some users' days."""
+        matches = loads.dated(gold.session_readings(days.readings, days.sessions, device_owners))
+        refresh(self.table, matches, days.pairs, days.pairs.columns)
+
+
 def start_session_readings(sinks: Sinks, readings: DataFrame, events: DataFrame, device_owners: DataFrame) -> Run:
     """Join the two streams into `session_readings`: each clean reading with the sessions it falls in.
 
     Spark's stream-stream join cannot take back a match when an earlier start or stop arrives late.
-    Here each batch matches its readings with the stored sessions and its sessions with the stored
-    readings, and replaces the earlier matches of both.
+    Here each batch is stored, and the users' days that it affects are matched again.
     """
-    ends = silver.session_ends(events)
-    both = dated(silver.valid_readings(readings)).unionByName(ends, allowMissingColumns=True)
-    join = _SessionJoin(
-        reading_table(sinks.warehouse),
-        sinks.warehouse.table("sessions").declare(silver.pair_ends(ends).schema),
-        sinks.warehouse.table("session_readings").declare(_SESSION_READING_SCHEMA, partition_by=["reading_date"]),
-        device_owners,
-    )
-    return sinks.derived(both, join.matches, store=join.store, build=join.match_all, update=join.match_again)
-
+    join, valid = SessionReadings.declared(sinks.warehouse), loads.dated(silver.valid_readings(readings))
 
-@dataclass(frozen=True)
-class _SessionJoin:
-    """Keeps `matches` from batches in which a row is a reading if it has a device, and else a session's end."""
-
-    readings: Table
-    sessions: Table
-    matches: Table
-    device_owners: DataFrame
+    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_reading = F.isnotnull("device_id")
+        return batch.where(is_reading).select(*valid.columns), batch.where(~is_reading).drop(*valid.columns)
 
-    def store(self, batch: DataFrame, _: BatchId) -> None:
+    def store(batch: DataFrame, _: BatchId) -> None:
         with cached(batch, eager=True):
-            new_readings, new_ends = self._split(batch)
-            store_ends = partial(upsert, self.sessions, new_ends, silver.SESSION_KEY, silver.pair_ends)
-            side_by_side(batch.sparkSession, [partial(store_readings, self.readings, new_readings), store_ends])
-
-    def match_all(self) -> DataFrame:
-        return self._match(self.readings.read(), self.sessions.read())
-
-    def match_again(self, batch: DataFrame) -> None:
-        new_readings, new_ends = self._split(batch)
-        changed_readings = lookup(self.readings, new_readings, STORED_READING_KEY)
-        changed_sessions = lookup(self.sessions, new_ends, silver.SESSION_KEY)
-        # A start only ever moves earlier, so no old or new match of these sessions precedes this day.
-        first_day = changed_sessions.agg(F.min(day_of("start_time")).cast("string")).first()[0]
-        since = F.col("reading_date") >= F.lit(first_day).cast("date")
-
-        stored = lookup(self.matches, new_readings, STORED_READING_KEY).union(
-            lookup(self.matches, new_ends, silver.SESSION_KEY).where(since)
-        )
-        wanted = self._match(changed_readings, self.sessions.read()).union(
-            self._match(self.readings.read().where(since), changed_sessions)
+            new_readings, new_ends = split(batch)
+            store_ends = partial(loads.store_sessions, join.sessions, new_ends)
+            side_by_side(batch.sparkSession, [partial(loads.store_readings, join.readings, new_readings), store_ends])
+
+    def match_again(batch: DataFrame) -> None:
+        new_readings, new_ends = split(batch)
+        changed = lookup(join.sessions, new_ends, silver.SESSION_KEY)
+        days = UserDays.affected(join.readings, join.sessions, device_owners, new_readings, changed)
+        join.update(days, device_owners)
+
+    both = valid.unionByName(silver.session_ends(events), allowMissingColumns=True)
+    return sinks.derived(both, join.table, store=store, build=partial(join.build, device_owners), update=match_again)
+
+
+def live_status(warehouse: Warehouse) -> DataFrame:
+    """Per watch, from the tables of a monitored job: its owner, its readings so far and its latest window."""
+    windows = warehouse.table("heart_rate_windows").read()
+    latest = F.max(F.struct("window_start", "avg_bpm", "max_bpm", "last_reading")).alias("latest")
+    devices = windows.groupBy("device_id").agg(F.sum("record_count").alias("record_count"), latest)
+    matched = warehouse.table("session_readings").read().select(*silver.READING_KEY).distinct()
+    owners = warehouse.table("device_owners").read().select("device_id", "user_id")
+    return (
+        devices.join(matched.groupBy("device_id").count(), "device_id", "left")
+        .join(owners, "device_id", "left")
+        .selectExpr(
+            "device_id",
+            "user_id",
+            "record_count",
+            "latest.last_reading",
+            "coalesce(count, 0) AS session_readings",
+            "latest.window_start",
+            "latest.avg_bpm AS window_avg_bpm",
+            "latest.max_bpm AS window_max_bpm",
         )
-        reconcile(self.matches, stored.distinct(), wanted.distinct(), [*silver.SESSION_KEY, *silver.READING_KEY])
-
-    def _split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_reading, columns = F.isnotnull("device_id"), self.readings.schema.names
-        return batch.where(is_reading).select(*columns), batch.where(~is_reading).drop(*columns)
-
-    def _match(self, readings: DataFrame, sessions: DataFrame) -> DataFrame:
-        return dated(gold.session_readings(readings, sessions, self.device_owners))
+    )
 
 
 def live_session_table(warehouse: Warehouse) -> SinkTable:
@@ -140,10 +186,18 @@ def start_live_sessions(
     events: DataFrame,
     lateness: timedelta = timedelta(hours=1),
     max_length: timedelta = timedelta(hours=12),
-    buckets: int = 64,
+    memory: timedelta = timedelta(hours=24),
 ) -> Run:
-    """Append each workout to `live_sessions` soon after it ends. The table `sessions` has the complete record."""
+    """Append each workout to `live_sessions` soon after it ends. The table `sessions` has the complete record.
+
+    The first run sizes the state's buckets to the cluster, and keeps their number beside the checkpoint.
+    """
+    sizing = sinks.warehouse.checkpoints / "live_sessions_buckets"
+    if not sizing.exists():
+        with sizing.staged() as draft:
+            draft.write_text(str(_STATE_BUCKETS_PER_TASK * task_count(sinks.warehouse.spark)))
     flagged = silver.valid_events(events).withColumn("is_start", F.col("action") == "start")
-    ended = live_sessions(flagged, silver.SESSION_KEY, lateness=lateness, max_length=max_length, buckets=buckets)
+    limits = {"lateness": lateness, "max_length": max_length, "memory": memory}
+    ended = live_sessions(flagged, silver.SESSION_KEY, **limits, buckets=int(sizing.read_text()))
     minutes = F.when(F.col("status") == "closed", minutes_between(F.col("start_time"), F.col("stop_time")))
     return sinks.append(ended.withColumn("minutes", minutes), live_session_table(sinks.warehouse))

@@ -17,6 +17,9 @@ READING_KEY = ("device_id", "reading_time")
 VISIT_KEY = ("mac_address", "gym", "login_time")
 SESSION_KEY = ("user_id", "workout_id", "session_id")
 
+# A session's latest stop. Late events only move its ends earlier, so it has never covered any time beyond this.
+LAST_STOP = "last_stop_time"
+
 PROFILE_CHANGES = ChangeFeed(
     keys=["user_id"],
     values=["name", "age", "sex", "city", "state"],
@@ -114,7 +117,7 @@ def valid_events(events: DataFrame) -> DataFrame:
 def session_ends(events: DataFrame) -> DataFrame:
     """Each valid event as a session of which only the `start_time` or the `stop_time` is known."""
     ends = [F.when(F.col("action") == end, F.col("event_time")).alias(f"{end}_time") for end in ("start", "stop")]
-    return valid_events(events).select(*SESSION_KEY, *ends)
+    return valid_events(events).select(*SESSION_KEY, *ends).withColumn(LAST_STOP, F.col("stop_time"))
 
 
 def pair_ends(ends: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def pair_ends(ends: DataFrame) -> DataFrame:
     status = F.when(start.isNull(), "no_start").when(stop.isNull(), "no_stop").when(stop > start, "closed")
     return (
         ends.groupBy(*SESSION_KEY)
-        .agg(F.min(start).alias("start_time"), F.min(stop).alias("stop_time"))
+        .agg(F.min(start).alias("start_time"), F.min(stop).alias("stop_time"), F.max(LAST_STOP).alias(LAST_STOP))
         .withColumn("status", status.otherwise("invalid"))
         .withColumn("minutes", F.when(stop > start, minutes_between(start, stop)))
     )
@@ -131,4 +134,4 @@ def pair_ends(ends: DataFrame) -> DataFrame:
 
 def sessions(events: DataFrame) -> DataFrame:
     """The silver sessions of a whole feed."""
-    return pair_ends(session_ends(events))
+    return pair_ends(session_ends(events)).drop(LAST_STOP)

@@ -1,16 +1,20 @@
 """Finding skew, and laying tables out so that work is even and filters skip files."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.keys import hash_bucket, suffixed_key
 from tierline.operators import sharding, skew
+from tierline.operators.joins import join_dimension
+from tierline.operators.quality import ConstraintViolation, fails
 from tierline.operators.sharding import SHARD
 from tierline.plans.retail.layers import with_invoice_date
-from tierline.queries.common import DATED_LINES_CTE
+from tierline.queries.common import DATED_LINES_CTE, FIRST_LOAD
 from tierline.sources.datasets import read_dataset
+from tierline.tables.compaction import optimize, read_with_shards
 from tierline.tables.warehouse import Warehouse
 
 
@@ -50,6 +54,15 @@ def salting_effect(spark: SparkSession, data_dir: str, partitions: int = 16, sal
     return profile("country").union(profile("salted_country"))
 
 
+def randomly_salted_lines(spark: SparkSession, data_dir: str, salts: int = 5, seed: int = 0) -> DataFrame:
+    """Split each country into evenly filled sub-keys by a random salt, and spread the invoice lines by those."""
+    lines = read_dataset(spark, data_dir, "invoice_feed").select("line_id", "country")
+    salted = skew.salt_randomly(lines, "country", salts, seed)
+    sizes = salted.groupBy("new_key").agg(F.count("*").alias("key_rows"))
+    spread = join_dimension(salted, sizes, ["new_key"], "inner").hint("rebalance", "new_key")
+    return spread.select(*salted.columns, "key_rows")
+
+
 def monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the invoice lines into one folder per year and month, and sum up what each folder holds."""
     month = ["invoice_year", "invoice_month"]
@@ -99,3 +112,20 @@ def zorder_shards(spark: SparkSession, data_dir: str, shards: int = 64) -> DataF
     columns = ["customerid", "load_time"]
     sharded = sharding.shard_by_zorder(read_dataset(spark, data_dir, "invoice_feed"), columns, shards)
     return _stored(sharded, sort_by=columns).select("line_id", *columns, SHARD)
+
+
+def optimized_table(spark: SparkSession, data_dir: str, shards: int = 64) -> DataFrame:
+    """Load a table that has a constraint and a generated column, Z-order it in place, and go on appending to it."""
+    columns, rule = ["line_id", "customerid", "load_time", "quantity", "unitprice"], "quantity > 0"
+    feed = read_dataset(spark, data_dir, "invoice_feed").select(*columns)
+    table = Warehouse.scratch(spark).table("invoice_lines")
+    rules = {"generated": {"amount": "quantity * unitprice"}, "constraints": {"positive_quantity": rule}}
+    table.declare(f"{feed.schema.toDDL()}, amount double", **rules)
+    passing, is_early = feed.where(rule), F.expr("load_time < TIMESTAMP_NTZ '2022-10-01 00:00:00'")
+    for load in (F.expr(FIRST_LOAD), is_early & ~F.expr(FIRST_LOAD)):
+        table.append(passing.where(load))
+    optimize(table, ["customerid", "load_time"], shards)
+    table.append(passing.where(~is_early))
+    with suppress(ConstraintViolation):
+        table.append(feed.where(fails(rule)))
+    return read_with_shards(table)

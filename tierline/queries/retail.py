@@ -1,9 +1,13 @@
 """The retail job's tables, and reports on them."""
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.times import day_of
 from tierline.operators.dedup import count_copies
 from tierline.plans.retail import job, layers, reports
 from tierline.queries.common import (
@@ -15,13 +19,17 @@ from tierline.queries.common import (
     misfit_sql,
     typed_sql,
 )
+from tierline.session import cut_lineage, side_by_side
 from tierline.sources.csv_types import rescued_values
 from tierline.sources.datasets import read_dataset, stream_dataset
 from tierline.sources.landing import land_files, stamp_archived
 from tierline.streaming.sinks import Sinks
+from tierline.streaming.triggers import Trigger, on_arrival
 from tierline.tables.warehouse import Warehouse
 
 _RAW_INVOICE_COLUMNS = [header.lower() for header in layers.INVOICE_COLUMNS]
+_INVOICE_TABLES = ("invoice_raw", "invoice_cleaned", "invoices")
+_TABLES = ("customer_raw", "customer_cleaned", "customers", *_INVOICE_TABLES, job.DAILY_SALES)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,13 +159,19 @@ GROUP BY ALL
 """
 
 
-def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the customer and invoice files, run the whole retail job on them and return its gold table."""
-    warehouse = Warehouse.scratch(spark)
-    landing = warehouse.root / "landing"
-    for folder in ("customers", "invoices"):
-        land_files(archived_files(spark, data_dir, folder), landing / folder)
-    return job.run_retail(warehouse, landing.uri, stamp_archived).read()
+def _land(warehouse: Warehouse, data_dir: str, delivery: Column) -> str:
+    """Land those customer and invoice files that belong to a delivery. Returns the landing folder."""
+    spark, landing = warehouse.spark, warehouse.root / "landing"
+    archives = {folder: archived_files(spark, data_dir, folder).where(delivery) for folder in ("customers", "invoices")}
+    side_by_side(spark, [partial(land_files, files, landing / folder) for folder, files in archives.items()])
+    return landing.uri
+
+
+def medallion_run(spark: SparkSession, data_dir: str, restart_on: date = date(2022, 12, 29)) -> DataFrame:
+    """Run the whole retail job on the earlier files, stop, land the rest, restart, and return the gold table."""
+    warehouse, is_earlier = Warehouse.scratch(spark), day_of("arrived_at") < restart_on
+    job.run_retail(warehouse, _land(warehouse, data_dir, is_earlier), stamp_archived)
+    return job.run_retail(warehouse, _land(warehouse, data_dir, ~is_earlier), stamp_archived).read()
 
 
 DAILY_SALES_FROM_FILES_SQL = f"""
@@ -169,6 +183,88 @@ SELECT * FROM ({DAILY_SALES_SQL})
 """
 
 
+def continuous_run(
+    spark: SparkSession, data_dir: str, second_delivery_on: date = date(2022, 7, 1), trigger: Trigger = on_arrival
+) -> DataFrame:
+    """Keep the retail job running while files land in two deliveries, and show each table's size after each."""
+    warehouse, is_first = Warehouse.scratch(spark), day_of("arrived_at") < second_delivery_on
+
+    def size(name: str) -> DataFrame:
+        spark.catalog.refreshTable(warehouse.qualified(name))
+        units = "sum(quantity)" if name in _INVOICE_TABLES else "bigint(NULL)"
+        rows = spark.table(warehouse.qualified(name))
+        return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{units} AS units")
+
+    def sizes(delivery_no: int) -> DataFrame:
+        stacked = reduce(DataFrame.union, map(size, _TABLES))
+        return cut_lineage(stacked.select(F.lit(delivery_no).alias("delivery_no"), "*"))
+
+    with job.retail_job(warehouse, _land(warehouse, data_dir, is_first), stamp_archived).running(trigger) as running:
+        running.wait_until_idle()
+        first = sizes(1)
+        _land(warehouse, data_dir, ~is_first)
+        running.wait_until_idle()
+        return first.union(sizes(2))
+
+
+_TABLE_SIZES_SQL = f"""
+WITH customer_feed AS (
+    SELECT *, row_number() OVER (ORDER BY customername NULLS FIRST) AS line_id FROM ({BRONZE_CUSTOMERS_SQL})),
+invoice_feed AS (
+    SELECT *, row_number() OVER (
+        ORDER BY quantity NULLS FIRST, unitprice NULLS FIRST, country NULLS FIRST) AS line_id
+    FROM ({BRONZE_INVOICES_SQL}))
+SELECT 'customer_raw' AS table_name, count(*) AS row_count, NULL::BIGINT AS units FROM customer_feed
+UNION ALL SELECT 'customer_cleaned', count(*), NULL FROM ({CUSTOMERS_CLEAN_SQL})
+UNION ALL SELECT 'customers', count(*), NULL FROM ({CUSTOMER_HISTORY_SQL})
+UNION ALL SELECT 'invoice_raw', count(*), sum(quantity)::BIGINT FROM invoice_feed
+UNION ALL SELECT 'invoice_cleaned', count(*), sum(quantity)::BIGINT FROM ({INVOICES_CLEAN_SQL})
+UNION ALL SELECT 'invoices', count(*), sum(quantity)::BIGINT FROM ({INVOICE_FACT_SQL})
+UNION ALL SELECT 'daily_sales_uk_2022', count(*), NULL FROM ({DAILY_SALES_SQL})
+"""
+
+TABLE_GROWTH_SQL = f"""
+WITH first_files AS (FROM landing_files WHERE arrived_at < '2022-07-01')
+SELECT 1 AS delivery_no, * FROM (WITH landing_files AS (FROM first_files) FROM ({_TABLE_SIZES_SQL}))
+UNION ALL SELECT 2, * FROM ({_TABLE_SIZES_SQL})
+"""
+
+
+def nightly_increment(spark: SparkSession, data_dir: str, night: date = date(2022, 12, 29)) -> DataFrame:
+    """Load the history into the fact table, then one night, then the rest, and report what each run wrote.
+
+    The table `invoice_runs` also keeps each run's duration.
+    """
+    warehouse, feed, day = Warehouse.scratch(spark), read_dataset(spark, data_dir, "invoice_feed"), day_of("load_time")
+    runs = warehouse.table("invoice_runs")
+    for run_no, lines in enumerate(map(feed.where, (day < night, day == night, day > night))):
+        increment = job.apply_increment(warehouse, lines)
+        written = [F.lit(getattr(increment, name)).cast("long").alias(name) for name in job.Increment._fields[:3]]
+        totals = warehouse.table("invoices").read().selectExpr("count(*) fact_rows", "coalesce(sum(quantity), 0) units")
+        run = F.lit(run_no).alias("run_no"), lines.agg(F.count("*")).scalar().alias("input_rows")
+        runs.append(totals.select(*run, *written, "*", F.lit(increment.seconds).alias("seconds")))
+    return runs.read().drop("seconds")
+
+
+INCREMENT_COUNTS_SQL = f"""
+WITH {DATED_LINES_CTE},
+lines AS (
+    SELECT *, 1 + sign(load_time::DATE - DATE '2022-12-29') AS run, invoiceno IS NOT NULL AND quantity > 0 AS is_valid
+    FROM dated_lines),
+winners AS (
+    FROM lines WHERE is_valid QUALIFY row_number() OVER (
+        PARTITION BY invoiceno, stockcode, invoice_date, run ORDER BY load_time DESC, line_id DESC) = 1),
+steps AS (
+    SELECT run, quantity, lag(quantity) OVER (PARTITION BY invoiceno, stockcode, invoice_date ORDER BY run) AS old
+    FROM winners)
+SELECT run_no, (SELECT count(*) FROM lines WHERE run = run_no) AS input_rows,
+       count(*) FILTER (run = run_no AND old IS NULL) AS added_rows,
+       count(old) FILTER (run = run_no) AS replaced_rows, count(run) - count(old) AS fact_rows,
+       coalesce(sum(quantity - coalesce(old, 0)), 0)::BIGINT AS units
+FROM (VALUES (0), (1), (2)) runs(run_no) LEFT JOIN steps ON run <= run_no GROUP BY run_no
+"""
+
+
 def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice feed into daily sales per country, which late lines and corrections keep changing."""
     warehouse = Warehouse.scratch(spark)

@@ -1,8 +1,15 @@
 """The wearable job's tables."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierline.plans.wearables import gold, job, loads, monitoring, silver
+from tierline.functions.times import day_of
+from tierline.plans.wearables import gold, loads, monitoring, silver
+from tierline.plans.wearables.feeds import Arrivals
+from tierline.plans.wearables.refresh import GYM_SUMMARY, WORKOUT_SUMMARY, WearableTables
 from tierline.queries.common import (
     ADDRESS_OWNERS_CTE,
     DEVICE_OWNERS_CTE,
@@ -11,10 +18,21 @@ from tierline.queries.common import (
     SESSIONS_CTE,
     VISITS_CTE,
 )
+from tierline.session import releasing_intermediates
 from tierline.sources.datasets import read_dataset, stream_dataset
 from tierline.streaming.sinks import Sinks
+from tierline.tables.table import BatchId
 from tierline.tables.warehouse import Warehouse
 
+# The column that says when a row of each feed arrived.
+_ARRIVAL_TIMES = {
+    "bpm_readings": "received_at",
+    "workout_events": "received_at",
+    "gym_visits": "received_at",
+    "profile_changes": "changed_at",
+    "device_registrations": "registration_timestamp",
+}
+
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream broker records into bronze, decode them into a table per topic, and show all side by side."""
@@ -53,8 +71,9 @@ FROM payloads
 def device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the registrations into bronze, and each watch's current owner into silver."""
     warehouse = Warehouse.scratch(spark)
-    loads.load_registrations(warehouse, read_dataset(spark, data_dir, "device_registrations"))
-    return loads.write_device_owners(warehouse).read()
+    bronze = loads.load_registrations(warehouse, read_dataset(spark, data_dir, "device_registrations"))
+    loads.store_device_owners(warehouse, bronze.read())
+    return warehouse.table("device_owners").read()
 
 
 DEVICE_REGISTRY_SQL = """
@@ -128,7 +147,7 @@ def workout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair streamed start and stop events into sessions, showing the incomplete ones too."""
     warehouse = Warehouse.scratch(spark)
     loads.start_sessions(Sinks(warehouse), stream_dataset(spark, data_dir, "workout_events")).finish()
-    return warehouse.table("sessions").read()
+    return warehouse.table("sessions").read().drop(silver.LAST_STOP)
 
 
 WORKOUT_SESSIONS_SQL = f"""
@@ -168,7 +187,7 @@ def rate_windows(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFr
     """Monitor heart rates per device in fixed windows, which late readings correct."""
     warehouse = Warehouse.scratch(spark)
     monitoring.start_rate_monitor(Sinks(warehouse), stream_dataset(spark, data_dir, "bpm_readings"), minutes).finish()
-    return warehouse.table("heart_rate_windows").read().drop("reading_date")
+    return warehouse.table("heart_rate_windows").read().drop("reading_date", "last_reading")
 
 
 RATE_WINDOWS_SQL = f"""
@@ -204,7 +223,7 @@ def workout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         silver.owners(read_dataset(spark, data_dir, "device_registrations"), "device_id"),
         silver.current_profiles(read_dataset(spark, data_dir, "profile_changes")),
     )
-    return Warehouse.scratch(spark).table(job.WORKOUT_SUMMARY).replace(summary).read()
+    return Warehouse.scratch(spark).table(WORKOUT_SUMMARY).replace(summary).read()
 
 
 WORKOUT_SUMMARY_SQL = f"""
@@ -221,7 +240,7 @@ def gym_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         silver.sessions(read_dataset(spark, data_dir, "workout_events")),
         silver.owners(read_dataset(spark, data_dir, "device_registrations"), "mac_address"),
     )
-    return Warehouse.scratch(spark).table(job.GYM_SUMMARY).replace(summary).read()
+    return Warehouse.scratch(spark).table(GYM_SUMMARY).replace(summary).read()
 
 
 GYM_SUMMARY_SQL = f"""
@@ -236,15 +255,52 @@ GROUP BY gym, mac_address, login_time, logout_time, workout_id
 """
 
 
-def medallion_run(spark: SparkSession, data_dir: str, environment: str = "development") -> DataFrame:
-    """Run the whole wearable job, from encoded topics to both gold tables, and return the workout summary."""
-    scratch = Warehouse.scratch(spark)
-    warehouse = job.open_warehouse(spark, environment, scratch.root.uri, product=scratch.schema)
-    registrations = read_dataset(spark, data_dir, "device_registrations")
-    job.ingest(warehouse, registrations, stream_dataset(spark, data_dir, "topic_records"))
-    job.process(warehouse)
-    return warehouse.table(job.WORKOUT_SUMMARY).read()
+def gold_refresh(spark: SparkSession, data_dir: str, day: date = date(2024, 4, 28)) -> DataFrame:
+    """Build gold from what arrived before `day`, refresh it from that day's rows and then from the rest.
+
+    Returns what each of the three runs changed in the workout summary.
+    """
 
+    def arrivals(run_no: int) -> Arrivals:
+        def feed(name: str) -> DataFrame:
+            run = F.coalesce(1 + F.signum(F.datediff(day_of(_ARRIVAL_TIMES[name]), F.lit(day))), F.lit(0))
+            return read_dataset(spark, data_dir, name).where(run == run_no)
+
+        return Arrivals(*map(feed, Arrivals._fields))
+
+    warehouse = Warehouse.scratch(spark)
+    tables = WearableTables(warehouse, arrivals(0))
+    before, changes = tables.workout_summary.read().limit(0), []
+    for run_no, new in enumerate(map(arrivals, range(3))):
+        loads.load_registrations(warehouse, new.device_registrations)
+        with releasing_intermediates():
+            tables.apply(new, BatchId("refresh", run_no))
+        after = tables.workout_summary.clone_to(warehouse.table(f"summary_after_{run_no}"), deep=False).read()
+        changes.append(gold.summary_changes(before, after).select(F.lit(run_no).alias("run_no"), "*"))
+        before = after
+    return reduce(DataFrame.union, changes)
+
+
+def _summary_before_sql(end: str) -> str:
+    arrived = {feed: f"coalesce({time} < '{end}', true)" for feed, time in _ARRIVAL_TIMES.items()}
+    feeds = ", ".join(f"{feed} AS (FROM main.{feed} WHERE {condition})" for feed, condition in arrived.items())
+    return f"WITH {feeds} FROM ({WORKOUT_SUMMARY_SQL})"
+
+
+SUMMARY_CHANGES_SQL = f"""
+WITH states AS (
+    SELECT *, struct_pack(age, sex, city, state, record_count, min_bpm, max_bpm) AS compared FROM (
+        SELECT 0 AS run_no, * FROM ({_summary_before_sql("2024-04-28")})
+        UNION ALL SELECT 1, * FROM ({_summary_before_sql("2024-04-29")})
+        UNION ALL SELECT 2, * FROM ({WORKOUT_SUMMARY_SQL}))),
+previous AS (
+    SELECT run_no + 1 AS run_no, user_id, date, workout_id, session_id, compared AS old FROM states WHERE run_no < 2)
+SELECT run_no, user_id, date, workout_id, session_id,
+       CASE WHEN old IS NULL THEN 'insert' WHEN compared IS NULL THEN 'delete' ELSE 'update' END AS op,
+       age, sex, city, state, record_count, min_bpm, avg_bpm, max_bpm
+FROM states FULL JOIN previous USING (run_no, user_id, date, workout_id, session_id)
+WHERE old IS DISTINCT FROM compared
+"""
 
 FEEDS_FROM_TOPICS_CTE = f"""
 decoded AS (
@@ -263,3 +319,13 @@ profile_changes AS (
 
 WORKOUT_SUMMARY_FROM_TOPICS_SQL = f"WITH {FEEDS_FROM_TOPICS_CTE} SELECT * FROM ({WORKOUT_SUMMARY_SQL})"
 GYM_SUMMARY_FROM_TOPICS_SQL = f"WITH {FEEDS_FROM_TOPICS_CTE} SELECT * FROM ({GYM_SUMMARY_SQL})"
+
+LIVE_STATUS_SQL = f"""
+WITH {FEEDS_FROM_TOPICS_CTE}, {READINGS_CTE}, {DEVICE_OWNERS_CTE},
+devices AS (SELECT device_id, count(*) AS total, max(reading_time) AS last_reading FROM readings GROUP BY ALL),
+matched AS (SELECT device_id, count(DISTINCT reading_time) AS inside FROM ({SESSION_READINGS_SQL}) GROUP BY ALL),
+latest AS (FROM ({RATE_WINDOWS_SQL}) QUALIFY window_start = max(window_start) OVER (PARTITION BY device_id))
+SELECT device_id, user_id, total AS record_count, last_reading, coalesce(inside, 0) AS session_readings,
+       window_start, avg_bpm AS window_avg_bpm, max_bpm AS window_max_bpm
+FROM devices JOIN latest USING (device_id) LEFT JOIN matched USING (device_id) LEFT JOIN device_owners USING (device_id)
+"""

@@ -18,6 +18,7 @@ from tierline.tables.upsert import merge_into
 from tierline.tables.warehouse import Warehouse
 
 _STAFF_COLUMNS = ("emp_id", "name", "age", "dept_id", "salary")
+_LAYER_COMMENTS = {"bronze": "raw data", "silver": "filtered, cleaned data", "gold": "business level aggregation"}
 
 
 def merged_staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +127,24 @@ SELECT dept_id, count(*) AS headcount, sum(salary) AS total_salary FROM employee
 """
 
 
+def appended_after_replacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a table from a query, append, replace its data and schema, and append again. The old form is refused."""
+    feed, lines = read_dataset(spark, data_dir, "invoice_feed"), Warehouse.scratch(spark).table("invoice_lines")
+    is_oldest, is_first_load = F.expr("load_time < TIMESTAMP_NTZ '2021-07-01 00:00:00'"), F.expr(FIRST_LOAD)
+    old_form = ("line_id", "country", "quantity", "unitprice")
+    new_form = ("line_id", "country", "quantity * unitprice AS amount")
+    lines.replace(feed.where(is_oldest).select(*old_form))
+    lines.append(feed.where(is_first_load & ~is_oldest).select(*old_form))
+    lines.replace(lines.read().selectExpr(*new_form))
+    lines.append(feed.where(~is_first_load).selectExpr(*new_form))
+    with suppress(SchemaMismatch):
+        lines.append(feed.where(is_oldest).select(*old_form))
+    return spark.table(lines.name).select(*lines.schema.names)
+
+
+LINE_AMOUNTS_SQL = "SELECT line_id, country, quantity * unitprice AS amount FROM invoice_feed"
+
+
 def overwritten_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the staff table with the payroll extract. A further overwrite with other columns is refused."""
     employees = read_dataset(spark, data_dir, "employees")
@@ -165,6 +184,22 @@ FROM (VALUES ('managed'), ('external')) kinds(table_kind)
 """
 
 
+def layered_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out a bronze, a silver and a gold schema, and take their inventory from the catalog."""
+    scratch = Warehouse.scratch(spark)
+    prefix = f"{scratch.schema}_"
+    for layer, comment in _LAYER_COMMENTS.items():
+        catalog.create_schema(spark, prefix + layer, comment, (scratch.root / layer).uri)
+    for feed in ("customer", "invoice"):
+        catalog.create_table_as(read_dataset(spark, data_dir, f"{feed}_feed"), f"{prefix}bronze.{feed}_raw")
+    valid = spark.table(f"{prefix}bronze.invoice_raw").where("invoiceno IS NOT NULL AND quantity > 0")
+    catalog.create_table_as(valid, f"{prefix}silver.invoice_cleaned")
+    sum_up = f"SELECT country, sum(quantity) AS units FROM {prefix}silver.invoice_cleaned GROUP BY country"
+    catalog.create_view(spark, f"{prefix}gold.country_units", sum_up, "permanent")
+    short_name = f"if(object_kind = 'catalog', 'catalog', substr(stored_name, {len(prefix) + 1})) AS object_name"
+    return catalog.inventory(spark, f"{prefix}*").selectExpr(short_name, "*")
+
+
 def viewed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read totals per country through three layers of views, which also show rows appended afterwards."""
     warehouse = Warehouse.scratch(spark)

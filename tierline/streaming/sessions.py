@@ -18,7 +18,13 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def live_sessions(
-    events: DataFrame, keys: Sequence[str], *, lateness: timedelta, max_length: timedelta, buckets: int
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    lateness: timedelta,
+    max_length: timedelta,
+    memory: timedelta,
+    buckets: int,
 ) -> DataFrame:
     """Turn a stream of events into a stream of `keys`, `start_time`, `stop_time` and `status`.
 
@@ -31,7 +37,8 @@ def live_sessions(
     - no_start or invalid: its stop has no start, or is not after it.
 
     An event more than `lateness` away from its arrival, or behind the watermark, is not paired but
-    emitted at once as set_aside. Sessions are forgotten `max_length` after their first event.
+    emitted at once as set_aside. So is the stop of an expired session, for as long as that is remembered:
+    `max_length` and `memory` after its first event. A stop later still counts as one without a start.
 
     State is kept per hash bucket of sessions, so that Python works on arrays and not once per session.
     `buckets` must stay the same for the life of a checkpoint; aim for thousands of open sessions each.
@@ -55,7 +62,7 @@ def live_sessions(
         .select("*", blank_clock, bucket)
         .groupBy("bucket")
         .applyInPandasWithState(
-            _pairing(keys, max_length // _MICROSECOND),
+            _pairing(keys, max_length // _MICROSECOND, memory // _MICROSECOND),
             ", ".join([*(f"{key} long" for key in keys), "start long, stop long, status string"]),
             "sessions binary",
             "append",
@@ -77,9 +84,11 @@ def _without_redundant(events: DataFrame, keys: list[str]) -> DataFrame:
     return events.mapInPandas(thin_out, events.schema)
 
 
-def _pairing(keys: list[str], max_length: int):
+def _pairing(keys: list[str], max_length: int, memory: int):
     # Nested functions are sent to the executors by value, so those need not have this package installed.
     columns, never = [*keys, "start", "stop", "pending"], _NEVER
+    # What has yet to be emitted of a session. Events can only lower it.
+    nothing, overdue_stop, verdict = range(3)
 
     def absorb(sessions: pd.DataFrame, events: list[pd.DataFrame]) -> pd.DataFrame:
         return pd.concat([sessions, *events])[columns].groupby(keys, as_index=False).min()
@@ -98,18 +107,24 @@ def _pairing(keys: list[str], max_length: int):
             time, is_start = chunk["time"], chunk["is_start"]
             ends = chunk[keys].assign(start=time.where(is_start, never), stop=time.mask(is_start, never))
             in_time = chunk["timely"] & (time >= watermark)
-            admitted.append(ends[in_time].assign(pending=1))
+            admitted.append(ends[in_time].assign(pending=verdict))
             yield ends[~in_time].assign(status="set_aside")
         sessions = absorb(pd.DataFrame(kept, columns=columns), admitted)
 
-        decided_at = np.minimum(sessions["stop"], sessions["start"] + max_length)
-        forgotten_at = np.minimum(sessions["start"], sessions["stop"]) + max_length
+        start, stop, pending = sessions["start"], sessions["stop"], sessions["pending"]
+        decided_at = np.minimum(stop, start + max_length)
+        forgotten_at = np.minimum(start, stop) + max_length + memory
         undecided = decided_at >= watermark
-        yield judged(sessions[(sessions["pending"] == 1) & ~undecided])
+        yield judged(sessions[(pending == verdict) & ~undecided])
 
+        is_overdue = (pending != nothing) & ~undecided & (stop != never) & (stop > start + max_length)
+        status = np.where(stop > forgotten_at, "no_start", "set_aside")
+        yield sessions[keys].assign(start=never, stop=stop, status=status)[is_overdue]
+
+        sessions["pending"] = np.select([undecided, stop == never], [verdict, overdue_stop], nothing)
         remembered = forgotten_at >= watermark
         if remembered.any():
-            state.update((sessions.assign(pending=undecided)[remembered].to_numpy(np.int64).tobytes(),))
+            state.update((sessions[remembered].to_numpy(np.int64).tobytes(),))
             state.setTimeoutTimestamp(int(decided_at.where(undecided, forgotten_at)[remembered].min()) // 1000 + 1)
         else:
             state.remove()

@@ -10,13 +10,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierline.operators.changes import ChangeFeed
 from tierline.operators.sharding import SHARD, shard_by_range
-from tierline.session import cached
+from tierline.session import cached, releasing_intermediates
 from tierline.streaming.runs import Run
 from tierline.streaming.triggers import Trigger, available_now
-from tierline.tables.compaction import compact_when_due
+from tierline.tables.history import HistoryTable
+from tierline.tables.partition_text import publish_exact_view
 from tierline.tables.sink_table import SinkTable
 from tierline.tables.table import BatchId, Table
-from tierline.tables.upsert import Reducer, lookup, refresh, upsert
+from tierline.tables.upsert import Reducer, Split, backfill, by_key, lookup, refresh, upsert
 from tierline.tables.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
@@ -39,7 +40,7 @@ class Sinks:
     def append(self, stream: DataFrame, table: SinkTable, stream_name: str | None = None) -> Run:
         """Append each row exactly once."""
         writer = table.writer(stream).queryName(stream_name or table.name)
-        return Run(self._start(writer, table.folder.name, table.name), self.warehouse)
+        return Run(self._start(writer, table.folder.name, table), self.warehouse)
 
     def each_batch(self, stream: DataFrame, name: str, handler: BatchHandler, mode: str = "append") -> Run:
         """Call `handler` per micro-batch. It must be safe to repeat, and cache a batch that it reads twice."""
@@ -47,7 +48,8 @@ class Sinks:
 
         def handle(batch: DataFrame, number: int) -> None:
             try:
-                handler(batch, BatchId(stream_id.result(_START_SECONDS), number))
+                with releasing_intermediates():
+                    handler(batch, BatchId(stream_id.result(_START_SECONDS), number))
             except Exception as error:
                 errors.append(error)
                 raise
@@ -69,9 +71,11 @@ class Sinks:
 
         return self.each_batch(stream, table.declare(stream.schema).folder.name, append)
 
-    def upsert(self, stream: DataFrame, table: Table, keys: Sequence[str], reducer: Reducer) -> Run:
+    def upsert(
+        self, stream: DataFrame, table: Table, keys: Sequence[str], reducer: Reducer, split: Split | None = None
+    ) -> Run:
         """Keep one row per key, as chosen by `reducer`. The table is the state, so no row is ever too late."""
-        return self.each_batch(stream, table.folder.name, lambda batch, _: upsert(table, batch, keys, reducer))
+        return self.each_batch(stream, table.folder.name, lambda batch, _: upsert(table, batch, keys, reducer, split))
 
     def derived(
         self,
@@ -81,6 +85,7 @@ class Sinks:
         store: BatchHandler,
         build: Callable[[], DataFrame],
         update: Callable[[DataFrame], None],
+        split: Split | None = None,
     ) -> Run:
         """Keep `table` in step with other tables, to which `store` applies each batch first.
 
@@ -91,7 +96,7 @@ class Sinks:
         def apply(batch: DataFrame, batch_id: BatchId) -> None:
             if table.is_empty():
                 store(batch, batch_id)
-                table.append(build())
+                backfill(table, build(), split)
             else:
                 with cached(batch):
                     store(batch, batch_id)
@@ -104,49 +109,32 @@ class Sinks:
 
         `<name>_last_changes` also remembers deleted keys, so that an older update cannot revive them.
         """
-        table = self.warehouse.table(name).declare(feed.survivors(stream).schema)
-        last_changes = self.warehouse.table(f"{name}_last_changes").declare(stream.schema)
+        table = self.warehouse.table(name).declare(feed.survivors(stream).schema, sort_by=feed.keys)
+        last_changes = self.warehouse.table(f"{name}_last_changes").declare(stream.schema, sort_by=feed.keys)
 
         def update(batch: DataFrame) -> None:
-            refresh(table, feed.survivors(lookup(last_changes, batch, feed.keys)), feed.keys, batch, feed.keys)
+            refresh(table, feed.survivors(lookup(last_changes, batch, feed.keys)), batch, feed.keys)
 
         return self.derived(
             stream,
             table,
-            store=lambda batch, _: upsert(last_changes, batch, feed.keys, feed.last_changes),
+            store=lambda batch, _: upsert(last_changes, batch, feed.keys, feed.last_changes, by_key(feed.keys)),
             build=lambda: feed.survivors(last_changes.read()),
             update=update,
+            split=by_key(feed.keys),
         )
 
     def history(self, stream: DataFrame, name: str, feed: ChangeFeed) -> Run:
-        """Keep all versions of each key in the table `name`.
-
-        A late change can turn an earlier, redundant one into a version. So all changes are kept in
-        `<name>_changes`, and the versions of the keys in a batch are worked out again from there.
-        """
-        versions = self.warehouse.table(name).declare(feed.empty_history(stream).schema)
-        log = self.warehouse.table(f"{name}_changes").declare(stream.schema)
-
-        def update(batch: DataFrame) -> None:
-            with cached(lookup(log, batch, feed.keys)) as changes:
-                refresh(versions, feed.history(changes), [*feed.keys, "valid_from"], batch, feed.keys)
-            compact_when_due(log)
-
-        return self.derived(
-            stream,
-            versions,
-            store=lambda batch, batch_id: log.append(batch, batch=batch_id),
-            build=lambda: feed.history(log.read()),
-            update=update,
-        )
+        """Keep all versions of each key in the `HistoryTable` `name`."""
+        return self.each_batch(stream, name, HistoryTable.declared(self.warehouse, name, stream, feed).apply)
 
     def changed_rows(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> Run:
         """Run a streaming aggregate in update mode: each batch emits and stores only the keys it changed."""
-        table = self.warehouse.table(name).declare(aggregate.schema)
+        table = self.warehouse.table(name).declare(aggregate.schema, sort_by=keys)
 
         def apply(batch: DataFrame, _: BatchId) -> None:
             with cached(batch):
-                refresh(table, batch, keys, batch, keys)
+                refresh(table, batch, batch, keys, by_key(keys))
 
         return self.each_batch(aggregate, name, apply, "update")
 
@@ -170,7 +158,7 @@ class Sinks:
 
         return self.each_batch(stream, name, apply)
 
-    def _start(self, writer: DataStreamWriter, name: str, to_table: str | None = None) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, name: str, to_table: SinkTable | None = None) -> StreamingQuery:
         """Start on the stream's checkpoint, but only if that is the one with which its tables were written."""
         checkpoint, pairing = self.warehouse.checkpoints / name, self.warehouse.root / "stream_ids" / name
         if pairing.exists():
@@ -180,11 +168,13 @@ class Sinks:
         elif checkpoint.last("commits/[0-9]*"):
             raise CheckpointMismatch(f"The checkpoint {checkpoint.uri} belongs to other tables.")
         writer = self.trigger(writer.option("checkpointLocation", checkpoint.uri))
-        query = writer.toTable(to_table) if to_table else writer.start()
+        query = writer.toTable(to_table.name) if to_table else writer.start()
         try:
             if not pairing.exists():
                 with pairing.staged() as draft:
                     draft.write_text(query.id)
+            if to_table:
+                publish_exact_view(self.warehouse.spark, to_table.name, to_table.schema, to_table.partition_by)
         except Exception:
             query.stop()
             raise

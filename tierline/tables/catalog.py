@@ -4,13 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.files import Location
+from tierline.functions.names import text_literal
 
 _VIEW_KINDS = {"permanent": "VIEW", "global": "GLOBAL TEMPORARY VIEW", "session": "TEMPORARY VIEW"}
 
+_INVENTORY = pa.schema(
+    dict.fromkeys(("object_kind", "stored_name", "comment", "location"), pa.string())
+    | {"member_count": pa.int32(), "row_count": pa.int64()}
+)
+
 
 @dataclass(frozen=True)
 class Description:
@@ -21,6 +28,11 @@ class Description:
     columns: list[tuple[str, str]]
 
 
+def create_schema(spark: SparkSession, name: str, comment: str, location: str) -> None:
+    """Create a schema whose managed tables are stored below `location`."""
+    spark.sql(f"CREATE SCHEMA {name} COMMENT {text_literal(comment)} LOCATION {text_literal(location)}")
+
+
 def create_table_as(rows: DataFrame, name: str, location: str | None = None) -> None:
     """Create a table from a query: a managed one, or at `location` an external one whose files outlive it."""
     writer = rows.write.format("parquet")
@@ -61,8 +73,26 @@ def describe_schema(spark: SparkSession, name: str) -> dict[str, str]:
 
 def describe_catalog(spark: SparkSession) -> dict[str, list[str]]:
     """The tables and permanent views of each schema in the current catalog."""
-    schemas = [row.namespace for row in spark.sql("SHOW SCHEMAS").collect()]
-    return {
-        schema: [row.tableName for row in spark.sql(f"SHOW TABLES IN {schema}").collect() if not row.isTemporary]
-        for schema in schemas
-    }
+    return {row.namespace: _members(spark, row.namespace) for row in spark.sql("SHOW SCHEMAS").collect()}
+
+
+def inventory(spark: SparkSession, pattern: str = "*") -> DataFrame:
+    """One row for the current catalog, for each of its schemas that `pattern` matches, and for their members.
+
+    The columns are `object_kind`, `stored_name`, a schema's `comment`, `location`, `member_count` (of schemas, of
+    tables and views, or of columns) and a table's or view's `row_count`.
+    """
+    schemas = [row.namespace for row in spark.sql(f"SHOW SCHEMAS LIKE {text_literal(pattern)}").collect()]
+    objects = [("catalog", spark.catalog.currentCatalog(), None, None, len(schemas), None)]
+    for schema in schemas:
+        details, members = describe_schema(spark, schema), _members(spark, schema)
+        objects.append(("schema", schema, details["Comment"] or None, details["Location"], len(members), None))
+        for name in (f"{schema}.{member}" for member in members):
+            described = describe_table(spark, name)
+            kind, location = ("view", None) if described.kind == "view" else ("table", described.location.uri)
+            objects.append((kind, name, None, location, len(described.columns), spark.table(name).count()))
+    return spark.createDataFrame(pa.table(list(zip(*objects)), schema=_INVENTORY))
+
+
+def _members(spark: SparkSession, schema: str) -> list[str]:
+    return [row.tableName for row in spark.sql(f"SHOW TABLES IN {schema}").collect() if not row.isTemporary]

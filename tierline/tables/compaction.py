@@ -1,17 +1,21 @@
-"""Merging the many small files that frequent loads leave behind."""
+"""Jobs that rewrite files without changing their rows. No write sets them off; schedule them between loads."""
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.files import Location
+from tierline.operators.sharding import SHARD, shard_by_zorder
 from tierline.session import settings
+from tierline.tables.soft_delete import require_folded
 from tierline.tables.table import LOAD_ID, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
-WRITES_BETWEEN_COMPACTIONS = 20
 
 
 class FileCounts(NamedTuple):
@@ -39,10 +43,8 @@ def compact_folder(
 
 
 def compact_loads(table: Table, small_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge, within each partition, the loads smaller than `small_bytes`. Returns how many there were.
-
-    This is not for tables that are read as a stream, which would take the merged files for new rows.
-    """
+    """Merge, within each partition, the loads smaller than `small_bytes`. Returns how many there were."""
+    require_folded(table)
     definition = table.definition
     if LOAD_ID not in definition.partition_by:
         return 0
@@ -56,11 +58,22 @@ def compact_loads(table: Table, small_bytes: int = TARGET_FILE_BYTES) -> int:
             merged |= small
     if merged:
         rows = table.writable(table.read_partitions(merged)).drop(LOAD_ID)
-        table.rewrite_partitions(merged, rows.hint("rebalance"))
+        table.rearrange(merged, rows.hint("rebalance"))
     return len(merged)
 
 
-def compact_when_due(table: Table) -> None:
-    """Call after each write of a frequent load: every so often, this merges the small loads."""
-    if table.definition.write_no % WRITES_BETWEEN_COMPACTIONS == 0:
-        compact_loads(table)
+def optimize(table: Table, columns: Sequence[str], shards: int) -> None:
+    """Rewrite the whole table as at most `shards` loads per partition, Z-ordered on `columns`.
+
+    The table keeps its name, constraints and generated columns, and goes on taking appends.
+    """
+    require_folded(table)
+    sharded = shard_by_zorder(table.read(), columns, shards)
+    rows = table.writable(sharded).withColumn(LOAD_ID, -1 - F.col(SHARD)).drop(SHARD)
+    table.rearrange(table.definition.folders, rows, sort_by=columns)
+
+
+def read_with_shards(table: Table) -> DataFrame:
+    """The rows of an optimized table with their `shard_no`, which is null for those appended since."""
+    shard = F.when(F.col(LOAD_ID) < 0, -1 - F.col(LOAD_ID))
+    return table.read_partitions().withColumn(SHARD, shard).drop(LOAD_ID)

@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 from tierline.operators.dedup import latest_per_key
 from tierline.operators.joins import join_null_safe
 from tierline.tables.table import LOAD_ID, Table
-from tierline.tables.upsert import refresh
+from tierline.tables.upsert import lookup, reconcile
 
 _DELETED = "_deleted"
+# The last write of the base table that an amendment applies to.
+_BASE_WRITE = "_base_write"
+# A property of the base table: its last write before the first amendment that is not folded in yet.
+_AMENDED_SINCE = "amended_since"
+
+
+def require_folded(table: Table) -> None:
+    """Raise if amendments still refer to the loads of `table`, which must then keep their numbers."""
+    if table.definition.properties.get(_AMENDED_SINCE):
+        raise ValueError(f"Fold the amendments of {table.name} in first.")
 
 
 @dataclass(frozen=True)
@@ -19,6 +29,7 @@ class AmendedTable:
     """A large `base` table with unique `keys`, and a side table of `amendments` that readers apply.
 
     Each delete or update is one append to the side table, so it takes effect whole or not at all.
+    It applies to the rows that the base held then. A row written later under the same key takes their place.
     """
 
     base: Table
@@ -29,19 +40,18 @@ class AmendedTable:
         """The rows with all deletes and updates applied."""
         if not self._is_amended():
             return self.base.read()
-        hidden = self.amendments.read().select(*self.keys)
-        return join_null_safe(self.base.read(), hidden, self.keys, "left_anti").unionByName(self._updated())
+        return self._joined(self.base.read_partitions(), "left_anti").drop(LOAD_ID).unionByName(self._updated())
 
     def delete(self, where: str) -> None:
         """Hide the rows that meet a SQL condition. Only their keys are stored."""
-        self._amend(self.read().where(where).select(*self.keys), deleted=True)
+        self._amend(self._matching(where).select(*self.keys), deleted=True)
 
     def update(self, where: str, assignments: Mapping[str, str]) -> None:
         """Set columns to SQL expressions on the rows that meet a SQL condition."""
         if set(assignments) & set(self.keys):
             raise ValueError("An update cannot change a key.")
         schema = self.base.schema
-        rows = self.read().where(where)
+        rows = self._matching(where)
         for step in (assignments, self.base.definition.generated):
             rows = rows.withColumns({name: F.expr(sql).cast(schema[name].dataType) for name, sql in step.items()})
         self._amend(rows, deleted=False)
@@ -52,17 +62,39 @@ class AmendedTable:
         Amendments that are applied twice change nothing, so a failure between the two steps is harmless.
         """
         if self._is_amended():
-            refresh(self.base, self.base.writable(self._updated()), self.keys, self.amendments.read(), self.keys)
+            hidden = self._joined(lookup(self.base, self.amendments.read(), self.keys), "left_semi")
+            reconcile(self.base, hidden, self.base.writable(self._updated()))
             self.amendments.overwrite(self.amendments.read().limit(0))
+        if self.base.definition.properties.get(_AMENDED_SINCE):
+            self.base.set_properties({_AMENDED_SINCE: None})
 
     def _is_amended(self) -> bool:
         return self.amendments.exists() and not self.amendments.is_empty()
 
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join of base rows with the amendments that hide them."""
+        hiding = self.amendments.read().select(F.struct(*self.keys).alias("_key"), _BASE_WRITE)
+        return rows.join(hiding, (F.struct(*self.keys) == F.col("_key")) & (F.col(LOAD_ID) <= F.col(_BASE_WRITE)), how)
+
     def _updated(self) -> DataFrame:
-        latest = latest_per_key(self.amendments.read_partitions(), self.keys, [LOAD_ID])
-        return latest.where(~F.col(_DELETED)).drop(_DELETED, LOAD_ID)
+        """The rows whose latest amendment is an update, unless the base has taken a newer row of their key."""
+        latest = latest_per_key(self.amendments.read_partitions(), self.keys, [LOAD_ID]).where(~F.col(_DELETED))
+        first_write = self.base.definition.properties.get(_AMENDED_SINCE) or 0
+        since = self.base.read_partitions().where(F.col(LOAD_ID) > first_write)
+        newest = since.groupBy(*self.keys).agg(F.max(LOAD_ID).alias("_newest"))
+        in_force = join_null_safe(latest, newest, self.keys, "left").where(f"coalesce(_newest, 0) <= {_BASE_WRITE}")
+        return in_force.drop(_DELETED, _BASE_WRITE, LOAD_ID, "_newest")
 
     def _amend(self, rows: DataFrame, deleted: bool) -> None:
         rules = {name: f"{_DELETED} OR ({rule})" for name, rule in self.base.definition.constraints.items()}
-        self.amendments.declare(self.base.schema.add(_DELETED, "boolean"), constraints=rules)
-        self.amendments.append(rows.withColumn(_DELETED, F.lit(deleted)), merge_schema=True)
+        schema = self.base.schema.add(_DELETED, "boolean").add(_BASE_WRITE, "integer")
+        self.amendments.declare(schema, constraints=rules)
+        marks = {_DELETED: F.lit(deleted), _BASE_WRITE: F.lit(self.base.definition.write_no)}
+        self.amendments.append(rows.withColumns(marks), merge_schema=True)
+
+    def _matching(self, where: str) -> DataFrame:
+        """The rows that are about to be amended. The base is marked first, so that its loads keep their numbers."""
+        definition = self.base.definition
+        if not definition.properties.get(_AMENDED_SINCE):
+            self.base.set_properties({_AMENDED_SINCE: definition.write_no})
+        return self.read().where(where)

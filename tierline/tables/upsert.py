@@ -2,8 +2,10 @@
 
 New keys are appended as a new load. Only the partitions of those loads that hold a replaced row are
 written again, and a change that changes nothing writes nothing, which makes replays harmless.
+The first load, which may hold years, is split so that no correction has to rewrite all of it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -12,13 +14,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
+from tierline.functions.keys import hash_bucket
 from tierline.operators.joins import join_null_safe
 from tierline.operators.merge import Merge
 from tierline.session import cached
-from tierline.tables.compaction import compact_when_due
 from tierline.tables.table import LOAD_ID, Table
 
 Reducer = Callable[[DataFrame], DataFrame]
+# Looks at all rows of a first load, and gives the number, from 0, of the part that each is to be stored in.
+Split = Callable[[DataFrame], Column]
+
+# The session setting for the size of the parts that `by_key` makes.
+ROWS_PER_LOAD = "spark.tierline.rowsPerLoad"
+
+_DEFAULT_ROWS_PER_LOAD = 1_000_000
+_AGE_FACTOR = 4
+
+
+def by_age(time: Column) -> Split:
+    """For rows that are mostly corrected while young: parts for the last 4, 16, 64 and so on days.
+
+    A correction then rewrites a few times its own age in days, however far back the history goes.
+    """
+
+    def split(rows: DataFrame) -> Column:
+        day = F.unix_date(time.cast("date"))
+        # Not the very latest day, which a wrong clock could put far into the future.
+        latest = rows.agg(F.percentile_approx(day, 0.999)).first()[0] or 0
+        return F.floor(F.log(float(_AGE_FACTOR), F.greatest(latest - day, F.lit(1))))
+
+    return split
+
+
+def by_key(keys: Sequence[str]) -> Split:
+    """For rows that are corrected anywhere: hash buckets of a fixed size, of which a changed key rewrites one."""
+
+    def split(rows: DataFrame) -> Column:
+        size = int(rows.sparkSession.conf.get(ROWS_PER_LOAD, str(_DEFAULT_ROWS_PER_LOAD)))
+        return hash_bucket(keys, max(math.ceil(rows.count() / size), 1))
+
+    return split
+
+
+def backfill(table: Table, rows: DataFrame, split: Split | None) -> None:
+    """Write the first rows of an empty table, as one load per part of `split`."""
+    if split is None:
+        table.append(rows)
+        return
+    with cached(rows):
+        table.rewrite_partitions((), rows.withColumn(LOAD_ID, -split(rows).cast("int")))
 
 
 def candidates(table: Table, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,58 +97,50 @@ def lookup(table: Table, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_null_safe(candidates(table, scope, keys), scope.select(*keys).distinct(), keys, "left_semi")
 
 
-def reconcile(table: Table, stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> None:
-    """Replace the rows `stored`, as found by `lookup`, by `wanted`. `keys` identify a row in both."""
+def reconcile(table: Table, stored: DataFrame, wanted: DataFrame) -> int:
+    """Replace the rows `stored`, as found by `lookup`, by `wanted`. Returns how many stored rows had to go."""
     columns = wanted.columns
-    old = stored.select(*keys, F.struct(*columns).alias("_old"), LOAD_ID)
-    new = wanted.select(*keys, F.struct(*columns).alias("_new"))
-    differences = join_null_safe(old, new, keys, "full").where("NOT (_old <=> _new)")
-    with cached(differences.select("_old", "_new", LOAD_ID)) as changes:
-        retired = changes.where("_old IS NOT NULL").select("_old.*", LOAD_ID)
-        added = changes.where("_new IS NOT NULL").select("_new.*")
-        touched = table.partitions_of(retired)
-        if touched:
-            survivors = join_null_safe(table.read_partitions(touched), retired.select(*keys), keys, "left_anti")
-            survivors = table.writable(_split_off_tail(survivors, retired, table.definition.sort_by))
-            table.rewrite_partitions(touched, survivors.unionByName(added, allowMissingColumns=True))
-        elif not added.isEmpty():
+    differences = (
+        stored.select(*columns, LOAD_ID)
+        .unionByName(wanted, allowMissingColumns=True)
+        .groupBy(*columns)
+        .agg(F.collect_list(LOAD_ID).alias("_loads"), F.count_if(F.isnull(LOAD_ID)).cast("int").alias("_copies"))
+        .where("size(_loads) <> _copies")
+    )
+    with cached(differences) as changes:
+        retired_rows, added_rows = changes.selectExpr("sum(size(_loads))", "sum(_copies)").first()
+        retired = changes.select(*columns, F.explode("_loads").alias(LOAD_ID))
+        added = changes.selectExpr("*", "explode(array_repeat(0, _copies)) AS _copy").select(*columns)
+        if retired_rows:
+            touched = table.partitions_of(retired)
+            survivors = join_null_safe(table.read_partitions(touched), retired, retired.columns, "left_anti")
+            table.rewrite_partitions(touched, table.writable(survivors).unionByName(added, allowMissingColumns=True))
+        elif added_rows:
             table.append(added)
-    compact_when_due(table)
-
-
-def _split_off_tail(survivors: DataFrame, retired: DataFrame, sort_by: Sequence[str]) -> DataFrame:
-    """In a sorted table, move the rows from the first corrected one on into the new load.
-
-    If the order is one of time, later corrections mostly fall into that tail too. They then rewrite
-    the tail alone, and leave the bulk of a large backfill as it is.
-    """
-    if not sort_by:
-        return survivors
-    in_tail = F.col(sort_by[0]) >= retired.agg(F.min(sort_by[0])).scalar()
-    return survivors.withColumn(LOAD_ID, F.when(in_tail, None).otherwise(F.col(LOAD_ID)))
+    return retired_rows or 0
 
 
 def refresh(
-    table: Table, wanted: DataFrame, keys: Sequence[str], scope: DataFrame, scope_keys: Sequence[str]
+    table: Table, wanted: DataFrame, scope: DataFrame, keys: Sequence[str], split: Split | None = None
 ) -> None:
-    """Make `wanted` the table's only rows for the `scope_keys` found in `scope`."""
+    """Make `wanted` the table's only rows for the `keys` found in `scope`."""
     if table.is_empty():
-        table.append(wanted)
+        backfill(table, wanted, split)
     else:
-        reconcile(table, lookup(table, scope, scope_keys), wanted, keys)
+        reconcile(table, lookup(table, scope, keys), wanted)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], reducer: Reducer) -> None:
-    """Fold `rows` into a table that has one row per key.
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], reducer: Reducer, split: Split | None = None) -> int:
+    """Fold `rows` into a table that has one row per key. Returns how many stored rows were replaced.
 
     `reducer` turns any rows into one per key, such as the latest or the greatest. If its result is
     independent of order and repeats, so is the table.
     """
     if table.is_empty():
-        table.append(reducer(rows))
-        return
+        backfill(table, reducer(rows), split)
+        return 0
     with cached(reducer(rows)) as incoming, cached(lookup(table, incoming, keys)) as stored:
-        reconcile(table, stored, reducer(incoming.unionByName(stored.select(*incoming.columns))), keys)
+        return reconcile(table, stored, reducer(incoming.unionByName(stored.select(*incoming.columns))))
 
 
 def merge_into(table: Table, source: DataFrame, merge: Merge) -> None:
