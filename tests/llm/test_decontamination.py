@@ -1,9 +1,8 @@
 import random
-import re
-from collections import defaultdict
 
 import pytest
 
+from tests.llm.brute_force import overlaps
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, runs_python
 from tests.support import assert_matches_sql, assert_rows
 from tierline.llm import queries
@@ -14,29 +13,6 @@ from tierline.session import settings
 BENCHMARK = "item_id long, text string"
 
 
-def words_of(text: str | None) -> tuple[bytes, ...]:
-    return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
-
-
-def brute_force(rows: list[tuple], items: list[tuple], window: int = 10) -> list[tuple]:
-    """The id, number of words, number of hit words and item ids of each row."""
-    windows = defaultdict(set)
-    for item_id, text in items:
-        words = words_of(text)
-        for start in range(max(len(words) - window + 1, 1) if words else 0):
-            windows[words[start : start + window]].add(item_id)
-    results = []
-    for doc_id, text, *_ in rows:
-        words, hit, found = words_of(text), set(), set()
-        for length in set(map(len, windows)):
-            for start in range(len(words) - length + 1):
-                if words[start : start + length] in windows:
-                    hit.update(range(start, start + length))
-                    found |= windows[words[start : start + length]]
-        results.append((doc_id, len(words), len(hit), sorted(found - {None})))
-    return results
-
-
 def test_overlap_of_the_sample_corpus_equals_sql(spark, small_dir):
     overlap = queries.benchmark_overlap(spark, small_dir)
     assert_matches_sql(overlap, queries.BENCHMARK_OVERLAP_SQL, small_dir)
@@ -55,14 +31,14 @@ def test_every_occurrence_is_found_among_many_equal_hashes(spark, window, broadc
     rows += [(1_000 + n, item) for n, item in items]
     with settings(spark, {MAX_BROADCAST_BYTES: str(broadcast_bytes)}):
         found = contamination(documents(spark, rows), spark.createDataFrame(items, BENCHMARK), window)
-        assert_rows(found.drop("spans"), brute_force(rows, items, window))
+        assert_rows(found.drop("spans"), overlaps(rows, items, window))
 
 
 def test_odd_rows_and_items_equal_brute_force(spark):
     items = [(1, None), (2, "?!"), (3, "two, words"), (3, "two, words"), (None, "ONE"), (4, "école İSTANBUL")]
     items += [(5, "école école"), (6, "la " * 12), (7, prose(7, 25)), (8, prose(11, 30_000)[-200:])]
     found = contamination(odd_documents(spark), spark.createDataFrame(items, BENCHMARK))
-    assert_rows(found.drop("spans"), brute_force(ODD_ROWS, items))
+    assert_rows(found.drop("spans"), overlaps(ODD_ROWS, items))
 
 
 def test_hits_are_extended_to_spans_and_nine_words_are_not_a_hit(spark):

@@ -58,7 +58,9 @@ def test_findings_in_the_sample_corpus_equal_the_strict_rules(spark, medium_dir)
         assert counts == [sum(span[1] == kind for span in spans) for kind in KINDS]
         assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert set(expected) <= set(listed.split(","))
-        assert not listed or re.search(r"@|\b[0-9]{16}\b|[0-9]\.[0-9]+\.[0-9]|555", texts[doc_id])
+        # The rules miss a number that runs into the next one. Numbers that fail the Luhn check are no cards.
+        has_card = any(map(is_card, re.findall(r"\b[0-9]{16}\b", texts[doc_id])))
+        assert bool(listed) == bool(spans or has_card or "+1 (" in texts[doc_id])
     assert not re.search("Exchange|Python", executed_plan(found))
 
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm import test_decontamination, test_mixing, test_simhash, test_token_store
+from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, stored
 from tests.support import assert_rows
 from tierline.llm import queries
@@ -23,20 +23,20 @@ def test_each_stage_applies_its_decisions_to_what_the_last_one_kept(spark, small
     def ids(rows: list) -> list[int]:
         return sorted(row[0] for row in rows)
 
-    overlap = test_decontamination.brute_force(distinct, stored(small_dir, "benchmark", "item_id", "text"))
+    overlap = brute_force.overlaps(distinct, stored(small_dir, "benchmark", "item_id", "text"))
     assert ids(good) == ids(queries.quality_scores(spark, small_dir).where("predicted = 1").collect())
-    assert ids(distinct) == sorted({first for *_, first in test_simhash.brute_force(good)})
+    assert ids(distinct) == sorted({first for *_, first in brute_force.simhash_groups(good)})
     assert ids(clean) == ids([row for row in overlap if not row[2]])
     assert len(good) > len(distinct) > len(clean) and set(mixed) <= set(clean)
 
-    copies, words, sizes = Counter(mixed), {row: test_mixing.size_of(row.text) for row in clean}, Counter()
+    copies, words, sizes = Counter(mixed), {row: brute_force.size_of(row.text) for row in clean}, Counter()
     for row in clean:
         sizes[row.source] += words[row]
-    targets = test_mixing.targets_of(sizes)
-    test_mixing.assert_near_targets(
+    targets = brute_force.targets_of(sizes)
+    brute_force.assert_near_targets(
         [(r.source, words[r], sizes[r.source], float(targets[r.source]), words[r] * copies[r]) for r in clean]
     )
-    tokens = test_token_store.with_checksums(test_token_store.brute_force(mixed))
+    tokens = brute_force.with_checksums(brute_force.token_ids(mixed))
     assert_rows(corpus_pipeline.run(spark, small_dir), tokens)
 
 

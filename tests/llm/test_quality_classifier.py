@@ -22,8 +22,9 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
     rows = scores.collect()
     assert len(rows) == len(stored(medium_dir, "documents", "doc_id"))
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in rows)
+    held_out = [row for row in rows if row.held_out]
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        assert np.mean([row.predicted == label for row in held_out if labels.get(row.doc_id) == label]) > 0.9
     assert not any(is_held_out(row.doc_id) for row in queries.training_labels(spark, medium_dir).collect())
     assert "Exchange" not in executed_plan(scores)
 

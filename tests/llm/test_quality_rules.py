@@ -32,7 +32,8 @@ def assert_base_counts(verdicts, rows: list[tuple]) -> None:
 def test_the_sample_corpus_has_the_right_counts_and_verdicts_agree_with_its_labels(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     assert_base_counts(verdicts, stored(medium_dir, "documents", "doc_id", "text"))
-    labels, judged = dict(stored(medium_dir, "labels", "doc_id", "quality")), verdicts.where("NOT base_failed").collect()
+    labels = dict(stored(medium_dir, "labels", "doc_id", "quality"))
+    judged = verdicts.where("NOT base_failed").collect()
     for label in (0, 1):
         assert np.mean([row.kept == label for row in judged if labels.get(row.doc_id) == label]) > 0.95
 

@@ -2,48 +2,26 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 
+from tests.llm.brute_force import simhash_groups
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, stored
 from tests.support import assert_rows, executed_plan
 from tierline.llm import queries
 from tierline.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 
 
-def simhash(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-def brute_force(rows: list[tuple]) -> list[tuple]:
-    """The id, fingerprint and smallest reachable id of each row."""
-    prints = [simhash(row[1]) for row in rows]
-    groups = {value: {value} for value in prints}
-    for one, other in combinations(list(groups), 2):
-        if (one ^ other).bit_count() <= 2:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    named = [(row[0], value) for row, value in zip(rows, prints) if row[0] is not None]
-    return [
-        (row[0], value, min((doc_id for doc_id, other in named if other in groups[value]), default=None))
-        for row, value in zip(rows, prints)
-    ]
-
-
 def test_groups_of_the_sample_corpus_equal_brute_force(spark, medium_dir):
-    expected = brute_force(stored(medium_dir, "documents", "doc_id", "text"))
+    expected = simhash_groups(stored(medium_dir, "documents", "doc_id", "text"))
     assert_rows(queries.simhash_groups(spark, medium_dir), [(a, f"{value:016x}", b) for a, value, b in expected])
 
 
 def test_groups_of_odd_rows_equal_brute_force(spark):
     groups = near_duplicate_groups(odd_documents(spark)).select("doc_id", "fingerprint", "component_id")
-    assert_rows(groups, [(a, signed(value), b) for a, value, b in brute_force(ODD_ROWS)])
+    assert_rows(groups, [(a, signed(value), b) for a, value, b in simhash_groups(ODD_ROWS)])
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])

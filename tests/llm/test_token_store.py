@@ -1,6 +1,3 @@
-import zlib
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from tests.llm.brute_force import BYTE_BPE, TOKENIZER, token_ids, with_checksums
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, stored
 from tests.support import assert_rows
 from tierline.llm import queries
@@ -19,25 +17,11 @@ from tierline.llm.encoding import Encoder, token_lengths, tokenizer_file
 from tierline.llm.frames import FormatError, write_frames
 from tierline.llm.token_store import TokenStore
 
-BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
-TOKENIZER = Tokenizer.from_file(BYTE_BPE)
 ENCODER = Encoder(TOKENIZER, "<u2", token_lengths(TOKENIZER))
 
 AWKWARD = [*" \n\t\r.,!?'aZ9é東😀\u0085  　﻿\x00", "  ", "'s", "'ll", " the", "<|endoftext|>", "..."]
 
 
-def brute_force(rows: list[tuple], tokenizer: Tokenizer = TOKENIZER) -> list[tuple]:
-    """The id, start, number of tokens and token ids of each row."""
-    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
-    ids = [tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [0] for row in rows]
-    starts = accumulate(map(len, ids), initial=0)
-    return [(row[0], start, len(tokens), tokens) for row, start, tokens in zip(rows, starts, ids)]
-
-
-def with_checksums(expected: list[tuple]) -> list[tuple]:
-    return [(*row, zlib.crc32(np.array(ids, "<u4").tobytes())) for *row, ids in expected]
-
-
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2)).map("".join), max_size=4))
 def test_encoding_piece_by_piece_equals_encoding_whole_texts(texts):
@@ -46,26 +30,26 @@ def test_encoding_piece_by_piece_equals_encoding_whole_texts(texts):
 
 
 def test_the_sample_corpus_reads_back_as_encoded(spark, small_dir):
-    expected = brute_force(stored(small_dir, "documents", "doc_id", "text"))
+    expected = token_ids(stored(small_dir, "documents", "doc_id", "text"))
     assert_rows(queries.stored_token_ids(spark, small_dir), with_checksums(expected))
 
 
 def test_odd_rows_read_back_from_many_files(spark, tmp_path, many_tasks):
     store = TokenStore.write(odd_documents(spark), str(tmp_path / "odd 100% store"), BYTE_BPE, file_bytes=100)
-    assert_rows(store.read(), brute_force(ODD_ROWS))
+    assert_rows(store.read(), token_ids(ODD_ROWS))
     assert store.index().select("file").distinct().count() > 3
 
 
 def test_a_tokenizer_that_normalises_gets_whole_texts(spark, tmp_path):
     path, rows = tokenizer_file("word_bpe_49k.json"), ODD_ROWS[:9]
     store = TokenStore.write(documents(spark, rows), str(tmp_path), path)
-    assert_rows(store.read(), brute_force(rows, Tokenizer.from_file(path)))
+    assert_rows(store.read(), token_ids(rows, Tokenizer.from_file(path)))
 
 
 def test_short_documents_shrink_and_can_be_read_alone(spark, tmp_path):
     rows = [(n, prose(n, 30)) for n in range(1_500)]
     store = TokenStore.write(documents(spark, rows), str(tmp_path), BYTE_BPE, dictionary_bytes=8_192)
-    expected = brute_force(rows)
+    expected = token_ids(rows)
     assert_rows(store.read(spark.range(3, 1_500, 500).toDF("doc_id")), expected[3::500])
     alone = sum(len(zstandard.compress(np.array(ids, "<u2").tobytes())) for *_, ids in expected)
     assert store.index().groupBy().sum("length").first()[0] < 0.8 * alone
@@ -101,7 +85,8 @@ def test_a_task_that_fails_half_way_leaves_each_frame_once(spark, tmp_path):
     def write(batches):
         return batches_of(write_frames(frames(batches), folder, ".bin", b"", 3), schema)
 
-    assert len(spark.range(20, numPartitions=2).mapInArrow(write, "file string, offset long, length long").collect()) == 20
+    index = spark.range(20, numPartitions=2).mapInArrow(write, "file string, offset long, length long")
+    assert len(index.collect()) == 20
     assert b"".join(file.read_bytes() for file in sorted(tmp_path.glob("part-*"))) == bytes(range(20))
 
 

@@ -88,7 +88,8 @@ ARCHIVED_RECORDS_SQL = """
         SELECT *, CASE WHEN payload_bytes >= 100
                        THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
         FROM payloads)
-    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type,
+           refers_to
     FROM originals"""
 
 
