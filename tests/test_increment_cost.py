@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrameWriter
-
 from tests.support import assert_rows, at, files_of, local_rows, partitions_read, rows_in
 from tierline.operators.changes import ChangeFeed
 from tierline.plans.retail.job import apply_increment
@@ -66,13 +64,13 @@ def test_gold_follows_late_rows_by_reading_only_the_days_that_they_affect(spark,
     new_owner = {"device_registrations": [(3, 2, "m2", at(1))]}
     deleted_profile = {"profile_changes": [(9, 1, None, None, None, None, None, "delete", at(1))]}
 
-    tables, read, write = WearableTables(warehouse, arrivals({})), set(), DataFrameWriter.parquet
+    tables, read, session_rates = WearableTables(warehouse, arrivals({})), set(), gold.session_rates
 
-    def note_days_and_write(writer: DataFrameWriter, folder: str) -> None:
-        read.update(partitions_read(writer._df, "reading_date"))
-        write(writer, folder)
+    def noting_days(readings, *others):
+        read.update(partitions_read(readings, "reading_date"))
+        return session_rates(readings, *others)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_days_and_write)
+    monkeypatch.setattr(gold, "session_rates", noting_days)
     runs = [(history, range(9)), (new_day, [9]), (late_stop, [2, 3]), (new_owner, [5, 6]), (deleted_profile, [])]
     so_far = dict.fromkeys(history, [])
     for number, (rows, days) in enumerate(runs):

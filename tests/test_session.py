@@ -4,7 +4,15 @@ import pytest
 from pyspark import StorageLevel
 
 from tierline.files import Location
-from tierline.session import cached, cut_lineage, releasing_intermediates, reusable, settings, shared_folder, side_by_side
+from tierline.session import (
+    cached,
+    cut_lineage,
+    releasing_intermediates,
+    reusable,
+    settings,
+    shared_folder,
+    side_by_side,
+)
 
 
 def unconfigured(spark, master: str, warehouse: str):

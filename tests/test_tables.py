@@ -157,6 +157,15 @@ def test_a_session_with_an_empty_catalog_finds_the_table_again(spark, warehouse,
     assert_rows(reopened.read(), [(1, 2022, "Spain", 2), (2, None, "", 1)])
 
 
+def test_appends_do_not_make_a_tables_description_grow(spark, warehouse, sales, rows):
+    values = [(n, 2022, country, 1) for n, country in enumerate(["France", "a/b", None])]
+    for value in values:
+        sales.append(rows(value))
+    assert len({file.size() for file in sales.folder.glob("*/_table.json")}) == 1
+    spark.sql(f"DROP SCHEMA {warehouse.schema} CASCADE")
+    assert_rows(Warehouse(spark, warehouse.schema, warehouse.root.uri).table("sales").read(), values)
+
+
 def test_a_write_survives_a_crash_before_the_catalog_is_updated(sales, rows, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("tierline.tables.table.register", lambda *_: 1 / 0)

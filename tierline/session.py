@@ -118,7 +118,9 @@ def cached(
     if frame.is_cached:
         yield frame
         return
-    frame.persist(level)
+    # Otherwise a small batch would be kept, and then read, in as many tasks as the largest shuffle needs.
+    with settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist(level)
     try:
         if eager:
             frame.count()

@@ -7,12 +7,14 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tierline.functions.names import identifier, text_literal
+from tierline.session import side_by_side
 from tierline.tables.partition_text import publish_exact_view, stored_schema
 
 Partition = tuple[str | None, ...]
@@ -98,9 +100,9 @@ def _alter(spark: SparkSession, name: str, table_folder: str, before: Definition
     old, new = before.folders, after.folders
     if appeared := [f"{clause(part)} LOCATION {text_literal(new[part])}" for part in new if part not in old]:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(appeared)}")
-    for part in old.keys() & new.keys():
-        if old[part] != new[part]:
-            spark.sql(f"ALTER TABLE {name} {clause(part)} SET LOCATION {text_literal(new[part])}")
+    moved = [part for part in old.keys() & new.keys() if old[part] != new[part]]
+    moves = (f"ALTER TABLE {name} {clause(part)} SET LOCATION {text_literal(new[part])}" for part in moved)
+    side_by_side(spark, [partial(spark.sql, move) for move in moves])
     if gone := [clause(part) for part in old if part not in new]:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LAST_WRITE}' = '{_marker(table_folder, after.write_no)}')")

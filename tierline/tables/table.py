@@ -5,7 +5,8 @@ table that it writes. So each change is written to a new folder, checked, and on
 pointing the catalog at it. A failed job leaves the table as it was, and running queries keep their files.
 
 Each write folder also holds a copy of the catalog entry. From it a session with an empty catalog, or
-a job that died while updating the catalog, registers the table again. A table has one writer at a time.
+a job that died while updating the catalog, registers the table again. A table that has only been appended
+to uses all its folders, so that copy does not list them. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -204,9 +205,10 @@ class Table:
         return rows.drop(*self.definition.generated)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table does not use, drafts included. Clones or running jobs may still need them."""
+        """Folders that the table does not use, drafts included. Clones, jobs or streams may still need them."""
         definition = self.definition
-        stored = self.folder.glob("/".join([f"{_WRITE}=*", *("*=*" for _ in definition.partition_by)]))
+        leaves = "/*=*" * len(definition.partition_by)
+        stored = self.folder.glob(f"{_WRITE}=*{leaves}") + self.folder.glob(f"{_WRITE}=*{_REARRANGED}{leaves}")
         in_use = {*definition.folders.values(), self._write_folder(definition.write_no).uri}
         return [folder.uri for folder in stored + self.folder.glob(f"{DRAFT_PREFIX}*") if folder.uri not in in_use]
 
@@ -217,7 +219,7 @@ class Table:
         """The newest published definition, after bringing the catalog up to date with it."""
         with self._catalog_lock:
             if not self._is_current() and (newest := self.folder.last(f"{_WRITE}=*")):
-                definition = Definition.from_json((newest / _DEFINITION_FILE).read_text())
+                definition = self._read_definition(newest)
                 if registered_write_no(self.spark, self.name, self.folder.uri) == definition.write_no:
                     self.spark.catalog.refreshTable(self.name)
                     self._known = definition
@@ -225,6 +227,14 @@ class Table:
                     self._register(None, definition)
             return self._known
 
+    def _read_definition(self, write: Location) -> Definition:
+        definition = Definition.from_json((write / _DEFINITION_FILE).read_text())
+        if not _uses_all_folders(definition):
+            return definition
+        depth, later = len(definition.partition_by), self._write_folder(definition.write_no + 1).uri
+        leaves = [leaf.uri for leaf in self.folder.glob(f"{_WRITE}=*" + "/*=*" * depth) if leaf.uri < later]
+        return dataclasses.replace(definition, folders={_partition_at(leaf, depth): leaf for leaf in leaves})
+
     def _is_current(self) -> bool:
         # Asking for two names costs the same however many writes the table has had; a listing does not.
         if self._known is None:
@@ -251,7 +261,8 @@ class Table:
                         raise ValueError(f"The rows would displace partitions of {self.name} that are to be kept.")
                     folders = {part: target.uri + subfolder + path for part, path in written.items()}
                     definition = dataclasses.replace(definition, folders={**definition.folders, **folders})
-                (draft / _DEFINITION_FILE).write_text(definition.to_json())
+                listed = {} if _uses_all_folders(definition) else definition.folders
+                (draft / _DEFINITION_FILE).write_text(dataclasses.replace(definition, folders=listed).to_json())
                 # A reader that saw the new folder before the catalog does would set about repairing the catalog.
                 publishing.enter_context(self._catalog_lock)
             try:
@@ -305,9 +316,17 @@ def _write(rows: DataFrame, definition: Definition, folder: Location) -> dict[Pa
         check_constraints(from_stored(written, definition.partition_by), definition.constraints)
     if not definition.partition_by:
         return {(): ""}
-    leaves = folder.glob("/".join("*=*" for _ in definition.partition_by))
-    paths = [leaf.uri.removeprefix(folder.uri) for leaf in leaves]
-    return {_parse_values([unquote(step.partition("=")[2]) for step in path.split("/")[1:]]): path for path in paths}
+    depth = len(definition.partition_by)
+    leaves = [leaf.uri for leaf in folder.glob("/".join(["*=*"] * depth))]
+    return {_partition_at(leaf, depth): leaf.removeprefix(folder.uri) for leaf in leaves}
+
+
+def _uses_all_folders(definition: Definition) -> bool:
+    return definition.append_only and not any(_REARRANGED in folder for folder in definition.folders.values())
+
+
+def _partition_at(uri: str, depth: int) -> Partition:
+    return _parse_values([unquote(step.partition("=")[2]) for step in uri.split("/")[-depth:]])
 
 
 def _widened(definition: Definition, rows: DataFrame) -> tuple[Definition, DataFrame]:
