@@ -9,7 +9,7 @@ An anchor is home to at most 64 fingerprints, so no data can make one hot, and t
 of distinct fingerprints. The price is replication: about 340 rows of 16 bytes per fingerprint at distance 2.
 """
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ MAX_DISTANCE = 3
 _BITS = 64
 _COVERING_RADIUS = 1
 _HASH_SEED = 42
+_HASHES_AT_ONCE = 2**14
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -38,9 +39,12 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     def simhash(content: bytes) -> int:
         words = content.lower().split()
-        shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words))))))
+        shingles = map(b" ".join, zip(*(islice(words, n, None) for n in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(_BITS, np.uint32)
+        for first in range(0, len(hashes), _HASHES_AT_ONCE):
+            bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
         return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
 
     @F.arrow_udf("long")
