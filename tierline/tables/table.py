@@ -269,7 +269,7 @@ class Table:
                 self._register(before, definition)
             except Exception:
                 # An append stays, because a stream may have read it. Any other write is taken back.
-                if before is not None and not definition.append_only:
+                if before is not None and (subfolder or not definition.append_only):
                     with suppress(Exception):
                         self._register(None, before)
                     target.discard()
