@@ -233,16 +233,19 @@ UNION ALL SELECT 2, * FROM ({_TABLE_SIZES_SQL})
 def nightly_increment(spark: SparkSession, data_dir: str, night: date = date(2022, 12, 29)) -> DataFrame:
     """Load the history into the fact table, then one night, then the rest, and report what each run wrote.
 
-    The table `invoice_runs` also keeps each run's duration.
+    The night is applied twice, as after a lost acknowledgement. The table `invoice_runs` also has each duration.
     """
     warehouse, feed, day = Warehouse.scratch(spark), read_dataset(spark, data_dir, "invoice_feed"), day_of("load_time")
     runs = warehouse.table("invoice_runs")
     for run_no, lines in enumerate(map(feed.where, (day < night, day == night, day > night))):
         increment = job.apply_increment(warehouse, lines)
-        written = [F.lit(getattr(increment, name)).cast("long").alias(name) for name in job.Increment._fields[:3]]
+        if run_no == 1:
+            job.apply_increment(warehouse, lines)
+        *counts, seconds = increment
+        written = [F.lit(count).cast("long").alias(name) for count, name in zip(counts, increment._fields)]
         totals = warehouse.table("invoices").read().selectExpr("count(*) fact_rows", "coalesce(sum(quantity), 0) units")
         run = F.lit(run_no).alias("run_no"), lines.agg(F.count("*")).scalar().alias("input_rows")
-        runs.append(totals.select(*run, *written, "*", F.lit(increment.seconds).alias("seconds")))
+        runs.append(totals.select(*run, *written, "*", F.lit(seconds).alias("seconds")))
     return runs.read().drop("seconds")
 
 
