@@ -29,6 +29,14 @@ def test_encoding_piece_by_piece_equals_encoding_whole_texts(texts):
     assert encoded == [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_an_encoder_that_forgets_its_pieces_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr("tierline.llm.encoding._SLICE_BYTES", 2_000)
+    monkeypatch.setattr("tierline.llm.encoding._REMEMBERED_BYTES", 8_000)
+    texts = [prose(n, 40 * n) for n in range(20)]
+    encoded = Encoder(TOKENIZER, "<u4", token_lengths(TOKENIZER)).encode(pa.array(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [TOKENIZER.encode(text).ids for text in texts]
+
+
 def test_the_sample_corpus_reads_back_as_encoded(spark, small_dir):
     expected = token_ids(stored(small_dir, "documents", "doc_id", "text"))
     assert_rows(queries.stored_token_ids(spark, small_dir), with_checksums(expected))

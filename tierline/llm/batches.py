@@ -1,17 +1,26 @@
 """Working through Arrow batches inside a task, a bounded number of bytes at a time."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tierline.session import settings
 
 _BATCH_BYTES = 4 * 2**20
 _ROW_BYTES = 512
 
 
-def slices(texts: pa.Array, max_bytes: int = _BATCH_BYTES) -> Iterator[pa.Array]:
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, texts reach Python a few megabytes at a time. Each batch is buffered several times over."""
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+
+
+def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Consecutive runs of `texts` that each hold at most `max_bytes` and one more text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     run = (np.cumsum(sizes) - sizes) // max_bytes

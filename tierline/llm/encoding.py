@@ -6,14 +6,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tierline.llm.batches import slices
 
 _STOPS = ".,;:!?"
-_PIECES_PER_CALL = 1024
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_BYTES = 32 * 2**20
+_PIECES_PER_CALL = 256
+_SLICE_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 8 * 2**20
 
 
 def tokenizer_file(name: str) -> str:
@@ -56,8 +57,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, id_type: str, token_lengths: np.ndarray | None):
         self._tokenizer, self._id_type, self._token_lengths = tokenizer, id_type, token_lengths
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch([[], []], pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()}))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The serialized ids of each text, none of which may be null."""
@@ -65,27 +65,34 @@ class Encoder:
             for text in texts:
                 yield self._ids([text.as_py()]).tobytes()
             return
-        for run in slices(texts):
+        for run in slices(texts, _SLICE_BYTES):
             pieces, first_pieces = _cut_at_word_ends(run)
-            pieces = pieces.dictionary_encode()
-            distinct = pieces.dictionary.to_pylist()
-            self._learn(distinct)
-            ids = pa.array(map(self._known.get, distinct), pa.large_binary(), size=len(distinct)).take(pieces.indices)
-            offsets, content = _offsets_and_content(ids)
+            places = self._learn(pieces)
+            offsets, content = _offsets_and_content(self._known["ids"].take(places))
             yield from (content[start:stop].tobytes() for start, stop in pairwise(offsets[first_pieces].tolist()))
-
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self._known) > _REMEMBERED_PIECES or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [piece for piece in pieces if piece not in self._known]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            group = unknown[first : first + _PIECES_PER_CALL]
-            ids = self._ids(group)
-            piece_ends = np.cumsum([len(piece.encode()) for piece in group])
-            ends = np.searchsorted(np.cumsum(self._token_lengths[ids]), piece_ends, "right") * ids.itemsize
-            content = ids.tobytes()
-            self._known.update(zip(group, (content[start:stop] for start, stop in pairwise([0, *ends.tolist()]))))
-            self._known_bytes += len(content) + piece_ends[-1]
+            pa.default_memory_pool().release_unused()
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        """Add the new ones among `pieces` to those that are known, and return the place of each there."""
+        if self._known["piece"].nbytes > _REMEMBERED_BYTES:
+            self._known = self._known[:0]
+        # Encoding numbers the distinct values in order of first sight, so known pieces keep their places.
+        numbered = pa.concat_arrays([self._known["piece"], pieces]).dictionary_encode()
+        new, places = numbered.dictionary[len(self._known) :], numbered.indices[len(self._known) :]
+        # Words can go in as one text, which is faster, because the tokenizer parts them again at their spaces.
+        is_word = pc.and_(pc.starts_with(new, " "), pc.utf8_is_alnum(pc.utf8_slice_codeunits(new, -1)))
+        by_kind = [self._ids_of(new.filter(pc.invert(is_word)), False), self._ids_of(new.filter(is_word), True)]
+        ids = pa.concat_arrays(by_kind).take(pc.sort_indices(pc.sort_indices(is_word)))
+        self._known = pa.concat_batches([self._known, pa.record_batch({"piece": new, "ids": ids})])
+        return places
+
+    def _ids_of(self, pieces: pa.Array, joined: bool) -> pa.Array:
+        """The serialized ids of each piece, told apart by the bytes of text that they stand for."""
+        groups = (pieces.slice(n, _PIECES_PER_CALL).to_pylist() for n in range(0, len(pieces) + 1, _PIECES_PER_CALL))
+        ids = np.concatenate([self._ids(["".join(group)] if joined or not group else group) for group in groups])
+        offsets = np.searchsorted(np.cumsum(self._token_lengths[ids]), _offsets_and_content(pieces)[0], "right")
+        buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers)
 
     def _ids(self, pieces: list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)

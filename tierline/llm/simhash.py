@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.batches import small_batches
 from tierline.llm.documents import KEY, among, key_columns, or_empty, packed, unpacked, without
 from tierline.operators.components import connected_components
 from tierline.operators.joins import join_salted
@@ -88,7 +89,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     have fingerprint zero and are linked like any other. `component_id` is the group's smallest id, null only if
     it has none. `is_first` marks the document with that id; of several texts under it, the one with the least hash.
     """
-    prints = cut_lineage(docs.select(*key_columns(), fingerprint(or_empty(), shingle_words).alias("fingerprint")))
+    with small_batches(docs.sparkSession):
+        prints = cut_lineage(docs.select(*key_columns(), fingerprint(or_empty(), shingle_words).alias("fingerprint")))
     components = connected_components(fingerprint_links(prints, max_distance), "visitor", "resident")
     members = cut_lineage(
         prints.groupBy("fingerprint")

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from tierline.files import Location
 from tierline.llm import frames
-from tierline.llm.batches import batches_of, rows_of
+from tierline.llm.batches import batches_of, rows_of, small_batches
 from tierline.llm.documents import or_empty, sample_short_texts
 from tierline.llm.encoding import Encoder, id_type, token_lengths
 from tierline.llm.frames import FormatError, compressor, decompressor, open_seekable, write_frames
@@ -110,7 +110,8 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
         by_id = F.asc_nulls_last("doc_id")
         ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-        ordered.mapInArrow(store, from_arrow_schema(_INDEX)).write.parquet((root / "index").uri)
+        with small_batches(spark):
+            ordered.mapInArrow(store, from_arrow_schema(_INDEX)).write.parquet((root / "index").uri)
 
         # One row per task of the write. The constant keeps Spark from warning that they are not partitioned.
         shards = spark.read.parquet((root / "index").uri).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
