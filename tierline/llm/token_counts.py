@@ -57,11 +57,11 @@ class PrefixTrie:
     """Pre-tokens by their characters. Each node holds the number of pieces in the best split of its prefix.
 
     A node is its children, that count, and its open pieces: the endings of the prefix that could still grow into
-    a piece, each with the forward score and count of what precedes it. Past `max_nodes` the trie starts afresh,
-    which costs little if pre-tokens come in sorted order.
+    a piece, each with the forward score and count of what precedes it. Past `max_nodes` the trie starts afresh.
+    Sorted pre-tokens never return to a branch, so that costs one path, and a small trie stays in the CPU's cache.
     """
 
-    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = 100_000):
+    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = 250):
         beginnings = (piece[:end] for piece in vocabulary.scores for end in range(1, len(piece)))
         self._scores = dict.fromkeys(beginnings, -math.inf) | dict(vocabulary.scores)
         self._unknown_score = min(vocabulary.scores.values(), default=0.0) - _UNKNOWN_PENALTY
