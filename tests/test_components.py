@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from tierline.operators.components import connected_components
+from tierline.operators.components import _label_within_tasks, connected_components
 from tierline.session import settings
 
 _chance = random.Random(3)
@@ -43,3 +43,13 @@ def test_a_task_may_hold_only_some_of_its_edges_at_once(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1k"}):
         components = connected_components(chain, "x", "y", links_at_once=200)
     assert components.selectExpr("count(*)", "count(DISTINCT component)").first() == (401, 1)
+
+
+def test_a_task_labels_its_edges_alike_in_whatever_order_they_arrive(spark):
+    def labels(edges: list[tuple]) -> list:
+        links = spark.createDataFrame(edges, "a long, b long").coalesce(1)
+        return sorted(_label_within_tasks(links, seed=0, links_at_once=200).collect())
+
+    chain = GRAPHS["long chain"]
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1k"}):
+        assert labels(chain) == labels(random.Random(0).sample(chain, len(chain)))

@@ -66,7 +66,9 @@ def _label_within_tasks(links: DataFrame, seed: int, links_at_once: int) -> Data
         return pa.record_batch({"node": nodes, "label": nodes[root]})
 
     # Rebalancing keeps every task's share near the advisory partition size, splitting hubs if need be.
-    # For a fixed seed, xxhash64 maps distinct 64-bit ids to distinct values.
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-    ordered = both_ways.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_order", f"xxhash64({seed}, b) AS b_order")
+    # A retried task must cut the same shares, or the next step could mix labels of two attempts and lose a link.
+    by_node = both_ways.sortWithinPartitions("a", "b")
+    # For a fixed seed, xxhash64 maps distinct 64-bit ids to distinct values.
+    ordered = by_node.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_order", f"xxhash64({seed}, b) AS b_order")
     return ordered.mapInArrow(label, "node long, label long")
