@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, stored
 from tests.support import assert_rows
 from tierline.llm import queries
 from tierline.llm.batches import batches_of, rows_of
+from tierline.llm.documents import sample_short_texts
 from tierline.llm.encoding import Encoder, token_lengths, tokenizer_file
 from tierline.llm.frames import FormatError, write_frames
 from tierline.llm.token_store import TokenStore
@@ -100,3 +101,22 @@ def test_a_task_that_fails_half_way_leaves_each_frame_once(spark, tmp_path):
 
 def test_no_documents_give_an_empty_store(spark, tmp_path):
     assert TokenStore.write(documents(spark, []), str(tmp_path), BYTE_BPE).read().isEmpty()
+
+
+@pytest.mark.parametrize("text_of", [lambda n: f"text {n}", lambda n: "the same text"], ids=["different", "equal"])
+def test_the_rows_of_one_id_are_spread_over_tasks(spark, tmp_path, many_tasks, text_of):
+    rows = [(7, text_of(n)) for n in range(800)]
+    store = TokenStore.write(documents(spark, rows, partitions=8), str(tmp_path), BYTE_BPE)
+    assert_rows(store.read(), token_ids(rows))
+    assert max(count for _, count in store.index().groupBy("file").count().collect()) <= len(rows) / 4
+
+
+def test_copies_do_not_crowd_other_texts_out_of_a_dictionarys_sample(spark):
+    def sampled(texts: list[str], partitions: int) -> list[str]:
+        docs = documents(spark, enumerate(texts), partitions)
+        return sorted(row.text for row in sample_short_texts(docs, "text", 100, 100).collect())
+
+    texts = [f"text {n}" for n in range(200)]
+    expected = sampled(texts + [""] * 200, 1)
+    assert len(expected) > 20
+    assert sampled([expected[0]] * 200 + texts, 5) == expected

@@ -56,6 +56,12 @@ def unpacked(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*(F.col(_ROW)[name].alias(name) for name in names), *results)
 
 
+def one_per_key(docs: DataFrame) -> DataFrame:
+    """One row per `KEY`. Of rows that differ in other columns, that which is least as JSON stays."""
+    rows = docs.select(packed(docs), *key_columns())
+    return unpacked(rows.groupBy(*KEY).agg(F.min_by(_ROW, F.to_json(_ROW)).alias(_ROW)))
+
+
 def among(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` whose `KEY` is in `keys`, which should be cheap to read twice."""
     return _join_keys(docs, keys, "left_semi")
@@ -73,6 +79,10 @@ def _join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def sample_short_texts(frame: DataFrame, name: str, rows: int, max_bytes: int) -> DataFrame:
-    """At most `rows` rows from all over `frame` whose column `name` is neither empty nor longer than `max_bytes`."""
-    step = max(math.ceil(frame.count() / rows), 1)
-    return frame.where(F.octet_length(name).between(1, max_bytes) & (F.xxhash64(name) % step == 0)).limit(rows)
+    """At most `rows` rows from all over `frame` whose column `name` is neither empty nor longer than `max_bytes`.
+
+    Each text comes once, so copies cannot crowd out the rest, and the choice does not depend on the partitioning.
+    """
+    step, text_hash = max(math.ceil(frame.count() / rows), 1), F.xxhash64(name)
+    drawn = frame.where(F.octet_length(name).between(1, max_bytes) & (text_hash % step == 0))
+    return drawn.dropDuplicates([name]).orderBy(text_hash).limit(rows)

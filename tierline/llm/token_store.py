@@ -36,6 +36,7 @@ from tierline.operators.joins import join_dimension
 from tierline.session import task_count
 
 _SHORT_TEXT_BYTES = 8192
+_OPENING_CHARACTERS = 32
 _READ_BYTES = 4 * 2**20
 _BYTES_PER_TASK = 128 * 2**20
 
@@ -76,8 +77,8 @@ class TokenStore:
         """Encode every text, append `end_id`, and store the ids in a new folder, by ascending integer `doc_id`.
 
         A null or empty text is just the end id. Every row is stored, repeated ones too; null ids come last, and
-        equal ids in the order of their texts. The dictionary learns from at most `dictionary_documents` short
-        texts, which decides the size of the files and nothing else.
+        equal ids by how their texts begin and then by their hashes. The dictionary learns from at most
+        `dictionary_documents` different short texts, which decides the size of the files and nothing else.
         """
         spark = docs.sparkSession
         root = frames.new_folder(spark, folder)
@@ -107,11 +108,8 @@ class TokenStore:
         def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return batches_of(write_frames(compressed(batches), uri, ".zst", header, file_bytes), _INDEX)
 
-        texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
-        by_id = F.asc_nulls_last("doc_id")
-        ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
         with small_batches(spark):
-            ordered.mapInArrow(store, from_arrow_schema(_INDEX)).write.parquet((root / "index").uri)
+            _in_id_order(docs).mapInArrow(store, from_arrow_schema(_INDEX)).write.parquet((root / "index").uri)
 
         # One row per task of the write. The constant keeps Spark from warning that they are not partitioned.
         shards = spark.read.parquet((root / "index").uri).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -163,6 +161,20 @@ class TokenStore:
         )
 
 
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, sorted across tasks.
+
+    Ranges also cut through the rows of one id, and through equal rows by the task that they come from, so no
+    task gets all of a hot id. Whole texts are not among the keys, because Spark gathers a sample of those.
+    """
+    text = or_empty()
+    ties = {"opening": F.substring(text, 1, _OPENING_CHARACTERS), "hash": F.xxhash64(text)}
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.spark_partition_id().alias("origin"))
+    order = [F.asc_nulls_last("doc_id"), *ties]
+    spread = texts.withColumns(ties).repartitionByRange(*order, "origin")
+    return spread.sortWithinPartitions(*order, "text").select("doc_id", "text")
+
+
 def _file_header(dictionary: bytes) -> bytes:
     return frames.skippable_frame(frames.SKIPPABLE_MAGICS[0], hashlib.sha256(dictionary).digest())
 
