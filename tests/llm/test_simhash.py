@@ -41,6 +41,18 @@ def test_fingerprints_meet_in_a_shuffle_and_are_never_broadcast(spark):
     assert "ShuffledHashJoin" in plan and plan.count("BroadcastHashJoin") == 1 and "NestedLoop" not in plan
 
 
+def test_the_tasks_of_the_join_grow_with_the_fingerprints(spark):
+    fingerprints = spark.range(256).toDF("fingerprint")
+    links = fingerprint_links(fingerprints, max_distance=1, residents_per_task=16)
+    assert links.rdd.getNumPartitions() == 16
+    assert links.count() == 256 * 8 // 2
+
+
+def test_rows_that_differ_only_beside_id_and_text_always_leave_the_same_one(spark):
+    rows = [(1, "one text", "en", source) for source in "cab"]
+    assert_rows(drop_near_duplicates(documents(spark, rows, partitions=1)), [(1, "one text", "en", "a")])
+
+
 def test_one_row_of_each_group_stays(spark):
     base = prose(1, 4_000)
     rows = [(n, base + " tail" * (n % 2)) for n in range(10, 310)] + [(5, prose(2, 50))] * 3

@@ -9,6 +9,7 @@ An anchor is home to at most 64 fingerprints, so no data can make one hot, and t
 of distinct fingerprints. The price is replication: about 340 rows of 16 bytes per fingerprint at distance 2.
 """
 
+import math
 from itertools import islice, repeat
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.batches import small_batches
-from tierline.llm.documents import KEY, among, key_columns, or_empty, packed, unpacked, without
+from tierline.llm.documents import KEY, among, key_columns, one_per_key, or_empty, without
 from tierline.operators.components import connected_components
 from tierline.operators.joins import join_salted
 from tierline.session import cut_lineage, task_count
@@ -55,13 +56,17 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return simhashes(text.cast("binary"))
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Each pair `visitor`, `resident` of different values of `fingerprint` within `max_distance` bits, once."""
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, residents_per_task: int = 500_000) -> DataFrame:
+    """Each pair `visitor`, `resident` of different values of `fingerprint` within `max_distance` bits, once.
+
+    The fingerprints are counted first, and spread until a task holds about `residents_per_task` in memory at most.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must be between 0 and {MAX_DISTANCE}, not {max_distance}.")
     spark = fingerprints.sparkSession
     # A fixed number of tasks, because adaptive execution would size them by the rows before replication.
-    distinct = fingerprints.select("fingerprint").distinct().repartition(task_count(spark), F.xxhash64("fingerprint"))
+    tasks = max(task_count(spark), math.ceil(fingerprints.count() / residents_per_task))
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     placed = distinct.withColumn("syndrome", _syndrome(F.col("fingerprint"))).withColumn(
         "home", F.expr("if(syndrome = 0, fingerprint, fingerprint ^ shiftleft(1L, syndrome))")
     )
@@ -71,9 +76,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         .where("(fingerprint ^ flips) >= home")
         .selectExpr("fingerprint AS visitor", "flips")
     )
-    residents = placed.selectExpr("fingerprint AS resident", "home AS anchor")
-    # Residents are a small fixed share of a task's rows, so hashing them is safe and saves sorting the visitors.
-    met = visitors.join(residents.hint("shuffle_hash"), F.expr("(visitor ^ flips) = anchor"))
+    residents = placed.selectExpr("fingerprint AS resident", "home AS anchor").repartition(tasks, "anchor")
+    # No anchor is hot, so each task's residents fit in a hash table. That saves sorting the visitors.
+    visited = F.expr("visitor ^ flips")
+    met = visitors.repartition(tasks, visited).join(residents.hint("shuffle_hash"), visited == F.col("anchor"))
     shares_home = F.expr("bit_count(flips) <= 1 AND flips <> 1")
     return (
         met.where(F.expr("bit_count(visitor ^ resident)") <= max_distance)
@@ -109,13 +115,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`: its first document, once even if that row is repeated."""
+    """One row of each of the `near_duplicate_groups`: its first document, or `one_per_key` if rows repeat that."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     surplus = cut_lineage(groups.groupBy(*KEY, "is_first").count().where("NOT is_first OR count > 1"))
     single, repeated = without(docs, surplus), surplus.where("is_first")
     if repeated.isEmpty():
         return single
-    return single.union(unpacked(among(docs, repeated).select(packed(docs), *key_columns()).dropDuplicates(KEY)))
+    return single.union(one_per_key(among(docs, repeated)))
 
 
 def _syndrome(word: Column) -> Column:
