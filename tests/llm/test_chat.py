@@ -55,6 +55,14 @@ def test_awkward_conversations_read_back_exactly(spark, turns_per_part):
         assert size <= turns_per_part and not any(reserved in formatted for reserved in TEMPLATE.reserved)
 
 
+def test_a_full_part_of_long_turns_is_formatted(spark):
+    turns = spark.range(1_024).selectExpr(
+        "1L AS conv_id", "id AS turn", "if(id % 4 < 2, 'user', 'assistant') AS role", "repeat('x', 20000) AS text"
+    )
+    sizes = format_conversations(turns, TEMPLATE).selectExpr("regexp_count(formatted, '</s>')", "size(loss_spans)")
+    assert sizes.collect() == [(512, 512)]
+
+
 def test_texts_are_shuffled_once_and_never_reach_python(spark, small_dir):
     parts = format_conversations(read_dataset(spark, small_dir, "conversations"), TEMPLATE)
     plan = executed_plan(read_back_digests(parts, TEMPLATE))

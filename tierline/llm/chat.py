@@ -15,14 +15,15 @@ from tierline.session import cut_lineage
 
 _ORDER = ("is_unnumbered", "turn", "role", "text")
 
-# Folds sorted turns into blocks. A turn of the same role as the last block joins it.
+# Folds sorted turns into blocks of one role. Spark copies what a fold holds at every step, so it holds only the
+# places at which the role changes, and the texts are merged when it finishes.
 _BLOCKS = """
-    aggregate(turns, cast(array() AS array<struct<role: string, texts: array<string>>>), (blocks, next) -> if(
-        try_element_at(blocks, -1).role <=> next.role,
-        array_append(
-            slice(blocks, 1, size(blocks) - 1),
-            named_struct('role', next.role, 'texts', array_append(element_at(blocks, -1).texts, next.text))),
-        array_append(blocks, named_struct('role', next.role, 'texts', array(next.text)))))"""
+    aggregate(
+        sequence(1, size(turns)),
+        array(0),
+        (cuts, n) -> if(get(turns, n).role <=> turns[n - 1].role, cuts, array_append(cuts, n)),
+        cuts -> transform(slice(cuts, 2, size(cuts)), (stop, n) -> named_struct(
+            'role', turns[cuts[n]].role, 'texts', slice(turns, cuts[n] + 1, stop - cuts[n]).text)))"""
 
 _LOSS_SPANS = f"""
     array_compact(zip_with(pieces, {running("transform(pieces, piece -> length(piece.text))")}, (piece, stop) ->
