@@ -12,7 +12,7 @@ from tierline.llm.mixing import cyclic_weights, mix_sources
 from tierline.llm.quality_classifier import QualityModel
 from tierline.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, store_and_read_back, training_labels
 from tierline.llm.simhash import drop_near_duplicates
-from tierline.session import cut_lineage
+from tierline.session import cut_lineage, releasing_intermediates
 from tierline.sources.datasets import read_dataset
 
 
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each result is written as Parquet, and the next stage reads that."""
+    """Take `documents` through all stages. Each result is written as Parquet, and the next stage reads that.
+
+    Those copies of the corpus are removed at the end, also after a failure. The token store and its report stay.
+    """
+    *preparing, storing = (stage for _, stage in STAGES)
     docs = read_dataset(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
-    return docs
+    with releasing_intermediates():
+        for stage in preparing:
+            docs = cut_lineage(stage(spark, docs, sf_dir))
+        report = storing(spark, docs, sf_dir)
+    return cut_lineage(report)

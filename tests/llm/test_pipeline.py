@@ -6,8 +6,9 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, stored
 from tests.support import assert_rows
+from tierline.files import Location
 from tierline.llm import queries
-from tierline.session import cut_lineage
+from tierline.session import cut_lineage, shared_folder
 from tierline.sources.datasets import read_dataset
 
 
@@ -37,7 +38,10 @@ def test_each_stage_applies_its_decisions_to_what_the_last_one_kept(spark, small
         [(r.source, words[r], sizes[r.source], float(targets[r.source]), words[r] * copies[r]) for r in clean]
     )
     tokens = brute_force.with_checksums(brute_force.token_ids(mixed))
+    shared = Location(spark, shared_folder(spark))
+    stored_before = len(shared.glob("intermediate-*"))
     assert_rows(corpus_pipeline.run(spark, small_dir), tokens)
+    assert len(shared.glob("intermediate-*")) == stored_before + 1
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
