@@ -213,6 +213,22 @@ def test_a_table_made_from_a_query_takes_appends_and_upserts(spark, warehouse, r
     assert_rows(spark.sql(f"SELECT id, country FROM {table.name}"), [(1, "Spain"), (2, "France")])
 
 
+@pytest.mark.parametrize("partition_by", [(), ("country",)])
+def test_an_upsert_may_be_the_first_write_to_a_table_made_from_a_query(warehouse, rows, partition_by):
+    first = rows((1, 2022, "Peru", 1), (2, 2022, "Peru", 1))
+    table = warehouse.table("sales").replace(first, partition_by=partition_by)
+    put(table, rows((1, 2022, "Spain", 2), (3, 2022, "Peru", 1)))
+    assert_rows(table.read().select("id", "country"), [(1, "Spain"), (2, "Peru"), (3, "Peru")])
+
+
+def test_an_upsert_moves_rows_between_generated_partitions(warehouse, rows):
+    layout = {"partition_by": ["initial"], "generated": {"initial": "left(country, 1)"}}
+    table = warehouse.table("sales").declare(f"{SCHEMA}, initial string", **layout)
+    put(table, rows((1, 2022, "France", 1), (2, 2022, "Fiji", 1)))
+    put(table, rows((1, 2022, "Spain", 2), (3, 2022, None, 1)))
+    assert_rows(table.read().select("id", "initial"), [(1, "S"), (2, "F"), (3, None)])
+
+
 def test_someone_elses_table_is_never_replaced(spark, warehouse):
     catalog.create_table_as(spark.range(3), warehouse.qualified("theirs"))
     with pytest.raises(ValueError, match="already has a table"):

@@ -93,11 +93,12 @@ class Table:
             rows = rows.where(_partition_path(definition).isin(wanted))
         return from_stored(rows, definition.partition_by).select(*map(column, definition.schema.names))
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that rows from `read_partitions` lie in."""
+    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions that rows with a load id belong to, and how many of them belong to each."""
         definition = self.definition
-        paths = to_stored(rows, definition.partition_by).select(_partition_path(definition)).distinct()
-        return {_parse_values(path.split(_SEPARATOR)) for (path,) in paths.collect()}
+        stored = to_stored(_with_generated(rows, definition), definition.partition_by)
+        counts = stored.groupBy(_partition_path(definition)).count()
+        return {_parse_values(path.split(_SEPARATOR)): count for path, count in counts.collect()}
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream."""
@@ -180,6 +181,11 @@ class Table:
         self._publish(dataclasses.replace(layout, append_only=False, write_no=write_no), rows)
         return self
 
+    def open_for_loads(self) -> None:
+        """Give the rows of a table that was made from a query their load id. No file is rewritten."""
+        if LOAD_ID not in self.definition.partition_by:
+            self._publish(_taking_loads(self.definition))
+
     def set_properties(self, properties: Mapping[str, Any]) -> None:
         """Set `properties`, leaving the rows as they are."""
         definition = _taking_loads(self.definition)
@@ -296,9 +302,15 @@ def _completed(rows: DataFrame, definition: Definition) -> DataFrame:
     if LOAD_ID in definition.partition_by:
         given = F.col(LOAD_ID) if LOAD_ID in rows.columns else F.lit(None)
         rows = rows.withColumn(LOAD_ID, F.coalesce(given, F.lit(definition.write_no)))
+    return enforce_schema(_with_generated(rows, definition), definition.schema)
+
+
+def _with_generated(rows: DataFrame, definition: Definition) -> DataFrame:
+    """`rows` with those generated columns that they lack."""
     for name, sql in definition.generated.items():
-        rows = rows.withColumn(name, F.expr(sql).cast(definition.schema[name].dataType))
-    return enforce_schema(rows, definition.schema)
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.expr(sql).cast(definition.schema[name].dataType))
+    return rows
 
 
 def _write(rows: DataFrame, definition: Definition, folder: Location) -> dict[Partition, str]:

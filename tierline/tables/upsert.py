@@ -108,22 +108,25 @@ def reconcile(table: Table, stored: DataFrame, wanted: DataFrame) -> int:
         .where("size(_loads) <> _copies")
     )
     with cached(differences) as changes:
-        retired_rows, added_rows = changes.selectExpr("sum(size(_loads))", "sum(_copies)").first()
-        retired = changes.select(*columns, F.explode("_loads").alias(LOAD_ID))
+        # One pass finds all that is to be done. A row that is only added has no load, the last of its partition.
+        placed = changes.select(*columns, F.explode_outer("_loads").alias(LOAD_ID))
+        changed = table.partitions_of(placed)
+        touched = {partition: count for partition, count in changed.items() if partition[-1] is not None}
         added = changes.selectExpr("*", "explode(array_repeat(0, _copies)) AS _copy").select(*columns)
-        if retired_rows:
-            touched = table.partitions_of(retired)
+        if touched:
+            retired = placed.dropna(subset=[LOAD_ID])
             survivors = join_null_safe(table.read_partitions(touched), retired, retired.columns, "left_anti")
             table.rewrite_partitions(touched, table.writable(survivors).unionByName(added, allowMissingColumns=True))
-        elif added_rows:
+        elif changed:
             table.append(added)
-    return retired_rows or 0
+    return sum(touched.values())
 
 
 def refresh(
     table: Table, wanted: DataFrame, scope: DataFrame, keys: Sequence[str], split: Split | None = None
 ) -> None:
     """Make `wanted` the table's only rows for the `keys` found in `scope`."""
+    table.open_for_loads()
     if table.is_empty():
         backfill(table, wanted, split)
     else:
@@ -136,6 +139,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], reducer: Reducer,
     `reducer` turns any rows into one per key, such as the latest or the greatest. If its result is
     independent of order and repeats, so is the table.
     """
+    table.open_for_loads()
     if table.is_empty():
         backfill(table, reducer(rows), split)
         return 0
