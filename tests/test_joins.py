@@ -38,6 +38,31 @@ def test_salting_spreads_hot_and_null_keys(spark, facts, dimension):
     assert salted.largest_rows < 2200 and plain.largest_rows >= 3000
 
 
+@pytest.mark.parametrize("limit", [100_000, 2_000, 0])
+def test_selective_join_equals_plain_join_and_computes_its_facts_once(spark, facts, dimension, limit):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    with settings(spark, {joins.MAX_BROADCAST_BYTES: str(limit)}):
+        joined = joins.join_selective(facts.mapInArrow(counting, facts.schema), dimension, ["key"])
+    assert_rows(facts.join(dimension, "key"), joined.collect())
+    assert computed.value == 9000
+
+
+def test_a_bloom_filter_lets_every_match_and_few_others_through(spark):
+    # The filter has 2,000 words for 10,000 keys, of another type than those of the facts.
+    with settings(spark, {joins.MAX_BROADCAST_BYTES: "64000"}):
+        keys = spark.range(0, 1_000_000, 100).selectExpr("int(id) AS id")
+        assert not joins.fits_broadcast(keys)
+        passed = joins.probable_matches(spark.range(1_000_000), keys, ["id"])
+    matches, others = passed.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 > 0)").first()
+    assert matches == 10_000 and others < 20_000
+
+
 def test_salting_refuses_joins_that_keep_the_copied_side(facts, dimension):
     with pytest.raises(ValueError, match="not supported"):
         joins.join_salted(facts, dimension, ["key"], "full")

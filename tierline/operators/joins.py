@@ -4,13 +4,13 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tierline.functions.names import column
 from tierline.operators.skew import frequent_values
-from tierline.session import reusable, task_count
+from tierline.session import cut_lineage, reusable, task_count
 
 # The session setting for the most bytes, measured in memory, that may be sent to every executor.
 MAX_BROADCAST_BYTES = "spark.tierline.maxBroadcastBytes"
@@ -21,6 +21,9 @@ _HASH_TABLE_BYTES = 128 * 2**20
 _SALTS_PER_TASK = 4
 # Keys with a smaller share than this are not salted; adaptive execution splits their partitions.
 _LEAST_HOT_SHARE = 0.001
+# The measured size of one row of a Bloom filter, and where in a key's hash the numbers of its bits lie.
+_FILTER_ROW_BYTES = 32
+_FILTER_SHIFTS = (46, 52, 58)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -49,8 +52,16 @@ def _row_bytes(frame: DataFrame) -> Column:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether `frame` is measured to be within the session's `MAX_BROADCAST_BYTES`."""
-    limit = frame.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
-    return measured_bytes(frame) <= int(limit)
+    return measured_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of `keys` in the types that `facts` has, so that both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
 
 
 def join_salted(
@@ -71,7 +82,7 @@ def join_salted(
     """
     _require_fact_side(how)
     salts = _SALTS_PER_TASK * task_count(facts.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(facts, keys)
     hot = frequent_values(like or facts, key_hash, max(1 / salts, _LEAST_HOT_SHARE)).collect()
     if not hot:
         return facts.join(dimension, list(keys), how)
@@ -102,6 +113,33 @@ def join_dimension(
     return join_salted(facts, dimension, keys, how, like=like)
 
 
+def probable_matches(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of `facts` whose key is in `dimension`, and some others. The facts are not shuffled.
+
+    The keys are folded into a blocked Bloom filter: a table of 64-bit words, with at most as many rows as may be
+    broadcast. The filter does not grow beyond that; more keys only let more of the other facts through.
+    """
+    key_hash = _key_hash(facts, keys)
+    block = F.pmod(key_hash, F.lit(max(_broadcast_limit(facts.sparkSession) // _FILTER_ROW_BYTES, 1)))
+    places = (F.shiftrightunsigned(key_hash, shift).cast("int") % 64 for shift in _FILTER_SHIFTS)
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    words = dimension.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(words), passes, "left_semi")
+
+
+def join_selective(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for wide or costly facts of which few have a match.
+
+    If the dimension is too large to broadcast, only the `probable_matches` are stored, searched for hot keys and
+    shuffled. So the facts are computed once either way.
+    """
+    dimension = reusable(dimension)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys))
+    return join_salted(cut_lineage(probable_matches(facts, dimension, keys)), dimension, keys, "inner")
+
+
 def join_large(
     left: DataFrame,
     right: DataFrame,
