@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, runs_pyt
 from tests.support import assert_matches_sql, assert_rows
 from tierline.llm import queries
 from tierline.llm.decontamination import contamination, drop_contaminated
+from tierline.operators import joins
 from tierline.operators.joins import MAX_BROADCAST_BYTES
 from tierline.session import settings
 
@@ -50,6 +51,26 @@ def test_hits_are_extended_to_spans_and_nine_words_are_not_a_hit(spark):
     assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(2,), (3,)])
 
 
+def test_a_benchmark_too_large_to_broadcast_shuffles_few_fingerprints(spark, monkeypatch):
+    draw, shuffled, join_salted = random.Random(0), [], joins.join_salted
+
+    def text(words: int) -> str:
+        return " ".join(f"w{draw.randrange(1_000)}" for _ in range(words))
+
+    def counting(facts, *arguments, **options):
+        shuffled.append(facts.count())
+        return join_salted(facts, *arguments, **options)
+
+    monkeypatch.setattr(joins, "join_salted", counting)
+    items = [(n, text(30)) for n in range(100)]
+    rows = [(n, text(300)) for n in range(200)] + [(200, f"{text(40)} {items[7][1]} {text(40)}")]
+    with settings(spark, {MAX_BROADCAST_BYTES: "20000"}):
+        kept = drop_contaminated(documents(spark, rows), spark.createDataFrame(items, BENCHMARK))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(200)])
+    # The documents have about 20,000 fingerprints.
+    assert shuffled and max(shuffled) < 200
+
+
 def test_empty_tables(spark):
     no_items, one_item = (spark.createDataFrame(items, BENCHMARK) for items in ([], [(1, "a b")]))
     assert_rows(contamination(documents(spark, [(1, "a b")]), no_items), [(1, 2, 0, [], [])])

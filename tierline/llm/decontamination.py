@@ -3,7 +3,8 @@
 Of every few consecutive word k-grams, only that with the least hash is kept as a fingerprint. Two texts that
 share a long enough passage keep the same k-gram at the same place in it (Schleimer, Wilkerson and Aiken,
 SIGMOD 2003). Fingerprints are joined, and each hit is extended to the benchmark window around it and compared
-word for word. So no occurrence is missed, and a hash collision cannot cause a false one.
+word for word. So no occurrence is missed, and a hash collision cannot cause a false one. The corpus is winnowed
+once. Of a benchmark too large to broadcast, a Bloom filter is sent, and only fingerprints that pass it are shuffled.
 
 Words are runs of digits, letters and characters beyond ASCII, with A to Z in lower case. A benchmark has the
 columns `item_id` and `text`. Its windows are all runs of `window_words` words; a shorter item is one window,
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.documents import KEY, ascii_lower, key_columns, or_empty, without
-from tierline.operators.joins import join_dimension, join_null_safe
+from tierline.operators.joins import join_dimension, join_null_safe, join_selective
 from tierline.session import cut_lineage
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -121,11 +122,11 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int) -> Data
     extents = passages.selectExpr(f"{_HASH} AS fingerprint", f"{_POSITION} AS offset", "length").distinct()
     prints = _fingerprints(docs, [Winnowing(words) for words in sorted(in_use)], window_words)
     extended = (
-        join_dimension(prints, extents, ["fingerprint"], "inner")
+        join_selective(prints, extents, ["fingerprint"])
         .withColumn("start", F.expr("greatest(position - offset, 0)"))
         .selectExpr(*KEY, "start", "array_join(slice(nearby, start - nearby_start + 1, length), ' ') AS passage")
     )
-    return cut_lineage(join_dimension(extended, passages.select("passage", "length"), ["passage"], "inner").distinct())
+    return cut_lineage(join_selective(extended, passages.select("passage", "length"), ["passage"]).distinct())
 
 
 def _fingerprints(docs: DataFrame, schemes: list[Winnowing], reach: int) -> DataFrame:
