@@ -47,6 +47,9 @@ def test_odd_rows_read_back_from_many_files(spark, tmp_path, many_tasks):
     store = TokenStore.write(odd_documents(spark), str(tmp_path / "odd 100% store"), BYTE_BPE, file_bytes=100)
     assert_rows(store.read(), token_ids(ODD_ROWS))
     assert store.index().select("file").distinct().count() > 3
+    without_id = [row for row in token_ids(ODD_ROWS) if row[0] is None]
+    assert without_id
+    assert_rows(store.read(spark.createDataFrame([(None,), (None,)], "doc_id long")), without_id)
 
 
 def test_a_tokenizer_that_normalises_gets_whole_texts(spark, tmp_path):

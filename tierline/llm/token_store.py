@@ -32,7 +32,7 @@ from tierline.llm.batches import batches_of, rows_of, small_batches
 from tierline.llm.documents import or_empty, sample_short_texts
 from tierline.llm.encoding import Encoder, id_type, token_lengths
 from tierline.llm.frames import FormatError, compressor, decompressor, open_seekable, write_frames
-from tierline.operators.joins import join_dimension
+from tierline.operators.joins import join_dimension, join_null_safe
 from tierline.session import task_count
 
 _SHORT_TEXT_BYTES = 8192
@@ -150,7 +150,9 @@ class TokenStore:
             loaded = batches_of(documents(rows_of(batches)), _PACKED)
             return loaded if packed else map(_listed, loaded)
 
-        entries = self.index() if wanted is None else self.index().join(wanted.select("doc_id"), "doc_id", "left_semi")
+        entries = self.index()
+        if wanted is not None:
+            entries = join_null_safe(entries, wanted.select("doc_id"), ["doc_id"], "left_semi")
         # Tasks are sized by the frames that they will read, of which Spark sees nothing in the small entries.
         tasks = math.ceil((entries.agg(F.sum("length")).first()[0] or 0) / _BYTES_PER_TASK)
         return (
