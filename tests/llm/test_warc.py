@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from tests.llm.corpus import prose
 from tests.support import assert_matches_sql, assert_rows
 from tierline.llm import queries
-from tierline.llm.warc import archived_pages, read_archives, write_archives
+from tierline.llm.warc import archived_pages, read_archives, restored_pages, write_archives
 from tierline.llm.warc_records import read_records
 from tierline.operators.joins import MAX_BROADCAST_BYTES
 from tierline.session import settings
@@ -111,3 +111,26 @@ def test_a_fault_fails_the_job_only_if_reading_is_strict(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(spark.createDataFrame([], PAGES), str(tmp_path)).isEmpty()
     assert read_archives(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 0])
+def test_revisits_get_their_html_back(spark, tmp_path, broadcast_bytes):
+    rows = [(n, f"https://example.org/{n}", "é" * 80 if n % 3 else f"<p>{n // 6}</p>" * 30) for n in range(60)]
+    rows += [(None, "about:blank", "é" * 80), (70, "about:blank", ""), rows[1], rows[2]]
+    write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path))
+    records = read_archives(spark, str(tmp_path))
+    with settings(spark, {MAX_BROADCAST_BYTES: str(broadcast_bytes)}):
+        assert_rows(restored_pages(records).select("page_id", "url", "html"), rows)
+        orphans = restored_pages(records.where("headers['warc-type'] = 'revisit'"))
+        assert_rows(orphans.select("html").distinct(), [(None,)])
+
+
+def test_a_frame_that_swells_beyond_the_limit_is_a_fault_and_reading_goes_on(spark, tmp_path):
+    # A made-up hostile frame: a few kilobytes that decode to 64 MB and do not state their size.
+    swelling = zstandard.ZstdCompressor(write_content_size=False).compress(bytes(2**26))
+    fields = b"WARC-Type: resource\r\nWARC-Record-ID: <urn:a>\r\nWARC-Date: 2024\r\nContent-Length: 300000"
+    record = b"WARC/1.1\r\n" + fields + b"\r\n\r\n" + b"x" * 300_000 + b"\r\n\r\n"
+    (tmp_path / "a.warc.zst").write_bytes(swelling + zstandard.compress(record))
+    found = read_archives(spark, str(tmp_path), strict=False, max_record_bytes=1_000_000)
+    expected = [("The frame holds more than 1000000 bytes.", None), (None, 300_000)]
+    assert_rows(found.selectExpr("error", "length(payload)"), expected)

@@ -12,8 +12,8 @@ from tierline.llm import frames
 from tierline.llm.batches import batches_of, rows_of
 from tierline.llm.documents import once, or_empty, sample_short_texts
 from tierline.llm.frames import FormatError, compressor, open_stream, write_frames
-from tierline.llm.warc_records import DICTIONARY_MAGIC, read_records
-from tierline.operators.joins import join_dimension
+from tierline.llm.warc_records import DICTIONARY_MAGIC, MAX_RECORD_BYTES, read_records
+from tierline.operators.joins import join_dimension, join_selective
 from tierline.session import cut_lineage
 
 _SUFFIX = ".warc.zst"
@@ -77,18 +77,26 @@ def write_archives(
     return cut_lineage(records.sortWithinPartitions("page_id", "record").mapInArrow(archive, from_arrow_schema(_INDEX)))
 
 
-def read_archives(spark: SparkSession, path: str, *, strict: bool = True, streamed: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = True,
+    streamed: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """Each record in the archives at `path`: `file`, `offset`, `headers`, `http_headers`, `payload` and `error`.
 
     Checksums, header fields, lengths and digests are validated. A fault fails the job or, unless `strict`, gives
     a row with only its place and `error`. Tasks stream their files and hold one record at a time. For a store
-    that only Spark can open, turn `streamed` off; each file is then loaded whole.
+    that only Spark can open, turn `streamed` off; each file is then loaded whole. A record that decodes to more than
+    `max_record_bytes` is a fault too, so that a small hostile frame cannot exhaust an executor's memory.
     """
 
     def records(files: Iterable[tuple]) -> Iterator[tuple]:
         for uri, *content in files:
             with open_stream(uri) if streamed else pa.BufferReader(*content) as stream:
-                for offset, *parts, fault in read_records(stream):
+                for offset, *parts, fault in read_records(stream, max_record_bytes):
                     if fault and strict:
                         raise FormatError(f"{uri} at byte {offset}: {fault}")
                     yield uri, offset, *parts, fault
@@ -120,6 +128,17 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def restored_pages(records: DataFrame) -> DataFrame:
+    """The `archived_pages`, in which each revisit has the html of a response with its digest, or null without one.
+
+    Only payloads that are revisited enter the join, each once, and the revisits of a hot one are spread over tasks.
+    """
+    pages, digest = cut_lineage(archived_pages(records)), ["payload_digest"]
+    responses, revisits = (pages.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    revisited = join_selective(responses.select(*digest, "html"), revisits.select(digest).distinct(), digest)
+    return responses.unionByName(join_dimension(revisits.drop("html"), revisited.dropDuplicates(digest), digest))
+
+
 def _digested(pages: DataFrame) -> DataFrame:
     html = or_empty("html")
     return pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), once(digest=F.sha2(html, 256)))

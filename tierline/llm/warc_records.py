@@ -12,6 +12,8 @@ from tierline.llm.frames import FRAME_MAGIC, FormatError, decompressor, read_fra
 
 # The magic number of the skippable frame that opens an archive and holds its dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
+# Half of what a Spark row can hold.
+MAX_RECORD_BYTES = 2**30
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
@@ -19,9 +21,10 @@ _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _BLANK_LINE = b"\r\n\r\n"
 _SKIPPABLE_HEADER_BYTES = 8
+_MAX_DICTIONARY_BYTES = 2**27
 
 
-def read_records(stream: pa.NativeFile) -> Iterator[tuple]:
+def read_records(stream: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[tuple]:
     """Per record its offset, header fields, HTTP headers, payload and None, or its offset, three None and a fault.
 
     Reading goes on after a bad record. It ends at a fault that hides where the next frame begins.
@@ -33,8 +36,7 @@ def read_records(stream: pa.NativeFile) -> Iterator[tuple]:
                 decoder = decompressor(_dictionary(frame[_SKIPPABLE_HEADER_BYTES:]))
             elif magic == FRAME_MAGIC:
                 try:
-                    # Decoding as a stream does not trust the size that a damaged frame claims.
-                    yield offset, *parse_record(decoder.decompressobj().decompress(frame)), None
+                    yield offset, *parse_record(_decoded(frame, decoder, max_record_bytes)), None
                 except (FormatError, zstandard.ZstdError) as fault:
                     yield offset, None, None, None, str(fault)
             offset += len(frame)
@@ -66,10 +68,21 @@ def parse_record(record: bytes) -> tuple[dict[str, str], str | None, bytes]:
     return fields, http_headers, payload
 
 
+def _decoded(frame: bytes, decoder: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
+    """A frame's content, decoded block by block: it may misstate its size, and can grow 30,000-fold."""
+    blocks, size = [], 0
+    for block in decoder.read_to_iter(frame):
+        blocks.append(block)
+        size += len(block)
+        if size > max_bytes:
+            raise FormatError(f"The frame holds more than {max_bytes} bytes.")
+    return b"".join(blocks)
+
+
 def _dictionary(content: bytes) -> bytes:
     """The dictionary in the leading frame, which may itself be compressed."""
     is_compressed = int.from_bytes(content[:4], "little") == FRAME_MAGIC
-    return decompressor(b"").decompressobj().decompress(content) if is_compressed else content
+    return _decoded(content, decompressor(b""), _MAX_DICTIONARY_BYTES) if is_compressed else content
 
 
 def _fields(head: str) -> dict[str, str]:
