@@ -86,11 +86,15 @@ class Location:
             stream.close()
         return _FIRST_LINE.match(head)[1].removesuffix(b"\r").decode(errors="replace")
 
-    def set_modification_times(self, pattern: str, epoch_millis: Callable[[str], int]) -> None:
-        """Date each file that matches `pattern` as `epoch_millis` says for its URI."""
+    def gather(self, pattern: str, name_and_time: Callable[[str], tuple[str, int]]) -> None:
+        """Move each file that matches `pattern` up into this folder, with the name and epoch millis for its URI."""
+        path_in = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
         for status in self._matches(pattern):
             path = status.getPath()
-            self._file_system.setTimes(path, epoch_millis(path.toString()), -1)
+            name, epoch_millis = name_and_time(path.toString())
+            self._file_system.setTimes(path, epoch_millis, -1)
+            if not self._file_system.rename(path, path_in(self._path, name)):
+                raise OSError(f"Could not move {path.toString()} to {self.uri}.")
 
     def discard(self, at_exit: bool = False) -> None:
         """Remove a file or folder that this very run has made, now or when the application ends."""

@@ -11,7 +11,7 @@ from tierline.functions.times import epoch_micros, from_epoch_micros
 from tierline.session import task_count
 from tierline.sources.listing import SOURCE_FILE
 
-_LABEL = r"/file=(-?\d+)_(-?\d+)/[^/]*$"
+_LABEL = r"/file=(-?\d+)_(-?\d+)(?:\.csv|/[^/]*)$"
 
 
 def deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -25,13 +25,24 @@ def land_files(files: DataFrame, folder: Location) -> None:
     """Write each row as a file of its own, in one delivery that appears all at once.
 
     The executors write the files. The path of each holds its id and arrival time, and it is dated at that time,
-    so that a stream takes the files in order of arrival.
+    so that a stream takes the files in order of arrival. They share one folder: with a folder each, every poll of a
+    stream would be a Spark job that sends the driver the status of all files.
     """
     label = F.concat_ws("_", "file_id", epoch_micros(F.col("arrived_at"))).alias("file")
     texts = files.select(label, "csv_text").repartition(task_count(folder.spark), "file")
     with (folder / f"delivery-{uuid.uuid4().hex}").staged() as draft:
-        texts.write.partitionBy("file").text(draft.uri)
-        draft.set_modification_times("file=*/part-*", lambda uri: max(int(re.search(_LABEL, uri)[2]) // 1000, 0))
+        _write_through_hadoop(texts, draft)
+
+
+def _write_through_hadoop(texts: DataFrame, draft: Location) -> None:
+    def name_and_time(uri: str) -> tuple[str, int]:
+        file_id, arrival = re.search(_LABEL, uri).groups()
+        return f"file={file_id}_{arrival}.csv", max(int(arrival) // 1000, 0)
+
+    parts = draft / "_parts"
+    texts.write.partitionBy("file").text(parts.uri)
+    draft.gather(f"{parts.name}/file=*/part-*", name_and_time)
+    parts.discard()
 
 
 def stamp_archived() -> dict[str, Column]:
