@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import at, local_rows
+from tests.support import assert_rows, at, local_rows
 from tierline.files import Location
+from tierline.sources.csv_files import read_lines
 from tierline.sources.landing import land_files
 from tierline.sources.listing import list_files
 
@@ -44,3 +46,29 @@ def test_polling_a_delivery_needs_no_listing_job(spark, tmp_path, scheme):
         files = list_files(spark, folder.uri)
     assert tasks_per_stage(spark, group) == []
     assert files.count() == 40
+
+
+def write_files(folder: Path, count: int) -> None:
+    folder.mkdir()
+    for n in range(count):
+        (folder / f"é {n}%20.csv").write_text(f"id\n{n}\n")
+
+
+def test_listed_files_are_not_looked_up_again_and_later_ones_stay_out(spark, tmp_path):
+    folder = tmp_path / "drop [1]"
+    write_files(folder, 70)
+    write_files(folder / "value=2", 3)
+    files = list_files(spark, str(tmp_path)).collect()
+    (folder / "later é%20.csv").write_text("id\n-1\n")
+    with job_group(spark) as group:
+        lines = read_lines(spark, files)
+    assert tasks_per_stage(spark, group) == []
+    assert_rows(lines.where("is_record").select("fields"), [([str(n)],) for n in (*range(70), *range(3))])
+
+
+def test_a_listed_file_that_has_gone_is_an_error(spark, tmp_path):
+    write_files(tmp_path / "drop", 40)
+    files = list_files(spark, str(tmp_path)).collect()
+    next((tmp_path / "drop").iterdir()).unlink()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_lines(spark, files).count()

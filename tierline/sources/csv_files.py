@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierline.files import Location
 from tierline.operators.joins import join_dimension
 from tierline.sources.csv_text import lines_of, split_fields, with_fields, without_line_end
-from tierline.sources.listing import SOURCE_FILE, exact_paths
+from tierline.sources.listing import SOURCE_FILE, read_listed
 
 _WHOLE_FILE_BYTES = 16 * 2**20
 
@@ -41,6 +41,6 @@ def _split_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
 
 
 def _read_text(spark: SparkSession, files: Sequence[Row], **options: object) -> DataFrame:
-    return spark.read.text(exact_paths(files), **options).selectExpr(
+    return read_listed(spark, files, "text", **options).selectExpr(
         f"_metadata.file_path AS {SOURCE_FILE}", "_metadata.file_modification_time AS modified_at", "value"
     )

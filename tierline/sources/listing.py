@@ -5,9 +5,10 @@ needs there for its own list.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.sources.datasets import KEEP_OLD_FILES
 
@@ -16,6 +17,10 @@ SOURCE_FILE = "source_file"
 _SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _COLUMNS = ("path", f"_metadata.file_path AS {SOURCE_FILE}", "modificationTime AS modified_at", "length")
 
+# Files are found through their folders if these hold more than so many of them each, and few others in all.
+_FILES_PER_FOLDER = 32
+_MOST_OTHER_FILES = 1000
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that are there now."""
@@ -30,4 +35,31 @@ def stream_files(spark: SparkSession, folder: str, **options: int) -> DataFrame:
 
 def exact_paths(files: Iterable[Row]) -> list[str]:
     """The paths of listed files, escaped so that a reader does not take them for patterns."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
+    return [_escaped(file.path) for file in files]
+
+
+def read_listed(spark: SparkSession, files: Sequence[Row], file_format: str, **options: object) -> DataFrame:
+    """Read exactly these listed files.
+
+    Spark looks up each path that it is given, and tasks send the driver every answer. Files that make up
+    nearly whole folders are therefore read through those.
+    """
+    reader = spark.read.format(file_format).options(**options, recursiveFileLookup=True)
+    folders = {file.path.rpartition("/")[0] for file in files}
+    if len(files) > _FILES_PER_FOLDER * len(folders):
+        rows = reader.load([_escaped(f"{folder}/") for folder in sorted(folders)])
+        # A frame keeps the list of files that it was made with, so one that arrives later cannot slip in.
+        found, wanted = _input_files(rows), {file[SOURCE_FILE] for file in files}
+        if wanted <= found and len(others := found - wanted) <= _MOST_OTHER_FILES:
+            return rows.where(~F.col("_metadata.file_path").isin(sorted(others)))
+    return reader.load(exact_paths(files))
+
+
+def _input_files(rows: DataFrame) -> set[str]:
+    """`rows.inputFiles()` spelled like `source_file`, and fetched in one call instead of one each."""
+    urls = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join(" ", rows._jdf.inputFiles())
+    return set(urls.replace(":///", ":/").split(" "))
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
