@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import assert_rows, at, local_rows
+from tests.support import assert_rows, at, files_of, local_rows
 from tierline.files import Location
 from tierline.sources.csv_files import read_lines
+from tierline.sources.csv_loader import CsvLoader
 from tierline.sources.landing import land_files
 from tierline.sources.listing import list_files
 
@@ -72,3 +73,10 @@ def test_a_listed_file_that_has_gone_is_an_error(spark, tmp_path):
     next((tmp_path / "drop").iterdir()).unlink()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_lines(spark, files).count()
+
+
+def test_small_files_share_tasks_and_table_files(spark, warehouse, tmp_path):
+    write_files(tmp_path / "drop", 400)
+    table = CsvLoader(str(tmp_path / "drop"), "numbers").load(warehouse)
+    assert len(files_of(table)) <= spark.sparkContext.defaultParallelism
+    assert_rows(table.read().select("id"), [(n,) for n in range(400)])

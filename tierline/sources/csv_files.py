@@ -1,5 +1,6 @@
 """Reading CSV files as lines that carry their own file's header, without a cache or a shuffle of the text."""
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,9 @@ from tierline.sources.csv_text import lines_of, split_fields, with_fields, witho
 from tierline.sources.listing import SOURCE_FILE, read_listed
 
 _WHOLE_FILE_BYTES = 16 * 2**20
+# What opening a file is taken to cost, in bytes of text. Spark assumes 4 MB, and so would spend a task,
+# and a file of the table, on every few dozen small files.
+_OPEN_COST_BYTES = 32 * 2**10
 
 
 def read_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
@@ -20,9 +24,12 @@ def read_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
 
     A small file is read as one value, header and all. A large one is split over tasks, which are told its header.
     """
-    limit = min(_WHOLE_FILE_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    limit = min(_WHOLE_FILE_BYTES, task_bytes)
     small, large = [file for file in files if file.length <= limit], [file for file in files if file.length > limit]
-    lines = lines_of(_read_text(spark, small, wholetext=True), "value")
+    work = sum(file.length + _OPEN_COST_BYTES for file in small)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / task_bytes))
+    lines = lines_of(_read_text(spark, small, wholetext=True).coalesce(tasks), "value")
     return lines.unionByName(_split_lines(spark, large)) if large else lines
 
 
