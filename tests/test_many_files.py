@@ -1,9 +1,11 @@
 """What landing and loading many small files costs. All CSV here is made up for the tests, broken bytes included."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -80,3 +82,27 @@ def test_small_files_share_tasks_and_table_files(spark, warehouse, tmp_path):
     table = CsvLoader(str(tmp_path / "drop"), "numbers").load(warehouse)
     assert len(files_of(table)) <= spark.sparkContext.defaultParallelism
     assert_rows(table.read().select("id"), [(n,) for n in range(400)])
+
+
+def jvm_calls(spark: SparkSession, action: Callable[[], object]) -> int:
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as send:
+        action()
+    return sum(call.args[0].startswith("c\n") for call in send.call_args_list)
+
+
+def test_tasks_name_and_date_the_files_that_they_land(spark, tmp_path):
+    files = archive(spark, 600)
+    assert jvm_calls(spark, lambda: land_files(files, Location(spark, str(tmp_path)))) < 600
+    landed = {file.read_text(): file.stat().st_mtime for file in tmp_path.glob("*/*")}
+    assert landed == {f"id\n{n}\n\n": at(n).replace(tzinfo=UTC).timestamp() for n in range(600)}
+
+
+@pytest.mark.parametrize("scheme", ["file://", "viewfs://mounted/all"])
+def test_a_repeated_archive_row_lands_twice_on_any_file_system(spark, tmp_path, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./all", "file:///")
+    land_files(archive(spark, 2).union(archive(spark, 1)), Location(spark, f"{scheme}{tmp_path}"))
+    assert {file.name: file.read_text() for file in tmp_path.glob("*/*.csv")} == {
+        "file=0_1709251200000000.csv": "id\n0\n\n" * 2,
+        "file=1_1709251260000000.csv": "id\n1\n\n",
+    }

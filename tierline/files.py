@@ -47,6 +47,11 @@ class Location:
         """The same place, spelled with its scheme and full path."""
         return Location(self.spark, self._file_system.makeQualified(self._path).toString())
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows this place, or None if only Hadoop can reach it."""
+        uri = self.absolute()._path.toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -1,9 +1,12 @@
 """Unpacking an archive table of files (`file_id`, `arrived_at`, `csv_text`) into a landing folder."""
 
+import os
 import re
 import uuid
+from collections.abc import Iterator
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierline.files import Location
@@ -31,7 +34,28 @@ def land_files(files: DataFrame, folder: Location) -> None:
     label = F.concat_ws("_", "file_id", epoch_micros(F.col("arrived_at"))).alias("file")
     texts = files.select(label, "csv_text").repartition(task_count(folder.spark), "file")
     with (folder / f"delivery-{uuid.uuid4().hex}").staged() as draft:
-        _write_through_hadoop(texts, draft)
+        if path := draft.mounted_path():
+            draft.make_folder()
+            _write_to_mount(texts, path)
+        else:
+            _write_through_hadoop(texts, draft)
+
+
+def _write_to_mount(texts: DataFrame, folder: str) -> None:
+    """Let each task name and date its own files, which Spark's writer leaves for the driver to do one by one."""
+
+    def write(rows: Iterator[Row]) -> None:
+        # A file takes its name only when it is whole, so a second attempt at a task cannot damage it.
+        hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
+        for label, parts in groupby(rows, lambda row: row.file):
+            with open(hidden, "wb") as file:
+                file.writelines((part.content or b"") + b"\n" for part in parts)
+            _, arrival = label.split("_")
+            nanos = max(int(arrival) // 1000, 0) * 10**6
+            os.utime(hidden, ns=(nanos, nanos))
+            os.replace(hidden, os.path.join(folder, f"file={label}.csv"))
+
+    texts.selectExpr("file", "binary(csv_text) AS content").sortWithinPartitions("file").foreachPartition(write)
 
 
 def _write_through_hadoop(texts: DataFrame, draft: Location) -> None:
