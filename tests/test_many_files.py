@@ -1,5 +1,6 @@
 """What landing and loading many small files costs. All CSV here is made up for the tests, broken bytes included."""
 
+import gzip
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,7 +11,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import assert_rows, at, files_of, local_rows
+from tests.support import assert_rows, at, executed_plan, files_of, local_rows
 from tierline.files import Location
 from tierline.sources.csv_files import read_lines
 from tierline.sources.csv_loader import CsvLoader
@@ -106,3 +107,12 @@ def test_a_repeated_archive_row_lands_twice_on_any_file_system(spark, tmp_path,
         "file=0_1709251200000000.csv": "id\n0\n\n" * 2,
         "file=1_1709251260000000.csv": "id\n1\n\n",
     }
+
+
+def test_only_files_that_may_be_compressed_go_through_the_text_reader(spark, tmp_path):
+    content = "﻿name\r\nZoë\r\n".encode() + b"\xff\n"
+    (tmp_path / "plain.csv").write_bytes(content)
+    assert "FileScan text" not in executed_plan(read_lines(spark, list_files(spark, str(tmp_path)).collect()))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+    records = read_lines(spark, list_files(spark, str(tmp_path)).collect()).where("is_record")
+    assert_rows(records.select("header", "fields"), [(["name"], ["Zoë"]), (["name"], ["�"])] * 2)

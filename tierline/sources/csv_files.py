@@ -14,6 +14,7 @@ from tierline.sources.csv_text import lines_of, split_fields, with_fields, witho
 from tierline.sources.listing import SOURCE_FILE, read_listed
 
 _WHOLE_FILE_BYTES = 16 * 2**20
+_UNCOMPRESSED = (".csv", ".txt")
 # What opening a file is taken to cost, in bytes of text. Spark assumes 4 MB, and so would spend a task,
 # and a file of the table, on every few dozen small files.
 _OPEN_COST_BYTES = 32 * 2**10
@@ -29,10 +30,18 @@ def read_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
     small, large = [file for file in files if file.length <= limit], [file for file in files if file.length > limit]
     work = sum(file.length + _OPEN_COST_BYTES for file in small)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / task_bytes))
-    lines = lines_of(_read_text(spark, small, wholetext=True).coalesce(tasks), "value")
+    lines = lines_of(_read_whole(spark, small).coalesce(tasks), "value")
     return lines.unionByName(_split_lines(spark, large)) if large else lines
 
 
+def _read_whole(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """One row per file. The text reader is slow to open a file, so it gets only those that may need unpacking."""
+    plain = [file for file in files if file.path.endswith(_UNCOMPRESSED)]
+    others = [file for file in files if not file.path.endswith(_UNCOMPRESSED)]
+    texts = _with_origin(read_listed(spark, plain, "binaryFile"), "string(content) AS value")
+    return texts.unionByName(_read_text(spark, others, wholetext=True)) if others else texts
+
+
 def _split_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
     with ThreadPoolExecutor() as pool:
         first_lines = list(pool.map(lambda file: Location(spark, file.path).first_line(), files))
@@ -48,6 +57,10 @@ def _split_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
 
 
 def _read_text(spark: SparkSession, files: Sequence[Row], **options: object) -> DataFrame:
-    return read_listed(spark, files, "text", **options).selectExpr(
-        f"_metadata.file_path AS {SOURCE_FILE}", "_metadata.file_modification_time AS modified_at", "value"
+    return _with_origin(read_listed(spark, files, "text", **options), "value")
+
+
+def _with_origin(rows: DataFrame, value: str) -> DataFrame:
+    return rows.selectExpr(
+        f"_metadata.file_path AS {SOURCE_FILE}", "_metadata.file_modification_time AS modified_at", value
     )
