@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_rows, at, executed_plan, files_of, local_rows
 from tierline.files import Location
+from tierline.session import batched_listing, task_count
 from tierline.sources.csv_files import read_lines
 from tierline.sources.csv_loader import CsvLoader
 from tierline.sources.landing import land_files
 from tierline.sources.listing import list_files
+from tierline.streaming.sinks import Sinks
 
 
 def archive(spark: SparkSession, count: int) -> DataFrame:
@@ -116,3 +118,11 @@ def test_only_files_that_may_be_compressed_go_through_the_text_reader(spark, tmp
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
     records = read_lines(spark, list_files(spark, str(tmp_path)).collect()).where("is_record")
     assert_rows(records.select("header", "fields"), [(["name"], ["Zoë"]), (["name"], ["�"])] * 2)
+
+
+def test_no_step_of_a_load_spends_a_task_on_a_few_small_files(spark, warehouse, tmp_path):
+    write_files(tmp_path / "drop", 600)
+    with batched_listing(spark):
+        run = CsvLoader(str(tmp_path / "drop"), "numbers").start(Sinks(warehouse)).finish()
+    assert run.input_rows == 600
+    assert max(tasks_per_stage(spark, run.query.runId)) <= task_count(spark)

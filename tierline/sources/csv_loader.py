@@ -161,4 +161,6 @@ class CsvLoader:
 
 def _collected(listing: DataFrame) -> list[Row]:
     """Listed files with their times as numbers, which no time zone can shift."""
+    # Spark plans as many tasks as reading the files would need, but none is opened here.
+    listing = listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
     return listing.withColumn("modified_at", F.unix_micros("modified_at")).collect()
