@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_rows, at, executed_plan, files_of, local_rows
 from tierline.files import Location
+from tierline.queries import ingestion
 from tierline.session import batched_listing, task_count
 from tierline.sources.csv_files import read_lines
 from tierline.sources.csv_loader import CsvLoader
@@ -126,3 +127,18 @@ def test_no_step_of_a_load_spends_a_task_on_a_few_small_files(spark, warehouse,
         run = CsvLoader(str(tmp_path / "drop"), "numbers").start(Sinks(warehouse)).finish()
     assert run.input_rows == 600
     assert max(tasks_per_stage(spark, run.query.runId)) <= task_count(spark)
+
+
+def test_loading_members_makes_no_jvm_call_per_file(spark, tmp_path):
+    def calls_for(count: int) -> int:
+        data_dir = str(tmp_path / str(count))
+        archive(spark, count).selectExpr("*", "'members' AS folder").write.parquet(f"{data_dir}/landing_files.parquet")
+
+        def load() -> None:
+            members = ingestion.incremental_members(spark, data_dir)
+            assert_rows(members.select("file_id", "id"), [(n, n) for n in range(count)])
+
+        return jvm_calls(spark, load)
+
+    few, many = calls_for(50), calls_for(650)
+    assert many - few < 300
