@@ -1,6 +1,7 @@
 """What landing and loading many small files costs. All CSV here is made up for the tests, broken bytes included."""
 
 import gzip
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, executed_plan, files_of, local_rows
 from tierline.files import Location
@@ -17,8 +19,10 @@ from tierline.queries import ingestion
 from tierline.session import batched_listing, task_count
 from tierline.sources.csv_files import read_lines
 from tierline.sources.csv_loader import CsvLoader
+from tierline.sources.csv_schema import CsvSchema
+from tierline.sources.csv_types import typed_records
 from tierline.sources.landing import land_files
-from tierline.sources.listing import list_files
+from tierline.sources.listing import list_files, stream_files
 from tierline.streaming.sinks import Sinks
 
 
@@ -142,3 +146,65 @@ def test_loading_members_makes_no_jvm_call_per_file(spark, tmp_path):
 
     few, many = calls_for(50), calls_for(650)
     assert many - few < 300
+
+
+def test_tasks_open_many_tiny_files_themselves_and_find_the_same_lines(spark, tmp_path):
+    folder = tmp_path / "drop [1]"
+    write_files(folder, 400)
+    (folder / "odd.csv").write_bytes("\ufeffname\r\nZoë\r\n".encode() + b"\xff\n")
+    (folder / "empty.csv").touch()
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b"id\n-1\n"))
+    files = list_files(spark, str(tmp_path)).collect()
+    (folder / "later.csv").write_text("id\n-2\n")
+    at_once, in_halves = read_lines(spark, files), read_lines(spark, files[::2]).union(read_lines(spark, files[1::2]))
+    assert "FileScan binaryFile" not in executed_plan(at_once)
+    assert "ExistingRDD" not in executed_plan(in_halves)
+    assert_rows(at_once, in_halves.collect())
+
+
+def test_one_of_many_tiny_files_that_has_gone_is_an_error(spark, tmp_path):
+    write_files(tmp_path / "drop", 400)
+    files = list_files(spark, str(tmp_path)).collect()
+    next((tmp_path / "drop").iterdir()).unlink()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_lines(spark, files).count()
+
+
+def test_a_restart_finds_new_files_without_defining_its_stream_again(warehouse, tmp_path):
+    write_files(tmp_path / "drop", 2)
+    loader = CsvLoader(str(tmp_path / "drop"), "numbers")
+    with patch("tierline.sources.csv_loader.stream_files", wraps=stream_files) as define:
+        loader.load(warehouse)
+        write_files(tmp_path / "drop" / "later", 1)
+        loader.load(warehouse)
+        table = loader.load(warehouse)
+    assert define.call_count == 1
+    assert_rows(table.read().select("id"), [(0,), (0,), (1,)])
+
+
+def test_stamps_are_worked_out_once_per_small_file(spark, warehouse, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.csv").write_text("id\n" + "1\n" * 50)
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf(returnType="string", useArrow=False)
+    def file_name(url: str) -> str:
+        calls.add(1)
+        return url.rpartition("/")[2]
+
+    loader = CsvLoader(str(tmp_path / "drop"), "numbers", stamps=lambda: {"name": file_name("source_file")})
+    assert_rows(loader.load(warehouse).read().select("id", "name"), [(1, "a.csv")] * 50)
+    assert calls.value == 1
+
+
+def test_typing_many_columns_splits_a_line_once_and_in_code_that_the_jvm_compiles(spark, tmp_path, capsys):
+    headers = [f"c{n}" for n in range(30)]
+    (tmp_path / "wide.csv").write_text(",".join(headers) + "\n" + ",".join(map(str, range(30))))
+    lines = read_lines(spark, list_files(spark, str(tmp_path)).collect())
+    records = typed_records(lines, CsvSchema(dict.fromkeys(headers, "bigint")), "source_file")
+    records.explain("codegen")
+    longest_compiled_method = 8000
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= longest_compiled_method
+    lookups = [step for step in executed_plan(records).splitlines() if "array_position(" in step]
+    assert lookups and not any("split(" in step for step in lookups)
+    assert_rows(records.select(*headers, "_rescued_data"), [(*range(30), None)])

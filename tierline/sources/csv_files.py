@@ -1,45 +1,77 @@
 """Reading CSV files as lines that carry their own file's header, without a cache or a shuffle of the text."""
 
 import math
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.files import Location
 from tierline.operators.joins import join_dimension
-from tierline.sources.csv_text import lines_of, split_fields, with_fields, without_line_end
+from tierline.sources.csv_text import LINE_COLUMNS, lines_of, split_fields, with_fields, without_line_end
 from tierline.sources.listing import SOURCE_FILE, read_listed
 
+_ORIGIN = (SOURCE_FILE, "modified_at")
 _WHOLE_FILE_BYTES = 16 * 2**20
 _UNCOMPRESSED = (".csv", ".txt")
 # What opening a file is taken to cost, in bytes of text. Spark assumes 4 MB, and so would spend a task,
 # and a file of the table, on every few dozen small files.
 _OPEN_COST_BYTES = 32 * 2**10
+# What starting a Python task is taken to cost, in files that Spark's reader opens.
+_OPENS_PER_PYTHON_TASK = 100
 
 
-def read_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
-    """The lines of some listed files, with their `source_file` and `modified_at`.
+def read_lines(spark: SparkSession, files: Sequence[Row], origin: Sequence[Column | str] = _ORIGIN) -> DataFrame:
+    """The lines of some listed files, with their `origin`: expressions over `source_file` and `modified_at`.
 
-    A small file is read as one value, header and all. A large one is split over tasks, which are told its header.
+    A small file is read as one value, header and all, and its origin is worked out once for all its lines.
+    A large one is split over tasks, which are told its header.
     """
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     limit = min(_WHOLE_FILE_BYTES, task_bytes)
     small, large = [file for file in files if file.length <= limit], [file for file in files if file.length > limit]
     work = sum(file.length + _OPEN_COST_BYTES for file in small)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / task_bytes))
-    lines = lines_of(_read_whole(spark, small).coalesce(tasks), "value")
-    return lines.unionByName(_split_lines(spark, large)) if large else lines
+    lines = lines_of(_read_whole(spark, small, tasks).select(*origin, F.col("value").alias("_text")), "_text")
+    return lines.unionByName(_split_lines(spark, large).select(*origin, *LINE_COLUMNS)) if large else lines
 
 
-def _read_whole(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+def _read_whole(spark: SparkSession, files: Sequence[Row], tasks: int) -> DataFrame:
     """One row per file. The text reader is slow to open a file, so it gets only those that may need unpacking."""
     plain = [file for file in files if file.path.endswith(_UNCOMPRESSED)]
     others = [file for file in files if not file.path.endswith(_UNCOMPRESSED)]
-    texts = _with_origin(read_listed(spark, plain, "binaryFile"), "string(content) AS value")
-    return texts.unionByName(_read_text(spark, others, wholetext=True)) if others else texts
+    if _are_many_tiny_files(plain, tasks) and all(file.path.startswith("file:") for file in plain):
+        texts = _read_from_mount(spark, plain, tasks)
+    else:
+        texts = _with_origin(read_listed(spark, plain, "binaryFile"), "string(content) AS value")
+    return (texts.unionByName(_read_text(spark, others, wholetext=True)) if others else texts).coalesce(tasks)
+
+
+def _are_many_tiny_files(files: Sequence[Row], tasks: int) -> bool:
+    """Whether opening these files would cost more than reading them, and more than starting a Python task."""
+    return len(files) > _OPENS_PER_PYTHON_TASK * tasks and fmean(file.length for file in files) < _OPEN_COST_BYTES
+
+
+def _read_from_mount(spark: SparkSession, files: Sequence[Row], tasks: int) -> DataFrame:
+    """Let each task open its own files. For Spark's reader, the driver would first look every one up again."""
+
+    def read(share: Sequence[tuple[str, str]]) -> Iterator[tuple[str, int, bytes]]:
+        for url, path in share:
+            try:
+                with open(path.removeprefix("file:").encode(), "rb", buffering=0) as file:
+                    yield url, os.fstat(file.fileno()).st_mtime_ns // 10**6, file.read()
+            except FileNotFoundError:
+                raise FileNotFoundError(f"[PATH_NOT_FOUND] Path does not exist: {path}.") from None
+
+    # Largest first, so that shares are even and no batch of rows that was sized for small files fills with large ones.
+    names = [(file[SOURCE_FILE], file.path) for file in sorted(files, key=lambda file: -file.length)]
+    shares = spark.sparkContext.parallelize([names[task::tasks] for task in range(tasks)], tasks)
+    rows = spark.createDataFrame(shares.flatMap(read), f"{SOURCE_FILE} string, millis long, content binary")
+    return rows.selectExpr(SOURCE_FILE, "timestamp_millis(millis) AS modified_at", "string(content) AS value")
 
 
 def _split_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import hashlib
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -14,7 +14,6 @@ from tierline.functions.times import utc_wall_clock
 from tierline.session import batched_listing, cut_lineage
 from tierline.sources.csv_files import read_lines
 from tierline.sources.csv_schema import CsvSchema, SchemaStore
-from tierline.sources.csv_text import LINE_COLUMNS
 from tierline.sources.csv_types import RESCUED_DATA, infer_types, typed_records
 from tierline.sources.listing import SOURCE_FILE, list_files, stream_files
 from tierline.streaming.runs import Run
@@ -95,6 +94,7 @@ class CsvLoader:
     stamps: Stamps = stamp_modified_time
     bytes_per_batch: int = 64 * 2**30
     files_per_batch: int | None = None
+    _streams: dict[SparkSession, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def load(self, warehouse: Warehouse, trigger: Trigger = available_now) -> Table:
         """Load the files that are waiting, stop, and return the table."""
@@ -105,9 +105,7 @@ class CsvLoader:
     def start(self, sinks: Sinks) -> Run:
         """Start the stream. Its `input_rows` count files."""
         warehouse = sinks.warehouse
-        by_files = {"maxFilesPerTrigger": self.files_per_batch}
-        pace = by_files if self.files_per_batch else {"maxBytesPerTrigger": self.bytes_per_batch}
-        files = stream_files(warehouse.spark, self.folder, **pace)
+        files = self._stream(warehouse.spark)
         own = files.select(*self._file_columns()).schema
         names = CsvSchema(self.columns).column_names(taken=own.names)
         declared = [StructField(names[header], DataType.fromDDL(self.columns[header])) for header in names]
@@ -121,13 +119,21 @@ class CsvLoader:
         schema = schema_store(warehouse, self.table).latest() or CsvSchema(self.columns)
         return schema.column_names(taken=[SOURCE_FILE, *self.stamps()])
 
+    def _stream(self, spark: SparkSession) -> DataFrame:
+        """Spark lists the whole folder merely to define a stream, so a restart uses the same definition."""
+        if spark not in self._streams:
+            by_files = {"maxFilesPerTrigger": self.files_per_batch}
+            pace = by_files if self.files_per_batch else {"maxBytesPerTrigger": self.bytes_per_batch}
+            self._streams[spark] = stream_files(spark, self.folder, **pace)
+        return self._streams[spark]
+
     def _file_columns(self) -> list[Column]:
         return [F.col(SOURCE_FILE), *(value.alias(name) for name, value in self.stamps().items())]
 
     def _load(self, warehouse: Warehouse, batch: DataFrame, batch_id: BatchId) -> None:
         if not (files := _collected(batch)):
             return
-        lines = read_lines(warehouse.spark, files).select(*self._file_columns(), *LINE_COLUMNS)
+        lines = read_lines(warehouse.spark, files, self._file_columns())
         schema = self._schema(schema_store(warehouse, self.table), files, lines)
         if self.log_files:
             headers = lines.where("NOT is_record").drop("is_record", "fields")
@@ -137,18 +143,17 @@ class CsvLoader:
     def _schema(self, store: SchemaStore, files: Sequence[Row], lines: DataFrame) -> CsvSchema:
         stored = store.latest()
         known = self.columns if stored is None else stored.types
-        has_new_header = F.size(F.array_except("header", F.lit(["", *known]))) > 0
-        if stored is not None and lines.where(has_new_header).isEmpty():
+        new = None if stored is None else self._new_columns(lines, known)
+        if stored is not None and not new:
             return stored
 
         # Files come oldest first, so those that wait for a later batch are no older than any of this one.
         since = F.timestamp_micros(F.lit(min(file.modified_at for file in files)))
         backlog = _collected(list_files(lines.sparkSession, self.folder).where(F.col("modified_at") >= since))
-        waiting = lines if set(backlog) == set(files) else read_lines(lines.sparkSession, backlog)
-        found = infer_types(waiting.where(has_new_header), known=known).orderBy("position", "column_name")
-        new = {row.column_name: row.inferred_type for row in found.take(MAX_NEW_COLUMNS + 1)}
-        if len(new) > MAX_NEW_COLUMNS:
-            raise ValueError(f"{self.folder} has over {MAX_NEW_COLUMNS} new columns. Do its files have headers?")
+        if set(backlog) != set(files):
+            new = self._new_columns(read_lines(lines.sparkSession, backlog), known)
+        elif new is None:
+            new = self._new_columns(lines, known)
         typed = {header: self.hints.get(header, inferred) for header, inferred in new.items()}
         if stored is None:
             return store.widen({**self.columns, **typed}, "first load")
@@ -158,6 +163,15 @@ class CsvLoader:
             raise NewColumns(list(new))
         return store.widen(added, "new columns")
 
+    def _new_columns(self, lines: DataFrame, known: Collection[str]) -> dict[str, str]:
+        """The inferred type of each header that is not `known`. Only files that have one are split into fields."""
+        has_new_header = F.size(F.array_except("header", F.lit(["", *known]))) > 0
+        found = infer_types(lines.where(has_new_header), known=known).orderBy("position", "column_name")
+        new = {row.column_name: row.inferred_type for row in found.take(MAX_NEW_COLUMNS + 1)}
+        if len(new) > MAX_NEW_COLUMNS:
+            raise ValueError(f"{self.folder} has over {MAX_NEW_COLUMNS} new columns. Do its files have headers?")
+        return new
+
 
 def _collected(listing: DataFrame) -> list[Row]:
     """Listed files with their times as numbers, which no time zone can shift."""

@@ -9,6 +9,8 @@ A frame of *lines* has the columns `header` and `fields`, both arrays of text, a
 file also gives one row that is no record and has no fields, so a file without records is still seen.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,15 @@ def field_at(index: Column) -> Column:
 
 def field(header_name: str) -> Column:
     """The text of the field that a line's header names so; null if it is empty or missing."""
-    return field_at(F.array_position("header", header_name).cast("int") - 1)
+    return field_at(_index_of(header_name))
+
+
+def named_fields(header_names: Iterable[str]) -> Column:
+    """An array with a record's `field` for each of these names. Its code does not grow with their number."""
+    names = F.lit(list(header_names)).cast("array<string>")
+    texts = F.transform(names, lambda name: F.get("fields", _index_of(name)))
+    # Were `fields` used only once, Spark would move the splitting of the line into the loop over the names.
+    return F.when(F.isnotnull("fields"), F.transform(texts, lambda text: F.when(F.octet_length(text) > 0, text)))
 
 
 def with_fields(rows: DataFrame, line: Column, is_record: Column) -> DataFrame:
@@ -59,6 +69,10 @@ def lines_of(files: DataFrame, text: str) -> DataFrame:
     return with_fields(pieces, F.col("_line"), F.col("_number") > 0).drop("_number", "_line")
 
 
+def _index_of(header_name: Column | str) -> Column:
+    return F.array_position("header", header_name).cast("int") - 1
+
+
 def _unquote(text: Column) -> Column:
     inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
     return F.when(text.like('"%"'), inner).otherwise(text)

@@ -11,7 +11,7 @@ from tierline.functions.names import column
 from tierline.functions.text_types import misfits, parse_as
 from tierline.operators.joins import join_dimension
 from tierline.sources.csv_schema import CsvSchema
-from tierline.sources.csv_text import LINE_COLUMNS, field, field_at
+from tierline.sources.csv_text import LINE_COLUMNS, field, field_at, named_fields
 from tierline.tables.table import Table
 
 # Inference takes the first of these that all of a column's values fit, and otherwise string.
@@ -46,25 +46,28 @@ def typed_records(lines: DataFrame, schema: CsvSchema, file: str) -> DataFrame:
     """
     others = [name for name in lines.columns if name not in LINE_COLUMNS]
     names, types = schema.column_names(taken=others), schema.types
-    raw = {header: f"_raw_{place}" for place, header in enumerate(types)}
-    texts = lines.where("is_record").select(*others, *(field(header).alias(raw[header]) for header in types))
-    typed = texts.select("*", *(parse_as(F.col(raw[header]), types[header]).alias(names[header]) for header in types))
+    # Spark fuses plain projections into one method, which a dozen columns make too long for the JVM to compile.
+    # It leaves these two apart, because each has a higher-order function, and splits their code into short methods.
+    texts = lines.where("is_record").select(*others, named_fields(types).alias("_texts"))
+    raw = {header: F.get("_texts", place) for place, header in enumerate(types)}
+    typed = {header: parse_as(raw[header], types[header]) for header in types}
+    lost = {header: raw[header].isNull() != typed[header].isNull() for header in types if types[header] != "string"}
 
     def rescue(header: str) -> Column:
         details = F.struct(
             F.lit(header).alias("column"),
-            F.col(raw[header]).alias("value"),
+            raw[header].alias("value"),
             F.lit(types[header]).alias("type"),
             F.lit(f"not a valid {types[header]}").alias("reason"),
         )
-        return F.when(F.isnotnull(raw[header]) & column(names[header]).isNull(), details)
+        return F.when(lost[header], details)
 
     rescued = F.lit(None).cast("string")
-    if rescues := [rescue(header) for header in types if types[header] != "string"]:
-        values = F.array_compact(F.array(*rescues)).alias("values")
+    if lost:
+        values = F.array_compact(F.array(*map(rescue, lost))).alias("values")
         report = F.to_json(F.struct(F.col(file).cast("string").alias("file"), values))
-        rescued = F.when(F.coalesce(*rescues).isNotNull(), report)
-    return typed.select(*map(column, names.values()), *others, rescued.alias(RESCUED_DATA))
+        rescued = F.when(F.array_contains(F.array(*lost.values()), True), report)
+    return texts.select(*(typed[header].alias(names[header]) for header in types), *others, rescued.alias(RESCUED_DATA))
 
 
 def rescued_values() -> Column:

@@ -46,7 +46,10 @@ def _write_to_mount(texts: DataFrame, folder: str) -> None:
 
     def write(rows: Iterator[Row]) -> None:
         # A file takes its name only when it is whole, so a second attempt at a task cannot damage it.
-        hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
+        # Until then it lies in a folder of the task's own, because tasks that create files in one folder take turns.
+        own = os.path.join(folder, f".{uuid.uuid4().hex}")
+        os.mkdir(own)
+        hidden = os.path.join(own, ".draft")
         for label, parts in groupby(rows, lambda row: row.file):
             with open(hidden, "wb") as file:
                 file.writelines((part.content or b"") + b"\n" for part in parts)
@@ -54,6 +57,7 @@ def _write_to_mount(texts: DataFrame, folder: str) -> None:
             nanos = max(int(arrival) // 1000, 0) * 10**6
             os.utime(hidden, ns=(nanos, nanos))
             os.replace(hidden, os.path.join(folder, f"file={label}.csv"))
+        os.rmdir(own)
 
     texts.selectExpr("file", "binary(csv_text) AS content").sortWithinPartitions("file").foreachPartition(write)
 
