Read each feed once when refreshing the wearable gold tables

Symptom: wearable_gold_refresh went back to its source feeds for every step of an increment, and repeated its lookups of changed sessions and new registrations.
Evidence: Three runs over 425,408 readings scanned the heart-rate feed seven times and read 4,809,781 rows, in 228 file scans and 502 stages, with 46.7 MB of shuffle.
Fix: An increment's valid rows are read in one pass and kept until it is applied, while a first load is still not kept. Changed sessions, new registrations and affected device days are worked out once and stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1756 -> 1738 s, shuffle 6.21 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 4.72 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 5332 -> 4687 s, shuffle 41.87 -> 30.66 GB, spill 0.00 -> 0.00 GB, read 42.05 -> 28.80 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2059 -> 1830 s, shuffle 7.20 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 5.92 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -11,7 +11,7 @@ from tierline.functions.times import day_of, month_of
 from tierline.operators.joins import join_null_safe
 from tierline.plans.wearables import silver
 from tierline.plans.wearables.feeds import TOPICS
-from tierline.session import cached, side_by_side
+from tierline.session import cached, cut_lineage, releasing_intermediates, side_by_side
 from tierline.sources.datasets import SCHEMAS
 from tierline.sources.topics import OK, RECORD_ID, decode
 from tierline.streaming.runs import Run
@@ -50,10 +50,11 @@ def start_raw_records(sinks: Sinks, records: DataFrame) -> Run:
 def load_registrations(warehouse: Warehouse, batch: DataFrame) -> Table:
     """Append a batch of registrations to bronze, leaving out rows that an earlier load has stored."""
     bronze = warehouse.table("registration_raw").declare(batch.schema)
-    if not bronze.is_empty():
-        batch = join_null_safe(batch, bronze.read().distinct(), batch.columns, "left_anti")
-    if not batch.isEmpty():
-        bronze.append(batch)
+    with releasing_intermediates():
+        if not bronze.is_empty():
+            batch = cut_lineage(join_null_safe(batch, bronze.read().distinct(), batch.columns, "left_anti"))
+        if not batch.isEmpty():
+            bronze.append(batch)
     return bronze
 
 

@@ -4,8 +4,9 @@ Silver takes the rows first. What they affect in gold is then found from them an
 applying the same rows again repairs a run that failed half way, and otherwise changes nothing.
 """
 
-from collections.abc import Callable
-from functools import cache, partial
+from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tierline.plans.wearables import gold, loads, silver
 from tierline.plans.wearables.feeds import Arrivals
 from tierline.plans.wearables.monitoring import RateWindows, SessionReadings
 from tierline.plans.wearables.scope import UserDays
-from tierline.session import cut_lineage, side_by_side
+from tierline.session import cached, cut_lineage, side_by_side
 from tierline.tables.table import BatchId
 from tierline.tables.upsert import lookup, reconcile, refresh
 from tierline.tables.warehouse import Warehouse
@@ -30,6 +31,14 @@ _GYM_SCHEMA = """
     gym string, mac_address string, date date, workout bigint, minutes_in_gym double, minutes_exercising double"""
 
 
+@contextmanager
+def _kept(feeds: Arrivals) -> Iterator[set[str]]:
+    """Keep `feeds` for the length of a block. The one pass that reads them also gives the names of those with rows."""
+    with ExitStack() as stack:
+        names = [stack.enter_context(cached(rows)).select(F.lit(name)) for name, rows in feeds._asdict().items()]
+        yield {row[0] for row in reduce(DataFrame.union, names).distinct().collect()}
+
+
 class WearableTables:
     """The silver and gold tables for feeds `like` these and, given `window_minutes`, the monitoring tables.
 
@@ -50,7 +59,7 @@ class WearableTables:
         self.matches = SessionReadings.declared(warehouse) if self.windows else None
 
     def apply(self, arrivals: Arrivals, batch_id: BatchId) -> None:
-        """Bring every table up to date. The feeds are read several times, and the registrations are in bronze."""
+        """Bring every table up to date. The registrations are in bronze already."""
         new = Arrivals(
             loads.dated(silver.valid_readings(arrivals.bpm_readings)),
             silver.session_ends(arrivals.workout_events),
@@ -58,20 +67,43 @@ class WearableTables:
             silver.valid_profile_changes(arrivals.profile_changes),
             arrivals.device_registrations,
         )
+        if self._is_first_load():
+            # These rows may span years, and only silver takes them, so they are not kept.
+            self._take(new, [name for name, rows in new._asdict().items() if not rows.isEmpty()], batch_id)
+        else:
+            with _kept(new) as filled:
+                self._take(new, filled, batch_id)
+
+    def _is_first_load(self) -> bool:
+        """Whether all tables that follow from silver have yet to be built."""
+        monitored = [self.windows.table, self.matches.table] if self.windows else []
+        return all(table.is_empty() for table in (self.workout_summary, self.gym_summary, *monitored))
+
+    def _take(self, new: Arrivals, filled: Collection[str], batch_id: BatchId) -> None:
+        """Apply valid rows. `filled` names the feeds that have any."""
+        if not filled:
+            return
         to_silver = [
-            (partial(loads.store_readings, self.readings), new.bpm_readings),
-            (partial(loads.store_sessions, self.sessions), new.workout_events),
-            (partial(loads.store_visits, self.visits), new.gym_visits),
-            (partial(self.profiles.apply, batch_id=batch_id), new.profile_changes),
-            (partial(loads.store_device_owners, self.warehouse), new.device_registrations),
-            (partial(loads.store_address_owners, self.warehouse), new.device_registrations),
+            (partial(loads.store_readings, self.readings), "bpm_readings"),
+            (partial(loads.store_sessions, self.sessions), "workout_events"),
+            (partial(loads.store_visits, self.visits), "gym_visits"),
+            (partial(self.profiles.apply, batch_id=batch_id), "profile_changes"),
+            (partial(loads.store_device_owners, self.warehouse), "device_registrations"),
+            (partial(loads.store_address_owners, self.warehouse), "device_registrations"),
         ]
-        if due := [partial(store, rows) for store, rows in to_silver if not rows.isEmpty()]:
-            side_by_side(self.warehouse.spark, due)
-            changed = lookup(self.sessions, new.workout_events, silver.SESSION_KEY)
-            from_silver = [partial(step, new, changed) for step in (self._refresh_workouts, self._refresh_gym_summary)]
-            monitored = [partial(self.windows.update, new.bpm_readings)] if self.windows else []
-            side_by_side(self.warehouse.spark, from_silver + monitored)
+        due = [partial(store, getattr(new, feed)) for store, feed in to_silver if feed in filled]
+        side_by_side(self.warehouse.spark, due)
+        changed = self._changed_sessions(new.workout_events)
+        from_silver = [partial(step, new, changed) for step in (self._refresh_workouts, self._refresh_gym_summary)]
+        monitored = [partial(self.windows.update, new.bpm_readings)] if self.windows else []
+        side_by_side(self.warehouse.spark, from_silver + monitored)
+
+    def _changed_sessions(self, ends: DataFrame) -> DataFrame:
+        """The spans of the stored sessions that new `ends` belong to, looked up once for both gold tables."""
+        span = [*silver.SESSION_KEY, "start_time", silver.LAST_STOP]
+        if self._is_first_load():
+            return self.sessions.read().select(*span)
+        return cut_lineage(lookup(self.sessions, ends, silver.SESSION_KEY).select(*span))
 
     def _refresh_workouts(self, new: Arrivals, changed_sessions: DataFrame) -> None:
         owners = self.device_owners.read()

@@ -43,7 +43,8 @@ class UserDays:
         found = pairs.agg(F.sort_array(F.collect_set("reading_date")).cast("array<string>")).first()[0]
         days = [F.lit(day).cast("date") for day in found or [None]]
         on_days = readings.read().where(F.col("reading_date").isin(days))
-        device_days = join_dimension(pairs, owners, ["user_id"], "inner")
+        # Once stored, these have a known size. If they are few, the readings are filtered without a shuffle.
+        device_days = cut_lineage(join_dimension(pairs, owners, ["user_id"], "inner").drop("user_id"))
         around = sessions.read().where((F.col("stop_time") > days[0]) & (F.col("start_time") < F.date_add(days[-1], 1)))
         return cls(
             pairs,
