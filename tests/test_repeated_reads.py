@@ -3,11 +3,12 @@
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
-from tests.support import assert_rows, at, local_rows
-from tierline.plans.wearables import gold, loads, silver
+from tests.support import Feed, assert_rows, at, local_rows
+from tierline.plans.wearables import gold, loads, monitoring, silver
 from tierline.plans.wearables.feeds import Arrivals
 from tierline.plans.wearables.refresh import WearableTables
 from tierline.sources.datasets import SCHEMAS
+from tierline.streaming.sinks import Sinks
 from tierline.tables.table import BatchId
 
 # Two deliveries, made up for the test.
@@ -74,3 +75,18 @@ def test_an_increment_reads_each_feed_once(spark, warehouse):
     written = warehouse.root.glob("tables/*/*")
     apply(tables, arrivals(spark, {"bpm_readings": [(None, None, None, at(80))]}), 2)
     assert warehouse.root.glob("tables/*/*") == written
+
+
+def test_joined_streams_read_their_rows_and_the_owners_once_per_batch(spark, warehouse):
+    feeds = {name: Feed(warehouse, name, SCHEMAS[name]) for name in ("bpm_readings", "workout_events")}
+    registrations, reads = counted(spark, HISTORY["device_registrations"], SCHEMAS["device_registrations"])
+    owners = silver.owners(registrations, "device_id")
+    for batches, (delivery, rows, dropped) in enumerate([(HISTORY, 7, 0), (ODD_INCREMENT, 7, 2), ({}, 0, 0)], start=1):
+        for name, feed in feeds.items():
+            feed.deliver(delivery.get(name, []))
+        readings, events = (feed.stream() for feed in feeds.values())
+        run = monitoring.start_session_readings(Sinks(warehouse), readings, events, owners).finish()
+        assert (reads.value, run.input_rows, run.dropped_rows.total()) == (batches, rows, dropped)
+
+    matches = warehouse.table("session_readings").read().select("user_id", "reading_time", "heart_rate")
+    assert_rows(matches, [(1, at(5), 65.0), (1, at(7), 90.0), (2, at(5), 80.0)])

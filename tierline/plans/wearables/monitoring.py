@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tierline.functions.times import minutes_between
 from tierline.plans.wearables import gold, loads, silver
 from tierline.plans.wearables.scope import UserDays
-from tierline.session import cached, side_by_side, task_count
+from tierline.session import cached, reusable, task_count
 from tierline.streaming.runs import Run
 from tierline.streaming.sessions import live_sessions
 from tierline.streaming.sinks import Sinks
@@ -138,16 +138,17 @@ def start_session_readings(sinks: Sinks, readings: DataFrame, events: DataFrame,
         return batch.where(is_reading).select(*valid.columns), batch.where(~is_reading).drop(*valid.columns)
 
     def store(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch, eager=True):
+        # The first of the two loads fills the cache, so that takes no pass of its own.
+        with cached(batch):
             new_readings, new_ends = split(batch)
-            store_ends = partial(loads.store_sessions, join.sessions, new_ends)
-            side_by_side(batch.sparkSession, [partial(loads.store_readings, join.readings, new_readings), store_ends])
+            loads.store_sessions(join.sessions, new_ends)
+            loads.store_readings(join.readings, new_readings)
 
     def match_again(batch: DataFrame) -> None:
         new_readings, new_ends = split(batch)
         changed = lookup(join.sessions, new_ends, silver.SESSION_KEY)
-        days = UserDays.affected(join.readings, join.sessions, device_owners, new_readings, changed)
-        join.update(days, device_owners)
+        owners = reusable(device_owners.select("device_id", "user_id"))
+        join.update(UserDays.affected(join.readings, join.sessions, owners, new_readings, changed), owners)
 
     both = valid.unionByName(silver.session_ends(events), allowMissingColumns=True)
     return sinks.derived(both, join.table, store=store, build=partial(join.build, device_owners), update=match_again)
