@@ -1,11 +1,13 @@
 """The wearable loads read new rows once, and give the tables of a full rebuild on null and repeated rows too."""
 
+from unittest.mock import Mock
+
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tests.support import Feed, assert_rows, at, local_rows
 from tierline.plans.wearables import gold, loads, monitoring, silver
-from tierline.plans.wearables.feeds import Arrivals
+from tierline.plans.wearables.feeds import Arrivals, merged, names_in
 from tierline.plans.wearables.refresh import WearableTables
 from tierline.sources.datasets import SCHEMAS
 from tierline.streaming.sinks import Sinks
@@ -90,3 +92,40 @@ def test_joined_streams_read_their_rows_and_the_owners_once_per_batch(spark, war
 
     matches = warehouse.table("session_readings").read().select("user_id", "reading_time", "heart_rate")
     assert_rows(matches, [(1, at(5), 65.0), (1, at(7), 90.0), (2, at(5), 80.0)])
+
+
+def test_a_monitored_increment_shares_its_readings_and_leaves_other_users_alone(spark, warehouse, monkeypatch):
+    tables = WearableTables(warehouse, arrivals(spark), window_minutes=5)
+    apply(tables, arrivals(spark, HISTORY), 0)
+    inputs = []
+
+    def noting_inputs(join):
+        def noted(readings, sessions, owners):
+            plan = readings.select("*")._jdf.queryExecution().optimizedPlan()
+            inputs.append((plan.collectLeaves().head().nodeName(), [row.device_id for row in owners.collect()]))
+            return join(readings, sessions, owners)
+
+        return noted
+
+    for name in ("session_rates", "session_readings"):
+        monkeypatch.setattr(gold, name, noting_inputs(getattr(gold, name)))
+    monkeypatch.setattr(gold, "gym_summary", Mock(wraps=gold.gym_summary))
+    only_readings = {"bpm_readings": ODD_INCREMENT["bpm_readings"]}
+    apply(tables, arrivals(spark, only_readings), 1)
+
+    assert inputs == [("InMemoryRelation", [1])] * 2
+    gold.gym_summary.assert_not_called()
+    assert_gold_as_if_rebuilt(tables, arrivals(spark, HISTORY, only_readings))
+    status = monitoring.live_status(warehouse).select("device_id", "user_id", "record_count", "session_readings")
+    assert_rows(status, [(1, 1, 3, 3), (2, 2, 1, 1)])
+
+
+def test_one_pass_names_the_feeds_that_have_valid_rows(spark):
+    # Broker records made up for the test, some of them broken on purpose.
+    reading = b'{"device_id": 1, "timestamp": 0, "heart_rate": 60}'
+    values = [("bpm", reading)] * 2 + [("gym", b'{"gym": null}'), ("workout", b"{"), ("profile", None), ("x", reading)]
+    rows = [(topic, 0, 0, at(0), None, value) for topic, value in values]
+    records = local_rows(spark, rows, SCHEMAS["topic_records"])
+    registrations = arrivals(spark, HISTORY).device_registrations
+    assert names_in(merged(records, registrations)) == {"bpm_readings", "device_registrations"}
+    assert names_in(merged(records.limit(0), registrations.limit(0))) == set()

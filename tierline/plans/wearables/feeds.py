Work out once what a batch of the wearable job holds and affects

Symptom: wearable_continuous_run probed each cached batch feed by feed or cached it again, scanned the whole owner tables for every join, and read the affected readings once for gold and again for monitoring.
Evidence: On 53,717 records it ran 313 stages and read 538,579 rows, with 115 file scans and 83 cache scans.
Fix: One pass fills the cache and names the batch's feeds, and steps that those feeds cannot affect are skipped. The affected owners and readings are picked out once and shared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1198 -> 1130 s, shuffle 0.93 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 5.41 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 131 -> 130 MB; at 6 GB of input CPU 2684 -> 2590 s, shuffle 6.21 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 67.04 -> 32.40 GB, longest task 97 -> 95 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1136 -> 1185 s, shuffle 0.93 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 5.41 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 131 -> 130 MB.

@@ -40,6 +40,14 @@ _TOPIC_RULES = {
     "workout": silver.EVENT_RULES,
 }
 
+_TOPIC_FEEDS = {
+    "profile": "profile_changes",
+    "bpm": "bpm_readings",
+    "gym": "gym_visits",
+    "workout": "workout_events",
+    None: "device_registrations",
+}
+
 
 class Arrivals(NamedTuple):
     """The new rows of each feed."""
@@ -83,3 +91,8 @@ def merged(records: DataFrame, registrations: DataFrame) -> DataFrame:
     }
     payloads = expect_or_drop(named, rules).drop("record_key", "record_value", "status")
     return payloads.unionByName(registrations, allowMissingColumns=True)
+
+
+def names_in(rows: DataFrame) -> set[str]:
+    """The names of the feeds that occur in rows that were `merged`."""
+    return {_TOPIC_FEEDS[row.topic] for row in rows.select("topic").distinct().collect()}

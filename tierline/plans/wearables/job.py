@@ -48,8 +48,9 @@ def processing(warehouse: Warehouse, window_minutes: int | None = None) -> Job:
         tables = WearableTables(warehouse, feeds.Arrivals.split_from(rows), window_minutes)
 
         def apply(batch: DataFrame, batch_id: BatchId) -> None:
-            with cached(batch, eager=True):
-                tables.apply(feeds.Arrivals.split_from(batch), batch_id)
+            # The pass that finds the batch's feeds also fills the cache.
+            with cached(batch):
+                tables.apply(feeds.Arrivals.split_from(batch), batch_id, filled=feeds.names_in(batch))
 
         yield sinks.each_batch(rows, "processing", apply)
 

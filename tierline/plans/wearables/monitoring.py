@@ -119,9 +119,9 @@ class SessionReadings:
         """All matches."""
         return loads.dated(gold.session_readings(self.readings.read(), self.sessions.read(), device_owners))
 
-    def update(self, days: UserDays, device_owners: DataFrame) -> None:
+    def update(self, days: UserDays) -> None:
         """Replace the matches of some users' days."""
-        matches = loads.dated(gold.session_readings(days.readings, days.sessions, device_owners))
+        matches = loads.dated(gold.session_readings(days.readings, days.sessions, days.owners))
         refresh(self.table, matches, days.pairs, days.pairs.columns)
 
 
@@ -148,7 +148,7 @@ def start_session_readings(sinks: Sinks, readings: DataFrame, events: DataFrame,
         new_readings, new_ends = split(batch)
         changed = lookup(join.sessions, new_ends, silver.SESSION_KEY)
         owners = reusable(device_owners.select("device_id", "user_id"))
-        join.update(UserDays.affected(join.readings, join.sessions, owners, new_readings, changed), owners)
+        join.update(UserDays.affected(join.readings, join.sessions, owners, new_readings, changed))
 
     both = valid.unionByName(silver.session_ends(events), allowMissingColumns=True)
     return sinks.derived(both, join.table, store=store, build=partial(join.build, device_owners), update=match_again)

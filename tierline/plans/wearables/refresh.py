@@ -4,8 +4,8 @@ Silver takes the rows first. What they affect in gold is then found from them an
 applying the same rows again repairs a run that failed half way, and otherwise changes nothing.
 """
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
 from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,8 @@ _WORKOUT_SCHEMA = """
 _GYM_SCHEMA = """
     gym string, mac_address string, date date, workout bigint, minutes_in_gym double, minutes_exercising double"""
 
+_GYM_FEEDS = {"gym_visits", "workout_events", "device_registrations"}
+
 
 @contextmanager
 def _kept(feeds: Arrivals) -> Iterator[set[str]]:
@@ -58,8 +60,12 @@ class WearableTables:
         self.windows = RateWindows.declared(warehouse, window_minutes)
         self.matches = SessionReadings.declared(warehouse) if self.windows else None
 
-    def apply(self, arrivals: Arrivals, batch_id: BatchId) -> None:
-        """Bring every table up to date. The registrations are in bronze already."""
+    def apply(self, arrivals: Arrivals, batch_id: BatchId, filled: set[str] | None = None) -> None:
+        """Bring every table up to date. The registrations are in bronze already.
+
+        A caller that has cached the arrivals can name the feeds that are `filled` with valid rows. They are then
+        neither probed nor cached again.
+        """
         new = Arrivals(
             loads.dated(silver.valid_readings(arrivals.bpm_readings)),
             silver.session_ends(arrivals.workout_events),
@@ -67,9 +73,11 @@ class WearableTables:
             silver.valid_profile_changes(arrivals.profile_changes),
             arrivals.device_registrations,
         )
-        if self._is_first_load():
+        if filled is not None:
+            self._take(new, filled, batch_id)
+        elif self._is_first_load():
             # These rows may span years, and only silver takes them, so they are not kept.
-            self._take(new, [name for name, rows in new._asdict().items() if not rows.isEmpty()], batch_id)
+            self._take(new, {name for name, rows in new._asdict().items() if not rows.isEmpty()}, batch_id)
         else:
             with _kept(new) as filled:
                 self._take(new, filled, batch_id)
@@ -79,7 +87,7 @@ class WearableTables:
         monitored = [self.windows.table, self.matches.table] if self.windows else []
         return all(table.is_empty() for table in (self.workout_summary, self.gym_summary, *monitored))
 
-    def _take(self, new: Arrivals, filled: Collection[str], batch_id: BatchId) -> None:
+    def _take(self, new: Arrivals, filled: set[str], batch_id: BatchId) -> None:
         """Apply valid rows. `filled` names the feeds that have any."""
         if not filled:
             return
@@ -94,7 +102,8 @@ class WearableTables:
         due = [partial(store, getattr(new, feed)) for store, feed in to_silver if feed in filled]
         side_by_side(self.warehouse.spark, due)
         changed = self._changed_sessions(new.workout_events)
-        from_silver = [partial(step, new, changed) for step in (self._refresh_workouts, self._refresh_gym_summary)]
+        steps = (self._refresh_workouts, self._refresh_gym_summary)
+        from_silver = [partial(step, new, filled, changed) for step in steps]
         monitored = [partial(self.windows.update, new.bpm_readings)] if self.windows else []
         side_by_side(self.warehouse.spark, from_silver + monitored)
 
@@ -105,23 +114,30 @@ class WearableTables:
             return self.sessions.read().select(*span)
         return cut_lineage(lookup(self.sessions, ends, silver.SESSION_KEY).select(*span))
 
-    def _refresh_workouts(self, new: Arrivals, changed_sessions: DataFrame) -> None:
+    def _refresh_workouts(self, new: Arrivals, filled: set[str], changed_sessions: DataFrame) -> None:
         owners = self.device_owners.read()
 
         @cache
         def days() -> UserDays:
-            # A watch that changes hands takes its readings from the sessions of one claimant to those of another.
-            claims = new.device_registrations.dropna(subset=["device_id", "user_id"])
-            claimants = self.warehouse.table("registration_raw").read().join(claims, "device_id", "left_semi")
-            theirs = self.sessions.read().join(claimants, "user_id", "left_semi")
-            changed = changed_sessions.unionByName(theirs, allowMissingColumns=True)
+            changed = changed_sessions
+            if "device_registrations" in filled:
+                theirs = self._claimants_sessions(new.device_registrations)
+                changed = changed.unionByName(theirs, allowMissingColumns=True)
             return UserDays.affected(self.readings, self.sessions, owners, new.bpm_readings, changed)
 
-        self._refresh_workout_summary(days, owners, new.profile_changes)
-        if self.matches and self.matches.table.is_empty():
-            self.matches.table.append(self.matches.build(owners))
-        elif self.matches:
-            self.matches.update(days(), owners)
+        updates_both = self.matches and not self.matches.table.is_empty() and not self.workout_summary.is_empty()
+        with cached(days().readings) if updates_both else nullcontext():
+            self._refresh_workout_summary(days, owners, new.profile_changes)
+            if self.matches and self.matches.table.is_empty():
+                self.matches.table.append(self.matches.build(owners))
+            elif self.matches:
+                self.matches.update(days())
+
+    def _claimants_sessions(self, registrations: DataFrame) -> DataFrame:
+        # A watch that changes hands takes its readings from the sessions of one claimant to those of another.
+        claims = registrations.dropna(subset=["device_id", "user_id"])
+        claimants = self.warehouse.table("registration_raw").read().join(claims, "device_id", "left_semi")
+        return self.sessions.read().join(claimants, "user_id", "left_semi")
 
     def _refresh_workout_summary(self, days: Callable[[], UserDays], owners: DataFrame, changes: DataFrame) -> None:
         summary, sessions, keys = self.workout_summary, self.sessions.read(), ["user_id", "date"]
@@ -132,15 +148,17 @@ class WearableTables:
         scope = days().pairs.withColumnRenamed("reading_date", "date")
         # A change of profile alone needs no readings: the stored rates get the new demographics.
         relabelled = cut_lineage(lookup(summary, changes, ["user_id"]).join(scope, keys, "left_anti"))
-        rates = gold.session_rates(days().readings, days().sessions, owners)
+        rates = gold.session_rates(days().readings, days().sessions, days().owners)
         wanted = gold.with_demographics(rates.union(relabelled.select(*rates.columns)), profiles, like=scope)
         reconcile(summary, lookup(summary, scope, keys).unionByName(relabelled), wanted)
 
-    def _refresh_gym_summary(self, new: Arrivals, changed_sessions: DataFrame) -> None:
+    def _refresh_gym_summary(self, new: Arrivals, filled: set[str], changed_sessions: DataFrame) -> None:
         visits, sessions, owners = self.visits.read(), self.sessions.read(), self.address_owners.read()
         if self.gym_summary.is_empty():
             self.gym_summary.append(gold.gym_summary(visits, sessions, owners))
             return
+        if filled.isdisjoint(_GYM_FEEDS):
+            return
         worked_out = join_dimension(changed_sessions, owners, ["user_id"], "inner")
         periods = (
             new.gym_visits.selectExpr("mac_address", "login_time AS since", "login_time AS until", "false AS always")
@@ -153,5 +171,6 @@ class WearableTables:
         is_touched = "always OR login_time <= until AND greatest(login_time, logout_time) >= since"
         scope = join_dimension(dated, periods, ["mac_address"], "inner").where(is_touched).select(*keys).distinct()
         scope = cut_lineage(scope)
-        theirs = sessions.join(owners.join(scope, "mac_address", "left_semi"), "user_id", "left_semi")
-        refresh(self.gym_summary, gold.gym_summary(dated.join(scope, keys, "left_semi"), theirs, owners), scope, keys)
+        visitors = cut_lineage(owners.join(scope, "mac_address", "left_semi"))
+        theirs = sessions.join(visitors, "user_id", "left_semi")
+        refresh(self.gym_summary, gold.gym_summary(dated.join(scope, keys, "left_semi"), theirs, visitors), scope, keys)

@@ -16,11 +16,15 @@ from tierline.tables.table import Table
 
 @dataclass(frozen=True)
 class UserDays:
-    """`pairs` of `user_id` and `reading_date`, all `readings` of those users on those days, and their `sessions`."""
+    """`pairs` of `user_id` and `reading_date`, all `readings` of those users on those days, and their `sessions`.
+
+    `owners` has the devices of those users only.
+    """
 
     pairs: DataFrame
     readings: DataFrame
     sessions: DataFrame
+    owners: DataFrame
 
     @classmethod
     def affected(
@@ -42,12 +46,14 @@ class UserDays:
 
         found = pairs.agg(F.sort_array(F.collect_set("reading_date")).cast("array<string>")).first()[0]
         days = [F.lit(day).cast("date") for day in found or [None]]
-        on_days = readings.read().where(F.col("reading_date").isin(days))
+        on_days = readings.read().where(F.col("reading_date").isin(days)).drop("received_at")
+        theirs = cut_lineage(owners.join(pairs, "user_id", "left_semi"))
         # Once stored, these have a known size. If they are few, the readings are filtered without a shuffle.
-        device_days = cut_lineage(join_dimension(pairs, owners, ["user_id"], "inner").drop("user_id"))
+        device_days = cut_lineage(join_dimension(pairs, theirs, ["user_id"], "inner").drop("user_id"))
         around = sessions.read().where((F.col("stop_time") > days[0]) & (F.col("start_time") < F.date_add(days[-1], 1)))
         return cls(
             pairs,
             on_days.join(device_days, ["device_id", "reading_date"], "left_semi"),
             cut_lineage(around.join(pairs.select("user_id").distinct(), "user_id", "left_semi")),
+            theirs,
         )
